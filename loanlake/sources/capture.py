@@ -1,0 +1,136 @@
+"""Captures: a feed's whole traffic kept as Parquet tables in one folder.
+
+A capture holds what arrived (pages, archives, text files and typed records) and what earlier runs
+left behind (the landing zone, the ledger and the profiles). The named queries run on one. Jobs
+that work on files get them restored to scratch space, unchanged, so a capture is never modified.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from loanlake.operators.histories import loan_months
+from loanlake.operators.links import Portal
+from loanlake.operators.loan_rules import curate
+from loanlake.profiles import SourceProfile, find_profile
+from loanlake.sinks.landing import LandingZone
+from loanlake.sinks.raw_files import write_files
+from loanlake.sources.delimited import DOUBLED_QUOTES, parse_lines, split_lines
+from loanlake.sources.feeds import Deliveries, last_deliveries, read_source
+from loanlake.workspace import scratch_folder
+
+# Runs on a capture are stamped with fixed times, so that they can be repeated and compared.
+RUN_TIME = datetime(2025, 1, 1)
+NEXT_RUN_TIME = datetime(2025, 2, 1)
+
+TEXT_SOURCE = "alder"
+POOL_SOURCE = "birch"
+PARQUET_SOURCE = "cedar"
+PORTAL = Portal(TEXT_SOURCE, "https://loans.example/portal")
+
+_TERMS_COLUMNS = (
+    "loan_sequence_number string, first_payment_date date, credit_score int, original_upb int, "
+    "original_rate double, original_term int, first_time_buyer boolean, area_code string, "
+    "servicer_name string"
+)
+
+
+@dataclass(frozen=True)
+class Capture:
+    spark: SparkSession
+    location: str
+
+    def path(self, table: str) -> str:
+        return f"{self.location}/{table}.parquet"
+
+    def table(self, table: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(table))
+
+    def profile(self, source: str) -> SourceProfile:
+        return find_profile(self.table("source_profiles"), source)
+
+    def raw_records(self) -> DataFrame:
+        """The typed feed as it was sent, with ``record_id``, ``file_name`` and ``received_at``."""
+        return self.table("loan_performance")
+
+    def records(self) -> DataFrame:
+        """The typed feed under the standard rules, repeats and restatements included."""
+        return curate(self.raw_records(), RUN_TIME)
+
+    def loan_months(self) -> DataFrame:
+        return loan_months(self.records())
+
+    def terms(self) -> DataFrame:
+        """The origination terms, one row per line after each file's header."""
+        lines = self.table("terms_files").select(
+            "terms_file_id", F.posexplode(split_lines(F.col("csv_text"))).alias("no", "line_text")
+        )
+        body = lines.where(F.col("no") > 0).drop("no")
+        return parse_lines(body, StructType.fromDDL(_TERMS_COLUMNS), ",", **DOUBLED_QUOTES)
+
+    def read_input(self, profile: SourceProfile) -> DataFrame | None:
+        """All raw rows of a source, read as its profile says; ``None`` if it has no input."""
+        if profile.name == PARQUET_SOURCE:
+            return read_source(self.spark, profile, self.path("loan_performance"))
+        restore = {TEXT_SOURCE: self.restore_feed_files, POOL_SOURCE: self.restore_pool_files}
+        if profile.name not in restore:
+            return None
+        return read_source(self.spark, profile, restore[profile.name]().location).drop("file_id")
+
+    def restore_feed_files(self) -> Deliveries:
+        """The text source's deliveries as files."""
+        return Deliveries(self.table("feed_files"), self._restore_lines(self.table("feed_lines")))
+
+    def restore_feed_file(self, path: str) -> str:
+        """The location of one path's last delivery, which is empty if there never was one."""
+        delivery = last_deliveries(self.table("feed_files").where(F.col("file_path") == path))
+        location = f"{scratch_folder(self.spark, 'delivery')}/{path}"
+        lines = self.table("feed_lines").join(delivery, "file_id", "left_semi")
+        lines.select("line_text").write.text(location)
+        return location
+
+    def restore_pool_files(self) -> Deliveries:
+        """The pool source's files. Each path is one delivery, identified by its first line."""
+        lines = self.table("pool_lines")
+        files = lines.groupBy("file_path").agg(
+            F.min("line_id").alias("file_id"),
+            F.lit(None).cast("timestamp_ntz").alias("delivered_at"),
+        )
+        return Deliveries(files, self._restore_lines(lines.join(files, "file_path")))
+
+    def _restore_lines(self, lines: DataFrame) -> str:
+        """Each task writes its own part of a file, so no file passes through a single task."""
+        location = scratch_folder(self.spark, "deliveries")
+        lines.select("file_id", "line_text").write.partitionBy("file_id").text(location)
+        return location
+
+    def restore_terms_files(self) -> str:
+        """A folder with one ``<terms_file_id>.csv`` per file of origination terms."""
+        return self._restore_whole("terms_files", "terms_file_id", "csv_text", ".csv")
+
+    def restore_archives(self) -> str:
+        """A folder with one ``<archive_id>.zip`` per download that gave bytes."""
+        return self._restore_whole("feed_archives", "archive_id", "zip_bytes", ".zip")
+
+    def _restore_whole(self, table: str, key: str, content: str, suffix: str) -> str:
+        location = scratch_folder(self.spark, table)
+        payloads = self.table(table).select(
+            F.concat(F.col(key).cast("string"), F.lit(suffix)).alias("path"),
+            F.col(content).cast("binary").alias("content"),
+        )
+        write_files(payloads.where(F.col("content").isNotNull()), location)
+        return location
+
+    def restore_landing_zone(self) -> LandingZone:
+        """A working copy of the landing zone as earlier runs left it."""
+        zone = LandingZone(self.spark, scratch_folder(self.spark, "landing"))
+        payloads = self.table("landed_files").select(
+            F.col("landing_path").alias("path"), F.col("file_bytes").alias("content")
+        )
+        write_files(payloads, zone.location)
+        return zone
