@@ -52,5 +52,7 @@ def loan_segments(spark: SparkSession, data_dir: str, location: str | None = Non
     capture, location = Capture(spark, data_dir), location or scratch_folder(spark, "segments")
     measures = segments.loan_measures(loan_lifetimes(capture.loan_months()))
     measures = materialize(measures, "loan_measures")
+    if measures.isEmpty():
+        return measures.withColumn("segment", F.lit(0))
     segments.fit_segments(measures, location)
     return segments.assign_segments(measures, location)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,13 +36,16 @@ def fit_segments(measures: DataFrame, location: str, n_segments: int = 6, seed:
     Spark draws the starting centres partition by partition. The loans are therefore laid out by
     their number alone, so that the same loans give the same segments on any cluster.
     """
-    n_loans = measures.count()
+    varies = F.greatest(*(F.min(name) < F.max(name) for name in MEASURES))
+    n_loans, loans_differ = measures.agg(F.count("*"), varies).first()
     if not n_loans:
         raise ValueError("There are no loans to segment")
+    # Plain k-means fails on a single distinct point, which the bisecting kind leaves unsplit.
+    method = KMeans(maxIter=50, tol=0.01) if loans_differ else BisectingKMeans()
     stages = [
         VectorAssembler(inputCols=MEASURES, outputCol="measures"),
         StandardScaler(inputCol="measures", outputCol="features", withMean=True),
-        KMeans(k=n_segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment"),
+        method.setParams(k=n_segments, seed=seed, predictionCol="segment"),
     ]
     laid_out = measures.repartition(math.ceil(n_loans / _LOANS_PER_TASK), LOAN)
     with cached(laid_out.sortWithinPartitions(LOAN)) as points:

@@ -32,6 +32,9 @@ _MEMBERS = (
     "archive_id bigint, pos int, member string, n_bytes bigint, md5 string, sha256 string, "
     "failed boolean, reason string"
 )
+# What reading a bad archive raises. Any other error is a storage fault, and fails the task so
+# that Spark retries it.
+_BZIP2_DAMAGE = "Invalid data stream"
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -88,6 +91,8 @@ def walk_members(
     if archive is None:
         raise ValueError("the download gave no bytes")
     with open_file(archive) if isinstance(archive, str) else io.BytesIO(archive) as outermost:
+        if not outermost.read(1):
+            raise ValueError("the download is empty")
         yield from walk(outermost, 1)
 
 
@@ -119,14 +124,14 @@ def expand_archives(
     """
 
     def expand(archive_id: int, archive: bytes | str | None) -> Iterator[tuple]:
-        # An OSError from a file is a storage fault, so the task must fail and be retried.
-        damage = _DAMAGE if isinstance(archive, str) else (*_DAMAGE, OSError)
         try:
             rows = [
                 (archive_id, pos, name, *_checksums(content), False, None)
                 for pos, (name, content) in enumerate(walk_members(archive, limits))
             ]
-        except damage as error:
+        except (*_DAMAGE, OSError) as error:
+            if isinstance(error, OSError) and str(error) != _BZIP2_DAMAGE:
+                raise
             failure = (archive_id, -1, None, None, None, None, True, str(error) or repr(error))
             yield (*failure, None) if with_content else failure
             return

@@ -8,9 +8,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.functions.paths import is_feed_file
+from loanlake.functions.paths import is_feed_file, raw_prefix
 from loanlake.operators.links import Portal
-from loanlake.plans.acquire import acquire
+from loanlake.plans.acquire import acquire, land_archives
 from loanlake.plans.ledger import Ledger
 from loanlake.plans.load import Outputs, curate_for_load, load_once, name_datasets
 from loanlake.profiles import ProfileError, SourceProfile
@@ -55,6 +55,11 @@ class Ingest:
         members = self.zone.listing().join(manifest, "landing_path", "left_semi")
         return IngestReport(manifest, self.load_landed(members, run_time))
 
+    def land_and_load(self, archives: DataFrame, run_time: datetime | None = None) -> IngestReport:
+        """Land all the given archives, then load whatever the zone holds that is not yet loaded."""
+        manifest = land_archives(archives, self.zone, self.profile.name)
+        return IngestReport(manifest, self.load_landed(run_time=run_time))
+
     def load_landed(
         self, landed: DataFrame | None = None, run_time: datetime | None = None
     ) -> DataFrame:
@@ -63,6 +68,7 @@ class Ingest:
         What is loaded is the stored file, even where it differs from the archive's member.
         """
         landed = self.zone.listing() if landed is None else landed
+        landed = landed.where(F.col("landing_path").startswith(raw_prefix(self.profile.name)))
         files = name_datasets(landed.withColumnRenamed("landing_path", "file_path"))
         files = files.where(is_feed_file(self.profile.name, F.col("file_path")))
         return load_once(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from typing import Any
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from loanlake.layout import DECLARED_TYPES
+from loanlake.layout import DECLARED_TYPES, FEED_COLUMNS
 from loanlake.operators.latest import first_per_key
 from loanlake.operators.loan_rules import standard_rules
 from loanlake.operators.mapping import MappingError, Rule, apply_mapping, parse_mapping
@@ -25,6 +25,7 @@ from loanlake.storage import read_document
 FORMATS = ("csv", "parquet")
 DEFAULT_SEPARATOR = "|"
 STANDARD_MAPPING = '"standard"'
+STANDARD_SCHEMA = json.dumps({name: {"type": kind} for name, kind in FEED_COLUMNS.items()})
 
 _MAX_SOURCES = 10_000
 
@@ -100,8 +101,8 @@ class SourceProfile:
             for key in ("file_format", "separator", "input_pattern", "output_pattern")
             if options.get(key) is not None
         }
-        years = _years(options.get("date_range"))
-        return cls(name, schema, _rules(mapping_doc), years=years, **settings)
+        readable = cls(name, schema, **settings)
+        return replace(readable, rules=_rules(mapping_doc), years=_years(options.get("date_range")))
 
     @classmethod
     def from_row(cls, row: Row) -> SourceProfile:

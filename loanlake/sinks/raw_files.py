@@ -37,10 +37,13 @@ class FileWriter:
     def __exit__(self, *_: object) -> None:
         self._folder.system.delete_dir(self._unfinished)
 
+    def has(self, path: str) -> bool:
+        return self._folder.exists(path)
+
     def put(self, path: str, content: BinaryIO) -> bool:
         """Store one file and say whether it was written. Safe to repeat in a retried task."""
         system, target = self._folder.system, self._folder.resolve(path)
-        if not self._overwrite and self._folder.exists(path):
+        if not self._overwrite and self.has(path):
             return False
         draft = f"{self._unfinished}/{uuid.uuid4().hex}"
         with system.open_output_stream(draft, compression=None) as stream:

@@ -128,7 +128,12 @@ class LoadLatency(StreamJob):
             )
             .withWatermark("loaded", lateness)
         )
-        in_time = F.expr("loaded >= landed AND loaded <= landed + INTERVAL 24 HOURS")
+        # Spark drops old state by the bounds on the instants. It adds days to those in local
+        # time, where one may have 23 hours, so the exact bound is the one on the UTC times.
+        in_time = F.expr(
+            "loaded >= landed AND loaded <= landed + INTERVAL 26 HOURS "
+            "AND loaded_at <= landed_at + INTERVAL 24 HOURS"
+        )
         same_file = F.col("loaded_path") == F.col("landing_path")
         wait = (F.unix_micros("loaded") - F.unix_micros("landed")) / 1_000_000
         matched = files.join(loads, same_file & in_time).select(

@@ -1,9 +1,13 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+from tests.builders import rough_records, write_records
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -33,3 +37,23 @@ def data_root():
 @pytest.fixture(scope="session")
 def data_dir(data_root):
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def rough_capture(tmp_path_factory, data_dir):
+    folder, profiles = tmp_path_factory.mktemp("rough"), "source_profiles.parquet"
+    pq.write_table(pq.read_table(f"{data_dir}/{profiles}"), folder / profiles)
+    return write_records(folder, rough_records(seed=1))
+
+
+@pytest.fixture(params=["data_dir", "rough_capture"])
+def any_capture(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def sent_by_value(request):
+    """Lets tasks use the classes of the test's module, which workers may be unable to import."""
+    cloudpickle.register_pickle_by_value(request.module)
+    yield
+    cloudpickle.unregister_pickle_by_value(request.module)

@@ -1,6 +1,7 @@
-"""Building small inputs, and comparing results with SQL or with plain Python."""
+"""Comparing results with SQL or with plain Python."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -8,6 +9,24 @@ import pyarrow as pa
 
 from loanlake.sqlspec import statement
 
+# Settings under which Spark treats small inputs as it would large ones.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
+
+@contextmanager
+def session_settings(spark, settings):
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
 
 def connect(data_dir):
     """An in-memory DuckDB connection with a view for each table of a capture."""
