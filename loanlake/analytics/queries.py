@@ -17,9 +17,9 @@ from loanlake.analytics import (
     tapes,
     yields,
 )
+from loanlake.capture import Capture
 from loanlake.layout import TEXT_COLUMNS
 from loanlake.operators.histories import first_defaults
-from loanlake.sources.capture import Capture
 from loanlake.workspace import materialize, scratch_folder
 
 _TAPE_CUTOFFS = tuple(date(year, 1, 1) for year in range(2005, 2026, 5))

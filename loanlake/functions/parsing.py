@@ -7,7 +7,7 @@ Inputs may already be typed, as they are in Parquet feeds.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_YEAR_MONTH = r"\A[0-9]{4}(0[1-9]|1[0-2])\z"
+_SIX_DIGITS = r"\A\d{6}\z"
 _WITH_WHOLE_PART = r"\A *[+-]?[0-9]+(\.[0-9]*)? *\z"
 _FRACTION_ONLY = r"\A *[+-]?\.[0-9]+ *\z"
 _AMOUNT = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
@@ -16,15 +16,23 @@ _AMOUNT = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 def parse_month(value: Column) -> Column:
     """``yyyyMM``, exactly six digits, as the first day of that month."""
     text = value.cast("string")
-    year, month = text.substr(1, 4).cast("int"), text.substr(5, 2).cast("int")
-    return F.when(text.rlike(_YEAR_MONTH), F.make_date(year, month, F.lit(1)))
+    number = text.try_cast("int")
+    year, month = (number / 100).cast("int"), number % 100
+    first_day = F.when(month.between(1, 12), F.make_date(year, month, F.lit(1)))
+    return F.when(text.rlike(_SIX_DIGITS), first_day)
 
 
 def parse_whole_number(value: Column) -> Column:
-    """A plain decimal number as a 32-bit integer, its fraction cut toward zero."""
+    """A plain decimal number as a 32-bit integer, its fraction cut toward zero.
+
+    Nearly every status in a feed is ``0``, which is therefore settled without a pattern.
+    """
     text = value.cast("string")
-    whole_part = F.substring_index(text, ".", 1).try_cast("int")
-    return F.when(text.rlike(_WITH_WHOLE_PART), whole_part).when(text.rlike(_FRACTION_ONLY), 0)
+    return (
+        F.when(text == "0", 0)
+        .when(text.rlike(_WITH_WHOLE_PART), F.substring_index(text, ".", 1).try_cast("int"))
+        .when(text.rlike(_FRACTION_ONLY), 0)
+    )
 
 
 def parse_amount(value: Column) -> Column:

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.analytics.lifetimes import loan_lifetimes
+from loanlake.capture import Capture
 from loanlake.models import risk, segments
 from loanlake.operators.histories import LOAN_MONTH
-from loanlake.sources.capture import Capture
 from loanlake.workspace import materialize, scratch_folder
 
 

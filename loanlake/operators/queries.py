@@ -8,12 +8,12 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlake.capture import PORTAL, RUN_TIME, TEXT_SOURCE, Capture
 from loanlake.functions import paths
 from loanlake.layout import EXIT_CODE, PERIOD, STATUS
 from loanlake.operators import archives, links, mapping
 from loanlake.operators.links import Portal
 from loanlake.operators.loan_rules import curate
-from loanlake.sources.capture import PORTAL, RUN_TIME, TEXT_SOURCE, Capture
 
 _RAW_STATUS = "current_loan_delinquency_status"
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from loanlake.functions.paths import landing_path
 from loanlake.operators.archives import expand_archives
 from loanlake.operators.links import Portal, plan_downloads
+from loanlake.plans.outcomes import store_outcomes
 from loanlake.sinks.landing import LandingZone
 from loanlake.workspace import materialize
 
@@ -64,7 +65,8 @@ def land_archives(
     writes only what is still absent.
     """
     members = expand_archives(archives, limits=zone.limits)
-    manifest = materialize(plan_landing(members, zone.listing(), source), "manifest")
+    planned = plan_landing(members, zone.listing(), source)
+    manifest, _ = store_outcomes(planned, "manifest", ["new", "existing"], ["failed"])
     to_write = ("new", "existing") if overwrite else ("new",)
     zone.extract(archives, manifest.where(F.col("status").isin(*to_write)), overwrite)
     return manifest

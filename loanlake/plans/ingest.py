@@ -12,7 +12,8 @@ from loanlake.functions.paths import is_feed_file, raw_prefix
 from loanlake.operators.links import Portal
 from loanlake.plans.acquire import acquire, land_archives
 from loanlake.plans.ledger import Ledger
-from loanlake.plans.load import Outputs, curate_for_load, load_once, name_datasets
+from loanlake.plans.load import Outputs, curate_for_load, name_datasets
+from loanlake.plans.resumable import ResumableLoad
 from loanlake.profiles import ProfileError, SourceProfile
 from loanlake.sinks.landing import LandingZone
 from loanlake.sources.delimited import parse_lines
@@ -71,9 +72,8 @@ class Ingest:
         landed = landed.where(F.col("landing_path").startswith(raw_prefix(self.profile.name)))
         files = name_datasets(landed.withColumnRenamed("landing_path", "file_path"))
         files = files.where(is_feed_file(self.profile.name, F.col("file_path")))
-        return load_once(
-            files, self._read, self.profile, self.outputs, self.ledger, run_time, self.n_batches
-        )
+        load = ResumableLoad(self.profile, self._read, self.outputs, self.ledger, self.n_batches)
+        return load.run(files, run_time)
 
     def _read(self, files: DataFrame) -> DataFrame:
         lines = read_lines(files.withColumnRenamed("file_path", "path"), self.zone.location)

@@ -16,7 +16,7 @@ from loanlake.profiles import SourceProfile
 from loanlake.sinks.parquet import write_partitioned
 from loanlake.sources.delimited import is_filled, parse_fields
 from loanlake.sources.parquet import read_stored
-from loanlake.workspace import cached
+from loanlake.workspace import staged
 
 ACCEPTED = "accepted"
 
@@ -71,10 +71,10 @@ def load_with_quarantine(
     judged = judge_lines(lines, profile).select(
         *origin, "verdict", F.when(~is_good, F.col("line_text")).alias("line_text"), "fields.*"
     )
-    good = judged.where(is_good).select(*origin, *profile.schema.names)
-    good = curate_for_load(good, profile, run_time)
-    bad = judged.where(~is_good).select(*origin, "verdict", "line_text")
-    with cached(judged):
+    with staged(judged, "verdicts") as judged:
+        good = judged.where(is_good).select(*origin, *profile.schema.names)
+        good = curate_for_load(good, profile, run_time)
+        bad = judged.where(~is_good).select(*origin, "verdict", "line_text")
         bad.write.mode("overwrite").parquet(quarantine)
         write_partitioned(good, dataset)
     return read_stored(spark, dataset, good.schema), read_stored(spark, quarantine, bad.schema)

@@ -8,6 +8,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlake.capture import (
+    NEXT_RUN_TIME,
+    PARQUET_SOURCE,
+    POOL_SOURCE,
+    PORTAL,
+    RUN_TIME,
+    TEXT_SOURCE,
+    Capture,
+)
 from loanlake.functions.paths import is_feed_file
 from loanlake.functions.states import flag_counts
 from loanlake.layout import BALANCE, FEED_SCHEMA, MONTH_FOLDERS, PERIOD
@@ -19,20 +28,12 @@ from loanlake.plans.acquire import acquire, land_archives, plan_landing
 from loanlake.plans.incremental import CurrentRecords, MonthlyTotals, StateHistory
 from loanlake.plans.ingest import Ingest
 from loanlake.plans.ledger import LOADED, Ledger
-from loanlake.plans.load import Outputs, load_deliveries, load_file, load_once, name_datasets
+from loanlake.plans.load import Outputs, load_deliveries, load_file, name_datasets
 from loanlake.plans.maintenance import consolidate, repair_table
+from loanlake.plans.resumable import ResumableLoad
 from loanlake.sinks.parquet import write_partitioned
 from loanlake.sinks.quarters import write_quarter_layout
 from loanlake.sinks.warehouse import CatalogTable
-from loanlake.sources.capture import (
-    NEXT_RUN_TIME,
-    PARQUET_SOURCE,
-    POOL_SOURCE,
-    PORTAL,
-    RUN_TIME,
-    TEXT_SOURCE,
-    Capture,
-)
 from loanlake.sources.delimited import parse_lines, split_lines
 from loanlake.sources.feeds import first_deliveries, last_deliveries
 from loanlake.sources.parquet import read_stored
@@ -225,9 +226,9 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     with suppress(_Stopped):
         stopping = _StoppingLedger(spark, progress)
-        load_once(files, read, profile, outputs, stopping, RUN_TIME, n_batches=8)
+        ResumableLoad(profile, read, outputs, stopping, n_batches=8).run(files, RUN_TIME)
     for _ in range(2):
-        load_once(files, read, profile, outputs, Ledger(spark, progress), RUN_TIME)
+        ResumableLoad(profile, read, outputs, Ledger(spark, progress)).run(files, RUN_TIME)
 
     in_table = F.col("sink") == "table"
     return (

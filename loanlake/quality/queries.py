@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanlake.capture import RUN_TIME, TEXT_SOURCE, Capture
 from loanlake.plans.load import Outputs, load_deliveries
 from loanlake.quality import batches, columns, deliveries, records
-from loanlake.sources.capture import RUN_TIME, TEXT_SOURCE, Capture
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,32 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from loanlake.sinks.parquet import replace_folders
-from loanlake.sources.parquet import empty_frame, read_stored
+from loanlake.sources.parquet import among_values, empty_frame, read_stored
 from loanlake.storage import Folder
-from loanlake.workspace import cached
-
-_MAX_LISTED_VALUES = 5_000
-
-
-def among_values(frame: DataFrame, value: Column) -> Column:
-    """A filter, fit for pruning a scan, that passes every non-null value which ``frame`` has.
-
-    Where the values are too many to list it passes everything, so it only ever saves work.
-    """
-    found = frame.select(value).distinct().take(_MAX_LISTED_VALUES + 1)
-    if len(found) > _MAX_LISTED_VALUES:
-        return F.lit(True)
-    return value.isin([row[0] for row in found])
+from loanlake.workspace import staged
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A partitioned table whose rows are replaced by key. A key must determine its folder."""
+    """A partitioned table whose rows are replaced by key. A key must keep to one folder."""
 
     spark: SparkSession
     location: str
@@ -43,11 +30,6 @@ class KeyedTable:
     def read(self, schema: StructType) -> DataFrame:
         return read_stored(self.spark, self.location, schema)
 
-    def folders_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the folders that ``rows`` fall into."""
-        folder = F.concat_ws("/", *self.folders)
-        return self.read(rows.schema).where(among_values(rows, folder))
-
     def upsert(self, rows: DataFrame) -> None:
         """Put ``rows`` in place of all stored rows with their keys.
 
@@ -57,10 +39,10 @@ class KeyedTable:
         if not self.exists():
             replace_folders(rows, self.location, self.folders)
             return
-        with cached(rows):
-            keys = list(self.keys)
-            kept = self.folders_of(rows).join(rows.select(keys), keys, "left_anti")
-            replace_folders(rows.unionByName(kept), self.location, self.folders)
+        with staged(rows, "changes") as changes:
+            keys, touched = list(self.keys), among_values(changes, F.concat_ws("/", *self.folders))
+            kept = self.read(rows.schema).where(touched).join(changes, keys, "left_anti")
+            replace_folders(changes.unionByName(kept), self.location, self.folders)
 
 
 @dataclass(frozen=True)

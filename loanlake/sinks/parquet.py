@@ -10,7 +10,7 @@ from loanlake.layout import MONTH_FOLDERS
 
 MODES = ("overwrite", "append")
 
-_SMALL_OUTPUT_BYTES = 64 << 20
+_SMALL_OUTPUT_BYTES = 8 << 20
 
 
 def checked_mode(mode: str) -> str:
@@ -27,17 +27,17 @@ def write_partitioned(
     ``overwrite`` replaces the whole target, also folders that the new rows lack, whatever the
     session's setting for partition overwrites is.
     """
-    writer = _clustered(rows, folders).mode(checked_mode(mode))
+    writer = clustered_writer(rows, folders).mode(checked_mode(mode))
     writer.option("partitionOverwriteMode", "static").parquet(location)
 
 
 def replace_folders(rows: DataFrame, location: str, folders: Sequence[str]) -> None:
     """Replace the folders that the rows fall into, once all are written, and no others."""
-    writer = _clustered(rows, folders).mode("overwrite")
+    writer = clustered_writer(rows, folders).mode("overwrite")
     writer.option("partitionOverwriteMode", "dynamic").parquet(location)
 
 
-def _clustered(rows: DataFrame, folders: Sequence[str]) -> DataFrameWriter:
+def clustered_writer(rows: DataFrame, folders: Sequence[str]) -> DataFrameWriter:
     """Bring each folder's rows together, since every task would otherwise write to every folder.
 
     Rebalancing lets Spark split a large folder over many tasks. It would also merge a small

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlake.capture import NEXT_RUN_TIME, RUN_TIME, TEXT_SOURCE, Capture
 from loanlake.functions.states import SERIOUS_MONTHS, flag_counts
 from loanlake.layout import BALANCE, MONTH_FOLDERS, PERIOD, STATUS
 from loanlake.operators.loan_rules import curate, standard_rules
@@ -14,7 +15,6 @@ from loanlake.operators.mapping import apply_mapping
 from loanlake.sinks.parquet import write_partitioned
 from loanlake.sinks.quarters import write_quarter_layout
 from loanlake.sinks.warehouse import CatalogTable, configured_table
-from loanlake.sources.capture import NEXT_RUN_TIME, RUN_TIME, TEXT_SOURCE, Capture
 from loanlake.sources.parquet import read_stored
 from loanlake.sources.quarters import read_delivered_quarters
 from loanlake.workspace import scratch_folder

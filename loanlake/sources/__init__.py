@@ -1 +1 @@
-"""Readers for delimited text, Parquet, whole files and captured deliveries."""
+"""Readers for delimited text, Parquet, whole files and downloads."""

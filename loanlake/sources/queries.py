@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlake.capture import PARQUET_SOURCE, POOL_SOURCE, TEXT_SOURCE, Capture
 from loanlake.layout import FEED_COLUMNS, FEED_SCHEMA
 from loanlake.operators.archives import take_stock
 from loanlake.profiles import DEFAULT_SEPARATOR
 from loanlake.sinks.parquet import write_partitioned
-from loanlake.sources.capture import PARQUET_SOURCE, POOL_SOURCE, TEXT_SOURCE, Capture
 from loanlake.sources.delimited import read_delimited, read_inferred
 from loanlake.sources.feeds import with_file_id
 from loanlake.sources.files import list_files, read_files

@@ -7,10 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlake.capture import RUN_TIME, TEXT_SOURCE, Capture
 from loanlake.layout import BALANCE, LOAN, PERIOD, STATUS
 from loanlake.operators.loan_rules import curate
 from loanlake.sinks.warehouse import CatalogTable
-from loanlake.sources.capture import RUN_TIME, TEXT_SOURCE, Capture
 from loanlake.streaming.base import StreamJob
 from loanlake.streaming.files import ArchiveLander, FeedLoader, LoadLatency
 from loanlake.streaming.records import (

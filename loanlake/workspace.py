@@ -13,6 +13,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from loanlake.storage import Folder
+
 Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 8
@@ -31,8 +33,8 @@ def unique_name(label: str) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new location below ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave that setting out. The library never cleans this space up,
-    because the frames it returns read from it; give the folder an expiry rule.
+    Only a local session may leave that setting out. Frames that jobs return read from this space
+    and so outlive the job; give the folder an expiry rule.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -50,10 +52,24 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     The result survives the loss of executors, no longer changes when its inputs do, and has a
     known size, by which Spark decides whether to broadcast it.
     """
-    spark = frame.sparkSession
-    location = scratch_folder(spark, label)
-    frame.write.parquet(location)
-    return spark.read.schema(frame.schema).parquet(location)
+    return _stored(frame, scratch_folder(frame.sparkSession, label))
+
+
+@contextmanager
+def staged(frame: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``materialize`` for rows that only the block needs. It removes the folder that it made."""
+    location = scratch_folder(frame.sparkSession, label)
+    rows = _stored(frame, location)
+    try:
+        yield rows
+    finally:
+        made = Folder(frame.sparkSession, location)
+        made.system.delete_dir(made.base)
+
+
+def _stored(frame: DataFrame, location: str) -> DataFrame:
+    frame.write.mode("errorifexists").parquet(location)
+    return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
 
 @contextmanager

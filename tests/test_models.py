@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from loanlake.capture import Capture
 from loanlake.layout import LOAN
 from loanlake.models import queries, risk, segments
 from loanlake.models.training import read_quality
-from loanlake.sources.capture import Capture
 from tests.builders import record, write_records
 from tests.support import assert_matches_statement, assert_same_rows, rows_of
 
