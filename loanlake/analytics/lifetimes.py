@@ -79,8 +79,9 @@ def vintage_curves(loans: DataFrame) -> DataFrame:
         )
         .withColumn("age", F.explode(F.sequence("from_age", "duration")))
     )
+    is_earlier = F.col("age") < duration
     counts = {
-        kind: F.col(f"all_{kind}") - F.when(F.col("age") < duration, F.col(f"n_{kind}")).otherwise(0)
+        kind: F.col(f"all_{kind}") - F.when(is_earlier, F.col(f"n_{kind}")).otherwise(0)
         for kind in ("prepaid", "defaulted")
     }
     return steps.select(

@@ -18,11 +18,12 @@ from loanlake.operators.histories import loan_months
 from loanlake.operators.links import Portal
 from loanlake.operators.loan_rules import curate
 from loanlake.profiles import SourceProfile, find_profile
+from loanlake.session import apply_defaults
 from loanlake.sinks.landing import LandingZone
 from loanlake.sinks.raw_files import write_files
 from loanlake.sources.delimited import DOUBLED_QUOTES, parse_lines, split_lines
 from loanlake.sources.feeds import Deliveries, last_deliveries, read_source
-from loanlake.workspace import scratch_folder
+from loanlake.workspace import materialize, scratch_folder
 
 # Runs on a capture are stamped with fixed times, so that they can be repeated and compared.
 RUN_TIME = datetime(2025, 1, 1)
@@ -42,9 +43,14 @@ _TERMS_COLUMNS = (
 
 @dataclass(frozen=True)
 class Capture:
+    """The capture at ``location``. Opening one gives the session the library's default settings."""
+
     spark: SparkSession
     location: str
 
+    def __post_init__(self) -> None:
+        apply_defaults(self.spark)
+
     def path(self, table: str) -> str:
         return f"{self.location}/{table}.parquet"
 
@@ -95,13 +101,11 @@ class Capture:
         return location
 
     def restore_pool_files(self) -> Deliveries:
-        """The pool source's files. Each path is one delivery, identified by its first line."""
-        lines = self.table("pool_lines")
-        files = lines.groupBy("file_path").agg(
-            F.min("line_id").alias("file_id"),
-            F.lit(None).cast("timestamp_ntz").alias("delivered_at"),
-        )
-        return Deliveries(files, self._restore_lines(lines.join(files, "file_path")))
+        """The pool source's files. Each path is one delivery, of an unknown time."""
+        lines = self.table("pool_lines").withColumn("file_id", F.xxhash64("file_path"))
+        files = lines.select("file_id", "file_path").distinct()
+        files = files.withColumn("delivered_at", F.lit(None).cast("timestamp_ntz"))
+        return Deliveries(materialize(files, "pool_files"), self._restore_lines(lines))
 
     def _restore_lines(self, lines: DataFrame) -> str:
         """Each task writes its own part of a file, so no file passes through a single task."""

@@ -5,36 +5,36 @@ from __future__ import annotations
 import argparse
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.catalog import named_queries
 from loanlake.config import SourceConfig
-from loanlake.operators.links import plan_downloads
+from loanlake.operators.histories import as_records
+from loanlake.plans.acquire import plan_downloads
 from loanlake.plans.load import load_file, load_files
+from loanlake.plans.reports import REPORTS, publish_reports
+from loanlake.session import open_session
 from loanlake.sinks.quarters import write_quarter_layout
-from loanlake.sources.downloads import Fetcher, archive_files, download
+from loanlake.sources.downloads import archive_files, crawl, download, saved_pages
 from loanlake.sources.quarters import read_quarter_range
+from loanlake.sources.web import Fetcher, FetchError
 from loanlake.storage import read_document
 from loanlake.workspace import utc_now
 
 
-def _session(settings: Mapping[str, object]) -> SparkSession:
-    return SparkSession.builder.appName("loanlake").config(map=dict(settings)).getOrCreate()
-
-
 def _configured(arguments: argparse.Namespace) -> tuple[SparkSession, SourceConfig]:
     config = SourceConfig.read(arguments.config, arguments.source)
     config.profile()
-    return _session(config.spark_settings()), config
+    return open_session(config.spark_settings()), config
 
 
-def _summarise(report: DataFrame, *details: str) -> None:
-    """Print a report's counts, and a sample of what needs attention."""
-    report.groupBy("status").count().show()
-    troubled = report.where(F.col("status").isin("failed", "missing", "collision"))
+def _summarise(outcomes: DataFrame, *details: str) -> None:
+    """Print how often each status occurs, and a sample of what needs attention."""
+    outcomes.groupBy("status").count().show()
+    troubled = outcomes.where(F.col("status").isin("failed", "missing", "collision"))
     if not troubled.isEmpty():
         troubled.select("status", *details).show(truncate=False)
 
@@ -47,7 +47,7 @@ def list_queries(_: argparse.Namespace) -> None:
 
 def run_query(arguments: argparse.Namespace) -> None:
     """Run a named query on a capture."""
-    result = named_queries()[arguments.name](_session({}), arguments.capture)
+    result = named_queries()[arguments.name](open_session(), arguments.capture)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -79,25 +79,36 @@ def backfill(arguments: argparse.Namespace) -> None:
 def ingest(arguments: argparse.Namespace) -> None:
     """Land the archives of a folder, and load every landed file that is not yet loaded."""
     spark, config = _configured(arguments)
-    report = config.ingest(spark).land_and_load(archive_files(spark, arguments.archives))
-    _summarise(report.manifest, "archive_id", "reason")
-    _summarise(report.loads, "file_path")
+    job, archives = config.ingest(spark), archive_files(spark, arguments.archives)
+    outcome = job.land_and_load(archives)
+    _summarise(outcome.manifest.join(archives, "archive_id"), "location", "reason")
+    _summarise(outcome.loads, "file_path")
 
 
 def fetch(arguments: argparse.Namespace) -> None:
-    """Download the archives that saved index pages link to, then land and load them."""
+    """The whole run: sign in, download the linked archives, then land and load them."""
     spark, config = _configured(arguments)
-    job, portal = config.ingest(spark), config.portal()
+    job, portal, folder = config.ingest(spark), config.portal(), config.required("downloads")
     headers = json.loads(read_document(arguments.headers)) if arguments.headers else {}
-    pages = spark.read.text(arguments.pages, wholetext=True).select(
-        F.col("_metadata.file_modification_time").alias("fetched_at"), F.col("value").alias("html")
-    )
-    urls = plan_downloads(pages, job.zone.listing(), portal)
-    archives = download(urls, config.required("downloads"), Fetcher(headers))
-    report = job.run(pages, archives, portal)
+    fetcher = config.sign_in(Fetcher(headers))
+    if arguments.pages:
+        pages = saved_pages(spark, arguments.pages)
+    else:
+        pages = crawl(spark.createDataFrame(zip(config.required("pages")), ["url"]), fetcher)
+        if unread := pages.where(F.col("error").isNotNull()).first():
+            raise FetchError(f"{unread.page_url} cannot be read: {unread.error}")
+    archives = download(plan_downloads(pages, job.zone, portal), folder, fetcher)
+    outcome = job.run(pages, archives, portal)
     errors = archives.select("url", "error")
-    _summarise(report.manifest.join(errors, "url", "left"), "url", "reason", "error")
-    _summarise(report.loads, "file_path")
+    _summarise(outcome.manifest.join(errors, "url", "left"), "url", "reason", "error")
+    _summarise(outcome.loads, "file_path")
+
+
+def report(arguments: argparse.Namespace) -> None:
+    """Write the portfolio reports on what a source's table holds."""
+    spark, config = _configured(arguments)
+    records = as_records(config.outputs(spark).table.read())
+    publish_reports(records, arguments.output, arguments.only or REPORTS)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -121,8 +132,11 @@ def _parser() -> argparse.ArgumentParser:
     command("backfill", backfill)
     command("ingest", ingest).add_argument("archives", help="a folder of zip archives")
     fetching = command("fetch", fetch)
-    fetching.add_argument("pages", nargs="+", help="saved HTML pages: files, folders or globs")
-    fetching.add_argument("--headers", help="a JSON file of HTTP headers, such as a session cookie")
+    fetching.add_argument("pages", nargs="*", help="saved HTML pages, in place of the portal's own")
+    fetching.add_argument("--headers", help="a JSON file of HTTP headers, such as an access token")
+    reporting = command("report", report)
+    reporting.add_argument("output", help="a folder that gets one Parquet folder per report")
+    reporting.add_argument("--only", nargs="+", choices=REPORTS, metavar="name", help="%(choices)s")
     return parser
 
 
@@ -133,5 +147,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     try:
         arguments.run(arguments)
-    except (FileNotFoundError, ValueError) as error:
+    except (FetchError, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"loanlake: {error}\n")

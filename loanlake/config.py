@@ -1,10 +1,12 @@
-"""The YAML file that configures the command-line jobs; ``examples/loanlake.yaml`` shows its keys."""
+"""The YAML configuration of the command line; ``examples/loanlake.yaml`` shows its keys."""
 
 from __future__ import annotations
 
+import os
 import posixpath
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from string import Template
 from typing import Any
 
 import yaml
@@ -18,6 +20,7 @@ from loanlake.profiles import STANDARD_MAPPING, STANDARD_SCHEMA, SourceProfile,
 from loanlake.sinks.datasets import DatasetStore
 from loanlake.sinks.landing import LandingZone
 from loanlake.sinks.warehouse import configured_table
+from loanlake.sources.web import Fetcher
 from loanlake.storage import read_document
 
 
@@ -63,11 +66,19 @@ class SourceConfig:
         location = self.required(key)
         if location == "standard":
             return standard
-        return read_document(location if ":/" in location else posixpath.join(self.folder, location))
+        is_uri = ":/" in location
+        return read_document(location if is_uri else posixpath.join(self.folder, location))
 
     def portal(self) -> Portal:
         return Portal(self.settings["name"], **self.required("portal"))
 
+    def sign_in(self, fetcher: Fetcher) -> Fetcher:
+        """Post the ``sign_in`` forms in order. ``$NAME`` in a field is an environment variable."""
+        for step in self.settings.get("sign_in") or ():
+            form = {name: _from_environment(str(value)) for name, value in step["form"].items()}
+            fetcher = fetcher.submit(step["url"], form)
+        return fetcher
+
     def zone(self, spark: SparkSession) -> LandingZone:
         return LandingZone(spark, self.required("landing_zone"))
 
@@ -78,3 +89,10 @@ class SourceConfig:
     def ingest(self, spark: SparkSession) -> Ingest:
         ledger, n_batches = Ledger(spark, self.required("ledger")), self.settings.get("batches", 1)
         return Ingest(self.profile(), self.zone(spark), self.outputs(spark), ledger, n_batches)
+
+
+def _from_environment(text: str) -> str:
+    try:
+        return Template(text).substitute(os.environ)
+    except KeyError as error:
+        raise ValueError(f"The environment variable {error} is not set") from error

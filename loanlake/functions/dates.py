@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loanlake.workspace import utc_now
+
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -23,6 +27,14 @@ def arrived_late(month: Column | str, received_at: Column | str) -> Column:
     return months_elapsed(month, received_at) >= 2
 
 
+def utc_literal(moment: datetime | None = None) -> Column:
+    """A moment, by default now, as a zoneless UTC timestamp. One without a zone is taken as UTC."""
+    moment = moment or utc_now()
+    if moment.tzinfo:
+        moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def to_instant(utc_time: Column) -> Column:
     """A zoneless UTC timestamp as an instant, which watermarks require."""
     return F.timestamp_seconds((utc_time - F.expr(_EPOCH)).cast("decimal(18,6)"))

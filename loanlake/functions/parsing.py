@@ -7,19 +7,22 @@ Inputs may already be typed, as they are in Parquet feeds.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SIX_DIGITS = r"\A\d{6}\z"
+_MONTH_DIGITS = [f"{month:02d}" for month in range(1, 13)]
 _WITH_WHOLE_PART = r"\A *[+-]?[0-9]+(\.[0-9]*)? *\z"
 _FRACTION_ONLY = r"\A *[+-]?\.[0-9]+ *\z"
 _AMOUNT = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
 def parse_month(value: Column) -> Column:
-    """``yyyyMM``, exactly six digits, as the first day of that month."""
+    """``yyyyMM``, exactly six digits, as the first day of that month.
+
+    This runs on every record, so it does without a pattern: text that starts with a digit and
+    ends in a month casts to an integer only if the characters between are digits too.
+    """
     text = value.cast("string")
+    has_form = text.between("000001", "999912") & F.substr(text, F.lit(5)).isin(_MONTH_DIGITS)
     number = text.try_cast("int")
-    year, month = (number / 100).cast("int"), number % 100
-    first_day = F.when(month.between(1, 12), F.make_date(year, month, F.lit(1)))
-    return F.when(text.rlike(_SIX_DIGITS), first_day)
+    return F.when(has_form, F.make_date((number / 100).cast("int"), number % 100, F.lit(1)))
 
 
 def parse_whole_number(value: Column) -> Column:

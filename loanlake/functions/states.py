@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loanlake.layout import EXIT_CODE, STATUS
+from loanlake.layout import EXIT_CODE, RAW_STATUS, STATUS
 
 SERIOUS_MONTHS = 3
 
@@ -28,7 +28,7 @@ def payment_state() -> Column:
     status = F.col(STATUS)
     return (
         exit_state()
-        .when(F.col("current_loan_delinquency_status") == "RA", "repossessed")
+        .when(F.col(RAW_STATUS) == "RA", "repossessed")
         .when(status.isNull(), "unknown")
         .when(status <= 0, "current")
         .when(status == 1, "late1")

@@ -52,6 +52,7 @@ PERIOD = "monthly_reporting_period"
 BALANCE = "current_actual_upb"
 RATE = "current_interest_rate"
 EXIT_CODE = "zero_balance_code"
+RAW_STATUS = "current_loan_delinquency_status"
 STATUS = "delinquency_status"
 
 MONTH_FOLDERS = ("reporting_year", "reporting_month")

@@ -152,7 +152,8 @@ def severity_examples(months: DataFrame) -> DataFrame:
 
 
 def _severity_features() -> dict[str, Column]:
-    unpaid, rate = limited("months_unpaid", 0, 60, missing=9), limited("last_rate", 0, 20, missing=5)
+    unpaid = limited("months_unpaid", 0, 60, missing=9)
+    rate = limited("last_rate", 0, 20, missing=5)
     return {
         "leverage": limited("ltv", 0, 200, missing=70),
         "has_no_ltv": F.col("ltv").isNull(),

@@ -1,30 +1,35 @@
 """Fitting, storing, scoring and judging the supervised models.
 
 Examples are split by loan, never by month, and the test loans have no influence on a model: they
-feed neither its labels nor the market-wide features.
+feed neither its labels nor the market-wide features. A model's folder holds two JSON documents:
+``scorecard.json`` with the weight of each named feature, and ``quality.json``.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlake.layout import LOAN
+from loanlake.sinks.raw_files import write_document
+from loanlake.storage import qualified, read_document
+from loanlake.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 TEST_ENDINGS = ("0", "1", "2")
 
+_SCORECARD, _QUALITY = "scorecard.json", "quality.json"
 _LEAST_PROBABILITY = 1e-6
 _RECENT_MONTHS = 12
 
@@ -55,61 +60,75 @@ def with_recent_mean(examples: DataFrame, name: str, value: Column) -> DataFrame
         .groupBy(F.add_months("month", "lag").alias("month"))
         .agg((F.sum(weight * F.col("total")) / F.sum(weight * F.col("n"))).alias(name))
     )
-    return examples.join(F.broadcast(means), "month", "left")
+    return examples.join(F.broadcast(materialize(means, name)), "month", "left")
+
+
+def read_scorecard(spark: SparkSession, location: str) -> dict:
+    """The ``intercept`` and the ``weights`` of a stored model."""
+    return json.loads(read_document(qualified(spark, f"{location}/{_SCORECARD}")))
 
 
 def read_quality(spark: SparkSession, location: str) -> dict[str, float]:
     """The figures that ``fit_and_score`` stored with a model."""
-    return json.loads(spark.read.text(f"{location}/quality").first().value)
+    return json.loads(read_document(qualified(spark, f"{location}/{_QUALITY}")))
 
 
 @dataclass(frozen=True)
-class SupervisedModel:
-    """A model of the ``label`` column of some examples, from the named ``features``."""
+class SupervisedModel(ABC):
+    """A linear model of the ``label`` column of some examples, from the named ``features``."""
 
     features: Callable[[], dict[str, Column]]
 
     def fit(self, examples: DataFrame, location: str) -> None:
         """Fit on the labelled examples of the training loans, and store the model."""
-        names = list(self.features())
+        features = self.features()
         labelled = examples.where(~F.col("is_test") & F.col("label").isNotNull())
-        training = self._with_features(labelled).select(*names, self._target().alias("label"))
         if labelled.isEmpty():
-            log.warning("Nothing to learn from: the model at %s predicts zero", location)
-            zeros = [F.lit(0.0).alias(name) for name in training.columns]
-            training = examples.sparkSession.range(1).select(zeros)
-        stages = [VectorAssembler(inputCols=names, outputCol="features"), self._estimator()]
-        Pipeline(stages=stages).fit(training).save(f"{location}/model")
+            log.warning("Nothing to learn from: the model at %s has no weights", location)
+            scorecard = {"intercept": 0.0, "weights": {}}
+        else:
+            vector = array_to_vector(F.array(*(one.cast("double") for one in features.values())))
+            training = labelled.select(vector.alias("features"), self._target().alias("label"))
+            fitted = self._estimator().fit(training)
+            weights = dict(zip(features, fitted.coefficients.toArray().tolist()))
+            scorecard = {"intercept": fitted.intercept, "weights": weights}
+        write_document(examples.sparkSession, location, _SCORECARD, json.dumps(scorecard, indent=2))
 
     def score(self, examples: DataFrame, location: str) -> DataFrame:
-        """Add the stored model's ``estimate`` to every example, labelled or not."""
-        scored = PipelineModel.load(f"{location}/model").transform(self._with_features(examples))
-        return scored.select(*examples.columns, self._estimate().alias("estimate"))
+        """Add the stored model's ``estimate`` to every example, labelled or not.
+
+        The model becomes one column expression, so scoring builds no vector per row.
+        """
+        features, scorecard = self.features(), read_scorecard(examples.sparkSession, location)
+        points = F.lit(scorecard["intercept"])
+        for name, weight in scorecard["weights"].items():
+            points += features[name].cast("double") * weight
+        return examples.withColumn("estimate", self._estimate(points))
 
     def fit_and_score(self, examples: DataFrame, location: str) -> DataFrame:
         """Fit, score all examples, and store and log the quality on the test loans."""
         self.fit(examples, location)
         scored = self.score(examples, location)
-        self.quality(scored.where(F.col("label").isNotNull())).write.json(f"{location}/quality")
-        log.info("Model %s: %s", location, read_quality(examples.sparkSession, location))
+        quality = self.quality(scored.where(F.col("label").isNotNull())).first().asDict()
+        write_document(examples.sparkSession, location, _QUALITY, json.dumps(quality, indent=2))
+        log.info("Model %s: %s", location, quality)
         return scored
 
+    @abstractmethod
     def quality(self, labelled: DataFrame) -> DataFrame:
         """One row of test figures, beside those of always predicting the training mean."""
-        raise NotImplementedError
 
-    def _with_features(self, examples: DataFrame) -> DataFrame:
-        return examples.withColumns({n: f.cast("double") for n, f in self.features().items()})
+    @abstractmethod
+    def _estimator(self) -> Estimator:
+        """What finds the weights."""
+
+    @abstractmethod
+    def _estimate(self, points: Column) -> Column:
+        """The estimate that a weighted sum of the features stands for."""
 
     def _target(self) -> Column:
         return F.col("label").cast("double")
 
-    def _estimator(self) -> Estimator:
-        raise NotImplementedError
-
-    def _estimate(self) -> Column:
-        raise NotImplementedError
-
 
 class EventModel(SupervisedModel):
     """Logistic regression for the chance of an event. Estimates lie strictly between 0 and 1."""
@@ -117,16 +136,15 @@ class EventModel(SupervisedModel):
     def _estimator(self) -> Estimator:
         return LogisticRegression(family="binomial", regParam=1e-5, maxIter=50, tol=1e-4)
 
-    def _estimate(self) -> Column:
-        chance = vector_to_array(F.col("probability"))[1]
-        return limited(chance, _LEAST_PROBABILITY, 1 - _LEAST_PROBABILITY)
+    def _estimate(self, points: Column) -> Column:
+        return limited(1 / (1 + F.exp(-points)), _LEAST_PROBABILITY, 1 - _LEAST_PROBABILITY)
 
     def quality(self, labelled: DataFrame) -> DataFrame:
         """The area under the ROC curve comes from some 2,800 steps of log odds, without a sort."""
         label, estimate, test = F.col("label"), F.col("estimate"), F.col("is_test")
         events, others = F.col("events"), F.col("others")
-        steps = labelled.groupBy(test, F.floor(F.log(estimate / (1 - estimate)) * 100).alias("step"))
-        steps = steps.agg(
+        step = F.floor(F.log(estimate / (1 - estimate)) * 100).alias("step")
+        steps = labelled.groupBy(test, step).agg(
             F.count_if(label).cast("double").alias("events"),
             F.count_if(~label).cast("double").alias("others"),
             F.sum(estimate).alias("expected"),
@@ -162,8 +180,8 @@ class ShareModel(SupervisedModel):
     def _estimator(self) -> Estimator:
         return LinearRegression(solver="normal", regParam=0.003)
 
-    def _estimate(self) -> Column:
-        return limited("prediction", *self.label_range)
+    def _estimate(self, points: Column) -> Column:
+        return limited(points, *self.label_range)
 
     def quality(self, labelled: DataFrame) -> DataFrame:
         truth = F.when(F.col("is_test"), F.col("label"))

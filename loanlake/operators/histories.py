@@ -12,12 +12,27 @@ from pyspark.sql import functions as F
 
 from loanlake.functions.dates import month_number
 from loanlake.functions.states import payment_state
-from loanlake.layout import EXIT_CODE, LOAN, PERIOD
+from loanlake.layout import EXIT_CODE, FEED_COLUMNS, LOAN, PERIOD
 from loanlake.operators.latest import first_per_key, latest_per_key
 
 LOAN_MONTH = [LOAN, "month"]
 
 
+def as_records(loaded: DataFrame) -> DataFrame:
+    """Give the rows of a warehouse table the three columns that say how a record arrived.
+
+    Text feeds carry none of them. A row then belongs to its dataset's file, arrived when it was
+    loaded, and is identified by its values, which settles ties the same way in every run.
+    """
+    stand_ins = {
+        "record_id": F.xxhash64(*FEED_COLUMNS),
+        "file_name": F.col("dataset"),
+        "received_at": F.col("processing_date"),
+    }
+    absent = {name: value for name, value in stand_ins.items() if name not in loaded.columns}
+    return loaded.withColumns(absent)
+
+
 def has_key() -> Column:
     """Whether a curated record names both its loan and a valid month."""
     return F.col(LOAN).isNotNull() & F.col(PERIOD).isNotNull()

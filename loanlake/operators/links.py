@@ -66,11 +66,8 @@ def download_links(pages: DataFrame, portal: Portal) -> DataFrame:
     )
 
 
-def plan_downloads(pages: DataFrame, landed: DataFrame, portal: Portal) -> DataFrame:
-    """The distinct archive addresses whose landing path is not yet taken.
-
-    Only names are compared. Each address comes with how often and when it was linked.
-    """
+def linked_archives(pages: DataFrame, portal: Portal) -> DataFrame:
+    """The distinct archive addresses, each with how often and when it was linked."""
     return (
         download_links(pages.select("fetched_at", "html"), portal)
         .groupBy("url", "landing_path")
@@ -79,8 +76,6 @@ def plan_downloads(pages: DataFrame, landed: DataFrame, portal: Portal) -> DataF
             F.min("fetched_at").alias("first_seen"),
             F.max("fetched_at").alias("last_seen"),
         )
-        .join(landed.select("landing_path"), "landing_path", "left_anti")
-        .select("url", "landing_path", "n_links", "first_seen", "last_seen")
     )
 
 

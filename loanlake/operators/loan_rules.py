@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlake.functions.dates import utc_literal
 from loanlake.functions.parsing import parse_amount, parse_month, parse_whole_number
-from loanlake.layout import EXIT_CODE, PERIOD, STATUS
-from loanlake.operators.mapping import apply_mapping
-from loanlake.workspace import utc_now
+from loanlake.layout import EXIT_CODE, PERIOD, RAW_STATUS, STATUS
 
 # The feed's zero-balance codes for a loan that was paid off and for one that defaulted.
 PREPAID_CODE = "01"
@@ -18,35 +18,41 @@ DEFAULT_CODES = ("02", "03", "09")
 
 # The columns that hold a month as yyyyMM.
 MONTH_COLUMNS = (PERIOD, "defect_settlement_date", "zero_balance_effective_date", "ddlpi")
+RULE_INPUTS = (*MONTH_COLUMNS, "net_sale_proceeds", RAW_STATUS, EXIT_CODE)
 
 
 def standard_rules(run_time: datetime | Column | None = None) -> dict[str, Column]:
-    """The rules in the order they must run; later ones read what earlier ones produce.
+    """The rules as a mapping, in the order they must run, for callers that add their own."""
+    return {**_conversions(), **_derivations(run_time)}
+
+
+def curate(raw: DataFrame, run_time: datetime | Column | None = None) -> DataFrame:
+    """Apply the standard rules: five columns are retyped, seven appended, and no row is lost.
 
     The flags are three-valued: a record without an exit code is neither prepaid nor not prepaid.
     ``run_time`` becomes ``processing_date``. It is fixed here, and defaults to now, so that every
     output of a run carries the same value.
     """
+    return raw.withColumns(_conversions()).withColumns(_derivations(run_time))
+
+
+@cache
+def _conversions() -> dict[str, Column]:
+    """The rules that read raw text."""
     return {
         **{name: parse_month(F.col(name)) for name in MONTH_COLUMNS},
         "net_sale_proceeds": parse_amount(F.col("net_sale_proceeds")),
-        STATUS: parse_whole_number(F.col("current_loan_delinquency_status")),
+        STATUS: parse_whole_number(F.col(RAW_STATUS)),
+    }
+
+
+def _derivations(run_time: datetime | Column | None) -> dict[str, Column]:
+    """The rules that run after the conversions."""
+    return {
         "is_delinquent": F.col(STATUS) > 0,
         "is_prepaid": F.col(EXIT_CODE) == PREPAID_CODE,
         "is_defaulted": F.col(EXIT_CODE).isin(*DEFAULT_CODES),
-        "processing_date": run_time if isinstance(run_time, Column) else _stamp(run_time),
+        "processing_date": run_time if isinstance(run_time, Column) else utc_literal(run_time),
         "reporting_year": F.year(PERIOD),
         "reporting_month": F.month(PERIOD),
     }
-
-
-def _stamp(run_time: datetime | None) -> Column:
-    moment = run_time or utc_now()
-    if moment.tzinfo:
-        moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
-
-
-def curate(raw: DataFrame, run_time: datetime | Column | None = None) -> DataFrame:
-    """Apply the standard rules: five columns are retyped, seven appended, and no row is lost."""
-    return apply_mapping(raw, standard_rules(run_time))

@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 
 from loanlake.capture import PORTAL, RUN_TIME, TEXT_SOURCE, Capture
 from loanlake.functions import paths
-from loanlake.layout import EXIT_CODE, PERIOD, STATUS
+from loanlake.layout import EXIT_CODE, PERIOD, RAW_STATUS, STATUS
 from loanlake.operators import archives, links, mapping
 from loanlake.operators.links import Portal
 from loanlake.operators.loan_rules import curate
 
-_RAW_STATUS = "current_loan_delinquency_status"
-
 
 def curate_performance(
     spark: SparkSession, data_dir: str, run_time: datetime | None = RUN_TIME
@@ -78,12 +76,12 @@ def clean_net_sale_proceeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delinquency_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the reported status to a number of months behind."""
-    return _trace_rule(spark, data_dir, _RAW_STATUS, STATUS)
+    return _trace_rule(spark, data_dir, RAW_STATUS, STATUS)
 
 
 def is_delinquent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the reported status to the flag for loans that are behind."""
-    return _trace_rule(spark, data_dir, _RAW_STATUS, "is_delinquent")
+    return _trace_rule(spark, data_dir, RAW_STATUS, "is_delinquent")
 
 
 def is_prepaid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,12 +121,6 @@ def select_download_links(spark: SparkSession, data_dir: str, portal: Portal = P
     return links.download_links(pages.select("page_id", "html"), portal)
 
 
-def skip_landed(spark: SparkSession, data_dir: str, portal: Portal = PORTAL) -> DataFrame:
-    """Plan the downloads: the archive addresses whose landing path does not exist yet."""
-    capture = Capture(spark, data_dir)
-    return links.plan_downloads(capture.table("index_pages"), capture.table("landed_files"), portal)
-
-
 def index_link_changes(spark: SparkSession, data_dir: str, portal: Portal = PORTAL) -> DataFrame:
     """Find the archives published or withdrawn between successive crawls of each page."""
     return links.link_changes(Capture(spark, data_dir).table("index_pages"), portal)

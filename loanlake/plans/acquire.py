@@ -7,12 +7,12 @@ something to land. So a damaged archive lands nothing, and no member is ever shu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.functions.paths import landing_path
 from loanlake.operators.archives import expand_archives
-from loanlake.operators.links import Portal, plan_downloads
+from loanlake.operators.links import Portal, linked_archives
 from loanlake.plans.outcomes import store_outcomes
 from loanlake.sinks.landing import LandingZone
 from loanlake.workspace import materialize
@@ -39,21 +39,38 @@ def claim_paths(members: DataFrame, source: str, precedence: tuple[str, ...] = (
     )
 
 
+def _status(is_landed: Column) -> Column:
+    is_failure = F.col("landing_path").isNull()
+    return F.when(is_failure, "failed").when(is_landed, "existing").otherwise("new")
+
+
 def plan_landing(
-    members: DataFrame, landed: DataFrame, source: str, precedence: tuple[str, ...] = ()
+    members: DataFrame, zone: LandingZone, source: str, precedence: tuple[str, ...] = ()
 ) -> DataFrame:
     """The manifest: ``claim_paths`` with a ``status`` of ``new``, ``existing`` or ``failed``.
 
     Only names decide whether a file exists. Nothing is written.
     """
+    claims = claim_paths(members, source, precedence).drop("n_contents")
+    return claims.withColumn("status", _status(zone.stored_size("landing_path").isNotNull()))
+
+
+def preview_landing(members: DataFrame, landed: DataFrame, source: str) -> DataFrame:
+    """``plan_landing`` against an inventory of the zone, for dry runs without access to it."""
     taken = landed.select("landing_path", F.lit(True).alias("taken"))
-    status = (
-        F.when(F.col("landing_path").isNull(), "failed")
-        .when(F.col("taken"), "existing")
-        .otherwise("new")
-    )
-    claims = claim_paths(members, source, precedence)
-    return claims.join(taken, "landing_path", "left").withColumn("status", status).drop("taken")
+    claims = claim_paths(members, source).join(taken, "landing_path", "left")
+    return claims.withColumn("status", _status(F.col("taken"))).drop("taken")
+
+
+def plan_downloads(pages: DataFrame, zone: LandingZone, portal: Portal) -> DataFrame:
+    """The ``linked_archives`` whose landing path is not yet taken. Only names are compared."""
+    return linked_archives(pages, portal).where(zone.stored_size("landing_path").isNull())
+
+
+def preview_downloads(pages: DataFrame, landed: DataFrame, portal: Portal) -> DataFrame:
+    """``plan_downloads`` against an inventory of the zone."""
+    linked = linked_archives(pages, portal)
+    return linked.join(landed, "landing_path", "left_anti").select(linked.columns)
 
 
 def land_archives(
@@ -64,11 +81,11 @@ def land_archives(
     Existing files stay as they are unless ``overwrite`` is set. After a stop, run it again: it
     writes only what is still absent.
     """
-    members = expand_archives(archives, limits=zone.limits)
-    planned = plan_landing(members, zone.listing(), source)
-    manifest, _ = store_outcomes(planned, "manifest", ["new", "existing"], ["failed"])
+    planned = plan_landing(expand_archives(archives, limits=zone.limits), zone, source)
+    manifest, counts = store_outcomes(planned, "manifest", ["new", "existing"], ["failed"])
     to_write = ("new", "existing") if overwrite else ("new",)
-    zone.extract(archives, manifest.where(F.col("status").isin(*to_write)), overwrite)
+    if any(counts[status] for status in to_write):
+        zone.extract(archives, manifest.where(F.col("status").isin(*to_write)), overwrite)
     return manifest
 
 
@@ -78,7 +95,7 @@ def acquire(pages: DataFrame, archives: DataFrame, zone: LandingZone, portal: Po
     ``archives`` holds what was downloaded from each ``url``. A linked address that has no archive
     is listed as ``missing``.
     """
-    urls = materialize(plan_downloads(pages, zone.listing(), portal).select("url"), "urls")
+    urls = materialize(plan_downloads(pages, zone, portal).select("url"), "urls")
     manifest = land_archives(archives.join(urls, "url", "left_semi"), zone, portal.source)
     addresses = archives.select("archive_id", "url")
     missing = urls.join(addresses.select("url").distinct(), "url", "left_anti")

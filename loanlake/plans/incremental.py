@@ -15,8 +15,9 @@ from loanlake.functions.money import MONEY, cents
 from loanlake.layout import BALANCE, EXIT_CODE, LOAN, MONTH_FOLDERS, PERIOD, RATE, STATUS
 from loanlake.operators.histories import LOAN_MONTH, has_key, history, keyed_records, whole_loan
 from loanlake.operators.latest import arrival, latest_per_key
-from loanlake.sinks.keyed import BatchLog, KeyedTable, among_values
-from loanlake.workspace import cached
+from loanlake.sinks.keyed import BatchLog, KeyedTable
+from loanlake.sources.parquet import among_values
+from loanlake.workspace import cached, materialize
 
 _LOAN_BUCKETS = 16
 
@@ -135,9 +136,12 @@ class StateHistory:
         return self._versions.read(StructType.fromDDL(self._VERSIONS)).drop("bucket")
 
     def merge(self, batch_id: int, records: DataFrame) -> None:
-        facts = keyed_records(records).select(*LOAN_MONTH, "received_at", "record_id", *self._TRACKED)
+        """Log the batch's facts, and replace the versions of the loans that it mentions."""
+        kept = [*LOAN_MONTH, "received_at", "record_id", *self._TRACKED]
+        facts = keyed_records(records).select(kept)
         self._facts.write(batch_id, facts)
         mentioned = self._facts.batch(batch_id, facts.schema).select(LOAN).distinct()
+        mentioned = materialize(mentioned, "mentioned_loans")
         known = self._facts.read(facts.schema).join(mentioned, LOAN, "left_semi")
         months = latest_per_key(known, LOAN_MONTH).withColumn("month_no", month_number("month"))
         self._versions.upsert(self._derive(months))

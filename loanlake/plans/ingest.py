@@ -19,6 +19,7 @@ from loanlake.sinks.landing import LandingZone
 from loanlake.sources.delimited import parse_lines
 from loanlake.sources.files import read_lines
 from loanlake.sources.parquet import empty_frame
+from loanlake.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -53,8 +54,7 @@ class Ingest:
     ) -> IngestReport:
         """Land the linked archives and load their text files. Running it again adds nothing."""
         manifest = acquire(pages, archives, self.zone, portal)
-        members = self.zone.listing().join(manifest, "landing_path", "left_semi")
-        return IngestReport(manifest, self.load_landed(members, run_time))
+        return IngestReport(manifest, self.load_landed(manifest, run_time))
 
     def land_and_load(self, archives: DataFrame, run_time: datetime | None = None) -> IngestReport:
         """Land all the given archives, then load whatever the zone holds that is not yet loaded."""
@@ -64,18 +64,21 @@ class Ingest:
     def load_landed(
         self, landed: DataFrame | None = None, run_time: datetime | None = None
     ) -> DataFrame:
-        """Load the source's text files in a listing of the zone that are not yet loaded.
+        """Load those of the source's text files that are not yet loaded.
 
-        What is loaded is the stored file, even where it differs from the archive's member.
+        ``landed`` names the files by ``landing_path``, and defaults to the whole zone. What is
+        loaded is the stored file, even where it differs from the archive's member.
         """
-        landed = self.zone.listing() if landed is None else landed
+        landed = materialize(self.zone.listing(), "listing") if landed is None else landed
         landed = landed.where(F.col("landing_path").startswith(raw_prefix(self.profile.name)))
-        files = name_datasets(landed.withColumnRenamed("landing_path", "file_path"))
+        files = name_datasets(landed.select(F.col("landing_path").alias("file_path")))
         files = files.where(is_feed_file(self.profile.name, F.col("file_path")))
         load = ResumableLoad(self.profile, self._read, self.outputs, self.ledger, self.n_batches)
         return load.run(files, run_time)
 
     def _read(self, files: DataFrame) -> DataFrame:
-        lines = read_lines(files.withColumnRenamed("file_path", "path"), self.zone.location)
+        n_bytes = self.zone.stored_size("file_path").alias("n_bytes")
+        sized = files.select(F.col("file_path").alias("path"), n_bytes)
+        lines = read_lines(sized, self.zone.location)
         rows = parse_lines(lines, self.profile.schema, self.profile.separator)
         return rows.withColumnRenamed("path", "file_path")

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanlake.functions.dates import utc_literal
 from loanlake.functions.paths import is_feed_file
 from loanlake.sources.parquet import read_stored
-from loanlake.workspace import utc_now
 
 STARTED, LOADED, FAILED = "started", "loaded", "failed"
 
@@ -38,7 +38,7 @@ class Ledger:
             F.lit(run_id).alias("run_id"),
             F.col("file_path").alias("landing_path"),
             F.lit(state).alias("load_state"),
-            F.lit(utc_now().isoformat()).cast("timestamp_ntz").alias("logged_at"),
+            utc_literal().alias("logged_at"),
         )
         self.append(entries)
 

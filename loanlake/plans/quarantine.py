@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import re
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -14,22 +13,13 @@ from loanlake.layout import LOAN, PERIOD
 from loanlake.plans.load import curate_for_load
 from loanlake.profiles import SourceProfile
 from loanlake.sinks.parquet import write_partitioned
-from loanlake.sources.delimited import is_filled, parse_fields
+from loanlake.sources.delimited import count_fields, is_filled, parse_fields
 from loanlake.sources.parquet import read_stored
 from loanlake.workspace import staged
 
 ACCEPTED = "accepted"
 
 
-def _field_count(line: Column, separator: str) -> Column:
-    """The number of fields on a line. A separator inside a quoted field does not count."""
-    between = re.escape(separator)
-    quoted_field = rf'(?<=\A|{between})"[^"]*+(?:""[^"]*+)*+"(?={between}|\z)'
-    bare = F.when(line.contains('"'), F.regexp_replace(line, quoted_field, "")).otherwise(line)
-    separators = F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(separator)))
-    return separators / len(separator.encode()) + 1
-
-
 def judge_lines(lines: DataFrame, profile: SourceProfile) -> DataFrame:
     """Add the parsed ``fields`` and a ``verdict`` to each line that is not blank.
 
@@ -40,7 +30,7 @@ def judge_lines(lines: DataFrame, profile: SourceProfile) -> DataFrame:
     parsed = parse_fields(
         "line_text", schema, profile.separator, columnNameOfCorruptRecord="_damaged"
     )
-    fields, n_fields = F.col("fields"), _field_count(F.col("line_text"), profile.separator)
+    fields, n_fields = F.col("fields"), count_fields(F.col("line_text"), profile.separator)
     verdict = (
         F.when(fields[LOAN] == LOAN, "header")
         .when(n_fields != len(profile.schema), "field_count")

@@ -21,15 +21,23 @@ from loanlake.functions.paths import is_feed_file
 from loanlake.functions.states import flag_counts
 from loanlake.layout import BALANCE, FEED_SCHEMA, MONTH_FOLDERS, PERIOD
 from loanlake.operators.archives import expand_archives
+from loanlake.operators.histories import LOAN_MONTH
 from loanlake.operators.links import Portal
 from loanlake.operators.loan_rules import curate
 from loanlake.plans import all_sources, ledger, quarantine
-from loanlake.plans.acquire import acquire, land_archives, plan_landing
+from loanlake.plans.acquire import (
+    acquire,
+    land_archives,
+    plan_landing,
+    preview_downloads,
+    preview_landing,
+)
 from loanlake.plans.incremental import CurrentRecords, MonthlyTotals, StateHistory
 from loanlake.plans.ingest import Ingest
 from loanlake.plans.ledger import LOADED, Ledger
 from loanlake.plans.load import Outputs, load_deliveries, load_file, name_datasets
 from loanlake.plans.maintenance import consolidate, repair_table
+from loanlake.plans.reports import store_histories
 from loanlake.plans.resumable import ResumableLoad
 from loanlake.sinks.parquet import write_partitioned
 from loanlake.sinks.quarters import write_quarter_layout
@@ -66,11 +74,17 @@ def archives_to_warehouse(
     return job.outputs.table.read()
 
 
+def skip_landed(spark: SparkSession, data_dir: str, portal: Portal = PORTAL) -> DataFrame:
+    """Plan the downloads: the archive addresses whose landing path does not exist yet."""
+    capture = Capture(spark, data_dir)
+    return preview_downloads(capture.table("index_pages"), capture.table("landed_files"), portal)
+
+
 def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: which member paths are new, landed or contested, and which archives fail."""
     capture = Capture(spark, data_dir)
     members = expand_archives(capture.table("feed_archives"))
-    manifest = plan_landing(members, capture.table("landed_files"), TEXT_SOURCE)
+    manifest = preview_landing(members, capture.table("landed_files"), TEXT_SOURCE)
     return manifest.select("archive_id", "landing_path", "status", "n_members", "n_contents")
 
 
@@ -103,7 +117,7 @@ def resume_interrupted_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recovery drill: stop landing after each archive's first file, restart, and list the zone."""
     capture = Capture(spark, data_dir)
     archives, zone = capture.table("feed_archives"), capture.restore_landing_zone()
-    plan = materialize(plan_landing(expand_archives(archives), zone.listing(), TEXT_SOURCE), "plan")
+    plan = materialize(plan_landing(expand_archives(archives), zone, TEXT_SOURCE), "plan")
     zone.extract(archives, plan.where((F.col("status") == "new") & (F.col("pos") == 0)))
 
     land_archives(archives, zone, TEXT_SOURCE)
@@ -289,6 +303,13 @@ def loan_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merge_old_then_new(versions, Capture(spark, data_dir).records())
 
 
+def store_loan_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the loan months bucketed by loan, on which analyses need no shuffle; list them."""
+    table = CatalogTable.scratch(spark, "histories")
+    store_histories(Capture(spark, data_dir).records(), table)
+    return table.read().select(*LOAN_MONTH, "record_id", "file_name", "state", BALANCE)
+
+
 def dedupe_warehouse_reruns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every delivery as of its arrival, then collapse the rows that resends repeated."""
     capture, table = Capture(spark, data_dir), CatalogTable.scratch(spark)

@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from loanlake.layout import DECLARED_TYPES, FEED_COLUMNS
 from loanlake.operators.latest import first_per_key
-from loanlake.operators.loan_rules import standard_rules
+from loanlake.operators.loan_rules import RULE_INPUTS, curate
 from loanlake.operators.mapping import MappingError, Rule, apply_mapping, parse_mapping
 from loanlake.storage import read_document
 
@@ -115,7 +115,11 @@ class SourceProfile:
 
     def curate(self, raw: DataFrame, run_time: datetime | None = None) -> DataFrame:
         """Apply the source's rules to its raw rows."""
-        return apply_mapping(raw, standard_rules(run_time) if self.rules is None else self.rules)
+        if self.rules is not None:
+            return apply_mapping(raw, self.rules)
+        if absent := sorted(set(RULE_INPUTS) - {name.lower() for name in raw.columns}):
+            raise MappingError(f"The standard rules need {absent}, which {self.name!r} lacks")
+        return curate(raw, run_time)
 
 
 def _rules(document: str) -> Mapping[str, Rule] | None:

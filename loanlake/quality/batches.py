@@ -28,7 +28,8 @@ def _share(name: str, condition: Column) -> Column:
 
 
 def _mean(name: str, value: Column) -> Column:
-    return _measure(name, "mean", F.avg(value), F.try_divide(F.stddev(value), F.sqrt(F.count(value))))
+    standard_error = F.try_divide(F.stddev(value), F.sqrt(F.count(value)))
+    return _measure(name, "mean", F.avg(value), standard_error)
 
 
 def _median(values: Column) -> Column:

@@ -8,16 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.functions.parsing import parse_amount, parse_month, parse_whole_number
-from loanlake.layout import FEED_COLUMNS, TEXT_COLUMNS
+from loanlake.layout import FEED_COLUMNS, RAW_STATUS, TEXT_COLUMNS
 from loanlake.operators.loan_rules import MONTH_COLUMNS
 
 # The codes that the feed documents in columns which otherwise hold numbers.
-_KNOWN_CODES = {"net_sale_proceeds": ("U", "C"), "current_loan_delinquency_status": ("RA",)}
+_KNOWN_CODES = {"net_sale_proceeds": ("U", "C"), RAW_STATUS: ("RA",)}
 
 _CONVERSIONS = {
     **dict.fromkeys(MONTH_COLUMNS, parse_month),
     "net_sale_proceeds": parse_amount,
-    "current_loan_delinquency_status": parse_whole_number,
+    RAW_STATUS: parse_whole_number,
 }
 
 

@@ -1,4 +1,4 @@
-"""Comparisons between copies of the same data: redeliveries, landed files and the two outputs."""
+"""Checks on whole files: their layout, their redeliveries, their landed copies and their loads."""
 
 from __future__ import annotations
 
@@ -11,10 +11,38 @@ from loanlake.layout import FEED_COLUMNS, FEED_SCHEMA, LOAN, PERIOD
 from loanlake.operators.archives import expand_archives
 from loanlake.operators.ranking import with_rows_before
 from loanlake.plans.acquire import claim_paths
-from loanlake.sources.delimited import parse_fields
+from loanlake.profiles import SourceProfile
+from loanlake.sources.delimited import count_fields, is_filled, parse_fields
 from loanlake.workspace import materialize
 
 
+def layout_drift(files: DataFrame, lines: DataFrame, profile: SourceProfile) -> DataFrame:
+    """How many of each delivery's lines have too few or too many fields, and the usual number.
+
+    The reader pads and cuts such lines silently. That suits the odd damaged line, but would hide
+    a source that has changed its layout, which shows here as ``has_drifted``.
+    """
+    declared, n_fields, n_lines = len(profile.schema), F.col("n_fields"), F.col("count")
+    shapes = (
+        lines.where(is_filled("line_text"))
+        .groupBy("file_id", count_fields(F.col("line_text"), profile.separator).alias("n_fields"))
+        .count()
+        .groupBy("file_id")
+        .agg(
+            F.sum(n_lines).alias("n_lines"),
+            F.sum(F.when(n_fields < declared, n_lines)).alias("n_short"),
+            F.sum(F.when(n_fields > declared, n_lines)).alias("n_long"),
+            F.max_by(n_fields, F.struct(n_lines, n_fields)).alias("usual_fields"),
+        )
+    )
+    return (
+        files.select("file_id", "file_path")
+        .join(shapes, "file_id", "full")
+        .fillna(0, ["n_lines", "n_short", "n_long"])
+        .withColumn("has_drifted", (F.col("usual_fields") != declared).eqNullSafe(True))
+    )
+
+
 def redelivery_diff(files: DataFrame, lines: DataFrame) -> DataFrame:
     """The loan months that each delivery added, removed or changed against the one before it.
 
@@ -22,44 +50,43 @@ def redelivery_diff(files: DataFrame, lines: DataFrame) -> DataFrame:
     aggregation brings the sides together. Only lines whose text differs are parsed in full.
     """
     key = [LOAN, PERIOD]
-    keyed = (
-        lines.join(_comparisons(files), "file_id")
-        .withColumn("key", parse_fields("line_text", StructType([FEED_SCHEMA[n] for n in key])))
-        .groupBy(F.col("newer_id").alias("file_id"), "file_path", "key")
-    )
+    is_newer = F.col("file_id") == F.col("newer_id")
+    old, new = F.col("old"), F.col("new")
 
     def last_line(side: Column) -> Column:
         return F.max_by("line_text", F.when(side, F.col("line_id")))
 
-    is_newer = F.col("file_id") == F.col("newer_id")
-    old, new = F.col("old"), F.col("new")
-    sides = (
-        keyed.agg(last_line(~is_newer).alias("old"), last_line(is_newer).alias("new"))
-        .where(~old.eqNullSafe(new))
-        .withColumns({side: parse_fields(side, FEED_SCHEMA) for side in ("old", "new")})
+    texts = (
+        lines.join(_comparisons(files), "file_id")
+        .withColumn("key", parse_fields("line_text", StructType([FEED_SCHEMA[n] for n in key])))
+        .groupBy(F.col("newer_id").alias("file_id"), "file_path", "key")
+        .agg(last_line(~is_newer).alias("old"), last_line(is_newer).alias("new"))
     )
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
-    differing = [
-        F.when((F.col("change") == "changed") & ~old[name].eqNullSafe(new[name]), name)
-        for name in FEED_COLUMNS
-    ]
+    in_both = old.isNotNull() & new.isNotNull()
+    differing = [F.when(in_both & ~old[name].eqNullSafe(new[name]), name) for name in FEED_COLUMNS]
     return (
-        sides.withColumn("change", change)
-        .withColumn("changed_columns", F.array_compact(F.array(*differing)))
-        .where((F.col("change") != "changed") | (F.size("changed_columns") > 0))
+        texts.where(~old.eqNullSafe(new))
+        .withColumns({side: parse_fields(side, FEED_SCHEMA) for side in ("old", "new")})
+        .where(~old.eqNullSafe(new))
+        .withColumns({"change": change, "changed_columns": F.array_compact(F.array(*differing))})
         .select("file_id", "key.*", "file_path", "change", "changed_columns")
         .dropna(subset=key)
     )
 
 
 def _comparisons(files: DataFrame) -> DataFrame:
-    """For each pair of successive deliveries, both ``file_id`` values under the ``newer_id``."""
+    """For each pair of successive deliveries, both ``file_id`` values under the ``newer_id``.
+
+    The pairs are stored, so that Spark knows their size and need not shuffle the lines by file.
+    """
     numbered = with_rows_before(files, "no", ["file_path"], ["delivered_at", "file_id"])
     newer = numbered.select("file_path", "no", F.col("file_id").alias("newer_id"))
     older = numbered.select("file_path", (F.col("no") + 1).alias("no"), "file_id")
-    return newer.join(older, ["file_path", "no"]).select(
+    pairs = newer.join(older, ["file_path", "no"]).select(
         "file_path", "newer_id", F.explode(F.array("file_id", "newer_id")).alias("file_id")
     )
+    return materialize(pairs, "comparisons")
 
 
 def landing_audit(archives: DataFrame, landed: DataFrame, source: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlake.capture import RUN_TIME, TEXT_SOURCE, Capture
 from loanlake.plans.load import Outputs, load_deliveries
-from loanlake.quality import batches, columns, deliveries, records
+from loanlake.quality import batches, columns, deliveries, identities, records
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,8 @@ def quarter_coverage(
     spark: SparkSession, data_dir: str, years: range = range(1999, 2024)
 ) -> DataFrame:
     """Check that every expected quarter has a file, and that no month is missing from it."""
-    return records.quarter_coverage(Capture(spark, data_dir).records(), years, "loans_%dQ%d.parquet")
+    curated = Capture(spark, data_dir).records()
+    return records.quarter_coverage(curated, years, "loans_%dQ%d.parquet")
 
 
 def unusual_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +52,24 @@ def unusual_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.unusual_batches(Capture(spark, data_dir).records())
 
 
+def loan_number_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find loan numbers in lower case or with padding, which split a loan's history in two."""
+    return identities.loan_number_variants(Capture(spark, data_dir).raw_records())
+
+
+def terms_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each file's loans that have no origination terms, or several that conflict."""
+    capture = Capture(spark, data_dir)
+    return identities.terms_coverage(capture.raw_records(), capture.terms())
+
+
+def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each delivery's lines with the declared number of fields, to spot a new layout."""
+    capture = Capture(spark, data_dir)
+    files, lines = capture.table("feed_files"), capture.table("feed_lines")
+    return deliveries.layout_drift(files, lines, capture.profile(TEXT_SOURCE))
+
+
 def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the loan months that each redelivered file added, removed or changed."""
     capture = Capture(spark, data_dir)

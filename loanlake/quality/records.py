@@ -29,21 +29,16 @@ def duplicate_loan_months(raw: DataFrame) -> DataFrame:
     """
     keyed = raw.withColumn("month", parse_month(F.col(PERIOD)))
     repeated = keyed.groupBy(*LOAN_MONTH).count().where(F.col("count") > 1).drop("count")
-    versions = (
-        keyed.join(materialize(repeated.dropna(), "repeated"), LOAN_MONTH, "left_semi")
-        .groupBy("month", *FEED_COLUMNS)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("record_id").alias("n_records"),
-            F.max(arrival()).alias("latest"),
-        )
-    )
-    return versions.groupBy(*LOAN_MONTH).agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.sum("n_records").alias("n_records"),
-        F.count("*").alias("n_versions"),
-        F.max("latest")["record_id"].alias("latest_record_id"),
+    rows = keyed.join(materialize(repeated.dropna(), "repeated"), LOAN_MONTH, "left_semi")
+    records = rows.groupBy(*LOAN_MONTH).agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("record_id").alias("n_records"),
+        F.max(arrival())["record_id"].alias("latest_record_id"),
     )
+    contents = rows.select("month", *FEED_COLUMNS).distinct()
+    versions = contents.groupBy(*LOAN_MONTH).agg(F.count("*").alias("n_versions"))
+    counts = ["n_rows", "n_records", "n_versions"]
+    return records.join(versions, LOAN_MONTH).select(*LOAN_MONTH, *counts, "latest_record_id")
 
 
 def reporting_gaps(curated: DataFrame) -> DataFrame:

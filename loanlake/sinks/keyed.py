@@ -30,6 +30,10 @@ class KeyedTable:
     def read(self, schema: StructType) -> DataFrame:
         return read_stored(self.spark, self.location, schema)
 
+    def folders_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the folders that ``rows`` fall into; other folders are not scanned."""
+        return self.read(rows.schema).where(among_values(rows, F.concat_ws("/", *self.folders)))
+
     def upsert(self, rows: DataFrame) -> None:
         """Put ``rows`` in place of all stored rows with their keys.
 
@@ -40,9 +44,9 @@ class KeyedTable:
             replace_folders(rows, self.location, self.folders)
             return
         with staged(rows, "changes") as changes:
-            keys, touched = list(self.keys), among_values(changes, F.concat_ws("/", *self.folders))
-            kept = self.read(rows.schema).where(touched).join(changes, keys, "left_anti")
-            replace_folders(changes.unionByName(kept), self.location, self.folders)
+            kept = self.folders_of(changes).join(changes, list(self.keys), "left_anti")
+            merged = kept.unionByName(changes).select(rows.columns)
+            replace_folders(merged, self.location, self.folders)
 
 
 @dataclass(frozen=True)

@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.operators.archives import UnpackLimits, archive_tasks, walk_members
 from loanlake.sinks.raw_files import UNFINISHED_PREFIX, FileWriter
 from loanlake.sources.files import fingerprint_files, list_files
+from loanlake.storage import Folder
 from loanlake.tasks import flat_map
 
 
@@ -26,6 +28,19 @@ class LandingZone:
         complete = files.where(~F.col("path").startswith(UNFINISHED_PREFIX))
         return complete.withColumnRenamed("path", "landing_path")
 
+    def stored_size(self, landing_path: Column | str) -> Column:
+        """The size of the file at a landing path, or null without one.
+
+        Executors look up each path, so the cost follows the number of paths asked about and not
+        the size of the zone.
+        """
+        folder = Folder(self.spark, self.location)
+
+        def sizes(paths: pa.Array) -> pa.Array:
+            return pa.array([folder.size(path) for path in paths.to_pylist()], pa.int64())
+
+        return F.arrow_udf(sizes, "bigint").asNondeterministic()(landing_path)
+
     def fingerprints(self, files: DataFrame | None = None) -> DataFrame:
         """``landing_path``, ``n_bytes`` and ``md5`` of the given files as stored, or of all."""
         files = self.listing() if files is None else files

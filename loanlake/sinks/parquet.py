@@ -10,8 +10,6 @@ from loanlake.layout import MONTH_FOLDERS
 
 MODES = ("overwrite", "append")
 
-_SMALL_OUTPUT_BYTES = 8 << 20
-
 
 def checked_mode(mode: str) -> str:
     if mode not in MODES:
@@ -40,12 +38,6 @@ def replace_folders(rows: DataFrame, location: str, folders: Sequence[str]) -> N
 def clustered_writer(rows: DataFrame, folders: Sequence[str]) -> DataFrameWriter:
     """Bring each folder's rows together, since every task would otherwise write to every folder.
 
-    Rebalancing lets Spark split a large folder over many tasks. It would also merge a small
-    output into one task that creates all files in turn, so that case is dealt out evenly instead.
+    Unlike a plain repartition, rebalancing lets Spark split a large folder over many tasks.
     """
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if estimate <= _SMALL_OUTPUT_BYTES:
-        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *folders)
-    else:
-        rows = rows.hint("rebalance", *folders)
-    return rows.write.partitionBy(*folders)
+    return rows.hint("rebalance", *folders).write.partitionBy(*folders)

@@ -22,9 +22,8 @@ def quarter_layout(profile: SourceProfile) -> tuple[str, list[str]]:
         segments.pop()
     root = "/".join(segments)
     if not folders or "{" in root:
-        raise ProfileError(
-            "bad_options", f"The output_pattern of {profile.name!r} must end like {_DEFAULT_PATTERN}"
-        )
+        message = f"The output_pattern of {profile.name!r} must end like {_DEFAULT_PATTERN}"
+        raise ProfileError("bad_options", message)
     return root, folders
 
 

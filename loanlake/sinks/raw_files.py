@@ -53,6 +53,13 @@ class FileWriter:
         return True
 
 
+def write_document(spark: SparkSession, location: str, name: str, text: str) -> None:
+    """Store a small text in a folder. One that is already there raises ``FileExistsError``."""
+    with FileWriter(spark, location, overwrite=False) as writer:
+        if not writer.put(name, io.BytesIO(text.encode())):
+            raise FileExistsError(f"{location}/{name} already exists")
+
+
 def write_files(payloads: DataFrame, location: str, overwrite: bool = True) -> int:
     """Write each row's ``content`` to its relative ``path``; return the number written.
 

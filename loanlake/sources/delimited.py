@@ -7,6 +7,8 @@ separator; blank lines give no row; and a header line is data like any other.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -45,6 +47,15 @@ def is_filled(line: Column | str) -> Column:
     return F.trim(line) != ""
 
 
+def count_fields(line: Column, separator: str = DEFAULT_SEPARATOR) -> Column:
+    """The number of fields on a line. A separator inside a quoted field does not count."""
+    between = re.escape(separator)
+    quoted_field = rf'(?<=\A|{between})"[^"]*+(?:""[^"]*+)*+"(?={between}|\z)'
+    bare = F.when(line.contains('"'), F.regexp_replace(line, quoted_field, "")).otherwise(line)
+    separators = F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(separator)))
+    return (separators / len(separator.encode()) + 1).cast("int")
+
+
 def parse_fields(
     line: Column | str, schema: StructType, separator: str = DEFAULT_SEPARATOR, **options: str
 ) -> Column:

@@ -1,85 +1,57 @@
-"""Archives as files: fetching them on the executors, or finding them in a folder."""
+"""Download pages and archives: fetching them on the executors, or finding them in a folder."""
 
 from __future__ import annotations
 
 import hashlib
-import http.client
-import time
-import urllib.error
-import urllib.parse
-import urllib.request
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field
-from typing import BinaryIO
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlake.functions.dates import from_instant
 from loanlake.operators.ranking import with_rows_before
 from loanlake.sinks.raw_files import UNFINISHED_PREFIX, FileWriter
 from loanlake.sources.files import list_files
+from loanlake.sources.web import Fetcher, FetchError
 from loanlake.storage import qualified
 from loanlake.tasks import flat_map
-from loanlake.workspace import materialize
+from loanlake.workspace import materialize, utc_now
 
 
-def archive_files(spark: SparkSession, location: str) -> DataFrame:
-    """``archive_id`` and ``location`` of every file below a folder; ids follow the names."""
-    files = list_files(spark, location).where(~F.col("path").startswith(UNFINISHED_PREFIX))
-    located = F.concat(F.lit(f"{qualified(spark, location)}/"), "path").alias("location")
-    return with_rows_before(files.select(located), "archive_id", [], ["location"])
+def saved_pages(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``page_url``, ``fetched_at`` and ``html`` of the pages saved in files, folders or globs."""
+    return spark.read.text(list(paths), wholetext=True).select(
+        F.col("_metadata.file_path").alias("page_url"),
+        from_instant(F.col("_metadata.file_modification_time")).alias("fetched_at"),
+        F.col("value").alias("html"),
+    )
 
 
-@dataclass(frozen=True)
-class Fetcher:
-    """How to get an address. ``headers`` carry whatever the portal needs, such as a session cookie.
+def crawl(urls: DataFrame, fetcher: Fetcher = Fetcher()) -> DataFrame:
+    """Fetch the page at each distinct ``url``, with the columns of ``saved_pages``.
 
-    Broken connections, timeouts and server errors are tried again after a growing pause, while a
-    refusal is final. At most ``connections`` downloads run at once.
+    Where that failed, ``html`` is null and ``error`` says why.
     """
 
-    headers: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 16
-    attempts: int = 10
-    timeout_seconds: float = 300
-    first_pause_seconds: float = 4
-    longest_pause_seconds: float = 10
-
-    def open(self, url: str) -> BinaryIO:
-        request = urllib.request.Request(urllib.parse.quote(url, safe="%/:?&=@+,;#"))
-        for name, value in self.headers.items():
-            # Credentials must not follow a redirect to another host.
-            request.add_unredirected_header(name, value)
-        return urllib.request.urlopen(request, timeout=self.timeout_seconds)
-
-    def fetch(self, url: str, writer: FileWriter, path: str) -> str | None:
-        """Stream an address into a file. Returns the reason if that finally fails."""
-        for attempt in range(self.attempts):
-            if attempt:
-                pause = self.first_pause_seconds * 2 ** (attempt - 1)
-                time.sleep(min(pause, self.longest_pause_seconds))
-            try:
-                with self.open(url) as response:
-                    writer.put(path, _Complete(response))
-                return None
-            except (OSError, http.client.HTTPException) as error:
-                reason = repr(error)
-                if isinstance(error, urllib.error.HTTPError) and error.code < 500:
-                    break
-        return reason
-
+    def fetch(url: str) -> Iterator[tuple]:
+        try:
+            content = fetcher.fetch(url, lambda response: response.read())
+        except FetchError as error:
+            yield url, utc_now(), None, str(error)
+        else:
+            yield url, utc_now(), content.decode(errors="replace"), None
 
-class _Complete:
-    """Raises where a response ends before its announced length; a chunked read would not."""
+    schema = "page_url string, fetched_at timestamp_ntz, html string, error string"
+    return materialize(flat_map(_queued(urls, fetcher), fetch, schema), "pages")
 
-    def __init__(self, response: BinaryIO):
-        self._response = response
 
-    def read(self, size: int) -> bytes:
-        chunk = self._response.read(size)
-        if not chunk and getattr(self._response, "length", None):
-            raise http.client.IncompleteRead(b"", self._response.length)
-        return chunk
+def archive_files(spark: SparkSession, location: str) -> DataFrame:
+    """``archive_id`` and ``location`` of every file below a folder; ids follow the names."""
+    files = list_files(spark, location).where(~F.col("path").startswith(UNFINISHED_PREFIX))
+    located = F.concat(F.lit(f"{qualified(spark, location)}/"), "path").alias("location")
+    listing = materialize(files.select(located), "archives")
+    return with_rows_before(listing, "archive_id", [], ["location"])
 
 
 def download(urls: DataFrame, location: str, fetcher: Fetcher = Fetcher()) -> DataFrame:
@@ -94,10 +66,19 @@ def download(urls: DataFrame, location: str, fetcher: Fetcher = Fetcher()) -> Da
 
         def fetch(url: str) -> Iterator[tuple]:
             path = hashlib.sha256(url.encode()).hexdigest()
-            error = None if writer.has(path) else fetcher.fetch(url, writer, path)
-            yield url, None if error else f"{root}/{path}", error
-
-        queue = urls.select("url").distinct().repartition(fetcher.connections, "url")
-        fetched = flat_map(queue, fetch, "url string, location string, error string")
-        fetched = materialize(fetched, "downloads")
+            try:
+                if not writer.has(path):
+                    fetcher.fetch(url, partial(writer.put, path))
+            except FetchError as error:
+                yield url, None, str(error)
+            else:
+                yield url, f"{root}/{path}", None
+
+        schema = "url string, location string, error string"
+        fetched = materialize(flat_map(_queued(urls, fetcher), fetch, schema), "downloads")
     return with_rows_before(fetched, "archive_id", [], ["url"])
+
+
+def _queued(urls: DataFrame, fetcher: Fetcher) -> DataFrame:
+    """One task per connection that the portal is allowed."""
+    return urls.select("url").distinct().repartition(fetcher.connections, "url")

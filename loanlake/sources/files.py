@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+from codecs import BOM_UTF8
 from collections import deque
 from collections.abc import Iterator
 
@@ -89,8 +90,9 @@ def read_lines(files: DataFrame, location: str, split_bytes: int = SPLIT_BYTES)
                 stream.seek(start - 1)
                 stream.readline()
             text = stream.read(max(start + split_bytes - stream.tell(), 0))
-            if text:
-                yield path, text if text.endswith(b"\n") else text + stream.readline()
+            if text and not text.endswith(b"\n"):
+                text += stream.readline()
+        yield path, text if start else text.removeprefix(BOM_UTF8)
 
     starts = F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(split_bytes))
     ranges = files.where(F.col("n_bytes") > 0).select("path", F.explode(starts).alias("start"))

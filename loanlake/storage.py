@@ -6,6 +6,7 @@ exact names, empty files, names that start with an underscore, and configuration
 
 from __future__ import annotations
 
+import errno
 import os
 import posixpath
 import re
@@ -56,7 +57,7 @@ def read_document(location: str | os.PathLike) -> str:
         return stream.read().decode("utf-8")
 
 
-def stays_inside(path: str) -> bool:
+def stays_inside(path: str | None) -> bool:
     """Whether a relative path names something below the folder it is joined to."""
     return bool(path) and not path.startswith("/") and ".." not in path.split("/")
 
@@ -78,6 +79,18 @@ class Folder:
         target = self.resolve(path) if path else self.base
         return self.system.get_file_info(target).type != fs.FileType.NotFound
 
+    def size(self, path: str | None) -> int | None:
+        """The size of a file; ``None`` if there is none, or cannot be one, at that path."""
+        if not stays_inside(path) or "\0" in path:
+            return None
+        try:
+            entry = self.system.get_file_info(self.resolve(path))
+        except OSError as error:
+            if error.errno != errno.ENAMETOOLONG:
+                raise
+            return None
+        return entry.size if entry.is_file else None
+
     def open(self, path: str) -> BinaryIO:
         return self.system.open_input_file(self.resolve(path))
 

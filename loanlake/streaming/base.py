@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-class StreamJob:
+class StreamJob(ABC):
     """A job that keeps its progress and results below ``location``.
 
     By default it processes what has arrived and stops, which suits a scheduler. With ``every``,
@@ -18,6 +20,14 @@ class StreamJob:
         self.location = location
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
 
-    def _writer(self, stream: DataFrame, progress: str = "progress") -> DataStreamWriter:
+    @abstractmethod
+    def start(self, *streams: DataFrame) -> StreamingQuery:
+        """Start the job on its input, or resume it from its stored progress."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The result as stored so far."""
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
         writer = stream.writeStream.trigger(**self._trigger)
-        return writer.option("checkpointLocation", f"{self.location}/{progress}")
+        return writer.option("checkpointLocation", f"{self.location}/progress")

@@ -88,7 +88,7 @@ class ArchiveLander(StreamJob):
         if not self._manifests.has(batch_id):
             members = expand_archives(archives, limits=self.zone.limits)
             members = members.join(archives.select("archive_id", "fetched_at"), "archive_id")
-            manifest = plan_landing(members, self.zone.listing(), self.source, ("fetched_at",))
+            manifest = plan_landing(members, self.zone, self.source, ("fetched_at",))
             self._manifests.write(batch_id, manifest.select(self._schema.names))
         manifest = self._manifests.batch(batch_id, self._schema)
         self.zone.extract(archives, manifest.where(F.col("status") == "new"))

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.capture import RUN_TIME, TEXT_SOURCE, Capture
-from loanlake.layout import BALANCE, LOAN, PERIOD, STATUS
-from loanlake.operators.loan_rules import curate
+from loanlake.layout import BALANCE, LOAN, PERIOD, RATE, STATUS
+from loanlake.operators.loan_rules import RULE_INPUTS, curate
 from loanlake.sinks.warehouse import CatalogTable
 from loanlake.streaming.base import StreamJob
 from loanlake.streaming.files import ArchiveLander, FeedLoader, LoadLatency
@@ -23,10 +24,15 @@ from loanlake.streaming.records import (
 from loanlake.streaming.replay import replay, time_slices
 from loanlake.workspace import scratch_folder
 
+# The raw columns that the rules and the monitoring jobs read.
+_MONITORED = ("record_id", "file_name", "received_at", LOAN, BALANCE, RATE, *RULE_INPUTS)
 
-def _replay_records(job: StreamJob, data_dir: str) -> DataFrame:
+
+def _replay_records(
+    job: StreamJob, data_dir: str, columns: Sequence[str] = _MONITORED
+) -> DataFrame:
     """Stream the raw records through the standard rules into a job, and read its result."""
-    slices = time_slices(Capture(job.spark, data_dir).raw_records(), "received_at")
+    slices = time_slices(Capture(job.spark, data_dir).raw_records().select(*columns), "received_at")
     replay(lambda raw: job.start(curate(raw, RUN_TIME)), slices)
     return job.read()
 
@@ -34,7 +40,7 @@ def _replay_records(job: StreamJob, data_dir: str) -> DataFrame:
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append a stream of records to a table, dropping those that were sent twice."""
     job = RepeatFilter(spark, scratch_folder(spark, "repeats"), CatalogTable.scratch(spark))
-    return _replay_records(job, data_dir).select(
+    return _replay_records(job, data_dir, columns=["*"]).select(
         "record_id", "received_at", LOAN, F.col(PERIOD).alias("month"), BALANCE, STATUS
     )
 

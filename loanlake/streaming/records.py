@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from loanlake.functions.dates import arrived_late, from_instant, to_instant
+from loanlake.functions.dates import arrived_late, from_instant, to_instant, utc_literal
 from loanlake.functions.states import SERIOUS_MONTHS
 from loanlake.layout import BALANCE, EXIT_CODE, LOAN, PERIOD, RATE, STATUS
 from loanlake.operators.histories import LOAN_MONTH, keyed_records
@@ -16,31 +18,50 @@ from loanlake.plans.incremental import MonthlyTotals, loan_bucket
 from loanlake.sinks.keyed import BatchLog, BatchState, KeyedTable
 from loanlake.sinks.warehouse import CatalogTable
 from loanlake.streaming.base import StreamJob
-from loanlake.workspace import cached, materialize
+from loanlake.workspace import cached, utc_now
 
 
-def _watermarked(records: DataFrame, lateness: str) -> DataFrame:
-    arrived = records.withColumn("arrived", to_instant(F.col("received_at")))
-    return arrived.withWatermark("arrived", lateness)
+class RepeatFilter(StreamJob):
+    """Appends each ``record_id`` to a table once. Restatements have ids of their own and stay.
 
+    An id is forgotten once it lags the newest record by more than ``memory``. Spark's streaming
+    deduplication would send all copies of a record to one task, and discard records that come
+    later than that. Here copies are dropped before the shuffle, and a late record is appended.
+    """
 
-class RepeatFilter(StreamJob):
-    """Appends each ``record_id`` to a table once. Restatements have ids of their own and stay."""
+    _SEEN = "record_id bigint, received_at timestamp_ntz"
 
     def __init__(
-        self, spark: SparkSession, location: str, table: CatalogTable, every: str | None = None
+        self,
+        spark: SparkSession,
+        location: str,
+        table: CatalogTable,
+        memory: timedelta = timedelta(days=30),
+        every: str | None = None,
     ):
         super().__init__(spark, location, every)
-        self.table = table
+        self.table, self.memory = table, memory
+        self._seen = BatchState(spark, f"{location}/seen")
 
-    def start(self, records: DataFrame, lateness: str = "30 days") -> StreamingQuery:
-        """Ids are forgotten, and records refused, once they lag the stream by ``lateness``."""
-        once = _watermarked(records, lateness).dropDuplicates(["record_id", "arrived"])
-        writer = self._writer(once.drop("arrived")).format(self.table.format)
-        return writer.options(**self.table.options).toTable(self.table.name)
+    def start(self, records: DataFrame) -> StreamingQuery:
+        return self._writer(records).foreachBatch(self.append_batch).start()
+
+    def remembered(self, batch_id: int) -> DataFrame:
+        """The ids that a batch is checked against."""
+        return self._seen.before(batch_id, StructType.fromDDL(self._SEEN))
+
+    def append_batch(self, records: DataFrame, batch_id: int) -> None:
+        earlier = self.remembered(batch_id)
+        once = first_per_key(records, ["record_id"], ["received_at"])
+        self.table.write_batch(once.join(earlier, "record_id", "left_anti"), batch_id)
+
+        seen = records.select(earlier.columns).unionByName(earlier)
+        newest = seen.agg(F.max("received_at")).first()[0] or utc_now()
+        is_recent = F.col("received_at") >= utc_literal(newest - self.memory)
+        self._seen.save(batch_id, seen.where(is_recent).distinct())
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("batch_id")
 
 
 class ArrivalMonitor(StreamJob):
@@ -58,7 +79,9 @@ class ArrivalMonitor(StreamJob):
     def start(self, records: DataFrame, lateness: str = "7 days") -> StreamingQuery:
         """Open weeks are published as they grow; a week is closed ``lateness`` after its end."""
         figures = (
-            _watermarked(records.select("received_at", "file_name", PERIOD), lateness)
+            records.select("received_at", "file_name", PERIOD)
+            .withColumn("arrived", to_instant(F.col("received_at")))
+            .withWatermark("arrived", lateness)
             .groupBy(F.window("arrived", "7 days"), "file_name")
             .agg(
                 F.count("*").alias("n_rows"),
@@ -101,8 +124,7 @@ class LatestLoanState(StreamJob):
         return self._writer(changed).outputMode("update").foreachBatch(self._store).start()
 
     def _store(self, changed: DataFrame, _: int) -> None:
-        """The batch is written out first, so that the stream's state is updated only once."""
-        self._table.upsert(materialize(changed, "changed_loans").select("*", loan_bucket()))
+        self._table.upsert(changed.select("*", loan_bucket()))
 
     def read(self) -> DataFrame:
         return self._table.read(StructType.fromDDL(self._STATE)).drop("bucket")
@@ -148,15 +170,15 @@ class DelinquencyAlerts(StreamJob):
 
         The loan's mark joins these as a record without an arrival time, and so sorts first.
         """
-        state, mark = BatchState(self.spark, f"{self.location}/marks"), StructType.fromDDL(self._MARK)
+        state = BatchState(self.spark, f"{self.location}/marks")
+        mark = StructType.fromDDL(self._MARK)
         as_arrived = Window.partitionBy(LOAN).orderBy("received_at", "record_id")
+        arrived_before = as_arrived.rowsBetween(Window.unboundedPreceding, -1)
         status, previous = F.col(STATUS), F.col("previous_status")
         accepted = (
             first_per_key(reports, LOAN_MONTH, ["received_at", "record_id"])
             .unionByName(state.before(batch_id, mark), allowMissingColumns=True)
-            .withColumn(
-                "reached", F.max("month").over(as_arrived.rowsBetween(Window.unboundedPreceding, -1))
-            )
+            .withColumn("reached", F.max("month").over(arrived_before))
             .where(F.col("reached").isNull() | (F.col("month") > F.col("reached")))
             .withColumn("previous_status", F.lag(status).over(as_arrived))
             .withColumn("is_mark", F.lead("month").over(as_arrived).isNull())

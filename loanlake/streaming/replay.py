@@ -3,24 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loanlake.functions.dates import to_instant
 from loanlake.workspace import scratch_folder
 
 N_BATCHES = 3
 
 
 def time_slices(table: DataFrame, time_column: str, n_slices: int = N_BATCHES) -> list[DataFrame]:
-    """All rows, cut by time into consecutive slices of about equal size."""
-    moment = F.unix_micros(to_instant(F.col(time_column)))
+    """All rows, cut by time into consecutive slices of about equal size.
+
+    The bounds are plain timestamps, so each slice's filter reaches the scan.
+    """
+    time = F.col(time_column)
     fractions = [number / n_slices for number in range(1, n_slices)]
-    bounds = table.agg(F.percentile_approx(moment, fractions, 100)).first()[0] or []
-    slice_no = sum(((moment > bound).cast("int") for bound in bounds), F.lit(0))
-    return [table.where(slice_no == number) for number in range(n_slices)]
+    bounds = table.agg(F.percentile_approx(time, fractions, 100).cast("array<string>")).first()[0]
+    if not bounds:
+        return [table] + [table.limit(0)] * (n_slices - 1)
+    beyond = [time > F.lit(bound).cast("timestamp_ntz") for bound in bounds]
+    edges = [F.lit(True), *beyond, F.lit(False)]
+    return [table.where(started & ~ended) for started, ended in pairwise(edges)]
 
 
 def replay(start: Callable[..., StreamingQuery], *inputs: list[DataFrame]) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -13,15 +13,19 @@ _BATCH_ROWS = 10_000
 _BATCH_BYTES = 32 << 20
 
 
+def cluster_width(spark: SparkSession) -> int:
+    """A number of tasks that occupies every core, and is no less than that of a shuffle."""
+    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_width)
+
+
 def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
     """Deal rows out over the whole cluster.
 
     For small rows that stand for much work, such as file names, which adaptive execution would
     otherwise merge into a single task.
     """
-    spark = frame.sparkSession
-    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(max(spark.sparkContext.defaultParallelism, shuffle_width), *keys)
+    return frame.repartition(cluster_width(frame.sparkSession), *keys)
 
 
 def flat_map(frame: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:

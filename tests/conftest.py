@@ -6,6 +6,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+from loanlake.session import apply_defaults
 from tests.builders import rough_records, write_records
 
 
@@ -26,7 +27,7 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(scratch / "checkpoints"))
-    return session
+    return apply_defaults(session)
 
 
 @pytest.fixture(scope="session")

@@ -21,6 +21,7 @@ def run(spark, tmp_path):
     config = yaml.safe_load(location.read_text().replace(" /data/", f" {tmp_path}/"))
     del config["spark"]
     alder, *others = config["data_sources"]
+    del alder["sign_in"]
     alder["portal"]["base_url"] = f"file://{tmp_path}/portal"
     for source in others:
         source["table"] = {"format": "parquet", "options": {"path": f"{tmp_path}/table"}}
@@ -49,6 +50,15 @@ def test_ingest_then_backfill(spark, tmp_path, run, capsys):
     assert rows_of(stored.select("reporting_year")) == [(2020,)]
 
 
+def test_load_then_report(spark, tmp_path, run):
+    feed = text(line("A", "202001", upb=5), line("A", "202002", code="01"))
+    run("load", "alder", put_files(tmp_path / "in", {"a.txt": feed}))
+    run("report", "alder", f"{tmp_path}/out", "--only", "loan_lifetime_summary", "vintage_curves")
+    loans = spark.read.parquet(f"{tmp_path}/out/loan_lifetime_summary")
+    assert rows_of(loans.select("file_name", "first_upb", "outcome")) == [("a", 5.0, "prepaid")]
+    assert spark.read.parquet(f"{tmp_path}/out/vintage_curves").count() == 2
+
+
 def test_load_takes_layout_and_rules_from_documents(spark, tmp_path, run):
     run("load", "birch", put_files(tmp_path / "in", {"p.txt": b"007;x;07/2023;150;1;31;\n"}))
     stored = spark.read.parquet(f"{tmp_path}/table")
@@ -63,7 +73,8 @@ def test_load_keeps_the_columns_of_a_parquet_source(spark, tmp_path, run):
 
 
 @pytest.mark.parametrize(
-    "source, message", [("oak", "alder, birch, cedar"), ("birch", "date_range"), ("alder", "No rows")]
+    "source, message",
+    [("oak", "alder, birch, cedar"), ("birch", "date_range"), ("alder", "No rows")],
 )
 def test_mistakes_end_with_a_message(run, capsys, source, message):
     with pytest.raises(SystemExit):

@@ -89,7 +89,8 @@ def test_frequent_values_are_all_found(spark, any_capture):
 def test_a_barely_frequent_value_survives_among_unique_ones(spark):
     value = F.when(F.col("id") % 1000 == 0, "").when(F.col("id") % 2100 == 1, "rare")
     values = spark.range(200_000, numPartitions=2).select(
-        value.otherwise(F.col("id").cast("string")).alias("v"), F.lit(None).cast("string").alias("w")
+        value.otherwise(F.col("id").cast("string")).alias("v"),
+        F.lit(None).cast("string").alias("w"),
     )
     exact = Counter(("v", one) for one, _ in rows_of(values))
     check_frequent(rows_of(sketches.frequent_values(values, ["v", "w"])), exact)
@@ -119,11 +120,12 @@ def test_only_the_seed_decides_the_draw(spark):
 
 def test_exit_probabilities_are_the_limit_of_many_steps(spark, any_capture):
     years = defaultdict(lambda: defaultdict(dict))
-    for year, start, end, *_, chance in rows_of(run_sql(any_capture, statement("roll_rate_matrix"))):
+    roll_rates = run_sql(any_capture, statement("roll_rate_matrix"))
+    for year, start, end, *_, chance in rows_of(roll_rates):
         years[year][start][end] = chance
     expected = []
     for year, moves in years.items():
-        step = [[moves.get(start, {start: 1.0}).get(end, 0.0) for end in STATES] for start in STATES]
+        step = [[moves.get(old, {old: 1.0}).get(new, 0.0) for new in STATES] for old in STATES]
         limit = dict(zip(STATES, np.linalg.matrix_power(step, 2**17).tolist()))
         expected += [(year, start, *limit[start][-len(EXIT_STATES) :]) for start in moves]
     assert_same_rows(rows_of(queries.lifetime_exit_probabilities(spark, any_capture)), expected)
@@ -167,14 +169,16 @@ def bisect_factor(flows, price):
 
 def test_yields_match_bisection(spark, any_capture):
     histories, expected = defaultdict(list), []
-    for month in run_sql(any_capture, statement("months_until_exit") + " ORDER BY month").to_pylist():
+    in_order = statement("months_until_exit") + " ORDER BY month"
+    for month in run_sql(any_capture, in_order).to_pylist():
         histories[month["loan"]].append(month)
     for loan, history in histories.items():
         price, outcome = history[0]["current_actual_upb"] or 0, history[-1]["state"]
         if price > 0 and outcome in ("prepaid", "defaulted"):
             flows = list(cash_flows(history))
             total = float(sum(cash for _, cash in flows))
-            expected.append((loan, outcome, price, total, bisect_factor(flows, price) if total else None))
+            factor = bisect_factor(flows, price) if total else None
+            expected.append((loan, outcome, price, total, factor))
     found = rows_of(queries.realized_loan_yield(spark, any_capture))
     assert_same_rows(found, expected)
     assert all((factor > 1) == (total > price) for *_, price, total, factor in found if total)

@@ -17,7 +17,8 @@ from loanlake.plans.acquire import land_archives
 from loanlake.quality.deliveries import landing_audit
 from loanlake.sinks.landing import LandingZone
 from loanlake.sinks.raw_files import FileWriter, write_files
-from loanlake.sources.downloads import Fetcher, archive_files, download
+from loanlake.sources.downloads import archive_files, download
+from loanlake.sources.web import Fetcher
 from tests.builders import archives, files_in, frame, put_files, zipped
 from tests.support import assert_same_rows, rows_of
 
@@ -138,7 +139,8 @@ def test_the_first_member_wins_and_failed_archives_land_nothing(spark, tmp_path,
 
 
 def test_landing_again_rewrites_nothing(spark, tmp_path):
-    folder = put_files(tmp_path / "in", {"b.zip": zipped(("x", b"b")), "a.zip": zipped(("x", b"a"))})
+    rivals = {"b.zip": zipped(("x", b"b")), "a.zip": zipped(("x", b"a"))}
+    folder = put_files(tmp_path / "in", rivals)
     zone, landed = LandingZone(spark, f"{tmp_path}/zone"), tmp_path / "zone/s/raw/x"
     land_archives(archive_files(spark, folder), zone, "s")
     written = landed.stat().st_mtime_ns
@@ -147,6 +149,15 @@ def test_landing_again_rewrites_nothing(spark, tmp_path):
     assert (landed.read_bytes(), landed.stat().st_mtime_ns) == (b"a", written)
 
 
+def test_only_files_inside_the_zone_have_a_size(spark, tmp_path):
+    put_files(tmp_path, {"zone/s/a": b"abc", "zone/s/_empty": b"", "outside": b"x"})
+    absent = [None, "", "s", "s/", "s/A", "s/a/b", "../outside", "/s/a", "s/\0", "s/" + "x" * 300]
+    expected = {"s/a": 3, "s/_empty": 0, **dict.fromkeys(absent)}
+    size = LandingZone(spark, f"{tmp_path}/zone").stored_size("path")
+    paths = frame(spark, "path string", *zip(expected))
+    assert dict(rows_of(paths.select("path", size))) == expected
+
+
 class BrokenStream(io.BytesIO):
     def read(self, size=-1):
         if self.tell():

@@ -90,8 +90,8 @@ def test_a_table_follows_changes_of_the_mapping(spark):
 
 
 def test_a_connector_receives_the_staged_rows(spark, tmp_path):
-    settings = {"format": "json", "options": {"path": tmp_path / "out"}, "staging": f"{tmp_path}/in"}
-    table = configured_table(spark, settings)
+    destination = {"format": "json", "options": {"path": tmp_path / "out"}}
+    table = configured_table(spark, {**destination, "staging": f"{tmp_path}/in"})
     assert not table.exists()
     for _ in range(2):
         table.write(spark.range(2))
@@ -260,7 +260,8 @@ def test_late_records_split_and_join_versions(spark, tmp_path):
 def test_a_table_can_be_repaired_appended_to_and_repaired_again(spark, tmp_path):
     early, late = datetime(2024, 1, 1), datetime(2024, 2, 1)
     table = CatalogTable.scratch(spark)
-    rows = frame(spark, "a int, processing_date timestamp_ntz", (None, late), (None, early), (1, late))
+    stamped = [(None, late), (None, early), (1, late)]
+    rows = frame(spark, "a int, processing_date timestamp_ntz", *stamped)
     for attempt in (1, 2):
         table.write(rows)
         maintenance.repair_table(table, f"{tmp_path}/{attempt}")
@@ -281,7 +282,8 @@ def test_consolidation_splits_only_large_months(spark, tmp_path):
     rows = [(2020, 1, "same")] * 400 + [(2020, 2, "x")] * 100 + [(None, None, "y")] * 30
     small = frame(spark, "reporting_year int, reporting_month int, value string", *rows)
     small.repartition(9).write.parquet(f"{tmp_path}/small")
-    merged = maintenance.consolidate(spark.read.parquet(f"{tmp_path}/small"), f"{tmp_path}/all", 100)
+    scan = spark.read.parquet(f"{tmp_path}/small")
+    merged = maintenance.consolidate(scan, f"{tmp_path}/all", rows_per_file=100)
     assert_same_rows(rows_of(merged), rows)
     n_files = Counter(path.split("/")[1] for path in data_files(tmp_path / "all"))
     assert n_files.pop("reporting_month=1") > 1 and list(n_files.values()) == [1, 1]

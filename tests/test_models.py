@@ -93,7 +93,8 @@ def test_features_see_neither_the_future_nor_the_test_loans(spark, data_dir, bui
 @pytest.mark.parametrize("loan", ["held out 0", "training 9"])
 def test_models_cope_with_almost_no_data(spark, tmp_path, loan):
     default = {"code": "03", "zero_balance_removal_upb": 10.0, "actual_loss_calculation": -3.0}
-    capture = write_records(tmp_path, [record(1, loan, "202001"), record(2, loan, "202002", **default)])
+    history = [record(1, loan, "202001"), record(2, loan, "202002", **default)]
+    capture = write_records(tmp_path, history)
     assert 0 < queries.prepayment_model(spark, capture).first().probability < 1
     assert np.isfinite(queries.loss_severity_model(spark, capture).first().predicted)
 

@@ -6,6 +6,7 @@ import pytest
 
 from loanlake import workspace
 from loanlake.catalog import named_queries
+from loanlake.session import DEFAULTS, apply_defaults
 
 QUERIES = named_queries()
 
@@ -64,6 +65,13 @@ def test_pages_are_parsed_once(plan_of):
     assert count_nodes(plan_of("skip_landed"), "ArrowEvalPython") == 1
 
 
+def test_defaults_leave_a_session_its_own_settings(spark):
+    session, own = spark.newSession(), "spark.sql.codegen.maxFields"
+    session.conf.set(own, "100")
+    apply_defaults(session)
+    assert {key: session.conf.get(key) for key in DEFAULTS} == {**DEFAULTS, own: "100"}
+
+
 def test_a_cluster_must_name_its_scratch_space(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -24,7 +24,7 @@ CONVERSIONS = [
         parse_month,
         {"202107": date(2021, 7, 1), "199912": date(1999, 12, 1)},
         ["202113", "202100", "20217", "20210715", "2021-07", " 202107", "202107\n", "+20107"]
-        + [" 20107", "2010.1", "-20107", "２０２１０７", "zz"],
+        + [" 20107", "2010.1", "-20107", "２０２１０７", "zz", "20x107", "2 1007", "201.07", "2０2107"],
     ),
     (
         parse_whole_number,
@@ -121,10 +121,8 @@ def test_malformed_mappings_are_refused(document):
 @pytest.mark.parametrize("direction", ["ASC", "DESC"])
 def test_group_rules_equal_their_sql_windows(spark, direction):
     rng = random.Random(0)
-    rows = [
-        (rng.choice(["hot", "hot", "hot", "cold", None]), rng.choice([None, 0.0, -0.0, rng.random()]))
-        for _ in range(500)
-    ]
+    groups = ["hot", "hot", "hot", "cold", None]
+    rows = [(rng.choice(groups), rng.choice([None, 0.0, -0.0, rng.random()])) for _ in range(500)]
     table = frame(spark, "g string, v double", *rows)
     spread_out = {
         "n": {"total": "count(*)", "within": ["g"]},

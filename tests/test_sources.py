@@ -109,7 +109,7 @@ def test_a_refused_source_stops_no_other(spark):
 
 
 def test_quarter_range_reads_only_matching_names(spark, tmp_path):
-    names = ["1998Q4.txt", "1999Q1.txt", "2000Q4.txt/part-0", "2000Q5.txt", "2001Q1.txt", "1999Q2.TXT"]
+    names = "1998Q4.txt 1999Q1.txt 2000Q4.txt/part-0 2000Q5.txt 2001Q1.txt 1999Q2.TXT".split()
     folder = put_files(tmp_path, {f"p+f {name}": text(line(name, "202001")) for name in names})
     rows = read_quarter_range(spark, QUARTERLY, folder).select("year", "quarter", LOAN)
     assert_same_rows(rows_of(rows), [(1999, 1, names[1]), (2000, 4, names[2])])
@@ -134,7 +134,8 @@ def test_a_month_range_does_not_open_other_folders(spark, tmp_path):
 def test_only_the_chosen_deliveries_are_read(spark, tmp_path, monkeypatch, longest_list):
     monkeypatch.setattr(feeds, "_MAX_PRUNING_IDS", longest_list)
     parts = {f"file_id={no}/part": text(line(f"L{no}", "202001")) for no in (1, 2, 3)}
-    chosen = feeds.Deliveries(frame(spark, "file_id bigint", (1,), (3,)), put_files(tmp_path, parts))
+    files = frame(spark, "file_id bigint", (1,), (3,))
+    chosen = feeds.Deliveries(files, put_files(tmp_path, parts))
     assert_same_rows(rows_of(chosen.read(PROFILE).select("file_id", LOAN)), [(1, "L1"), (3, "L3")])
 
 
@@ -155,6 +156,12 @@ def test_lines_are_whole_wherever_a_file_is_cut(spark, tmp_path, split_bytes):
     assert_same_rows(rows_of(lines), [row for row in expected if row[1]])
 
 
+def test_both_readers_drop_a_byte_order_mark(spark, tmp_path):
+    folder = put_files(tmp_path, {"a.txt": "A|1|2".encode("utf-8-sig")})
+    assert rows_of(read_delimited(spark, folder, parse_schema(SCHEMA))) == [("A", 1, 2.0)]
+    assert rows_of(read_lines(list_files(spark, folder), folder, 2)) == [("a.txt", "A|1|2")]
+
+
 def test_the_event_mapping_takes_only_scalars_of_valid_json(spark, tmp_path):
     expected = {'{"k": 7}': "7", '{"k": "a b"}': "a b", '{"k": true}': "true"}
     expected |= dict.fromkeys([None, "{}", '{"k": null}', '{"k": [1]}', '{"k": {}}', '{"k": 1'])

@@ -41,7 +41,10 @@ def feed(spark, job, *batches):
 
 @pytest.mark.parametrize(
     "job_type, name",
-    [(LatestLoanState, "stream_latest_loan_state"), (LiveMonthlyTotals, "stream_monthly_flag_counts")],
+    [
+        (LatestLoanState, "stream_latest_loan_state"),
+        (LiveMonthlyTotals, "stream_monthly_flag_counts"),
+    ],
 )
 def test_arrival_order_does_not_matter(spark, tmp_path, job_type, name):
     records = rough_records(seed=2, n_loans=10)
@@ -68,17 +71,16 @@ def test_a_batch_may_end_between_records_of_one_instant(spark, tmp_path, job_typ
 
 
 def test_repeats_are_dropped_across_batches_and_old_ids_forgotten(spark, tmp_path):
-    job, runs = RepeatFilter(spark, str(tmp_path), CatalogTable.scratch(spark)), []
-
-    def start(raw):
-        runs.append(job.start(curate(raw, RUN_TIME)))
-        return runs[-1]
+    class Stuttering(RepeatFilter):
+        def append_batch(self, records, batch_id):
+            for _ in range(2):
+                super().append_batch(records, batch_id)
 
-    first = record(1, "A", "202001")
-    batches = [[first, first], [first, {**first, "record_id": 2}], [record(400, None, None)]]
-    replay(start, [raw_records(spark, batch) for batch in batches])
-    assert sorted(rows_of(job.read().select("record_id"))) == [(1,), (2,), (400,)]
-    assert runs[-1].lastProgress.stateOperators[0].numRowsTotal == 1
+    job = Stuttering(spark, str(tmp_path), CatalogTable.scratch(spark))
+    first, newest, very_late = record(1, "A", "202001"), record(400, None, None), record(3, "B", "")
+    feed(spark, job, [first, first], [first, {**first, "record_id": 2}], [newest], [very_late])
+    assert sorted(rows_of(job.read().select("record_id"))) == [(1,), (2,), (3,), (400,)]
+    assert rows_of(job.remembered(batch_id=4).select("record_id")) == [(400,)]
 
 
 def test_a_repeated_batch_of_alerts_raises_nothing_twice(spark, tmp_path):
@@ -112,7 +114,8 @@ def test_a_file_is_loaded_once_although_its_batch_failed_after_writing(spark, tm
     job = deliver_and_run(FeedLoader, 3)
     stored = job.read()
     assert sorted(row.file_id for row in stored.collect()) == [1, 1, 2, 2, 3, 3]
-    assert_same_rows(rows_of(spark.read.parquet(job.dataset).select(stored.columns)), rows_of(stored))
+    by_month = spark.read.parquet(job.dataset).select(stored.columns)
+    assert_same_rows(rows_of(by_month), rows_of(stored))
 
 
 def test_the_earliest_download_wins_and_a_repeated_batch_keeps_its_files(spark, tmp_path):
@@ -132,7 +135,8 @@ def test_the_earliest_download_wins_and_a_repeated_batch_keeps_its_files(spark,
 
 def test_a_load_counts_from_landing_to_exactly_a_day_later(spark, tmp_path):
     landed_at, tick, day = datetime(2024, 3, 9, 12), timedelta(microseconds=1), timedelta(days=1)
-    waits = {"early": -tick, "at once": 0 * tick, "nearly": day - tick, "just": day, "late": day + tick}
+    waits = {"early": -tick, "at once": 0 * tick}
+    waits |= {"nearly": day - tick, "just": day, "late": day + tick}
     files = [(f"s/raw/{name}.txt", landed_at) for name in [*waits, "never"]]
     loads = [(f"s/raw/{name}.txt", "loaded", landed_at + wait) for name, wait in waits.items()]
     landed = frame(spark, "landing_path string, landed_at timestamp_ntz", *files)
