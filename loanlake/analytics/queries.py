@@ -1,4 +1,7 @@
-"""Named queries that analyse the loan histories of a capture."""
+"""Named queries that analyse the loan histories of a capture.
+
+Most start from the loan months: for each loan and month, the record that was received last.
+"""
 
 from __future__ import annotations
 
@@ -26,57 +29,84 @@ _TAPE_CUTOFFS = tuple(date(year, 1, 1) for year in range(2005, 2026, 5))
 
 
 def portfolio_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the active loans by month: number, balance, delinquent share and weighted means."""
+    """Give the size and make-up of the active book in each month.
+
+    Rate, age and remaining term are weighted by balance.
+    """
     return portfolio.portfolio_by_month(Capture(spark, data_dir).loan_months())
 
 
 def delinquency_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each month's loans and balance by payment state."""
+    """Count loans and balance by month and payment state, with each state's share."""
     return portfolio.delinquency_buckets(Capture(spark, data_dir).loan_months())
 
 
 def roll_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how loans move between payment states from month to month, year by year."""
+    """Count the monthly moves between payment states in each year, and give their odds.
+
+    A rise in the odds of slipping one state further is an early sign of credit stress.
+    """
     return portfolio.roll_rates(Capture(spark, data_dir).loan_months())
 
 
 def prepayment_default_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute monthly and annualised prepayment and default speeds by balance."""
+    """Give the share of each month's opening balance that was paid off, and that defaulted.
+
+    The annual rates are what the monthly ones would compound to.
+    """
     return portfolio.exit_speeds(Capture(spark, data_dir).loan_months())
 
 
 def balance_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each month's change in balance by additions, paydown and each kind of exit."""
+    """Lead from each month's opening balance to its closing balance, to the cent.
+
+    The steps are new loans, paydown, prepayments, defaults and loans that left in any other way.
+    """
     return portfolio.balance_roll_forward(Capture(spark, data_dir).loan_months())
 
 
 def prepayment_by_rate_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how prepayment rises with the gap between a loan's rate and that of new loans."""
+    """Trace the refinancing curve: payoffs by how much dearer a loan is than a new one.
+
+    One row per step of 50 basis points.
+    """
     return portfolio.prepayment_by_rate_gap(Capture(spark, data_dir).loan_months())
 
 
 def performance_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise performance by vintage, year and loan-to-value band, with all subtotals."""
+    """Precompute counts for any mix of vintage, year and loan-to-value band.
+
+    Distinct loans cannot be added up afterwards, so each subtotal has a row of its own.
+    """
     return portfolio.performance_cube(Capture(spark, data_dir).loan_months())
 
 
 def loan_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce each loan's history to one row: span, outcome, worst delinquency, modification."""
+    """Tell each loan's story in one row: when it ran, how bad it got and how it ended."""
     return lifetimes.loan_lifetimes(Capture(spark, data_dir).loan_months())
 
 
 def vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare origination quarters by cumulative prepayments and defaults at each age."""
+    """Give the share of each vintage that has prepaid or defaulted by every age.
+
+    Lining vintages up by age lets young ones be compared with old ones.
+    """
     return lifetimes.vintage_curves(loan_lifetime_summary(spark, data_dir))
 
 
 def survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate by start year how long loans survive, allowing for those still running."""
+    """Estimate the chance that a loan of each start year still runs after so many months.
+
+    Loans that have not ended count for as long as they were seen, so young years are not flattered.
+    """
     return lifetimes.survival_curves(loan_lifetime_summary(spark, data_dir))
 
 
 def servicer_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare servicers' loan outcomes within credit bands."""
+    """Set each servicer's default rate beside that of all loans with a like credit score.
+
+    The bands keep a servicer with weaker borrowers from looking like a weaker servicer.
+    """
     terms = Capture(spark, data_dir).terms()
     return lifetimes.servicer_performance(loan_lifetime_summary(spark, data_dir), terms)
 
@@ -84,87 +114,126 @@ def servicer_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_tape_as_of(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = _TAPE_CUTOFFS
 ) -> DataFrame:
-    """Rebuild each loan's state as it was known on past dates."""
+    """Give each loan's latest report as it stood on each cutoff day.
+
+    Records that arrived later play no part, as a backtest requires.
+    """
     return tapes.loan_tape_as_of(Capture(spark, data_dir).records(), cutoffs)
 
 
 def delinquency_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut histories into unbroken spells of delinquency, and tell how each ended."""
+    """List each spell that a loan spent behind: its months, its depth and what came next."""
     return delinquency.delinquency_episodes(Capture(spark, data_dir).loan_months())
 
 
 def trailing_delinquency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every loan month its twelve-month payment string and trailing measures."""
+    """Look back a year from every loan month: the payment string and its worst points."""
     return delinquency.trailing_delinquency(Capture(spark, data_dir).loan_months())
 
 
 def modification_redefault(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each modification: its change of rate, and any serious relapse within a year."""
+    """Check whether each modification held: the rate before and after, and any relapse.
+
+    ``n_followed`` says how many of the next twelve months could be observed.
+    """
     return delinquency.modification_redefault(Capture(spark, data_dir).loan_months())
 
 
 def assistance_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where loans stand a year after entering forbearance, a repayment plan or a trial."""
+    """Count the states that loans reach a year into each kind of borrower assistance.
+
+    Assistance after a disaster is counted apart.
+    """
     return delinquency.assistance_outcomes(Capture(spark, data_dir).loan_months())
 
 
 def loss_severity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the proceeds, recoveries, costs and losses of defaults, and the loss per unit."""
+    """Add up what settled defaults brought in and cost, by year and exit code.
+
+    ``severity`` is the loss as a share of the balance that defaulted.
+    """
     return losses.loss_severity(first_defaults(Capture(spark, data_dir).loan_months()))
 
 
 def top_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each vintage's ten largest default losses, with their share of its total."""
+    """Name the ten costliest defaults of each vintage, with their share of its losses."""
     return losses.top_losses(first_defaults(Capture(spark, data_dir).loan_months()))
 
 
 def liquidation_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the months from a defaulted loan's last paid instalment to its liquidation."""
+    """Give the usual and the long times from a last payment to liquidation.
+
+    One row per year and exit code. Costs and unpaid interest grow with this time.
+    """
     return losses.liquidation_timelines(first_defaults(Capture(spark, data_dir).loan_months()))
 
 
 def state_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Project each vintage's running loans through the payment states for 36 months."""
+    """Forecast how many of each vintage's running loans will be in each state, for 36 months.
+
+    Loans are taken to keep moving between states as they have over the whole history.
+    """
     return projections.state_projection(Capture(spark, data_dir).loan_months())
 
 
 def lifetime_exit_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the chance that a loan in each state finally prepays, defaults or is removed."""
+    """Turn each year's roll rates into the odds of how a loan finally leaves.
+
+    One row per year and starting state, which puts calm and stressed years on one scale.
+    """
     return projections.lifetime_exit_probabilities(roll_rate_matrix(spark, data_dir))
 
 
 def cash_flow_projection(
     spark: SparkSession, data_dir: str, monthly_prepayment: float = 0.01
 ) -> DataFrame:
-    """Project the running loans' interest, principal and prepayments to maturity, by vintage."""
+    """Forecast each vintage's interest and principal, month by month until maturity.
+
+    Loans pay level instalments, and ``monthly_prepayment`` of the rest is paid early.
+    """
     return projections.cash_flow_projection(Capture(spark, data_dir).records(), monthly_prepayment)
 
 
 def realized_loan_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Solve for the return that each finished loan actually earned."""
+    """Give each prepaid or defaulted loan's internal rate of return, as a monthly factor.
+
+    Unlike the loan's rate, it reflects missed interest and what a default recovered.
+    """
     return yields.realized_loan_yield(Capture(spark, data_dir).loan_months())
 
 
 def approx_distinct_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per month, and estimate distinct loans per month, year and overall."""
+    """Store a sketch per month, and estimate distinct loans per month, year and overall.
+
+    Sketches merge, so a further period can be answered without reading the records again.
+    """
     monthly = sketches.monthly_loan_sketches(Capture(spark, data_dir).records())
     return sketches.distinct_loans(materialize(monthly, "loan_sketches"))
 
 
 def approx_balance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distribution of reported balances in each vintage file and overall."""
+    """Estimate five percentiles of the positive balances, per file and over all files.
+
+    It takes one pass and no sort.
+    """
     return sketches.balance_quantiles(Capture(spark, data_dir).raw_records())
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot placeholders, sentinels and dominant codes: each text column's frequent values."""
+    """List the values that fill at least a thousandth of a text column.
+
+    This finds masked loan numbers and other hot keys before a join does.
+    """
     return sketches.frequent_values(Capture(spark, data_dir).raw_records(), TEXT_COLUMNS)
 
 
 def sample_loan_histories(
     spark: SparkSession, data_dir: str, seed: int = 0, location: str | None = None
 ) -> DataFrame:
-    """Draw a repeatable tenth of each vintage's loans, and store their complete histories."""
+    """Store a tenth of each vintage's loans with all their records, as a set to develop on.
+
+    Returns every loan with whether it was drawn and its weight. The same seed gives the same draw.
+    """
     raw = Capture(spark, data_dir).raw_records()
     draw = materialize(sketches.draw_loans(raw, seed), "draw")
     sketches.sampled_histories(raw, draw).write.parquet(location or scratch_folder(spark, "sample"))

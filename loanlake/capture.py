@@ -3,6 +3,20 @@
 A capture holds what arrived (pages, archives, text files and typed records) and what earlier runs
 left behind (the landing zone, the ledger and the profiles). The named queries run on one. Jobs
 that work on files get them restored to scratch space, unchanged, so a capture is never modified.
+
+Each table is ``<name>.parquet``, and a query needs only those that it reads:
+
+    loan_performance   record_id, file_name, received_at and the 32 feed columns
+    feed_files         file_id, file_path, delivered_at
+    feed_lines         line_id, file_id, line_text
+    pool_lines         line_id, file_path, line_text
+    terms_files        terms_file_id, file_path, csv_text
+    index_pages        page_id, page_url, fetched_at, html
+    feed_archives      archive_id, url, fetched_at, zip_bytes
+    landed_files       landing_path, landed_at, file_bytes
+    load_ledger        entry_id, run_id, landing_path, load_state, logged_at
+    source_profiles    profile_id, source_name, options_doc, schema_doc, mapping_doc
+    events             event_id, ts, user_id, event_type, value, props
 """
 
 from __future__ import annotations
@@ -14,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanlake.layout import TERMS_COLUMNS
 from loanlake.operators.histories import loan_months
 from loanlake.operators.links import Portal
 from loanlake.operators.loan_rules import curate
@@ -34,12 +49,6 @@ POOL_SOURCE = "birch"
 PARQUET_SOURCE = "cedar"
 PORTAL = Portal(TEXT_SOURCE, "https://loans.example/portal")
 
-_TERMS_COLUMNS = (
-    "loan_sequence_number string, first_payment_date date, credit_score int, original_upb int, "
-    "original_rate double, original_term int, first_time_buyer boolean, area_code string, "
-    "servicer_name string"
-)
-
 
 @dataclass(frozen=True)
 class Capture:
@@ -77,7 +86,7 @@ class Capture:
             "terms_file_id", F.posexplode(split_lines(F.col("csv_text"))).alias("no", "line_text")
         )
         body = lines.where(F.col("no") > 0).drop("no")
-        return parse_lines(body, StructType.fromDDL(_TERMS_COLUMNS), ",", **DOUBLED_QUOTES)
+        return parse_lines(body, StructType.fromDDL(TERMS_COLUMNS), ",", **DOUBLED_QUOTES)
 
     def read_input(self, profile: SourceProfile) -> DataFrame | None:
         """All raw rows of a source, read as its profile says; ``None`` if it has no input."""

@@ -47,6 +47,13 @@ FEED_SCHEMA = StructType(
 TEXT_COLUMNS = [name for name, kind in FEED_COLUMNS.items() if kind == "string"]
 NUMBER_COLUMNS = [name for name, kind in FEED_COLUMNS.items() if kind != "string"]
 
+# The columns of the comma-separated files of origination terms.
+TERMS_COLUMNS = (
+    "loan_sequence_number string, first_payment_date date, credit_score int, original_upb int, "
+    "original_rate double, original_term int, first_time_buyer boolean, area_code string, "
+    "servicer_name string"
+)
+
 LOAN = "loan_sequence_number"
 PERIOD = "monthly_reporting_period"
 BALANCE = "current_actual_upb"

@@ -18,7 +18,10 @@ from loanlake.workspace import materialize, scratch_folder
 def delinquency_risk_model(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Score each loan month's chance of serious delinquency or default within twelve months."""
+    """Give each loan month that is at most two behind its chance of turning serious in a year.
+
+    ``label`` is what happened, where that is known, and ``is_test`` marks the held-out loans.
+    """
     capture, location = Capture(spark, data_dir), location or scratch_folder(spark, "delinquency")
     examples = risk.delinquency_examples(capture.loan_months(), capture.terms())
     scored = risk.DELINQUENCY_MODEL.fit_and_score(examples, location)
@@ -26,7 +29,7 @@ def delinquency_risk_model(
 
 
 def prepayment_model(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Score each running loan month's chance of being paid off in the next month."""
+    """Give each month of a running loan the chance that the next one brings its payoff."""
     capture, location = Capture(spark, data_dir), location or scratch_folder(spark, "prepayment")
     examples = risk.prepayment_examples(capture.loan_months())
     scored = risk.PREPAYMENT_MODEL.fit_and_score(examples, location)
@@ -36,7 +39,10 @@ def prepayment_model(spark: SparkSession, data_dir: str, location: str | None =
 def loss_severity_model(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Predict the share of each defaulted balance that is lost, also where it is not settled."""
+    """Estimate the share of each defaulted balance that is lost.
+
+    Settling a default takes months; the estimate is there from the start.
+    """
     capture, location = Capture(spark, data_dir), location or scratch_folder(spark, "severity")
     examples = risk.severity_examples(capture.loan_months())
     return risk.SEVERITY_MODEL.fit_and_score(examples, location).select(
@@ -48,7 +54,7 @@ def loss_severity_model(
 
 
 def loan_segments(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Group loans into six segments of similar size, lifetime and payment behaviour."""
+    """Cluster loans into six types by first balance, lifetime and record of paying."""
     capture, location = Capture(spark, data_dir), location or scratch_folder(spark, "segments")
     measures = segments.loan_measures(loan_lifetimes(capture.loan_months()))
     measures = materialize(measures, "loan_measures")

@@ -19,7 +19,11 @@ from loanlake.operators.loan_rules import curate
 def curate_performance(
     spark: SparkSession, data_dir: str, run_time: datetime | None = RUN_TIME
 ) -> DataFrame:
-    """Apply the twelve standard loan rules to every record."""
+    """Turn the typed feed into the curated table that all analyses start from.
+
+    Months become dates, proceeds an amount and the status a number; three flags, the run time and
+    the month folders are added. Unreadable values become null and every row stays.
+    """
     return curate(Capture(spark, data_dir).raw_records(), run_time)
 
 
@@ -29,13 +33,20 @@ def _bundled_mapping(name: str) -> dict[str, mapping.Rule]:
 
 
 def apply_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply a document of ordered SQL rules to a table that has nothing to do with loans."""
+    """Run a JSON document of SQL column rules on a table of events.
+
+    Each rule reads what the rules before it wrote, and nothing about it is tied to loans.
+    """
     events = Capture(spark, data_dir).table("events")
     return mapping.apply_mapping(events, _bundled_mapping("event_tags"))
 
 
 def apply_mapping_across_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply rules that count and rank a file's records, then split each by kind of balance."""
+    """Run rules that count and rank a file's records, then split each by kind of balance.
+
+    Two rows per record. The count and the rank come first in the document, and so refer to the
+    records before the split.
+    """
     records = Capture(spark, data_dir).raw_records()
     rules = _bundled_mapping("balance_ranks")
     mapped = mapping.apply_mapping(records, rules)
@@ -110,24 +121,36 @@ def reporting_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every link of every crawled page, in document order."""
+    """Give the target of each anchor on the crawled pages, with its place on the page.
+
+    Repeated links stay; whatever only looks like an anchor, in a comment or a script, does not.
+    """
     pages = Capture(spark, data_dir).table("index_pages")
     return links.extract_links(pages.select("page_id", "html"))
 
 
 def select_download_links(spark: SparkSession, data_dir: str, portal: Portal = PORTAL) -> DataFrame:
-    """Keep the links to performance archives, each with its address and landing path."""
+    """Pick out the links to performance archives, and say where to get and put each.
+
+    A link counts if its target holds the portal's marker.
+    """
     pages = Capture(spark, data_dir).table("index_pages")
     return links.download_links(pages.select("page_id", "html"), portal)
 
 
 def index_link_changes(spark: SparkSession, data_dir: str, portal: Portal = PORTAL) -> DataFrame:
-    """Find the archives published or withdrawn between successive crawls of each page."""
+    """Show which archive links appeared on or vanished from a page since its last crawl.
+
+    One row per crawl and changed address, as the cue to fetch a release or to ask why one is gone.
+    """
     return links.link_changes(Capture(spark, data_dir).table("index_pages"), portal)
 
 
 def expand_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the members of all nested archives, and the archives that are damaged or unsafe."""
+    """List the files inside all archives, however deeply zipped, with size and checksum.
+
+    A damaged or unsafe archive gives one row marked ``failed`` instead, and affects no other.
+    """
     members = archives.expand_archives(Capture(spark, data_dir).table("feed_archives"))
     return members.select("archive_id", "pos", "member", "n_bytes", "md5", "failed")
 

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanlake.frames import empty_frame
 from loanlake.functions.states import flag_counts
 from loanlake.operators.mapping import MappingError
 from loanlake.profiles import ProfileError, SourceProfile, effective_profiles
 from loanlake.sinks.warehouse import WarehouseTable
-from loanlake.sources.parquet import empty_frame
 from loanlake.workspace import run_together, utc_now
 
 log = logging.getLogger(__name__)

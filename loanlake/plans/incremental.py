@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanlake.frames import among_values
 from loanlake.functions.dates import month_number
 from loanlake.functions.money import MONEY, cents
 from loanlake.layout import BALANCE, EXIT_CODE, LOAN, MONTH_FOLDERS, PERIOD, RATE, STATUS
 from loanlake.operators.histories import LOAN_MONTH, has_key, history, keyed_records, whole_loan
 from loanlake.operators.latest import arrival, latest_per_key
 from loanlake.sinks.keyed import BatchLog, KeyedTable
-from loanlake.sources.parquet import among_values
-from loanlake.workspace import cached, materialize
+from loanlake.workspace import staged
 
 _LOAN_BUCKETS = 16
 
@@ -56,20 +56,24 @@ def _supersedes(held_arrival: Column) -> Column:
 class MonthlyTotals:
     """Loans, flags and balance per month, where only each loan month's last record counts.
 
-    Every record that takes effect is logged with the difference it makes: its own contribution
-    less that of the record it restates. A month's totals are the sum of its differences, so a
-    batch writes in proportion to its own size. Batch numbers must rise.
+    Each batch logs what its records contribute, and by month the difference they make: their own
+    contributions less those of the records they restate. A month's totals are the sum of its
+    differences, so a batch writes in proportion to its own size. Batch numbers must rise.
     """
 
-    _FLAGS = ("is_delinquent", "is_prepaid", "is_defaulted")
-    INPUTS = (LOAN, PERIOD, "received_at", "record_id", BALANCE, *_FLAGS)
+    _FLAGS = {f"n_{kind}": f"is_{kind}" for kind in ("delinquent", "prepaid", "defaulted")}
+    INPUTS = (LOAN, PERIOD, "received_at", "record_id", BALANCE, *_FLAGS.values())
+    _MEASURES = ("n_loans", *_FLAGS, "upb")
+    # With the month first, the log's files are sorted by it and a filter on it skips most pages.
+    _KEY = ["month", LOAN]
     _TOTALS = (
         "month date, n_loans bigint, n_delinquent bigint, n_prepaid bigint, n_defaulted bigint, "
         f"upb {MONEY}, last_batch int, reporting_year int"
     )
 
     def __init__(self, spark: SparkSession, location: str):
-        self._log = BatchLog(spark, f"{location}/contributions")
+        self._contributions = BatchLog(spark, f"{location}/contributions")
+        self._differences = BatchLog(spark, f"{location}/differences")
         self._totals = KeyedTable(spark, f"{location}/totals", ["month"], ["reporting_year"])
         self._schema = StructType.fromDDL(self._TOTALS)
 
@@ -79,40 +83,42 @@ class MonthlyTotals:
 
     def merge(self, batch_id: int, records: DataFrame) -> None:
         """Bring the months that the batch touches up to date, and leave the others as they are."""
-        measures = self._measures()
-        keys = ["month", LOAN]
-        own = F.struct(*(value.alias(name) for name, value in measures.items()))
-        offered = keyed_records(records).select(*keys, "received_at", "record_id", own.alias("own"))
-        with cached(latest_per_key(offered, keys)) as offered:
-            touched = among_values(offered, F.col("month"))
-            logged = self._log.before(batch_id, offered.schema).where(touched)
-            held = latest_per_key(logged.join(offered, keys, "left_semi"), keys).select(
-                *keys, arrival().alias("held_arrival"), F.col("own").alias("held")
-            )
-            effective = (
-                offered.join(held, keys, "left")
-                .where(_supersedes(F.col("held_arrival")))
-                .select(*offered.columns, *map(self._difference, measures))
-            )
-            self._log.write(batch_id, effective)
+        offered = self._contributions.write(batch_id, self._contributed(records))
+        touched = among_values(offered, F.col("month"))
+        earlier = self._contributions.before(batch_id, offered.schema).where(touched)
+        differences = self._differences.write(batch_id, self._net(offered, earlier))
+        sums = [F.sum(name).alias(name) for name in self._MEASURES]
         totals = (
-            self._log.read(effective.schema)
+            self._differences.read(differences.schema)
             .where(touched)
             .groupBy("month", F.year("month").alias("reporting_year"))
-            .agg(F.max("batch_id").alias("last_batch"), *(F.sum(m).alias(m) for m in measures))
+            .agg(F.max("batch_id").alias("last_batch"), *sums)
         )
         self._totals.upsert(totals.to(self._schema))
 
-    def _measures(self) -> dict[str, Column]:
-        flags = {
-            flag.replace("is_", "n_"): F.col(flag).eqNullSafe(True).cast("int")
-            for flag in self._FLAGS
-        }
-        return {"n_loans": F.lit(1), **flags, "upb": F.zeroifnull(cents(BALANCE))}
+    def _contributed(self, records: DataFrame) -> DataFrame:
+        """What the batch's last record of each loan month adds to its month."""
+        return latest_per_key(keyed_records(records), self._KEY).select(
+            *self._KEY,
+            "received_at",
+            "record_id",
+            F.lit(1).alias("n_loans"),
+            *(F.when(F.col(flag), 1).otherwise(0).alias(n) for n, flag in self._FLAGS.items()),
+            F.zeroifnull(cents(BALANCE)).alias("upb"),
+        )
 
-    @staticmethod
-    def _difference(measure: str) -> Column:
-        return (F.col("own")[measure] - F.zeroifnull(F.col("held")[measure])).alias(measure)
+    def _net(self, offered: DataFrame, earlier: DataFrame) -> DataFrame:
+        """By month, the contributions that take effect less those that they displace."""
+        rivals = earlier.join(offered, self._KEY, "left_semi")
+        held = latest_per_key(rivals, self._KEY).select(
+            *self._KEY, arrival().alias("held_arrival"), F.struct(*self._MEASURES).alias("held")
+        )
+        changes = [
+            F.sum(F.col(name) - F.zeroifnull(F.col("held")[name])).alias(name)
+            for name in self._MEASURES
+        ]
+        effective = offered.join(held, self._KEY, "left").where(_supersedes(F.col("held_arrival")))
+        return effective.groupBy("month").agg(*changes)
 
 
 class StateHistory:
@@ -139,12 +145,11 @@ class StateHistory:
         """Log the batch's facts, and replace the versions of the loans that it mentions."""
         kept = [*LOAN_MONTH, "received_at", "record_id", *self._TRACKED]
         facts = keyed_records(records).select(kept)
-        self._facts.write(batch_id, facts)
-        mentioned = self._facts.batch(batch_id, facts.schema).select(LOAN).distinct()
-        mentioned = materialize(mentioned, "mentioned_loans")
-        known = self._facts.read(facts.schema).join(mentioned, LOAN, "left_semi")
-        months = latest_per_key(known, LOAN_MONTH).withColumn("month_no", month_number("month"))
-        self._versions.upsert(self._derive(months))
+        loans = self._facts.write(batch_id, facts).select(LOAN).distinct()
+        with staged(loans, "mentioned_loans") as mentioned:
+            known = self._facts.read(facts.schema).join(mentioned, LOAN, "left_semi")
+            months = latest_per_key(known, LOAN_MONTH).withColumn("month_no", month_number("month"))
+            self._versions.upsert(self._derive(months))
 
     def _derive(self, months: DataFrame) -> DataFrame:
         """Keep the months that start a version; each lasts until the next one starts."""

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanlake.frames import empty_frame
 from loanlake.functions.paths import is_feed_file, raw_prefix
 from loanlake.operators.links import Portal
 from loanlake.plans.acquire import acquire, land_archives
@@ -18,7 +19,6 @@ from loanlake.profiles import ProfileError, SourceProfile
 from loanlake.sinks.landing import LandingZone
 from loanlake.sources.delimited import parse_lines
 from loanlake.sources.files import read_lines
-from loanlake.sources.parquet import empty_frame
 from loanlake.workspace import materialize
 
 

@@ -50,7 +50,11 @@ from loanlake.workspace import materialize, scratch_folder
 
 
 def monthly_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From raw text to the number of delinquent, prepaid and defaulted records in each month."""
+    """Count each month's delinquent, prepaid and defaulted records, starting from feed text.
+
+    The shortest way through the library: each path's last delivery is parsed, curated and stored by
+    month, and the counts come from what was stored.
+    """
     capture, location = Capture(spark, data_dir), scratch_folder(spark, "by_month")
     profile = capture.profile(TEXT_SOURCE)
     deliveries = capture.restore_feed_files()
@@ -64,7 +68,11 @@ def monthly_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def archives_to_warehouse(
     spark: SparkSession, data_dir: str, portal: Portal = PORTAL, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """The whole run, from download pages to the warehouse table, which is returned."""
+    """Run a source from end to end, and return its warehouse table.
+
+    Linked archives are unpacked into the landing zone, and each text file that the ledger does not
+    have as loaded goes to its dataset and the table. A second run would add nothing.
+    """
     capture = Capture(spark, data_dir)
     profile = capture.profile(portal.source)
     earlier_runs = Ledger(spark, scratch_folder(spark, "ledger"))
@@ -75,13 +83,20 @@ def archives_to_warehouse(
 
 
 def skip_landed(spark: SparkSession, data_dir: str, portal: Portal = PORTAL) -> DataFrame:
-    """Plan the downloads: the archive addresses whose landing path does not exist yet."""
+    """List the archive addresses that are still worth downloading.
+
+    One row per address whose landing path is free, with how often and when pages linked it.
+    """
     capture = Capture(spark, data_dir)
     return preview_downloads(capture.table("index_pages"), capture.table("landed_files"), portal)
 
 
 def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run: which member paths are new, landed or contested, and which archives fail."""
+    """Preview what landing all downloads would do, without writing anything.
+
+    One row per landing path, with how many members and different contents compete for it, and one
+    per archive that would fail.
+    """
     capture = Capture(spark, data_dir)
     members = expand_archives(capture.table("feed_archives"))
     manifest = preview_landing(members, capture.table("landed_files"), TEXT_SOURCE)
@@ -89,7 +104,11 @@ def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def acquire_to_landing(spark: SparkSession, data_dir: str, portal: Portal = PORTAL) -> DataFrame:
-    """Land the linked archives, and list each outcome with the checksum of the stored file."""
+    """Land the linked archives, and list each outcome with the checksum of the stored file.
+
+    A path is ``new`` or ``existing``; an archive may have ``failed``, and a link without a download
+    is ``missing``.
+    """
     capture = Capture(spark, data_dir)
     zone = capture.restore_landing_zone()
     manifest = acquire(capture.table("index_pages"), capture.table("feed_archives"), zone, portal)
@@ -100,7 +119,11 @@ def acquire_to_landing(spark: SparkSession, data_dir: str, portal: Portal = PORT
 
 
 def sink_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore a damaged landing zone by writing every member over what is there."""
+    """Repair the landing zone by writing every member over what is there.
+
+    Ordinary landing goes by names and so never mends a cut or altered file. Returns each file of
+    the zone as ``created``, ``replaced`` or ``kept``.
+    """
     capture = Capture(spark, data_dir)
     zone = capture.restore_landing_zone()
     manifest = land_archives(capture.table("feed_archives"), zone, TEXT_SOURCE, overwrite=True)
@@ -114,7 +137,10 @@ def sink_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_interrupted_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recovery drill: stop landing after each archive's first file, restart, and list the zone."""
+    """Recovery drill: stop landing after each archive's first file, restart, and list the zone.
+
+    The zone itself is the record of progress, since a file is there whole or not at all.
+    """
     capture = Capture(spark, data_dir)
     archives, zone = capture.table("feed_archives"), capture.restore_landing_zone()
     plan = materialize(plan_landing(expand_archives(archives), zone, TEXT_SOURCE), "plan")
@@ -131,7 +157,10 @@ def resume_interrupted_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pending_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the files that were landed but never loaded, as the work list for a restart."""
+    """Give the backlog: landed text files without a completed load.
+
+    Attempts, failures and the last logged state tell a forgotten file from one that keeps failing.
+    """
     capture = Capture(spark, data_dir)
     landed = capture.table("landed_files").select(
         "landing_path", F.octet_length("file_bytes").cast("bigint").alias("n_bytes")
@@ -142,7 +171,10 @@ def pending_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 def process_file(
     spark: SparkSession, data_dir: str, path: str = "alder/raw/perf_data_time_2020Q4.txt"
 ) -> DataFrame:
-    """Load one landed text file, and return the rows of its dataset and of the table."""
+    """Load one landed text file, and return the rows of its dataset and of the table.
+
+    ``sink`` says which of the two a row came from; apart from that, they are equal.
+    """
     capture, outputs = Capture(spark, data_dir), Outputs.scratch(spark)
     profile = capture.profile(TEXT_SOURCE)
     load_file(spark, profile, capture.restore_feed_file(path), outputs, RUN_TIME)
@@ -150,7 +182,11 @@ def process_file(
 
 
 def process_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every delivery into per-file datasets and one table, which is returned."""
+    """Load every delivery into per-file datasets and one table, which is returned.
+
+    A dataset keeps its path's last delivery, and the table keeps all. Paths that would share a
+    dataset are reported and left out.
+    """
     capture, outputs = Capture(spark, data_dir), Outputs.scratch(spark)
     profile = capture.profile(TEXT_SOURCE)
     load_deliveries(capture.restore_feed_files(), profile, outputs, RUN_TIME)
@@ -158,7 +194,10 @@ def process_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def process_parquet_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the source that arrives as Parquet, and total both outputs by file and month."""
+    """Load the source that arrives as Parquet, and total both outputs by file and month.
+
+    The files' own schema applies, so columns that the profile does not declare pass through.
+    """
     capture, outputs = Capture(spark, data_dir), Outputs.scratch(spark)
     profile = capture.profile(PARQUET_SOURCE)
     load_file(spark, profile, capture.path("loan_performance"), outputs, RUN_TIME)
@@ -175,7 +214,10 @@ def process_parquet_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_configured_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the pool files, whose layout and rules exist only in their profile."""
+    """Load the pool files, whose layout and rules exist only in their profile.
+
+    Returns the source's table, one row per line that is not blank.
+    """
     capture, outputs = Capture(spark, data_dir), Outputs.scratch(spark)
     profile = capture.profile(POOL_SOURCE)
     load_deliveries(capture.restore_pool_files(), profile, outputs, RUN_TIME)
@@ -183,7 +225,11 @@ def load_configured_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every configured source, load the valid ones, and report on each."""
+    """Load each configured source into a table of its own.
+
+    One row per source, with its table's counts or the reason it was refused. One broken profile
+    must not cost the other sources their run.
+    """
     capture = Capture(spark, data_dir)
     return all_sources.load_all_sources(
         capture.table("source_profiles"),
@@ -194,7 +240,11 @@ def load_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_redelivered_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load first deliveries, then a month later the redelivered files; return all datasets."""
+    """Load first deliveries, then a month later the redelivered files; return all datasets.
+
+    A redelivery also takes away the months that it no longer has. Other datasets keep their files
+    and their first ``processing_date``.
+    """
     capture, outputs = Capture(spark, data_dir), Outputs.scratch(spark)
     profile = capture.profile(TEXT_SOURCE)
     deliveries = capture.restore_feed_files()
@@ -206,7 +256,11 @@ def replace_redelivered_datasets(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def backfill_quarter_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curate the configured years' quarterly files into ``year=/quarter=`` folders."""
+    """Curate the configured years' quarterly files into ``year=/quarter=`` folders.
+
+    For rebuilding history in one go. Year and quarter are those in the file's name, and a quarter
+    without a file is simply absent.
+    """
     capture, location = Capture(spark, data_dir), scratch_folder(spark, "by_quarter")
     profile = capture.profile(TEXT_SOURCE)
     rows = profile.curate(read_delivered_quarters(capture.restore_feed_files(), profile), RUN_TIME)
@@ -228,7 +282,10 @@ class _StoppingLedger(Ledger):
 
 
 def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recovery drill: stop a load after its first append, run it twice more, and count rows."""
+    """Recovery drill: stop a load after its first append, run it twice more, and count rows.
+
+    One row per dataset and month. Both outputs hold exactly the lines that were delivered.
+    """
     capture, outputs = Capture(spark, data_dir), Outputs.scratch(spark)
     profile = capture.profile(TEXT_SOURCE)
     deliveries = capture.restore_feed_files()
@@ -257,7 +314,11 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the lines that fit the schema, set the others aside, and list every verdict."""
+    """Load the lines that fit the schema, set the others aside, and list every verdict.
+
+    The strict counterpart of the usual load, for when a null that stands for junk would mislead.
+    Refused lines keep their text, so that they can be mended and sent again.
+    """
     capture = Capture(spark, data_dir)
     accepted, set_aside = quarantine.load_with_quarantine(
         capture.table("feed_lines").select("line_id", "file_id", "line_text"),
@@ -271,7 +332,10 @@ def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_loan_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge three batches, out of order and one of them twice, into one row per loan and month."""
+    """Merge three batches, out of order and one of them twice, into one row per loan and month.
+
+    The record that was received last wins whole, whenever its batch is applied.
+    """
     records = Capture(spark, data_dir).records()
     received = F.year("received_at")
     batches = [received < 2012, received.between(2012, 2020), received > 2020]
@@ -290,7 +354,10 @@ def _merge_old_then_new(target: MonthlyTotals | StateHistory, records: DataFrame
 
 
 def refresh_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store monthly totals, then update just the months that later records touch."""
+    """Store monthly totals, then update just the months that later records touch.
+
+    ``refreshed`` marks those months. The result equals totals built from all records at once.
+    """
     totals = MonthlyTotals(spark, scratch_folder(spark, "totals"))
     return _merge_old_then_new(totals, Capture(spark, data_dir).records()).select(
         "month", "n_loans", "n_delinquent", "upb", (F.col("last_batch") > 0).alias("refreshed")
@@ -298,7 +365,11 @@ def refresh_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loan_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each loan's versions, then merge later records, which close and split them."""
+    """Store each loan's versions, then merge later records, which close and split them.
+
+    A version is a stretch of months with one status, rate and exit code. It answers what held for a
+    loan at any date with far fewer rows than the feed.
+    """
     versions = StateHistory(spark, scratch_folder(spark, "history"))
     return _merge_old_then_new(versions, Capture(spark, data_dir).records())
 
@@ -311,7 +382,10 @@ def store_loan_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_warehouse_reruns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append every delivery as of its arrival, then collapse the rows that resends repeated."""
+    """Append every delivery as of its arrival, then collapse the rows that resends repeated.
+
+    Returns the repaired table, where ``n_copies`` keeps how many rows each one replaces.
+    """
     capture, table = Capture(spark, data_dir), CatalogTable.scratch(spark)
     lines = capture.table("feed_lines").join(capture.table("feed_files"), "file_id")
     raw = parse_lines(lines.select("delivered_at", "line_text"), FEED_SCHEMA)
@@ -321,7 +395,11 @@ def dedupe_warehouse_reruns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consolidate_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one small dataset per landed file, merge them by month, and describe the result."""
+    """Store one small dataset per landed file, merge them by month, and describe the result.
+
+    Readers of thousands of tiny files spend their time opening them. One row per month, with the
+    number of files that it takes afterwards.
+    """
     landed = Capture(spark, data_dir).table("landed_files")
     lines = landed.where(is_feed_file(TEXT_SOURCE, F.col("landing_path"))).select(
         "landing_path", F.explode(split_lines(F.col("file_bytes"))).alias("line_text")

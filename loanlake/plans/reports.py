@@ -65,11 +65,15 @@ def build_report(months: DataFrame, name: str) -> DataFrame:
 
 def publish_reports(records: DataFrame, location: str, names: Iterable[str] = REPORTS) -> None:
     """Store the histories in scratch space, and replace ``<location>/<name>`` with each report."""
-    histories = CatalogTable.scratch(records.sparkSession, "histories")
+    spark = records.sparkSession
+    histories = CatalogTable.scratch(spark, "histories")
     store_histories(records, histories)
     months = histories.read()
 
     def publish(name: str) -> None:
         build_report(months, name).write.mode("overwrite").parquet(f"{location}/{name}")
 
-    run_together(records.sparkSession, [partial(publish, name) for name in names])
+    try:
+        run_together(spark, [partial(publish, name) for name in names])
+    finally:
+        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": histories.name})

@@ -10,12 +10,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanlake.frames import among_values
 from loanlake.functions.paths import dataset_name
 from loanlake.plans.ledger import FAILED, LOADED, STARTED, Ledger
 from loanlake.plans.load import Outputs, curated_once
 from loanlake.plans.outcomes import store_outcomes
 from loanlake.profiles import SourceProfile
-from loanlake.sources.parquet import among_values
 from loanlake.tasks import spread
 from loanlake.workspace import materialize, utc_now
 

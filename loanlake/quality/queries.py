@@ -10,39 +10,60 @@ from loanlake.quality import batches, columns, deliveries, identities, records
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every raw feed column in every file: nulls, distinct values, ranges and lengths."""
+    """Describe each raw column of each file: how empty, how varied and how wide it is.
+
+    One row per file and column, with exact counts. The first thing to read when a file looks wrong.
+    """
     return columns.column_profile(Capture(spark, data_dir).raw_records())
 
 
 def rule_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which raw values the lenient rules turn into null, and how often."""
+    """List the raw values that curation turns into null, with how often and where they occur.
+
+    The rules never fail on a value, so this is where a new code or date format shows up.
+    """
     return columns.rule_loss_audit(Capture(spark, data_dir).raw_records())
 
 
 def duplicate_loan_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find loan months reported more than once, and tell repeats from conflicting versions."""
+    """List the loan months that have more than one row.
+
+    With one version they are mere resends; with more, the choice of record changes the figures.
+    """
     return records.duplicate_loan_months(Capture(spark, data_dir).raw_records())
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches of months missing from the middle of each loan's history."""
+    """List each run of months that a loan skipped between two reports.
+
+    Measures that go from month to month, such as roll rates, leave these loans out at that point.
+    """
     return records.reporting_gaps(Capture(spark, data_dir).records())
 
 
 def history_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find impossible balances, totals that do not add up, age jumps and rows after an exit."""
+    """List the loan months that contradict themselves or the loan's earlier months.
+
+    One row per month and failed check, with the ``record_id`` to take up with the source.
+    """
     return records.history_checks(Capture(spark, data_dir).loan_months())
 
 
 def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far late and restated records move each month from its first report."""
+    """Set each month's figures as first reported beside those that stand now.
+
+    The differences show how far a fresh month can be trusted.
+    """
     return records.restatement_impact(Capture(spark, data_dir).records())
 
 
 def quarter_coverage(
     spark: SparkSession, data_dir: str, years: range = range(1999, 2024)
 ) -> DataFrame:
-    """Check that every expected quarter has a file, and that no month is missing from it."""
+    """Give each expected quarterly file its rows, loans, span and number of missing months.
+
+    A quarter that never arrived has a row too, with zeros.
+    """
     curated = Capture(spark, data_dir).records()
     return records.quarter_coverage(curated, years, "loans_%dQ%d.parquet")
 
@@ -71,20 +92,30 @@ def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the loan months that each redelivered file added, removed or changed."""
+    """Show what a file's new delivery changes against the one before it.
+
+    One row per loan month that was added, removed or changed, with the columns that differ.
+    """
     capture = Capture(spark, data_dir)
     return deliveries.redelivery_diff(capture.table("feed_files"), capture.table("feed_lines"))
 
 
 def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find landed files that are truncated, altered, missing or orphaned."""
+    """Check the bytes in the landing zone against the archives that they came from.
+
+    Landing trusts any file of the right name. One row per path that is expected, present or both.
+    """
     capture = Capture(spark, data_dir)
     archives, landed = capture.table("feed_archives"), capture.table("landed_files")
     return deliveries.landing_audit(archives, landed, TEXT_SOURCE)
 
 
 def reconcile_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all deliveries, and show where redeliveries made datasets and table drift apart."""
+    """Load all deliveries, then compare datasets and table by dataset and month.
+
+    A redelivery replaces its dataset but only adds to the table, which may then hold ``repeated``
+    or ``stale`` rows.
+    """
     capture, outputs = Capture(spark, data_dir), Outputs.scratch(spark)
     profile = capture.profile(TEXT_SOURCE)
     load_deliveries(capture.restore_feed_files(), profile, outputs, RUN_TIME)

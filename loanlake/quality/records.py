@@ -66,12 +66,14 @@ def history_checks(months: DataFrame) -> DataFrame:
     def step(name: str) -> Column:
         return F.col(name).cast("bigint") - F.lag(name).over(history())
 
-    balance = cents(BALANCE)
+    balance, deferred, bearing = map(F.col, (BALANCE, *_BALANCE_PARTS))
+    # Rounding to cents is slow, so a plain comparison first settles the ordinary months.
+    is_split = (deferred != 0) | (bearing != balance)
     checks = {
         "after_exit": after_exit(),
-        "exit_with_balance": F.col(EXIT_CODE).isNotNull() & (balance != 0),
-        "negative_balance": balance < 0,
-        "balance_split": balance != sum(map(cents, _BALANCE_PARTS)),
+        "exit_with_balance": F.when(F.col(EXIT_CODE).isNotNull(), cents(balance) != 0),
+        "negative_balance": F.when(balance < 0, cents(balance) < 0),
+        "balance_split": F.when(is_split, cents(balance) != cents(deferred) + cents(bearing)),
         "expense_sum": cents("expenses") != sum(map(cents, _EXPENSE_PARTS)),
         "age_step": step("loan_age") != step("month_no"),
     }

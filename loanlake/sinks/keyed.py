@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from loanlake.frames import among_values, empty_frame
 from loanlake.sinks.parquet import replace_folders
-from loanlake.sources.parquet import among_values, empty_frame, read_stored
+from loanlake.sources.parquet import read_stored
 from loanlake.storage import Folder
 from loanlake.workspace import staged
 
@@ -56,8 +57,10 @@ class BatchLog:
     spark: SparkSession
     location: str
 
-    def write(self, batch_id: int, rows: DataFrame) -> None:
+    def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store a batch, and return it as stored."""
         rows.write.mode("overwrite").parquet(f"{self.location}/batch_id={batch_id}")
+        return self.batch(batch_id, rows.schema)
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch was written completely."""

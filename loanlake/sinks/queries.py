@@ -29,7 +29,11 @@ def _upb() -> Column:
 
 
 def sink_partitioned_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all records by month, overwrite them with the recent ones, then append the oldest."""
+    """Write all records by month, overwrite them with the recent ones, then append the oldest.
+
+    Returns each month's totals as stored. An overwrite takes the whole target, so the records of
+    the years between are gone.
+    """
     records, location = Capture(spark, data_dir).records(), scratch_folder(spark, "by_month")
     received = F.year("received_at")
     write_partitioned(records, location)
@@ -43,7 +47,10 @@ def sink_partitioned_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append all records to a new table in two runs, and total what each run left there."""
+    """Append all records to a new table in two runs, and total what each run left there.
+
+    The table is a log of loads: nothing is merged, and ``processing_date`` tells the runs apart.
+    """
     raw, table = Capture(spark, data_dir).raw_records(), CatalogTable.scratch(spark)
     for run_time in (RUN_TIME, NEXT_RUN_TIME):
         table.write(curate(raw, run_time))
@@ -55,7 +62,11 @@ def sink_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_with_added_rule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep appending after the mapping gains a rule; older rows read as null in its column."""
+    """Extend a stored dataset under a mapping that has gained the flag ``is_serious``.
+
+    The older files are not rewritten, and read as null in the new column. Returns counts by year
+    and flag.
+    """
     raw, location = Capture(spark, data_dir).raw_records(), scratch_folder(spark, "by_month")
     is_old = F.year("received_at") < 2015
     rules = standard_rules(RUN_TIME)

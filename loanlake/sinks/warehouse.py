@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from loanlake.frames import empty_frame
 from loanlake.sinks.parquet import checked_mode
-from loanlake.sources.parquet import empty_frame
 from loanlake.workspace import scratch_folder, unique_name
 
 
@@ -51,17 +51,20 @@ class CatalogTable:
             rows = rows.withColumns({gap.name: F.lit(None).cast(gap.dataType) for gap in absent})
         rows.write.format(self.format).options(**options).mode(mode).saveAsTable(self.name)
 
+    def create_for_batches(self, schema: StructType) -> None:
+        """Create the table with the partition column ``batch_id``, unless it exists."""
+        if not self.exists():
+            numbered = empty_frame(self.spark, schema).withColumn("batch_id", F.lit(0))
+            writer = numbered.write.partitionBy("batch_id").format(self.format)
+            writer.options(**self.options).mode("append").saveAsTable(self.name)
+
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add rows as the table's partition ``batch_id``, so that a repeat adds nothing."""
-        if not self.exists():
-            numbered = rows.withColumn("batch_id", F.lit(batch_id))
-            writer = empty_frame(self.spark, numbered.schema).write.partitionBy("batch_id")
-            writer.format(self.format).options(**self.options).mode("append").saveAsTable(self.name)
         statement = (
             f"INSERT OVERWRITE IDENTIFIER(:name) PARTITION (batch_id = {batch_id:d}) "
             "BY NAME SELECT * FROM {rows}"
         )
-        rows.sparkSession.sql(statement, {"name": self.name}, rows=rows.select("*"))
+        rows.sparkSession.sql(statement, {"name": self.name}, rows=rows)
 
     def move_to(self, location: str) -> None:
         """Point the table at other files. Later appends follow it there."""

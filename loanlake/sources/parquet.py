@@ -4,32 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanlake.frames import empty_frame
 from loanlake.layout import MONTH_FOLDERS
 from loanlake.storage import Folder
 
-_MAX_LISTED_VALUES = 5_000
-
-
-def among_values(frame: DataFrame, value: Column) -> Column:
-    """A filter, fit for pruning a scan, that passes every non-null value which ``frame`` has.
-
-    Where the values are too many to list it passes everything, so it only ever saves work.
-    """
-    found = frame.select(value).distinct().take(_MAX_LISTED_VALUES + 1)
-    if len(found) > _MAX_LISTED_VALUES:
-        return F.lit(True)
-    return value.isin([row[0] for row in found])
-
-
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A frame without rows that Spark knows to be empty, and so drops from joins and unions."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*columns).where(F.lit(False))
-
 
 def read_stored(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Read an output whose schema is known. It may be empty or not yet written."""

@@ -8,10 +8,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlake.frames import empty_frame
 from loanlake.functions.paths import last_segment, scanned_path
 from loanlake.profiles import ProfileError, SourceProfile
 from loanlake.sources.feeds import Deliveries, last_deliveries, read_source
-from loanlake.sources.parquet import empty_frame
 
 _SLOTS = {"{year}": "([0-9]{4})", "{quarter}": "([1-4])"}
 

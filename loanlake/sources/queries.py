@@ -6,9 +6,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loanlake.capture import PARQUET_SOURCE, POOL_SOURCE, TEXT_SOURCE, Capture
-from loanlake.layout import FEED_COLUMNS, FEED_SCHEMA
+from loanlake.frames import or_empty
+from loanlake.layout import FEED_COLUMNS, FEED_SCHEMA, TERMS_COLUMNS
 from loanlake.operators.archives import take_stock
 from loanlake.profiles import DEFAULT_SEPARATOR
 from loanlake.sinks.parquet import write_partitioned
@@ -23,14 +25,21 @@ from loanlake.workspace import scratch_folder
 def scan_delimited(
     spark: SparkSession, data_dir: str, separator: str = DEFAULT_SEPARATOR
 ) -> DataFrame:
-    """Read every delivered text file into the 32 feed columns, tolerating damaged lines."""
+    """Read every delivered text file into the 32 feed columns.
+
+    One row per line that is not blank, with its ``file_id``. A damaged line costs only its
+    unreadable values, because one bad line must not hold up a quarter's data.
+    """
     location = Capture(spark, data_dir).restore_feed_files().location
     rows = read_delimited(spark, location, with_file_id(FEED_SCHEMA), separator)
     return rows.select("file_id", *FEED_COLUMNS)
 
 
 def scan_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the pool files with the separator and schema document of their profile."""
+    """Read the pool files with the separator and schema document of their profile.
+
+    Their layout appears nowhere in the code: a new feed takes a document, not a release.
+    """
     capture = Capture(spark, data_dir)
     return capture.read_input(capture.profile(POOL_SOURCE))
 
@@ -50,17 +59,25 @@ def scan_parquet(
     first: date = date(2007, 7, 1),
     last: date = date(2012, 6, 1),
 ) -> DataFrame:
-    """Store the curated records by month, then read a range of months and no other folder."""
-    location = scratch_folder(spark, "by_month")
-    write_partitioned(Capture(spark, data_dir).records(), location)
-    return read_month_range(spark, location, first, last)
+    """Store the curated records by month, then read a range of months and no other folder.
+
+    Both ends count. The schema comes from the files, and year and month from the folder names.
+    """
+    records, location = Capture(spark, data_dir).records(), scratch_folder(spark, "by_month")
+    write_partitioned(records, location)
+    return or_empty(spark, lambda: read_month_range(spark, location, first, last), records.schema)
 
 
 def scan_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the files of origination terms, with names from the header and inferred types."""
-    rows = read_inferred(spark, Capture(spark, data_dir).restore_terms_files())
-    file_id = F.substring_index("_metadata.file_name", ".", 1).cast("bigint")
-    return rows.select(file_id.alias("terms_file_id"), "*")
+    """Read the files of origination terms, with names from the header and inferred types.
+
+    One row per data line, with its ``terms_file_id``. Meant for small side inputs that come without
+    a schema document.
+    """
+    location = Capture(spark, data_dir).restore_terms_files()
+    file_id = F.substring_index("_metadata.file_name", ".", 1).cast("bigint").alias("terms_file_id")
+    if_none = StructType.fromDDL(f"terms_file_id bigint, {TERMS_COLUMNS}")
+    return or_empty(spark, lambda: read_inferred(spark, location).select(file_id, "*"), if_none)
 
 
 def scan_quarter_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +88,11 @@ def scan_quarter_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read a folder of downloads whole and list their sizes, checksums and identical copies."""
+    """List the size and checksum of each file in a folder of downloads.
+
+    Shows error pages saved as archives, and downloads that repeat an earlier one, before any time
+    is spent on unpacking.
+    """
     location = Capture(spark, data_dir).restore_archives()
     downloads = read_files(list_files(spark, location), location).select(
         F.substring_index("path", ".", 1).cast("bigint").alias("archive_id"),

@@ -16,7 +16,7 @@ from loanlake.operators.archives import expand_archives
 from loanlake.operators.latest import first_per_key
 from loanlake.plans.acquire import plan_landing
 from loanlake.plans.ledger import LOADED
-from loanlake.plans.load import curate_for_load
+from loanlake.plans.load import curate_for_load, curated_once
 from loanlake.profiles import SourceProfile
 from loanlake.sinks.keyed import BatchLog
 from loanlake.sinks.landing import LandingZone
@@ -25,7 +25,6 @@ from loanlake.sinks.warehouse import CatalogTable
 from loanlake.sources.feeds import with_file_id
 from loanlake.sources.parquet import read_stored
 from loanlake.streaming.base import StreamJob
-from loanlake.workspace import cached
 
 
 class FeedLoader(StreamJob):
@@ -54,10 +53,11 @@ class FeedLoader(StreamJob):
         return reader.options(sep=self.profile.separator, mode="PERMISSIVE").csv(deliveries)
 
     def start(self, raw: DataFrame) -> StreamingQuery:
+        self.table.create_for_batches(curate_for_load(raw, self.profile, self.run_time).schema)
         return self._writer(raw).foreachBatch(self.load_batch).start()
 
     def load_batch(self, raw: DataFrame, batch_id: int) -> None:
-        with cached(curate_for_load(raw, self.profile, self.run_time)) as rows:
+        with curated_once(raw, self.profile, self.run_time) as rows:
             self.table.write_batch(rows, batch_id)
             numbered = rows.withColumn("batch_id", F.lit(batch_id))
             replace_folders(numbered, self.dataset, [*MONTH_FOLDERS, "batch_id"])

@@ -38,7 +38,7 @@ def _replay_records(
 
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append a stream of records to a table, dropping those that were sent twice."""
+    """Stream the records into a table that receives each ``record_id`` once."""
     job = RepeatFilter(spark, scratch_folder(spark, "repeats"), CatalogTable.scratch(spark))
     return _replay_records(job, data_dir, columns=["*"]).select(
         "record_id", "received_at", LOAN, F.col(PERIOD).alias("month"), BALANCE, STATUS
@@ -46,28 +46,43 @@ def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor the incoming feed week by week for volume, late records and unreadable months."""
+    """Count each file's arrivals per week, with those that are late or have no valid month.
+
+    A source that stalls or changes its format shows here long before the monthly reports.
+    """
     return _replay_records(ArrivalMonitor(spark, scratch_folder(spark, "arrivals")), data_dir)
 
 
 def stream_latest_loan_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep every loan's most recent state current as late and restated records stream in."""
+    """Stream the records into a table with one row per loan: its newest report.
+
+    A straggler for an older month can lower ``first_month``, but never displaces that report.
+    """
     return _replay_records(LatestLoanState(spark, scratch_folder(spark, "latest")), data_dir)
 
 
 def stream_monthly_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep live monthly counts of flagged loans, corrected whenever a record is restated."""
+    """Stream the records into monthly counts of loans and their three flags.
+
+    A restatement takes back what the record before it had added, however late it comes.
+    """
     totals = _replay_records(LiveMonthlyTotals(spark, scratch_folder(spark, "totals")), data_dir)
     return totals.select("month", "n_loans", "n_delinquent", "n_prepaid", "n_defaulted")
 
 
 def stream_delinquency_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert as soon as a loan is three or more months behind, once per spell."""
+    """Stream the records into a log of the moments when loans turned seriously late.
+
+    A loan raises no further alert until it has been less than three months behind again.
+    """
     return _replay_records(DelinquencyAlerts(spark, scratch_folder(spark, "alerts")), data_dir)
 
 
 def stream_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load text files as they arrive into Parquet and the warehouse table, each exactly once."""
+    """Watch a folder of deliveries, and load each into Parquet and the table just once.
+
+    Returns the table, with each row's ``file_id``.
+    """
     capture, inbox = Capture(spark, data_dir), scratch_folder(spark, "inbox")
     profile, table = capture.profile(TEXT_SOURCE), CatalogTable.scratch(spark)
     job = FeedLoader(spark, scratch_folder(spark, "loader"), profile, table, RUN_TIME)
@@ -81,7 +96,10 @@ def stream_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_archives_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack archives as they are downloaded, and list the files that this adds to the zone."""
+    """Land archives in the order of their download, and list the files that this adds.
+
+    Where names clash, the earliest download keeps the path.
+    """
     capture = Capture(spark, data_dir)
     zone = capture.restore_landing_zone()
     job = ArchiveLander(zone, scratch_folder(spark, "lander"), TEXT_SOURCE)
@@ -91,7 +109,7 @@ def stream_archives_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match the streams of landed files and load records, and flag files not loaded in a day."""
+    """Time each landed text file until its load, and mark it overdue without one in a day."""
     capture, job = Capture(spark, data_dir), LoadLatency(spark, scratch_folder(spark, "latency"))
     replay(
         partial(job.start, source=TEXT_SOURCE),

@@ -44,6 +44,7 @@ class RepeatFilter(StreamJob):
         self._seen = BatchState(spark, f"{location}/seen")
 
     def start(self, records: DataFrame) -> StreamingQuery:
+        self.table.create_for_batches(records.schema)
         return self._writer(records).foreachBatch(self.append_batch).start()
 
     def remembered(self, batch_id: int) -> DataFrame:

@@ -6,14 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanlake.capture import Capture
+from loanlake.catalog import named_queries
 from loanlake.layout import BALANCE, FEED_SCHEMA
 from loanlake.operators.histories import as_records, loan_months
 from loanlake.operators.loan_rules import curate
 from loanlake.plans.reports import REPORTS, build_report, store_histories
 from loanlake.sinks.warehouse import CatalogTable
 from loanlake.sources.delimited import parse_lines
+from loanlake.sqlspec import has_statement
 from tests.builders import frame, line
-from tests.support import assert_matches_statement, rows_of
+from tests.support import assert_matches_statement, assert_same_rows, rows_of
 
 PER_LOAN = [
     "loan_lifetime_summary",
@@ -33,8 +35,12 @@ def stored_months(spark, rough_capture):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_stored_histories_give_the_same_reports(stored_months, rough_capture, name):
-    assert_matches_statement(build_report(stored_months, name), name, rough_capture)
+def test_stored_histories_give_the_same_reports(spark, stored_months, rough_capture, name):
+    report = build_report(stored_months, name)
+    if has_statement(name):
+        assert_matches_statement(report, name, rough_capture)
+    else:
+        assert_same_rows(rows_of(report), rows_of(named_queries()[name](spark, rough_capture)))
 
 
 @pytest.mark.parametrize("name", PER_LOAN)
