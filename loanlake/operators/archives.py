@@ -1,9 +1,9 @@
 """Unpacking nested zip archives.
 
 A frame of archives has an ``archive_id`` and either ``zip_bytes`` or, for archives that lie in
-files, their ``location``. A zip cannot be split, so archives are the unit of parallel work.
-Members are read in chunks and may be of any size. Jobs decide what to do from names and checksums
-alone, which keeps payloads out of their shuffles.
+files, their ``location``. A large file is cut between its entries into parts, which different tasks
+unpack; bytes in a cell are always one part. Members are read in chunks and may be of any size. Jobs
+decide what to do from names and checksums alone, which keeps payloads out of their shuffles.
 """
 
 from __future__ import annotations
@@ -16,9 +16,10 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import BinaryIO
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlake.operators.ranking import with_group_total
@@ -29,8 +30,8 @@ from loanlake.workspace import materialize
 NESTED_SUFFIX = ".zip"
 
 _MEMBERS = (
-    "archive_id bigint, pos int, member string, n_bytes bigint, md5 string, sha256 string, "
-    "failed boolean, reason string"
+    "archive_id bigint, part int, part_pos int, member string, n_bytes bigint, md5 string, "
+    "sha256 string, failed boolean, reason string"
 )
 # What reading a bad archive raises. Any other error is a storage fault, and fails the task so
 # that Spark retries it.
@@ -52,19 +53,21 @@ class UnpackLimits:
     """Guards against zip bombs. An archive that exceeds one fails whole; nothing is cut short.
 
     ``max_depth`` counts the archive itself. An inner zip is held in memory while it is unpacked,
-    which is why it has a limit of its own.
+    which is why it has a limit of its own. Entries and bytes are counted within each part, and a
+    part takes the entries that start within ``part_bytes`` of packed data.
     """
 
     max_depth: int = 8
     max_entries: int = 5_000_000
     max_bytes: int = 1 << 40
     max_inner_zip_bytes: int = 4 << 30
+    part_bytes: int = 128 << 20
 
 
 def walk_members(
-    archive: bytes | str | None, limits: UnpackLimits
+    archive: bytes | str | None, limits: UnpackLimits, part: int = 0
 ) -> Iterator[tuple[str, BinaryIO]]:
-    """Yield the name and an open stream of each member, depth first and in stored order."""
+    """Yield the name and an open stream of a part's members, depth first and in stored order."""
     n_entries = n_bytes = 0
 
     def walk(stream: BinaryIO, depth: int) -> Iterator[tuple[str, BinaryIO]]:
@@ -72,7 +75,10 @@ def walk_members(
         if depth > limits.max_depth:
             raise ValueError(f"zips nest more than {limits.max_depth} deep")
         with zipfile.ZipFile(stream) as container:
-            for entry in container.infolist():
+            entries = container.infolist()
+            if depth == 1 and isinstance(archive, str):
+                entries = _entries_of(part, entries, stream.size(), limits)
+            for entry in entries:
                 n_entries, n_bytes = n_entries + 1, n_bytes + entry.file_size
                 if n_entries > limits.max_entries or n_bytes > limits.max_bytes:
                     raise ValueError("unpacks to more than the limits allow")
@@ -96,11 +102,49 @@ def walk_members(
         yield from walk(outermost, 1)
 
 
-def archive_tasks(archives: DataFrame, *others: str) -> DataFrame:
-    """``archive_id``, the value that ``walk_members`` takes, and any other named columns."""
-    if "zip_bytes" in archives.columns:
-        return archives.select("archive_id", "zip_bytes", *others)
-    return spread(archives.select("archive_id", "location", *others), "archive_id")
+def _entries_of(
+    part: int, entries: list[zipfile.ZipInfo], file_bytes: int, limits: UnpackLimits
+) -> list[zipfile.ZipInfo]:
+    starts = list(accumulate((entry.compress_size for entry in entries), initial=0))
+    if starts[-1] > file_bytes:
+        raise ValueError("the entries claim more bytes than the file has")
+    return [entry for entry, start in zip(entries, starts) if start // limits.part_bytes == part]
+
+
+def archive_tasks(parts: DataFrame, *others: str) -> DataFrame:
+    """``archive_id``, the value that ``walk_members`` takes, ``part`` and any other columns."""
+    if "zip_bytes" in parts.columns:
+        return parts.select("archive_id", "zip_bytes", "part", *others)
+    return spread(parts.select("archive_id", "location", "part", *others), "archive_id", "part")
+
+
+def _cut_into_parts(files: DataFrame, limits: UnpackLimits) -> DataFrame:
+    def parts(archive_id: int, location: str | None) -> list[tuple]:
+        n_parts = 1
+        if location is not None:
+            with open_file(location) as stream:
+                n_parts += stream.size() // limits.part_bytes
+        return [(archive_id, location, part) for part in range(n_parts)]
+
+    listed = spread(files.select("archive_id", "location"), "archive_id")
+    return flat_map(listed, parts, "archive_id bigint, location string, part int")
+
+
+def _join_parts(members: DataFrame) -> DataFrame:
+    """Count ``pos`` across the parts of an archive, and let its first failure stand for all."""
+    members, archive = materialize(members, "members"), Window.partitionBy("archive_id")
+    part, n_members = F.col("part"), F.col("count")
+    first_failure = F.min(F.when(F.col("failed"), part)).over(archive)
+    standing = (
+        members.groupBy("archive_id", "part", "failed")
+        .count()
+        .withColumn("offset", F.sum(n_members).over(archive.orderBy(part)) - n_members)
+        .withColumn("stands", F.coalesce(first_failure, part) == part)
+        .where("stands")
+        .select("archive_id", "part", "offset")
+    )
+    pos = F.col("part_pos") + F.when(F.col("failed"), 0).otherwise(F.col("offset")).cast("int")
+    return members.join(standing, ["archive_id", "part"]).withColumn("pos", pos).drop("offset")
 
 
 def _checksums(content: BinaryIO) -> tuple[int, str, str]:
@@ -120,29 +164,34 @@ def expand_archives(
     Entries that end in lower-case ``.zip`` are unpacked in turn, and folders are skipped. An
     archive that is damaged at any level, holds an absolute or ``..`` name or exceeds the limits
     gives a single row instead, with ``failed`` true, ``pos`` -1 and a ``reason``.
-    ``with_content`` adds each member's bytes as ``content``.
+    ``part`` and ``part_pos`` say where a later pass finds the member again, and ``with_content``
+    adds its bytes as ``content``.
     """
 
-    def expand(archive_id: int, archive: bytes | str | None) -> Iterator[tuple]:
+    def expand(archive_id: int, archive: bytes | str | None, part: int) -> Iterator[tuple]:
         try:
             rows = [
-                (archive_id, pos, name, *_checksums(content), False, None)
-                for pos, (name, content) in enumerate(walk_members(archive, limits))
+                (archive_id, part, pos, name, *_checksums(content), False, None)
+                for pos, (name, content) in enumerate(walk_members(archive, limits, part))
             ]
         except (*_DAMAGE, OSError) as error:
             if isinstance(error, OSError) and str(error) != _BZIP2_DAMAGE:
                 raise
-            failure = (archive_id, -1, None, None, None, None, True, str(error) or repr(error))
+            reason = str(error) or repr(error)
+            failure = (archive_id, part, -1, None, None, None, None, True, reason)
             yield (*failure, None) if with_content else failure
             return
         if with_content:
-            for row, (_, content) in zip(rows, walk_members(archive, limits)):
+            for row, (_, content) in zip(rows, walk_members(archive, limits, part)):
                 yield (*row, content.read())
         else:
             yield from rows
 
     schema = f"{_MEMBERS}, content binary" if with_content else _MEMBERS
-    return flat_map(archive_tasks(archives), expand, schema)
+    if "zip_bytes" in archives.columns:
+        whole = archive_tasks(archives.withColumn("part", F.lit(0)))
+        return flat_map(whole, expand, schema).withColumn("pos", F.col("part_pos"))
+    return _join_parts(flat_map(archive_tasks(_cut_into_parts(archives, limits)), expand, schema))
 
 
 def take_stock(archives: DataFrame) -> DataFrame:

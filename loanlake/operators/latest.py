@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlake.functions.dates import utc_literal
+
 
 def first_per_key(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
@@ -26,6 +29,11 @@ def arrival() -> Column:
     return F.struct("received_at", "record_id")
 
 
+def received_before(year: int) -> Column:
+    """Whether a record arrived before a year began, in a form that reaches the scan."""
+    return F.col("received_at") < utc_literal(datetime(year, 1, 1))
+
+
 def latest_per_key(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep each key's last record to arrive."""
     return first_per_key(records, keys, [F.desc("received_at"), F.desc("record_id")])

@@ -17,6 +17,8 @@ from loanlake.plans.outcomes import store_outcomes
 from loanlake.sinks.landing import LandingZone
 from loanlake.workspace import materialize
 
+_WINNER_DETAILS = ("part", "part_pos", "n_bytes", "sha256", "reason")
+
 
 def claim_paths(members: DataFrame, source: str, precedence: tuple[str, ...] = ()) -> DataFrame:
     """One row per landing path with the member that wins it, and one per failed archive.
@@ -24,7 +26,7 @@ def claim_paths(members: DataFrame, source: str, precedence: tuple[str, ...] = (
     The winner is the first by the ``precedence`` columns, then ``archive_id`` and ``pos``.
     ``n_members`` and ``n_contents`` count the contenders and their distinct contents.
     """
-    winner = F.struct(*precedence, "archive_id", "pos", "n_bytes", "sha256", "reason")
+    winner = F.struct(*precedence, "archive_id", "pos", *_WINNER_DETAILS)
     return (
         members.groupBy(
             landing_path(source, "member").alias("landing_path"),

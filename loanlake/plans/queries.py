@@ -22,6 +22,7 @@ from loanlake.functions.states import flag_counts
 from loanlake.layout import BALANCE, FEED_SCHEMA, MONTH_FOLDERS, PERIOD
 from loanlake.operators.archives import expand_archives
 from loanlake.operators.histories import LOAN_MONTH
+from loanlake.operators.latest import received_before
 from loanlake.operators.links import Portal
 from loanlake.operators.loan_rules import curate
 from loanlake.plans import all_sources, ledger, quarantine
@@ -337,8 +338,8 @@ def upsert_loan_months(spark: SparkSession, data_dir: str) -> DataFrame:
     The record that was received last wins whole, whenever its batch is applied.
     """
     records = Capture(spark, data_dir).records()
-    received = F.year("received_at")
-    batches = [received < 2012, received.between(2012, 2020), received > 2020]
+    early, late = received_before(2012), ~received_before(2021)
+    batches = [early, ~early & ~late, late]
     current = CurrentRecords(spark, scratch_folder(spark, "current"))
     for batch_id in (0, 2, 1, 2):
         current.merge(batch_id, records.where(batches[batch_id]))
@@ -347,7 +348,7 @@ def upsert_loan_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _merge_old_then_new(target: MonthlyTotals | StateHistory, records: DataFrame) -> DataFrame:
     """Build a result from the records received before 2021, then merge in the rest."""
-    is_old = F.year("received_at") < 2021
+    is_old = received_before(2021)
     target.merge(0, records.where(is_old))
     target.merge(1, records.where(~is_old))
     return target.read()

@@ -48,21 +48,20 @@ class LandingZone:
         return fingerprint_files(paths, self.location).withColumnRenamed("path", "landing_path")
 
     def extract(self, archives: DataFrame, members: DataFrame, overwrite: bool = False) -> int:
-        """Write members, given by ``archive_id`` and ``pos``, to their ``landing_path``.
+        """Write members, as ``expand_archives`` found them, each to its ``landing_path``.
 
-        Bytes go straight from the archive to the file within one task. Returns the number of
-        files written.
+        Bytes go straight from the archive to the file within one task, which gets the paths of
+        one part. Returns the number of files written.
         """
-        wanted = members.groupBy("archive_id").agg(
-            F.map_from_entries(F.collect_list(F.struct("pos", "landing_path"))).alias("targets")
-        )
-        work = archive_tasks(archives.join(wanted, "archive_id"), "targets")
+        targets = F.map_from_entries(F.collect_list(F.struct("part_pos", "landing_path")))
+        wanted = members.groupBy("archive_id", "part").agg(targets.alias("targets"))
+        work = archive_tasks(archives.join(wanted, "archive_id"), "targets").drop("archive_id")
         limits = self.limits
         with FileWriter(self.spark, self.location, overwrite) as writer:
 
-            def extract(_: int, archive: bytes | str, targets: list[tuple]) -> Iterator[tuple]:
+            def extract(archive: bytes | str, part: int, targets: list[tuple]) -> Iterator[tuple]:
                 paths = dict(targets)
-                for pos, (_, content) in enumerate(walk_members(archive, limits)):
+                for pos, (_, content) in enumerate(walk_members(archive, limits, part)):
                     if pos in paths and writer.put(paths[pos], content):
                         yield (paths[pos],)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loanlake.capture import NEXT_RUN_TIME, RUN_TIME, TEXT_SOURCE, Capture
 from loanlake.functions.states import SERIOUS_MONTHS, flag_counts
 from loanlake.layout import BALANCE, MONTH_FOLDERS, PERIOD, STATUS
+from loanlake.operators.latest import received_before
 from loanlake.operators.loan_rules import curate, standard_rules
 from loanlake.operators.mapping import apply_mapping
 from loanlake.sinks.parquet import write_partitioned
@@ -35,10 +36,9 @@ def sink_partitioned_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     the years between are gone.
     """
     records, location = Capture(spark, data_dir).records(), scratch_folder(spark, "by_month")
-    received = F.year("received_at")
     write_partitioned(records, location)
-    write_partitioned(records.where(received >= 2015), location)
-    write_partitioned(records.where(received < 2005), location, mode="append")
+    write_partitioned(records.where(~received_before(2015)), location)
+    write_partitioned(records.where(received_before(2005)), location, mode="append")
     return (
         read_stored(spark, location, records.schema)
         .groupBy(*MONTH_FOLDERS)
@@ -68,7 +68,7 @@ def append_with_added_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     and flag.
     """
     raw, location = Capture(spark, data_dir).raw_records(), scratch_folder(spark, "by_month")
-    is_old = F.year("received_at") < 2015
+    is_old = received_before(2015)
     rules = standard_rules(RUN_TIME)
     write_partitioned(apply_mapping(raw.where(is_old), rules), location)
 

@@ -73,7 +73,10 @@ class ArchiveLander(StreamJob):
     so the files that it wrote before it failed still count as its own.
     """
 
-    _MANIFEST = "landing_path string, archive_id bigint, pos int, status string, reason string"
+    _MANIFEST = (
+        "landing_path string, archive_id bigint, part int, part_pos int, status string, "
+        "reason string"
+    )
 
     def __init__(self, zone: LandingZone, location: str, source: str, every: str | None = None):
         super().__init__(zone.spark, location, every)

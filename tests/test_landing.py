@@ -122,6 +122,25 @@ def test_no_damaged_byte_fails_the_job(spark, tmp_path, in_files):
     assert members.where("failed").count() > len(whole) / 2
 
 
+@pytest.mark.parametrize("part_bytes", [7, 100])
+def test_a_large_archive_gives_the_same_from_many_parts(spark, tmp_path, part_bytes):
+    inner = zipped(("twice", b"first"), ("inner", b"i"))
+    entries = [("in.zip", inner), ("dir/", b""), ("empty", b""), ("twice", b"second")]
+    entries += [(f"file {no}", bytes([no]) * 40) for no in range(6)]
+    contents = [zipped(*entries), zipped(("lost", b"x" * 200), ("a.zip", b"x" * 200), ("/b", b""))]
+    files = archive_files(spark, put_files(tmp_path / "in", dict(zip("ab", contents))))
+    limits, compared = UnpackLimits(part_bytes=part_bytes), ["pos", "member", "md5", "reason"]
+
+    in_parts = expand_archives(files, limits=limits)
+    assert in_parts.select("part").distinct().count() > 2
+    whole = expand_archives(archives(spark, *contents))
+    assert_same_rows(rows_of(in_parts.select(compared)), rows_of(whole.select(compared)))
+
+    land_archives(files, LandingZone(spark, f"{tmp_path}/zone", limits), "s")
+    expected = dict(entries[2:]) | {"twice": b"first", "inner": b"i"}
+    assert files_in(tmp_path / "zone/s/raw") == expected
+
+
 @pytest.mark.parametrize("overwrite", [False, True])
 def test_the_first_member_wins_and_failed_archives_land_nothing(spark, tmp_path, overwrite):
     zone = LandingZone(spark, put_files(tmp_path, {"s/raw/old.txt": b"cut"}))
