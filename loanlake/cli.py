@@ -80,7 +80,7 @@ def ingest(arguments: argparse.Namespace) -> None:
     """Land the archives of a folder, and load every landed file that is not yet loaded."""
     spark, config = _configured(arguments)
     job, archives = config.ingest(spark), archive_files(spark, arguments.archives)
-    outcome = job.land_and_load(archives)
+    outcome = job.land_and_load(archives, refresh=arguments.refresh)
     _summarise(outcome.manifest.join(archives, "archive_id"), "location", "reason")
     _summarise(outcome.loads, "file_path")
 
@@ -97,10 +97,9 @@ def fetch(arguments: argparse.Namespace) -> None:
         pages = crawl(spark.createDataFrame(zip(config.required("pages")), ["url"]), fetcher)
         if unread := pages.where(F.col("error").isNotNull()).first():
             raise FetchError(f"{unread.page_url} cannot be read: {unread.error}")
-    archives = download(plan_downloads(pages, job.zone, portal), folder, fetcher)
-    outcome = job.run(pages, archives, portal)
-    errors = archives.select("url", "error")
-    _summarise(outcome.manifest.join(errors, "url", "left"), "url", "reason", "error")
+    archives = download(plan_downloads(pages, job.zone, portal), folder, fetcher, arguments.refresh)
+    outcome = job.land_and_load(archives, refresh=arguments.refresh)
+    _summarise(outcome.manifest.join(archives, "archive_id"), "url", "reason", "error")
     _summarise(outcome.loads, "file_path")
 
 
@@ -130,12 +129,14 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="a new folder for the whole result, as Parquet")
     command("load", load).add_argument("paths", nargs="+", help="files, folders or globs")
     command("backfill", backfill)
-    command("ingest", ingest).add_argument("archives", help="a folder of zip archives")
-    fetching = command("fetch", fetch)
+    ingesting, fetching = command("ingest", ingest), command("fetch", fetch)
+    for one in (ingesting, fetching):
+        one.add_argument("--refresh", action="store_true", help="also redo earlier runs' archives")
+    ingesting.add_argument("archives", help="a folder of zip archives")
     fetching.add_argument("pages", nargs="*", help="saved HTML pages, in place of the portal's own")
     fetching.add_argument("--headers", help="a JSON file of HTTP headers, such as an access token")
     reporting = command("report", report)
-    reporting.add_argument("output", help="a folder that gets one Parquet folder per report")
+    reporting.add_argument("output", help="a new folder, which gets one Parquet folder per report")
     reporting.add_argument("--only", nargs="+", choices=REPORTS, metavar="name", help="%(choices)s")
     return parser
 

@@ -12,7 +12,7 @@ from loanlake.frames import empty_frame
 from loanlake.functions.paths import is_feed_file, raw_prefix
 from loanlake.operators.links import Portal
 from loanlake.plans.acquire import acquire, land_archives
-from loanlake.plans.ledger import Ledger
+from loanlake.plans.ledger import UNPACKED, Ledger, new_run_id
 from loanlake.plans.load import Outputs, curate_for_load, name_datasets
 from loanlake.plans.resumable import ResumableLoad
 from loanlake.profiles import ProfileError, SourceProfile
@@ -56,9 +56,22 @@ class Ingest:
         manifest = acquire(pages, archives, self.zone, portal)
         return IngestReport(manifest, self.load_landed(manifest, run_time))
 
-    def land_and_load(self, archives: DataFrame, run_time: datetime | None = None) -> IngestReport:
-        """Land all the given archives, then load whatever the zone holds that is not yet loaded."""
+    def land_and_load(
+        self, archives: DataFrame, run_time: datetime | None = None, refresh: bool = False
+    ) -> IngestReport:
+        """Land archives that lie in files, then load all that the zone holds and is not loaded.
+
+        Unless ``refresh`` is set, an archive that an earlier run unpacked is not opened again, so
+        a run costs what is new and not the whole history.
+        """
+        if not refresh:
+            done = self.ledger.entries().where(F.col("load_state") == UNPACKED)
+            archives = archives.join(done, F.col("location") == F.col("landing_path"), "left_anti")
+        archives = materialize(archives, "archives")
         manifest = land_archives(archives, self.zone, self.profile.name)
+        failed = manifest.where(F.col("status") == "failed")
+        unpacked = archives.join(failed, "archive_id", "left_anti")
+        self.ledger.record(unpacked.selectExpr("location AS file_path"), UNPACKED, new_run_id())
         return IngestReport(manifest, self.load_landed(run_time=run_time))
 
     def load_landed(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from loanlake.functions.paths import is_feed_file
 from loanlake.sources.parquet import read_stored
 
 STARTED, LOADED, FAILED = "started", "loaded", "failed"
+# The state of an archive, entered under its location, once all its members have landed.
+UNPACKED = "unpacked"
 
 _ENTRY = (
     "entry_id bigint, run_id bigint, landing_path string, load_state string, "
@@ -20,6 +23,11 @@ _ENTRY = (
 )
 
 
+def new_run_id() -> int:
+    """An id that is greater than those of earlier runs."""
+    return time.time_ns()
+
+
 @dataclass(frozen=True)
 class Ledger:
     spark: SparkSession

@@ -50,10 +50,10 @@ def load_with_quarantine(
     quarantine: str,
     run_time: datetime | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Write accepted lines, curated, to ``dataset`` and the others to ``quarantine``.
+    """Append accepted lines, curated, to ``dataset`` and the others to ``quarantine``.
 
-    Both locations are replaced, and both outputs are returned as read back. The columns beside
-    ``line_text``, such as file and line, go into both, so that every line can be traced.
+    Both outputs are returned as read back. The columns beside ``line_text``, such as file and
+    line, go into both, so that every line can be traced.
     """
     spark = lines.sparkSession
     origin = [name for name in lines.columns if name != "line_text"]
@@ -65,6 +65,6 @@ def load_with_quarantine(
         good = judged.where(is_good).select(*origin, *profile.schema.names)
         good = curate_for_load(good, profile, run_time)
         bad = judged.where(~is_good).select(*origin, "verdict", "line_text")
-        bad.write.mode("overwrite").parquet(quarantine)
-        write_partitioned(good, dataset)
+        write_partitioned(good, dataset, mode="append")
+        bad.write.mode("append").parquet(quarantine)
     return read_stored(spark, dataset, good.schema), read_stored(spark, quarantine, bad.schema)

@@ -64,14 +64,14 @@ def build_report(months: DataFrame, name: str) -> DataFrame:
 
 
 def publish_reports(records: DataFrame, location: str, names: Iterable[str] = REPORTS) -> None:
-    """Store the histories in scratch space, and replace ``<location>/<name>`` with each report."""
+    """Store the histories in scratch space, and each report in a new ``<location>/<name>``."""
     spark = records.sparkSession
     histories = CatalogTable.scratch(spark, "histories")
     store_histories(records, histories)
     months = histories.read()
 
     def publish(name: str) -> None:
-        build_report(months, name).write.mode("overwrite").parquet(f"{location}/{name}")
+        build_report(months, name).write.parquet(f"{location}/{name}")
 
     try:
         run_together(spark, [partial(publish, name) for name in names])

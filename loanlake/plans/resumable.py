@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loanlake.frames import among_values
 from loanlake.functions.paths import dataset_name
-from loanlake.plans.ledger import FAILED, LOADED, STARTED, Ledger
+from loanlake.plans.ledger import FAILED, LOADED, STARTED, Ledger, new_run_id
 from loanlake.plans.load import Outputs, curated_once
 from loanlake.plans.outcomes import store_outcomes
 from loanlake.profiles import SourceProfile
@@ -43,7 +42,7 @@ class ResumableLoad:
 
         The report's ``status`` is ``loaded``, ``resumed``, ``skipped`` or ``collision``.
         """
-        run_time, run_id = run_time or utc_now(), time.time_ns()
+        run_time, run_id = run_time or utc_now(), new_run_id()
         report, counts = store_outcomes(
             self._plan(files), "files", ["loaded", "resumed", "skipped"], ["collision"]
         )

@@ -1,4 +1,4 @@
-"""The Spark settings that suit these jobs. They affect speed only, never a result."""
+"""The Spark settings that suit these jobs. A value that a session already has always stands."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# These affect speed only, never a result.
 DEFAULTS = {
     # A whole feed row has some 40 mostly empty columns. Fused into one generated method, they take
     # the JVM longer to compile than to process. Narrower plans, such as all analyses, stay fused.
@@ -25,17 +26,31 @@ _TASK_COUNTS = (
 )
 
 
-def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Give a session those of the settings that it does not have a value of its own for."""
-    context, defaults = spark.sparkContext, dict(DEFAULTS)
-    if context.master.startswith("local"):
-        defaults |= dict.fromkeys(_TASK_COUNTS, str(context.defaultParallelism))
-    for key, value in defaults.items():
+def _set_unless_given(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+
+
+def apply_defaults(spark: SparkSession) -> SparkSession:
+    """Give a session the speed settings."""
+    context = spark.sparkContext
+    _set_unless_given(spark, DEFAULTS)
+    if context.master.startswith("local"):
+        _set_unless_given(spark, dict.fromkeys(_TASK_COUNTS, str(context.defaultParallelism)))
     return spark
 
 
+def isolate_appends(spark: SparkSession) -> None:
+    """Keep this application's appends apart from what a killed one left unfinished.
+
+    Finished tasks wait in ``_temporary/<attempt>`` until their job publishes that whole folder.
+    Every application counts as attempt 0 by default, and would so publish another's rows too.
+    """
+    started = spark.sparkContext.startTime // 1000
+    _set_unless_given(spark, {"mapreduce.job.application.attempt.id": str(started % 2**31)})
+
+
 def open_session(settings: Mapping[str, object] | None = None) -> SparkSession:
     """The running session or a new one, with the given settings on top of the defaults."""
     builder = SparkSession.builder.appName("loanlake").config(map=dict(settings or {}))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from loanlake.layout import MONTH_FOLDERS
+from loanlake.session import isolate_appends
 
 MODES = ("overwrite", "append")
 
@@ -25,7 +26,9 @@ def write_partitioned(
     ``overwrite`` replaces the whole target, also folders that the new rows lack, whatever the
     session's setting for partition overwrites is.
     """
-    writer = clustered_writer(rows, folders).mode(checked_mode(mode))
+    if checked_mode(mode) == "append":
+        isolate_appends(rows.sparkSession)
+    writer = clustered_writer(rows, folders).mode(mode)
     writer.option("partitionOverwriteMode", "static").parquet(location)
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from loanlake.frames import empty_frame
+from loanlake.session import isolate_appends
 from loanlake.sinks.parquet import checked_mode
+from loanlake.storage import Folder
 from loanlake.workspace import scratch_folder, unique_name
 
 
@@ -44,19 +45,40 @@ class CatalogTable:
         lack, so a mapping can change between loads.
         """
         options = dict(self.options)
-        if checked_mode(mode) == "append" and self.exists():
+        if checked_mode(mode) == "append":
+            isolate_appends(rows.sparkSession)
             options.pop("path", None)
-            absent = _missing(self.read().schema, rows.schema)
-            self.add_columns(rows.schema)
-            rows = rows.withColumns({gap.name: F.lit(None).cast(gap.dataType) for gap in absent})
+            if self.exists():
+                rows = self._aligned(rows)
+            else:
+                self._create(rows.schema)
         rows.write.format(self.format).options(**options).mode(mode).saveAsTable(self.name)
 
+    def _aligned(self, rows: DataFrame) -> DataFrame:
+        absent = _missing(self.read().schema, rows.schema)
+        self.add_columns(rows.schema)
+        return rows.withColumns({gap.name: F.lit(None).cast(gap.dataType) for gap in absent})
+
+    def _create(self, schema: StructType, partitioning: str = "") -> None:
+        """Register the table over whatever files its path holds.
+
+        Left to a first write, Spark would clear that path, which may hold a table that the catalog
+        has merely forgotten, as the default one does whenever its application ends.
+        """
+        columns = StructType([StructField(one.name, one.dataType) for one in schema]).toDDL()
+        values = {"name": self.name}
+        for no, (key, value) in enumerate(self.options.items()):
+            values |= {f"key{no}": key, f"value{no}": value}
+        pairs = ", ".join(f":key{no} = :value{no}" for no in range(len(self.options)))
+        clauses = f"USING {self.format} {partitioning}" + (f" OPTIONS ({pairs})" if pairs else "")
+        self.spark.sql(f"CREATE TABLE IDENTIFIER(:name) ({columns}) {clauses}", values)
+
     def create_for_batches(self, schema: StructType) -> None:
         """Create the table with the partition column ``batch_id``, unless it exists."""
         if not self.exists():
-            numbered = empty_frame(self.spark, schema).withColumn("batch_id", F.lit(0))
-            writer = numbered.write.partitionBy("batch_id").format(self.format)
-            writer.options(**self.options).mode("append").saveAsTable(self.name)
+            self._create(schema, "PARTITIONED BY (batch_id int)")
+            if "path" in self.options and Folder(self.spark, self.options["path"]).exists():
+                self.spark.catalog.recoverPartitions(self.name)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add rows as the table's partition ``batch_id``, so that a repeat adds nothing."""
@@ -111,6 +133,7 @@ class ConnectorTable:
 
     def write(self, rows: DataFrame, mode: str = "append") -> None:
         checked_mode(mode)
+        isolate_appends(self.spark)
         if self.staging:
             staged = f"{self.staging}/{unique_name('batch')}"
             rows.write.parquet(staged)

@@ -54,20 +54,22 @@ def archive_files(spark: SparkSession, location: str) -> DataFrame:
     return with_rows_before(listing, "archive_id", [], ["location"])
 
 
-def download(urls: DataFrame, location: str, fetcher: Fetcher = Fetcher()) -> DataFrame:
-    """Fetch each distinct ``url`` into a folder, unless an earlier run already has.
+def download(
+    urls: DataFrame, location: str, fetcher: Fetcher = Fetcher(), refresh: bool = False
+) -> DataFrame:
+    """Fetch each distinct ``url`` into a folder; without ``refresh``, only those that it lacks.
 
     Returns a frame of archives with ``url``. Where a download failed, ``location`` is null and
     ``error`` says why; that stops no other.
     """
     spark = urls.sparkSession
     root = qualified(spark, location)
-    with FileWriter(spark, location, overwrite=False) as writer:
+    with FileWriter(spark, location, overwrite=refresh) as writer:
 
         def fetch(url: str) -> Iterator[tuple]:
             path = hashlib.sha256(url.encode()).hexdigest()
             try:
-                if not writer.has(path):
+                if refresh or not writer.has(path):
                     fetcher.fetch(url, partial(writer.put, path))
             except FetchError as error:
                 yield url, None, str(error)

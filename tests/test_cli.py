@@ -50,6 +50,14 @@ def test_ingest_then_backfill(spark, tmp_path, run, capsys):
     assert rows_of(stored.select("reporting_year")) == [(2020,)]
 
 
+def test_an_archive_is_opened_again_only_on_refresh(spark, tmp_path, run):
+    members = [(f"{name}.txt", text(line(name, "202001"))) for name in "ab"]
+    for n_published, options, n_loaded in [(1, [], 1), (2, [], 1), (2, ["--refresh"], 2)]:
+        folder = put_files(tmp_path / "zips", {"year.zip": zipped(*members[:n_published])})
+        run("ingest", "alder", folder, *options)
+        assert spark.read.parquet(f"{tmp_path}/warehouse/alder").count() == n_loaded
+
+
 def test_load_then_report(spark, tmp_path, run):
     feed = text(line("A", "202001", upb=5), line("A", "202002", code="01"))
     run("load", "alder", put_files(tmp_path / "in", {"a.txt": feed}))

@@ -24,6 +24,7 @@ from loanlake.sinks.parquet import write_partitioned
 from loanlake.sinks.quarters import quarter_layout
 from loanlake.sinks.warehouse import CatalogTable, configured_table
 from loanlake.sources.parquet import read_monthly
+from loanlake.workspace import unique_name
 from tests.builders import (
     PROFILE,
     RUN_TIME,
@@ -89,6 +90,19 @@ def test_a_table_follows_changes_of_the_mapping(spark):
     assert rows_of(table.read()) == [(4,)]
 
 
+def test_a_table_that_the_catalog_has_forgotten_keeps_its_rows(spark, tmp_path):
+    plain, batched = ({"path": f"{tmp_path}/it's {kind}"} for kind in ("plain", "batched"))
+    for run in range(2):
+        rows = spark.range(run, run + 1)
+        appended = CatalogTable(spark, unique_name("plain"), options=plain)
+        appended.write(rows)
+        streamed = CatalogTable(spark, unique_name("batched"), options=batched)
+        streamed.create_for_batches(rows.schema)
+        streamed.write_batch(rows, run)
+    assert sorted(rows_of(appended.read())) == [(0,), (1,)]
+    assert sorted(rows_of(streamed.read())) == [(0, 0), (1, 1)]
+
+
 def test_a_connector_receives_the_staged_rows(spark, tmp_path):
     destination = {"format": "json", "options": {"path": tmp_path / "out"}}
     table = configured_table(spark, {**destination, "staging": f"{tmp_path}/in"})
@@ -194,6 +208,16 @@ def test_a_load_resumes_after_any_part_of_an_append(spark, tmp_path, job, rows_s
     assert months_of(table.read()) == months_of(job.outputs.datasets.read()) == expected
 
 
+def test_tasks_that_a_killed_application_finished_add_no_rows(spark, tmp_path, job):
+    job.load_landed()
+    table = job.outputs.table
+    unpublished = f"{table.options['path']}/_temporary/0/task_202501010000_0001_m_000000"
+    frame(spark, "dataset string, reporting_month int", ("a", 1)).write.parquet(unpublished)
+    put_files(tmp_path / "zone", {"alder/raw/a.txt": text(JANUARY)})
+    job.load_landed()
+    assert months_of(table.read()) == Counter([("a", 1)])
+
+
 def test_each_line_gets_its_first_fault(spark):
     # The damaged lines are made up for the test.
     verdicts = {
