@@ -60,7 +60,7 @@ def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarter_coverage(
     spark: SparkSession, data_dir: str, years: range = range(1999, 2024)
 ) -> DataFrame:
-    """Give each expected quarterly file its rows, loans, span and number of missing months.
+    """Check each expected quarterly file for its rows, loans, span and missing months.
 
     A quarter that never arrived has a row too, with zeros.
     """
