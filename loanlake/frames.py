@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +23,19 @@ def among_values(frame: DataFrame, value: Column) -> Column:
     return value.isin([row[0] for row in found])
 
 
+def unused_name(taken: Iterable[str], wanted: str) -> str:
+    """A name for a helper column that differs, in any letter case, from all ``taken`` names."""
+    folded = {name.lower() for name in taken}
+    while wanted.lower() in folded:
+        wanted += "_"
+    return wanted
+
+
+def named(name: str) -> Column:
+    """The column with exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows that Spark knows to be empty, and so drops from joins and unions."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

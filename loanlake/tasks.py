@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, starmap
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _BATCH_ROWS = 10_000
-_BATCH_BYTES = 32 << 20
+_BATCH_BYTES = 8 << 20
+_ROWS_CONVERTED_AT_ONCE = 512
 
 
 def cluster_width(spark: SparkSession) -> int:
@@ -28,8 +30,10 @@ def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
     return frame.repartition(cluster_width(frame.sparkSession), *keys)
 
 
-def flat_map(frame: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
-    """Call ``expand`` with the values of each row and emit the tuples that it yields.
+def map_rows(
+    frame: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """Call ``transform`` with the rows of each task, as a stream, and emit the tuples it yields.
 
     Output leaves in Arrow batches bounded by rows and by payload bytes, so a task's memory does
     not depend on how much one input row expands to.
@@ -37,17 +41,26 @@ def flat_map(frame: DataFrame, expand: Callable[..., Iterable[tuple]], schema: s
     struct = StructType.fromDDL(schema)
     layout = to_arrow_schema(struct)
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, _ROWS_CONVERTED_AT_ONCE):
+                part = batch.slice(first, _ROWS_CONVERTED_AT_ONCE)
+                yield from zip(*(column.to_pylist() for column in part.columns))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, payload = [], 0
-        for batch in batches:
-            for values in zip(*(column.to_pylist() for column in batch.columns)):
-                for row in expand(*values):
-                    rows.append(row)
-                    payload += sum(len(value) for value in row if isinstance(value, bytes))
-                    if len(rows) >= _BATCH_ROWS or payload >= _BATCH_BYTES:
-                        yield pa.record_batch(list(zip(*rows)), schema=layout)
-                        rows, payload = [], 0
+        for row in transform(read(batches)):
+            rows.append(row)
+            payload += sum(len(value) for value in row if isinstance(value, (bytes, str)))
+            if len(rows) >= _BATCH_ROWS or payload >= _BATCH_BYTES:
+                yield pa.record_batch(list(zip(*rows)), schema=layout)
+                rows, payload = [], 0
         if rows:
             yield pa.record_batch(list(zip(*rows)), schema=layout)
 
     return frame.mapInArrow(run, struct)
+
+
+def flat_map(frame: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """Call ``expand`` with the values of each row and emit the tuples that it yields."""
+    return map_rows(frame, lambda rows: chain.from_iterable(starmap(expand, rows)), schema)

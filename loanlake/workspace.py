@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -33,16 +32,14 @@ def unique_name(label: str) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new location below ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave that setting out. Frames that jobs return read from this space
-    and so outlive the job; give the folder an expiry rule.
+    Without that setting it lies in the warehouse folder, which is shared as well. Frames that jobs
+    return read from this space and so outlive the job; give the folder an expiry rule.
     """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="loanlake-"))
-        root = context.getCheckpointDir()
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/loanlake.scratch"
+    )
     return f"{root.rstrip('/')}/{unique_name(label)}"
 
 
