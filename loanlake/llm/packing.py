@@ -3,6 +3,9 @@
 With ``N(g)`` open sequences that have a gap of ``g`` tokens, a piece goes where the sum of all
 ``N(g)`` squared becomes smallest (Csirik et al., "On the Sum-of-Squares Algorithm for Bin Packing",
 2006). That keeps many different gaps on offer, so later pieces tend to find one that they fill.
+The rule for endless streams also opens sequences in advance. A corpus ends, and those would stay
+half empty, so here a sequence is opened only for a piece that fits nowhere.
+
 Pieces are dealt into random shards of bounded size, which all see the corpus's mix of lengths and
 are packed independently. Only lengths take part in that; token ids do not.
 """
@@ -22,36 +25,26 @@ from loanlake.llm.scratch import store
 
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The sequence and offset of each length, placed in turn. Ties go to the tightest fit."""
-    open_counts = np.zeros(capacity + 1, np.int32)
+    open_counts = np.zeros(capacity, np.int64)
     with_gap: list[list[int]] = [[] for _ in open_counts]
     sequences, offsets, opened = np.empty_like(lengths), np.empty_like(lengths), 0
     for index, length in enumerate(lengths.tolist()):
-        # By the gap that is left over: it gains a sequence, and the gap that was used loses one.
-        # A full sequence is not open, and a new one had no gap, so both ends change one term only.
-        change = 2 * (open_counts[: capacity - length + 1] - open_counts[length:])
-        change[0] -= 1
-        change[-1] -= 1
-        left_over = int(np.where(_usable(open_counts[length:]), change, 2**31 - 1).argmin())
-        gap = left_over + length
-        if gap == capacity:
-            sequence, opened = opened, opened + 1
-        else:
+        gaps = np.flatnonzero(open_counts[length:] > 0) + length
+        if len(gaps):
+            # One sequence leaves its gap for a smaller one, or is full and no longer counts.
+            change = 2 * (open_counts[gaps - length] - open_counts[gaps]) + (gaps > length)
+            gap = int(gaps[change.argmin()])
             sequence = with_gap[gap].pop()
             open_counts[gap] -= 1
-        if left_over:
-            with_gap[left_over].append(sequence)
-            open_counts[left_over] += 1
+        else:
+            gap, sequence, opened = capacity, opened, opened + 1
+        if gap > length:
+            with_gap[gap - length].append(sequence)
+            open_counts[gap - length] += 1
         sequences[index], offsets[index] = sequence, capacity - gap
     return sequences, offsets
 
 
-def _usable(open_counts: np.ndarray) -> np.ndarray:
-    """The gaps that some sequence has, and the last one, which stands for a new sequence."""
-    usable = open_counts > 0
-    usable[-1] = True
-    return usable
-
-
 def pack(pieces: DataFrame, max_tokens: int, pieces_per_shard: int = 50_000) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows of ``doc_id``, ``piece`` and ``length``.
 
