@@ -1,7 +1,7 @@
 """A web page as a tree of block elements with their texts, and simple tree matching.
 
-Inline markup only contributes text. Parts that the markup itself declares as furniture, such as
-``<nav>`` or ``class="advert"``, are left out of the tree.
+Inline markup only contributes text. Each block also says whether the page's own markup rules it out
+as main text, as ``<nav>`` or ``class="comments"`` do.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
 
-# Elements that hold running text. Equal ones in a row share a node, however many there are.
-RUNNING_TEXT = frozenset("p li dt dd pre blockquote h2 h3 h4 h5 h6".split())
+# Elements that hold running text. Equal siblings share a node, however many there are.
+RUNNING_TEXT = frozenset("p li dt dd tr td th pre blockquote h2 h3 h4 h5 h6".split())
 _TITLES = frozenset("h1 h2 h3 h4 h5 h6 th dt caption".split())
 _BLOCKS = RUNNING_TEXT | _TITLES | frozenset(
     "address article aside center details dialog div dl fieldset figcaption figure footer form "
@@ -24,12 +24,12 @@ _WITHOUT_CONTENT = frozenset(
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form menu nav object select svg template video".split()
 )
-# Words in a class, id or role that name furniture, and first words that only describe a layout.
+# Words in a class, id or role that name furniture, and words that only describe a layout.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related share sidebar social sponsor "
-    "sponsored subscribe toolbar".split()
+    "comments complementary consent contentinfo cookie cookies footer masthead menu modal nav "
+    "navbar navigation newsletter notice pagination popup promo related share sidebar social "
+    "sponsor sponsored subscribe toolbar".split()
 )
 _LAYOUT_WORDS = frozenset("category has no tag with without".split())
 # The open elements that a start tag ends, and those beyond which it does not look for them.
@@ -42,7 +42,9 @@ _IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
     "a": ({"a"}, _BLOCKS),
 }
+# Beyond these, elements share the node of their parent or of an equal sibling. Their text stays.
 _MAX_DEPTH = 120
+_MAX_DISTINCT_SIBLINGS = 64
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
@@ -52,7 +54,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_WORD = re.compile(r"[a-z]+\d*(?![a-z0-9])|[a-z0-9]+")
+_WORD = re.compile(r"[a-z0-9]+")
 
 # A label, followed by the trees of the children.
 Tree = list
@@ -60,8 +62,11 @@ Tree = list
 
 @dataclass(eq=False)
 class Node:
+    """An element, with the ``latest`` of its children under each label."""
+
     label: str
     children: list[Node] = field(default_factory=list)
+    latest: dict[str, Node] = field(default_factory=dict)
     index: int = 0
 
 
@@ -70,6 +75,7 @@ class Block(NamedTuple):
 
     node: int
     text: str
+    is_ruled_out: bool
     is_article_title: bool
 
 
@@ -85,6 +91,7 @@ class _Open(NamedTuple):
     name: str
     node: Node
     is_furniture: bool
+    is_muted: bool
     in_article: bool
     in_link: bool
 
@@ -100,7 +107,8 @@ def _describe(name: str, attribute_text: str) -> _Tag:
         if _LAYOUT_WORDS.isdisjoint(parts):
             words.update(parts)
     is_main = "main" in (name, role)
-    is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+    style = attributes.get("style", "").replace(" ", "")
+    is_hidden = "hidden" in attributes or "display:none" in style
     return _Tag(
         label=".".join([name, *(re.sub(r"\d", "", given) for given in classes[:1])]),
         is_furniture=name in _FURNITURE_TAGS or is_hidden or not _FURNITURE_WORDS.isdisjoint(words),
@@ -116,13 +124,13 @@ class _Reader:
     def __init__(self) -> None:
         self.root = Node("")
         self.blocks: list[tuple[_Open, str, bool]] = []
-        self._open = [_Open("", self.root, False, False, False)]
+        self._open = [_Open("", self.root, False, False, False, False)]
         self._pieces: list[str] = []
         self._is_all_links = True
 
     def text(self, text: str) -> None:
         inner = self._open[-1]
-        if not inner.is_furniture:
+        if not inner.is_muted:
             self._pieces.append(unescape(text))
             self._is_all_links &= inner.in_link or not any(map(str.isalnum, self._pieces[-1]))
 
@@ -150,26 +158,27 @@ class _Reader:
             self.close(*_IMPLIED_ENDS[name])
         if name == "br":
             self.text(" ")
-        if name in _WITHOUT_CONTENT or attribute_text.endswith((" /", '"/')) and name not in _BLOCKS:
-            return
+        is_self_closed = name not in _BLOCKS and attribute_text.endswith((" /", '"/'))
+        if name not in _WITHOUT_CONTENT and not is_self_closed:
+            self._enter(name, _describe(name, attribute_text))
+
+    def _enter(self, name: str, tag: _Tag) -> None:
+        """Open an element. Inline furniture is muted, so that it does not split its block."""
         outer = self._open[-1]
-        if outer.is_furniture and "main" not in name + attribute_text:
-            inner = outer._replace(name=name)
-        else:
-            inner = self._enter(outer, name, _describe(name, attribute_text))
-        if len(self._open) < _MAX_DEPTH or inner.is_furniture and not outer.is_furniture:
-            self._open.append(inner)
-
-    def _enter(self, outer: _Open, name: str, tag: _Tag) -> _Open:
-        is_furniture = outer.is_furniture or tag.is_furniture or tag.is_header and not outer.in_article
-        is_furniture, node = is_furniture and not tag.is_main, outer.node
-        if name in _BLOCKS and not is_furniture:
+        is_declared = tag.is_furniture or (tag.is_header and not outer.in_article)
+        is_furniture = (outer.is_furniture or is_declared) and not tag.is_main
+        if len(self._open) >= _MAX_DEPTH and (outer.is_furniture or not is_furniture):
+            return
+        node, is_muted = outer.node, outer.is_muted or (is_declared and name not in _BLOCKS)
+        if name in _BLOCKS:
             siblings = node.children
-            if not (name in RUNNING_TEXT and siblings and siblings[-1].label == tag.label):
+            is_repeat = name in RUNNING_TEXT or len(siblings) >= _MAX_DISTINCT_SIBLINGS
+            if not (is_repeat and tag.label in node.latest):
                 siblings.append(Node(tag.label))
-            node = siblings[-1]
-        in_article = outer.in_article or tag.is_article
-        return _Open(name, node, is_furniture, in_article, outer.in_link or name == "a")
+                node.latest[tag.label] = siblings[-1]
+            node = node.latest[tag.label]
+        in_article, in_link = outer.in_article or tag.is_article, outer.in_link or name == "a"
+        self._open.append(_Open(name, node, is_furniture, is_muted, in_article, in_link))
 
 
 def _as_tree(node: Node, order: list[Node]) -> Tree:
@@ -179,14 +188,14 @@ def _as_tree(node: Node, order: list[Node]) -> Tree:
 
 
 def parse(html: str) -> tuple[Tree, list[Block]]:
-    """A page's tree, and the blocks that may be its main text, in page order.
+    """A page's tree, and its blocks in page order.
 
-    If the page declares an article with text, only its blocks may be. Otherwise all may, but for
-    those that consist of links.
+    Declared furniture is ruled out. So is everything outside the article if the page declares one
+    with text, and otherwise the blocks that consist of links.
     """
     reader, parts = _Reader(), _MARKUP.split(html)
     reader.text(parts[0])
-    for closes, name, attribute_text, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
+    for closes, name, attribute_text, text in zip(*(parts[group::5] for group in (2, 3, 4, 5))):
         if closes:
             reader.close({name.lower()})
         elif name:
@@ -195,13 +204,13 @@ def parse(html: str) -> tuple[Tree, list[Block]]:
             reader.text(text)
     reader.end_block()
 
-    tree = _as_tree(reader.root, [])
-    chosen = [(place, text) for place, text, _ in reader.blocks if place.in_article]
-    chosen = chosen or [(place, text) for place, text, is_links in reader.blocks if not is_links]
-    return tree, [
-        Block(place.node.index, text, place.in_article and tag_of(place.node.label) in _TITLES)
-        for place, text in chosen
-    ]
+    tree, blocks = _as_tree(reader.root, []), []
+    has_article = any(place.in_article and not place.is_furniture for place, *_ in reader.blocks)
+    for place, text, is_links in reader.blocks:
+        is_aside = not place.in_article if has_article else is_links
+        is_title = place.in_article and tag_of(place.node.label) in _TITLES
+        blocks.append(Block(place.node.index, text, place.is_furniture or is_aside, is_title))
+    return tree, blocks
 
 
 def tag_of(label: str) -> str:

@@ -3,7 +3,8 @@
 The most frequent tree among a host's pages is its layout. Every page is aligned with it by simple
 tree matching, which puts each text block into a slot. Spark then counts, over all pages of the
 host, which texts fill which slot. A slot that is constant, or rotates through a few texts, is
-template; a slot that varies from page to page is content.
+template; a slot that varies from page to page is content. Adverts and comments vary too, and a host
+may have a single page, so content that its own markup rules out is dropped as well.
 """
 
 from __future__ import annotations
@@ -11,14 +12,14 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from loanlake.frames import named, unused_name
 from loanlake.llm.columns import per_row, utf8
-from loanlake.llm.dom import parse, slots
-from loanlake.llm.scratch import staging, store
+from loanlake.llm.dom import Block, parse, slots
+from loanlake.llm.scratch import Stage, staging, store
 from loanlake.llm.skew import salted_join
 from loanlake.tasks import flat_map
 
@@ -49,13 +50,15 @@ def _host() -> Column:
 
 
 def _outline(host: str, html: bytes) -> Iterator[tuple]:
+    """A page's tree, and each block's node, hash and length as possible main text."""
     tree, blocks = parse(html.decode(errors="replace"))
     if blocks:
-        yield host, json.dumps(tree), [(node, _hash(text), len(text)) for node, text, _ in blocks]
+        texts = [(b.node, _hash(b.text), 0 if b.is_ruled_out else len(b.text)) for b in blocks]
+        yield host, json.dumps(tree), texts
 
 
 def _slot_fills(outlines: DataFrame, hosts: DataFrame) -> DataFrame:
-    """By ``host``, ``slot`` and hash of a ``text``, its ``length`` and the pages that it ``fills``."""
+    """By ``host``, ``slot`` and hash of a ``text``, its ``length`` and the pages it ``fills``."""
     alignments = _Alignments()
     align = per_row(lambda tree, layout: alignments[tree, layout], "array<long>")
     pages = salted_join(outlines, hosts, ["host"], "page", row_counts="pages")
@@ -72,6 +75,29 @@ def _slot_fills(outlines: DataFrame, hosts: DataFrame) -> DataFrame:
     )
 
 
+def _template(fills: DataFrame, hosts: DataFrame, min_recurrence: float, stage: Stage) -> DataFrame:
+    """``host``, ``slot`` and ``text`` of what is template. A null text stands for any."""
+    by_slot = fills.groupBy("host", "slot").agg(
+        F.sum("fills").alias("slot_fills"),
+        F.avg("fills").alias("recurrence"),
+        F.sum("length").alias("length"),
+    )
+    by_slot = stage(by_slot, "slots")
+    usual = F.max(F.struct("length", "recurrence")).recurrence.alias("usual")
+    norms = by_slot.groupBy("host").agg(usual).join(hosts.drop("layout"), "host")
+
+    texts = fills.where(F.col("fills") >= _CONSTANT_PAGES)
+    entries = by_slot.unionByName(texts, allowMissingColumns=True)
+    entries = salted_join(entries, norms, ["host"], F.struct("slot", "text"))
+    on_most_pages = entries.where(2 * F.coalesce("fills", "slot_fills") > F.col("pages"))
+
+    slot = Window.partitionBy("host", "slot")
+    varies = 2 * F.sum("fills").over(slot) < F.max("slot_fills").over(slot)
+    is_constant = varies & (F.col("fills") >= _CONSTANT_SHARE * F.col("pages"))
+    recurs = F.col("recurrence") >= min_recurrence * F.col("usual")
+    return on_most_pages.withColumn("is_template", recurs | is_constant).where("is_template")
+
+
 def induce_wrappers(pages: DataFrame, min_recurrence: float = 2.0) -> DataFrame:
     """One row per ``host`` that has a template: its ``layout`` and the ``template`` entries.
 
@@ -85,43 +111,27 @@ def induce_wrappers(pages: DataFrame, min_recurrence: float = 2.0) -> DataFrame:
     with staging() as stage:
         outlines = flat_map(hosted, _outline, f"host string, tree string, blocks {blocks}")
         outlines = stage(outlines.withColumn("page", F.monotonically_increasing_id()), "outlines")
-        hosts = outlines.groupBy("host", "tree").count().groupBy("host")
-        hosts = hosts.agg(
+        trees = outlines.groupBy("host", "tree").count()
+        hosts = trees.groupBy("host").agg(
             F.sum("count").alias("pages"), F.max(F.struct("count", "tree")).tree.alias("layout")
         )
         hosts = stage(hosts.where("pages > 1"), "layouts")
-
         fills = stage(_slot_fills(outlines, hosts), "fills")
-        by_slot = fills.groupBy("host", "slot").agg(
-            F.sum("fills").alias("fills"),
-            F.avg("fills").alias("recurrence"),
-            F.sum("length").alias("length"),
-        )
-        by_slot = stage(by_slot, "slots")
-        usual = F.max(F.struct("length", "recurrence")).recurrence.alias("usual")
-        norms = by_slot.groupBy("host").agg(usual).join(hosts.drop("layout"), "host")
-
-        texts = fills.where(F.col("fills") >= _CONSTANT_PAGES)
-        entries = by_slot.unionByName(texts, allowMissingColumns=True)
-        is_template = F.when(
-            F.col("text").isNull(),
-            F.expr("2 * fills > pages") & (F.col("recurrence") >= min_recurrence * F.col("usual")),
-        ).otherwise(
-            (F.col("fills") >= _CONSTANT_SHARE * F.col("pages"))
-            & (F.col("fills") >= _CONSTANT_PAGES * F.col("usual"))
-            & (F.col("usual") < min_recurrence)
-        )
-        template = (
-            salted_join(entries, norms, ["host"], F.struct("slot", "text"))
-            .where(is_template)
-            .groupBy("host")
-            .agg(F.sort_array(F.collect_list(F.struct("slot", "text"))).alias("template"))
-        )
-        return store(hosts.join(template, "host"), "wrappers")
+        entries = F.sort_array(F.collect_list(F.struct("slot", "text"))).alias("template")
+        templates = _template(fills, hosts, min_recurrence, stage).groupBy("host").agg(entries)
+        return store(hosts.join(templates, "host"), "wrappers")
+
+
+def _content(blocks: list[Block], slot_of: list[int], wrapper: dict) -> Iterator[Block]:
+    template = {(entry["slot"], entry["text"]) for entry in wrapper["template"]}
+    for block in blocks:
+        entries = ((slot_of[block.node], text) for text in (None, _hash(block.text)))
+        if block.is_article_title or template.isdisjoint(entries):
+            yield block
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
-    """Add to each row of ``url`` and ``html`` its main ``text``, by the wrapper of its host.
+    """Add to each row of ``page_id``, ``url`` and ``html`` the ``text`` that its wrapper leaves.
 
     Blocks are joined by an empty line, with character references decoded and white space made
     single. Null html, and a page without main text, give the empty string. A page without a host,
@@ -133,15 +143,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     def extract(html: bytes, wrapper: dict | None) -> str:
         tree, blocks = parse(html.decode(errors="replace"))
         if wrapper:
-            slot_of = alignments[json.dumps(tree), wrapper["layout"]]
-            template = {(entry["slot"], entry["text"]) for entry in wrapper["template"]}
-            blocks = [
-                block
-                for block in blocks
-                if block.is_article_title
-                or template.isdisjoint((slot_of[block.node], text) for text in (None, _hash(block.text)))
-            ]
-        return "\n\n".join(block.text for block in blocks)
+            blocks = _content(blocks, alignments[json.dumps(tree), wrapper["layout"]], wrapper)
+        return "\n\n".join(block.text for block in blocks if not block.is_ruled_out)
 
     host, wrapper = unused_name(pages.columns, "host"), unused_name(pages.columns, "wrapper")
     table = wrappers.select("host", F.struct("layout", "template")).toDF(host, wrapper)
