@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, what the stage before it kept, and the folder of the corpus. All but
-the last return rows of their input, with its columns. Odd rows fare as follows: a text that is null
-or has no letter goes at the first stage, a null language is filled in there, and a repeated row goes
-at the second. A null source is a source of its own, and an empty input gives an empty result.
+the last return rows of their input, with its columns. A text that is null or has no letter goes at
+the first stage, which also fills in a null language, and a repeated row goes at the second. A null
+source is a source of its own, and an empty input gives an empty result.
 """
 
 from __future__ import annotations

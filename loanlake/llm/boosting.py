@@ -105,6 +105,7 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, settings: BoostingSettings)
             forest.thresholds[tree, nodes - 1 : 2 * nodes - 1] = edges[features, bins]
             places = 2 * places + (binned[np.arange(count), features[places]] > bins[places])
         curvature = np.bincount(places, weights, leaves) + settings.l2_penalty
-        forest.leaves[tree] = -settings.learning_rate * np.bincount(places, slopes, leaves) / curvature
+        newton_steps = -np.bincount(places, slopes, leaves) / curvature
+        forest.leaves[tree] = settings.learning_rate * newton_steps
         margins += forest.leaves[tree, places]
     return forest

@@ -1,6 +1,6 @@
 """Near-duplicate embeddings, by an epsilon grid order join (Böhm et al., 2001).
 
-A least cosine is a greatest distance, epsilon, between unit vectors. The distinct vectors are sorted
+A least cosine is a greatest distance, epsilon, between unit vectors. Distinct vectors are sorted
 by their cells in a grid of that width over the leading principal axes. Two intervals of this
 sequence are joined by joining their parts, unless their bounding boxes are further apart than
 epsilon. Spark runs that recursion down to blocks, and tasks continue it down to matrix products.
@@ -64,7 +64,7 @@ class Grid:
     ) -> Iterator[tuple[slice, slice]]:
         """The small pairs of parts of two intervals, equal or disjoint, that may hold a link."""
         ours, theirs = points[left], points[right]
-        gaps = np.maximum(ours.min(axis=0) - theirs.max(axis=0), theirs.min(axis=0) - ours.max(axis=0))
+        gaps = np.maximum(ours.min(0) - theirs.max(0), theirs.min(0) - ours.max(0))
         if np.linalg.norm(gaps.clip(min=0)) > self.epsilon:
             return
         if max(len(ours), len(theirs)) <= _ROWS_PER_PRODUCT:
@@ -89,8 +89,8 @@ class Grid:
         for ours, theirs in self.close_intervals(self.project(units), first, second):
             if (units[ours] @ units[theirs].T).max() < self.min_cosine - _ROUNDING:
                 continue
-            cosines = rows[ours] @ rows[theirs].T / np.sqrt(np.outer(squares[ours], squares[theirs]))
-            one, other = np.nonzero(cosines >= self.min_cosine)
+            norms = np.sqrt(np.outer(squares[ours], squares[theirs]))
+            one, other = np.nonzero(rows[ours] @ rows[theirs].T / norms >= self.min_cosine)
             one, other = one + ours.start, other + theirs.start
             counted = (one < other) & (lengths[one] == lengths[other])
             one, other = one[counted], other[counted]
@@ -120,7 +120,8 @@ def _in_grid_order(vectors: DataFrame, grid: Grid, stage: Stage) -> DataFrame:
 
     def project(batch: pa.Array) -> pa.Array:
         points = grid.project(_unit(_padded(batch, len(grid.axes))))
-        return pa.ListArray.from_arrays(np.arange(0, points.size + 1, points.shape[1]), points.ravel())
+        offsets = np.arange(0, points.size + 1, points.shape[1])
+        return pa.ListArray.from_arrays(offsets, points.ravel())
 
     order = F.transform("point", lambda value: F.floor(value / grid.epsilon)), "point", "vec_id"
     ordered = (
@@ -161,7 +162,7 @@ def close_blocks(boxes: DataFrame, count: int, grid: Grid) -> DataFrame:
     spans = [1]
     while spans[-1] * _PARTS_PER_INTERVAL < count:
         spans.append(spans[-1] * _PARTS_PER_INTERVAL)
-    distance = F.sqrt(squared_gaps("left_low", "right_high") + squared_gaps("right_low", "left_high"))
+    apart = F.sqrt(squared_gaps("left_low", "right_high") + squared_gaps("right_low", "left_high"))
     pairs = boxes.sparkSession.range(1, numPartitions=1).selectExpr("id AS left", "id AS right")
     for span in reversed(spans):
         intervals = boxes.groupBy(F.floor(F.col("block") / span))
@@ -169,7 +170,7 @@ def close_blocks(boxes: DataFrame, count: int, grid: Grid) -> DataFrame:
         for side in ("left", "right"):
             bounds = intervals.toDF(side, f"{side}_low", f"{side}_high")
             pairs = pairs.withColumn(side, parts(side)).join(bounds, side)
-        is_close = (F.col("left") <= F.col("right")) & (distance <= grid.epsilon)
+        is_close = (F.col("left") <= F.col("right")) & (apart <= grid.epsilon)
         pairs = pairs.where(is_close).select("left", "right")
     return pairs
 

@@ -38,7 +38,7 @@ _LAST_RANK = 2**63 - 1
 def _key() -> Column:
     """The SHA-256 of the normalised text, then its length and a second hash to verify a match."""
     text = F.regexp_replace(F.coalesce("text", F.lit("")), _UNEVEN_SPACE, " ")
-    witnesses = (F.lpad(F.hex(value), 16, "0") for value in (F.octet_length(text), F.xxhash64(text)))
+    witnesses = (F.lpad(F.hex(one), 16, "0") for one in (F.octet_length(text), F.xxhash64(text)))
     return F.unhex(F.concat(F.sha2(text, 256), *witnesses))
 
 
@@ -47,7 +47,7 @@ def _rank() -> Column:
 
 
 def merge_runs(runs: list[np.ndarray]) -> np.ndarray:
-    """One sorted run with an entry per key. NumPy's stable sort finds sorted runs and merges them."""
+    """One sorted run with an entry per key. NumPy's stable sort merges the runs that it finds."""
     entries = np.concatenate(runs)
     entries = entries[np.argsort(entries["key"], kind="stable")]
     starts = np.flatnonzero(np.r_[True, entries["key"][1:] != entries["key"][:-1]])

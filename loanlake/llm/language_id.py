@@ -48,7 +48,8 @@ class LanguageModel:
         counts = -(-lengths // stride)
         owners = np.repeat(np.arange(len(texts)), counts)
         offsets = (np.arange(len(owners)) - (counts.cumsum() - counts)[owners]) * stride
-        starts, remaining = (lengths.cumsum() - lengths)[owners] + offsets, lengths[owners] - offsets
+        remaining = lengths[owners] - offsets
+        starts = lengths.cumsum()[owners] - remaining
         joined = np.frombuffer(b"".join([*texts.to_pylist(), bytes(window)]), np.uint8)
         for first in range(0, len(owners), _WINDOWS_AT_ONCE):
             part = slice(first, first + _WINDOWS_AT_ONCE)
@@ -112,8 +113,9 @@ def train_language_model(
         return LanguageModel((), None, settings)
     languages, labels = np.unique([row.lang for row in sample], return_inverse=True)
     labels = np.repeat(labels, [len(row.windows) for row in sample])
-    padded = (text.ljust(settings.window, bytes([PADDING])) for row in sample for text in row.windows)
-    windows = np.frombuffer(b"".join(padded), np.uint8).reshape(-1, settings.window)
+    texts = (text for row in sample for text in row.windows)
+    padded = b"".join(text.ljust(settings.window, bytes([PADDING])) for text in texts)
+    windows = np.frombuffer(padded, np.uint8).reshape(-1, settings.window)
     network = train(windows, labels, len(languages), settings)
     return LanguageModel(tuple(languages.tolist()), network, settings)
 

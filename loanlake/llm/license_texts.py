@@ -115,4 +115,7 @@ TEMPLATES = {
 }
 
 # A passage is compared with the templates if it matches this, as each template does.
-CUE = r"(?i)licen[cs]|copyright|rights reserved|permission|redistribution|public domain|\bcc[ -]?(?:by|0)\b"
+CUE = (
+    r"(?i)licen[cs]|copyright|rights reserved|permission|redistribution|public domain"
+    r"|cc[ -]?(?:by|0)\b"
+)

@@ -19,7 +19,11 @@ from loanlake.llm.skew import salted_join
 
 UNRECOGNISED = "NOASSERTION"
 
-_LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][\w-]+(?:\.\d+)*)?(?:\.(?:txt|md|rst|lesser))?$"
+# Such as LICENSE, COPYING.LESSER or licence-apache-2.0.txt, but not license.py.
+_LICENSE_FILE = (
+    r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)"
+    r"(?:[-_][\w-]+(?:\.\d+)*)?(?:\.(?:txt|md|rst|lesser))?$"
+)
 _RESULT = ("license", "cosine", "basis", "license_path")
 
 
@@ -36,13 +40,14 @@ def _folder(path: str) -> Column:
 
 
 def _passages(cue: str) -> Column:
-    """What may state a licence, anywhere in the text: a whole licence file, paragraphs and lines."""
+    """What may state a licence, by growing ``scope``: lines, paragraphs, a whole licence file."""
 
     def parts(separator: str) -> Column:
         return F.filter(F.split("text", separator), lambda part: part.rlike(cue))
 
     def scoped(passages: Column, scope: int) -> Column:
-        return F.transform(passages, lambda part: F.struct(part.alias("passage"), F.lit(scope).alias("scope")))
+        rank = F.lit(scope).alias("scope")
+        return F.transform(passages, lambda part: F.struct(part.alias("passage"), rank))
 
     whole = F.filter(F.array("text"), lambda _: F.col("path").rlike(_LICENSE_FILE))
     passages = F.concat(scoped(parts(r"\R"), 0), scoped(parts(r"\n\s*\n"), 1), scoped(whole, 2))
@@ -96,7 +101,7 @@ def _strongest(*more: str) -> Column:
 
 
 def _inherited(files: DataFrame, license_files: DataFrame, stage: Stage) -> DataFrame:
-    """By ``file``, the best licence file of the nearest folder. Paths are joined once per folder."""
+    """By ``file``, the best licence file of the nearest folder. Each folder is looked up once."""
     governed = license_files.groupBy(_folder("path").alias("ancestor")).agg(_strongest("path"))
     files = files.where(F.col("path").isNotNull()).select("file", _folder("path").alias("folder"))
     folders = stage(files.groupBy("folder").agg(F.count("*").alias("files")), "folders")
@@ -124,10 +129,10 @@ def scan_licenses(
     null where nothing applies. A licence file that matches no template, even an empty one, gives
     ``NOASSERTION`` and so stops inheritance from further up.
 
-    Paragraphs and lines that match the pattern ``cue`` are compared, wherever they stand. Of several
-    matches, a licence beats "all rights reserved"; then the larger passage, the higher cosine and
-    the later name win. A null text is empty, and a file without a path inherits nothing. Every row
-    is a file of its own, even if its path is repeated.
+    Paragraphs and lines that match the pattern ``cue`` are compared, wherever they stand. Of
+    several matches, a licence beats "all rights reserved"; then the larger passage, the higher
+    cosine and the later name win. A null text is empty, and a file without a path inherits nothing.
+    Every row is a file of its own, even if its path is repeated.
     """
     row, found = unused_name(files.columns, "file"), unused_name(files.columns, "passages")
     scanned = files.withColumns({row: F.monotonically_increasing_id(), found: _passages(cue)})
@@ -142,7 +147,7 @@ def scan_licenses(
         matches = _best_templates(passages, terms, stage(idf, "idf"))
         matches = stage(matches.where(F.col("cosine") >= min_cosine), "matches")
         own = salted_join(passages.drop("passage"), matches, ["digest"], "file")
-        own = own.groupBy("file").agg(_strongest()).select("file", "best.scope", "best.cosine", "best.license")
+        own = own.groupBy("file").agg(_strongest()).select("file", "best.*")
 
         is_license_file = F.col("path").rlike(_LICENSE_FILE)
         license_name = F.coalesce("license", F.when(is_license_file, UNRECOGNISED))

@@ -55,7 +55,7 @@ class MinHasher:
         self.shingle_words = shingle_words
         self._bin_starts = np.array([(index << 64) // bins for index in range(bins)], np.uint64)
         # Row i tells at which attempt the empty bin i would ask each other bin.
-        self._attempts = random.permuted(np.tile(np.arange(bins, dtype=np.uint16), (bins, 1)), axis=1)
+        self._attempts = np.array([random.permutation(bins) for _ in range(bins)], np.uint16)
         self._band_weights = random.integers(2**64, size=(bands, rows), dtype=np.uint64) | 1
 
     def signature(self, hashes: np.ndarray) -> np.ndarray:

@@ -1,11 +1,11 @@
 """Mixing sources to target weights, by hierarchical budgeting.
 
 A budget of tokens flows down the tree of domains, languages and sources. Children share their
-parent's budget by weight, and what one of them cannot supply goes to its siblings. Only what a whole
-family lacks is made up further up. Each leaf then reads its documents in a seeded order, a new one
-for each epoch, until its budget is spent.
+parent's budget by weight, and what one of them cannot supply goes to its siblings. Only what a
+whole family lacks is made up further up. Each leaf then reads its documents in a seeded order, a
+new one for each epoch, until its budget is spent.
 
-No leaf is ever sorted. Its order is cut into slices, whose totals tell in which one the budget ends,
+No leaf is ever sorted. Its order is cut into slices, whose totals tell where the budget ends,
 and only that slice is put in order. The outcome is one threshold per leaf.
 """
 
@@ -48,7 +48,7 @@ class Recipe:
     def __post_init__(self) -> None:
         weights = [self.other_weight, *(w for level in self.levels for w in level.values())]
         if min(*weights, self.total_tokens or 0, self.corpus_share) < 0 or self.max_epochs < 1:
-            raise ValueError("Weights and budgets must not be negative, and max_epochs is at least 1")
+            raise ValueError("Weights and budgets must not be negative, nor max_epochs below 1")
 
     @property
     def levels(self) -> tuple[Mapping[str, float], ...]:
@@ -98,7 +98,7 @@ def _share_out(children: DataFrame) -> DataFrame:
 
 
 def leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add its ``budget`` to each leaf ``path`` with a ``supply`` of tokens that the recipe wants."""
+    """Add its ``budget`` to each leaf ``path`` that is wanted and has a ``supply`` of tokens."""
     total = recipe.total_tokens
     if total is None:
         total = round(recipe.corpus_share * (leaves.agg(F.sum("supply")).first()[0] or 0))

@@ -5,9 +5,9 @@
    bucket's smallest id, so a bucket gives a star of edges instead of all pairs.
 3. Candidates are confirmed on the words themselves, and the links are closed into components.
 4. A star misses a link between two of its tips. That matters only where tips ended in different
-   components. Of those, each document's shingles that another component holds too bound what it can
-   have in common with anyone; documents that merely share a passage drop out here. The few that are
-   left become the centres of further stars, so no link inside a bucket is lost.
+   components. Of those, each document's shingles that another component holds too bound what it
+   can have in common with anyone; documents that merely share a passage drop out here. The few that
+   are left become the centres of further stars, so no link inside a bucket is lost.
 """
 
 from __future__ import annotations
@@ -91,20 +91,20 @@ class _Search:
         return salted_join(rows, mixed, [key], "doc_id", "left_semi", row_counts="size")
 
     def _in_mixed_buckets(self, tips: DataFrame) -> DataFrame:
-        return self.stage(self._across_components(self.stage(tips, "placed"), "bucket"), "unsettled")
+        placed = self.stage(tips, "placed")
+        return self.stage(self._across_components(placed, "bucket"), "unsettled")
 
     def _with_common_shingles(self, tips: DataFrame, texts: DataFrame) -> DataFrame:
-        """The tips that have enough of their ``size`` shingles in ``common`` with other components."""
+        """The tips with enough of their ``size`` shingles in ``common`` with other components."""
         size = self.shingle_words
         hashes = per_row(lambda text: shingle_hashes(text, size).view(np.int64), "array<long>")
         sets = texts.join(tips.select("doc_id", "component_id").distinct(), "doc_id")
-        sets = self.stage(sets.select("doc_id", "component_id", hashes("text").alias("set")), "sets")
-        held = sets.select(
-            "doc_id", "component_id", F.size("set").alias("size"), F.explode("set").alias("shingle")
-        )
+        sets = self.stage(sets.withColumn("set", hashes("text")).drop("text"), "sets")
+        held = sets.withColumn("size", F.size("set").cast("long"))
+        held = held.withColumn("shingle", F.explode("set")).drop("set")
         shared = self._across_components(held, "shingle")
         bounds = shared.groupBy("doc_id", "size").agg(F.count("*").alias("common"))
-        bounds = bounds.where(100 * F.col("common") >= self.min_percent * F.col("size").cast("long"))
+        bounds = bounds.where(100 * F.col("common") >= self.min_percent * F.col("size"))
         return self.stage(tips.join(bounds, "doc_id"), "hopeful")
 
     def _further_stars(self, tips: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ class _Search:
 
         def could_match(other: str) -> Column:
             common = F.least("common", f"{other}_common")
-            sizes = F.col("size").cast("long") + F.col(f"{other}_size")
+            sizes = F.col("size") + F.col(f"{other}_size")
             return (100 + self.min_percent) * common >= self.min_percent * sizes
 
         place = ["bucket", "component_id"]
@@ -122,8 +122,8 @@ class _Search:
             F.max("common").alias("group_common"),
         )
         groups = self.stage(groups, "groups")
-        own = salted_join(tips, groups.select(*place, "members"), place, "doc_id", row_counts="members")
-        own = self.stage(own, "ranked")
+        counts = groups.select(*place, "members")
+        own = self.stage(salted_join(tips, counts, place, "doc_id", row_counts="members"), "ranked")
         others = groups.withColumnsRenamed({"component_id": "other", "members": "other_members"})
         is_larger = F.array("members", "component_id") < F.array("other_members", "other")
         centres = (

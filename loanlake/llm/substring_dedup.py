@@ -19,19 +19,21 @@ import random
 from bisect import bisect
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain, starmap
 from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from loanlake.frames import named, unused_name
 from loanlake.llm.columns import per_row, uniform, utf8, with_fields
 from loanlake.llm.scratch import Stage, staging, store
 from loanlake.llm.skew import salted_join
-from loanlake.llm.sorted_runs import common_prefix, decode, front_code, merge
+from loanlake.llm.sorted_runs import Entry, common_prefix, decode, front_code, merge
 from loanlake.llm.suffixes import Span, Suffix, Windows
 from loanlake.tasks import cluster_width, flat_map, map_rows
 
@@ -44,9 +46,6 @@ _SMALLEST_USEFUL_RANGE = 1 << 18
 _SUFFIX_OVERHEAD = 200
 # A row is either a repeated span or a suffix that has to be sorted again.
 _FINDINGS = "text binary, document binary, position long, before binary, end long"
-_FINDINGS_LAYOUT = pa.schema(
-    dict(text=pa.binary(), document=pa.binary(), position=pa.int64(), before=pa.binary(), end=pa.int64())
-)
 
 
 @dataclass(frozen=True)
@@ -96,25 +95,25 @@ class _Ranges:
         """The findings of one range."""
         runs = []
         for size, piece in zip(pieces["size"].to_pylist(), pieces["piece"]):
-            shared, tails, payloads, spans = pickle.loads(pa.decompress(piece.as_buffer(), size, "zstd"))
+            unpacked = pa.decompress(piece.as_buffer(), size, "zstd")
+            shared, tails, payloads, spans = pickle.loads(unpacked)
             runs.append(decode(shared, tails, zip(*payloads)))
             yield from starmap(_span_row, spans)
 
-        number, core, borders = pieces["range"][0].as_py(), self.windows.core, None
+        # The first tail of a run is a whole suffix, and tells the bucket of the range.
+        core, index = self.windows.core, pieces["range"][0].as_py() - self.bucket(tails[0])
+        borders = [cut[0] for _, cut in self.cuts[max(index - 1, 0) : index + 1]]
+        cut_cores = tuple(border[:core] for border in borders)
         group = []
         for entry in chain(merge(runs), [(0, b"", ())]):
             if group and entry[0] < core:
-                if borders is None:
-                    index = number - self.bucket(group[0][1])
-                    borders = [cut[0] for _, cut in self.cuts[max(index - 1, 0) : index + 1]]
-                    cut_cores = tuple(border[:core] for border in borders)
                 is_cut = group[0][1].startswith(cut_cores)
                 if is_cut or len(group) > 1:
                     yield from self._examine(group, borders if is_cut else [])
                 group = []
             group.append(entry)
 
-    def _examine(self, entries: list[tuple], borders: list[bytes]) -> Iterator[tuple]:
+    def _examine(self, entries: list[Entry], borders: list[bytes]) -> Iterator[tuple]:
         """The repeats among suffixes with one core, and their windows that may cross a border."""
         group = [Suffix(text, *payload) for _, text, payload in entries]
         yield from starmap(_span_row, self.windows.repeats(group, [entry[0] for entry in entries]))
@@ -153,28 +152,26 @@ class _Sorter:
         total = rows.agg(F.sum(size)).first()[0] or 1
         busy = min(cluster_width(rows.sparkSession), total / _SMALLEST_USEFUL_RANGE)
         buckets = math.ceil(max(total / self.range_bytes, busy))
-        ranges = _Ranges(self.windows, buckets, [], self.range_bytes)
-        draws = size * (_SAMPLES_PER_RANGE * buckets / total)
-        cuts = self._frequent_suffixes(rows, expand, draws)
-        ranges.cuts.extend(sorted({(ranges.bucket(cut[0]), cut[: 1 if is_last else 2]) for cut in cuts}))
-        shared = rows.sparkSession.sparkContext.broadcast(ranges.cuts)
-        windows, run_bytes = self.windows, self.range_bytes
+        drawn = self._frequent_suffixes(rows, expand, size * (_SAMPLES_PER_RANGE * buckets / total))
+        uncut = _Ranges(self.windows, buckets, [], self.range_bytes)
+        # A cut with a document can fall between equal suffixes, which the last sort must not allow.
+        cuts = {(uncut.bucket(cut[0]), cut[:1] if is_last else cut) for cut in drawn}
+        cuts = rows.sparkSession.sparkContext.broadcast(sorted(cuts))
+        layout = to_arrow_schema(StructType.fromDDL(_FINDINGS))
 
         def send(task_rows: Iterator[tuple]) -> Iterator[tuple]:
             suffixes = chain.from_iterable(starmap(expand, task_rows))
-            return _Ranges(windows, buckets, shared.value, run_bytes).send(suffixes)
+            return replace(uncut, cuts=cuts.value).send(suffixes)
 
         def receive(pieces: pa.Table) -> pa.Table:
-            found = list(_Ranges(windows, buckets, shared.value, run_bytes).receive(pieces))
-            if not found:
-                return _FINDINGS_LAYOUT.empty_table()
-            return pa.table(list(zip(*found)), schema=_FINDINGS_LAYOUT)
+            columns = list(zip(*replace(uncut, cuts=cuts.value).receive(pieces)))
+            return pa.table(columns, schema=layout) if columns else layout.empty_table()
 
         pieces = map_rows(rows, send, "range long, size long, piece binary")
         return self.stage(pieces.groupBy("range").applyInArrow(receive, _FINDINGS), "findings")
 
     def _frequent_suffixes(self, rows: DataFrame, expand: Expand, draws: Column) -> list[tuple]:
-        """A bounded sample of ``text`` and ``document`` for cores that were drawn more than once."""
+        """A bounded sample of ``text`` and ``document``, for cores drawn more than once."""
 
         def sample(count: int, *row: object) -> Iterator[tuple]:
             chance, chosen = random.Random(row[1]), []
@@ -186,8 +183,9 @@ class _Sorter:
             return (suffix[:2] for suffix in chosen)
 
         count = F.floor(draws + uniform(*rows.columns[1:])).alias("count")
-        drawn = flat_map(rows.select(count, "*").where("count > 0"), sample, "text binary, document binary")
-        drawn = self.stage(drawn.withColumn("core", F.substring("text", 1, self.windows.core)), "drawn")
+        chosen = rows.select(count, "*").where("count > 0")
+        drawn = self.stage(flat_map(chosen, sample, "text binary, document binary"), "drawn")
+        drawn = drawn.withColumn("core", F.substring("text", 1, self.windows.core))
         frequent = drawn.groupBy("core").count().where("count > 1")
         cuts = salted_join(drawn, frequent, ["core"], "document", "left_semi", row_counts="count")
         cuts = cuts.select("text", "document").orderBy(F.xxhash64("text", "document"))
@@ -202,7 +200,8 @@ def _repeated_spans(texts: DataFrame, sorter: _Sorter) -> DataFrame:
     in_suffix = in_text + F.octet_length("before")
     anchored_bytes = in_text * (1 + 2 * suffix_bytes / (windows.choices + 1))
 
-    found = latest = sorter.findings(texts.where(in_text > 0), windows.anchored, anchored_bytes, False)
+    long_enough = texts.where(in_text > 0)
+    found = latest = sorter.findings(long_enough, windows.anchored, anchored_bytes, is_last=False)
     for expand, size, is_last in (
         (windows.mirrored, in_suffix + suffix_bytes, False),
         (windows.one_by_one, in_suffix * suffix_bytes, True),

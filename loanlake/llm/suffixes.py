@@ -88,7 +88,8 @@ class Windows:
             part = text[offset : offset + _WINDOWS_AT_ONCE + overhang]
             anchors = self._anchors(part)
             firsts = [0, *(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1).tolist()]
-            for first, end, at in zip(firsts, [*firsts[1:], len(anchors)], anchors[firsts].tolist()):
+            ends = [*firsts[1:], len(anchors)]
+            for first, end, at in zip(firsts, ends, anchors[firsts].tolist()):
                 yield Suffix(part[at : end + overhang], document, offset + at, part[first:at][::-1])
 
     def mirrored(self, text: bytes, document: bytes, at: int, before: bytes) -> Iterator[Suffix]:
@@ -98,9 +99,9 @@ class Windows:
 
     def one_by_one(self, text: bytes, document: bytes, at: int, before: bytes) -> Iterator[Suffix]:
         """Each window of a suffix as a suffix of its own."""
-        stretch = before[::-1] + text
+        stretch, first = before[::-1] + text, at - len(before)
         for start in range(len(stretch) - self.length + 1):
-            yield Suffix(stretch[start : start + self.length], document, at - len(before) + start, b"")
+            yield Suffix(stretch[start : start + self.length], document, first + start, b"")
 
     def repeats(self, group: Sequence[Suffix], shared: Sequence[int]) -> Iterator[Span]:
         """The bytes of the repeated windows among sorted suffixes, in one span per suffix.
