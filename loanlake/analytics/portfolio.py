@@ -186,12 +186,16 @@ def performance_cube(months: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_months"), *flag_counts())
     )
     flags = ["n_delinquent", "n_prepaid", "n_defaulted"]
+    # A cube of nothing has no rows. This one counts for nothing, and is kept in the total alone.
+    zeros = months.sparkSession.range(1).select(*(F.lit(0).alias(n) for n in ("n_months", *flags)))
     return (
-        per_loan.cube(*dimensions)
+        per_loan.unionByName(zeros, allowMissingColumns=True)
+        .cube(*dimensions)
         .agg(
             F.grouping_id().cast("int").alias("level"),
             F.count_distinct(LOAN).alias("n_loans"),
             *(F.sum(name).alias(name) for name in ("n_months", *flags)),
         )
+        .where((F.col("n_months") > 0) | (F.col("level") == 2 ** len(dimensions) - 1))
         .select("level", *dimensions, "n_months", "n_loans", *flags)
     )

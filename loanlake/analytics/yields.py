@@ -12,7 +12,7 @@ from loanlake.layout import BALANCE, LOAN, RATE
 from loanlake.operators.histories import earlier_months, until_exit
 
 _MAX_STEPS = 200
-_TOLERANCE = 1e-14
+_TOLERANCE = 1e-13
 
 
 def _solve_factors(price: pa.Array, total: pa.Array, flows: pa.Array) -> pa.Array:
@@ -38,6 +38,8 @@ def _solve_factors(price: pa.Array, total: pa.Array, flows: pa.Array) -> pa.Arra
         log_factor += step
         if np.all(np.abs(step) <= _TOLERANCE * (1 + np.abs(log_factor))):
             break
+    else:
+        raise ArithmeticError(f"The yields have not converged after {_MAX_STEPS} steps")
 
     factor = np.full(len(price), np.nan)
     factor[paying] = np.exp(log_factor)

@@ -34,6 +34,13 @@ class _Anchors(HTMLParser):
         if tag == "a" and "href" in (attributes := dict(attrs)):
             self.targets.append(attributes["href"] or "")
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Skip an unknown ``<![...]>`` as a comment, as browsers do, instead of failing on it."""
+        try:
+            return super().parse_marked_section(start, report)
+        except AssertionError:
+            return self.parse_bogus_comment(start, report)
+
 
 def _anchor_targets(pages: pa.Array) -> pa.Array:
     found = []
