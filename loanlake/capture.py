@@ -33,11 +33,10 @@ from loanlake.operators.histories import loan_months
 from loanlake.operators.links import Portal
 from loanlake.operators.loan_rules import curate
 from loanlake.profiles import SourceProfile, find_profile
-from loanlake.session import apply_defaults
 from loanlake.sinks.landing import LandingZone
 from loanlake.sinks.raw_files import write_files
 from loanlake.sources.delimited import DOUBLED_QUOTES, parse_lines, split_lines
-from loanlake.sources.feeds import Deliveries, last_deliveries, read_source
+from loanlake.sources.feeds import Deliveries, delivered_lines, last_deliveries, read_source
 from loanlake.workspace import materialize, scratch_folder
 
 # Runs on a capture are stamped with fixed times, so that they can be repeated and compared.
@@ -52,14 +51,11 @@ PORTAL = Portal(TEXT_SOURCE, "https://loans.example/portal")
 
 @dataclass(frozen=True)
 class Capture:
-    """The capture at ``location``. Opening one gives the session the library's default settings."""
+    """The capture at ``location``."""
 
     spark: SparkSession
     location: str
 
-    def __post_init__(self) -> None:
-        apply_defaults(self.spark)
-
     def path(self, table: str) -> str:
         return f"{self.location}/{table}.parquet"
 
@@ -89,13 +85,17 @@ class Capture:
         return parse_lines(body, StructType.fromDDL(TERMS_COLUMNS), ",", **DOUBLED_QUOTES)
 
     def read_input(self, profile: SourceProfile) -> DataFrame | None:
-        """All raw rows of a source, read as its profile says; ``None`` if it has no input."""
+        """All raw rows of a source, read as its profile says; ``None`` if it has no input.
+
+        Rows of text files come with the ``file_id`` of their delivery.
+        """
         if profile.name == PARQUET_SOURCE:
             return read_source(self.spark, profile, self.path("loan_performance"))
         restore = {TEXT_SOURCE: self.restore_feed_files, POOL_SOURCE: self.restore_pool_files}
         if profile.name not in restore:
             return None
-        return read_source(self.spark, profile, restore[profile.name]().location).drop("file_id")
+        lines = delivered_lines(self.spark.read, restore[profile.name]().location)
+        return parse_lines(lines, profile.schema, profile.separator)
 
     def restore_feed_files(self) -> Deliveries:
         """The text source's deliveries as files."""

@@ -24,6 +24,8 @@ from loanlake.sources.web import Fetcher, FetchError
 from loanlake.storage import read_document
 from loanlake.workspace import utc_now
 
+_NEEDING_ATTENTION = ("failed", "refused", "missing", "collision", "unreadable", "ignored")
+
 
 def _configured(arguments: argparse.Namespace) -> tuple[SparkSession, SourceConfig]:
     config = SourceConfig.read(arguments.config, arguments.source)
@@ -34,7 +36,7 @@ def _configured(arguments: argparse.Namespace) -> tuple[SparkSession, SourceConf
 def _summarise(outcomes: DataFrame, *details: str) -> None:
     """Print how often each status occurs, and a sample of what needs attention."""
     outcomes.groupBy("status").count().show()
-    troubled = outcomes.where(F.col("status").isin("failed", "missing", "collision"))
+    troubled = outcomes.where(F.col("status").isin(*_NEEDING_ATTENTION))
     if not troubled.isEmpty():
         troubled.select("status", *details).show(truncate=False)
 
@@ -73,7 +75,7 @@ def backfill(arguments: argparse.Namespace) -> None:
     raw = read_quarter_range(spark, profile)
     if raw.isEmpty():
         raise ValueError(f"No rows match {profile.input_pattern}; the output is left as it is")
-    write_quarter_layout(profile.curate(raw), profile)
+    write_quarter_layout(profile.curate(raw, per="file_path").drop("file_path"), profile)
 
 
 def ingest(arguments: argparse.Namespace) -> None:
@@ -81,7 +83,7 @@ def ingest(arguments: argparse.Namespace) -> None:
     spark, config = _configured(arguments)
     job, archives = config.ingest(spark), archive_files(spark, arguments.archives)
     outcome = job.land_and_load(archives, refresh=arguments.refresh)
-    _summarise(outcome.manifest.join(archives, "archive_id"), "location", "reason")
+    _summarise(outcome.manifest.join(archives, "archive_id"), "location", "landing_path", "reason")
     _summarise(outcome.loads, "file_path")
 
 
@@ -99,7 +101,8 @@ def fetch(arguments: argparse.Namespace) -> None:
             raise FetchError(f"{unread.page_url} cannot be read: {unread.error}")
     archives = download(plan_downloads(pages, job.zone, portal), folder, fetcher, arguments.refresh)
     outcome = job.land_and_load(archives, refresh=arguments.refresh)
-    _summarise(outcome.manifest.join(archives, "archive_id"), "url", "reason", "error")
+    manifest = outcome.manifest.join(archives, "archive_id")
+    _summarise(manifest, "url", "landing_path", "reason", "error")
     _summarise(outcome.loads, "file_path")
 
 
@@ -131,7 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     command("backfill", backfill)
     ingesting, fetching = command("ingest", ingest), command("fetch", fetch)
     for one in (ingesting, fetching):
-        one.add_argument("--refresh", action="store_true", help="also redo earlier runs' archives")
+        one.add_argument("--refresh", action="store_true", help="reopen archives and list the zone")
     ingesting.add_argument("archives", help="a folder of zip archives")
     fetching.add_argument("pages", nargs="*", help="saved HTML pages, in place of the portal's own")
     fetching.add_argument("--headers", help="a JSON file of HTTP headers, such as an access token")

@@ -1,4 +1,4 @@
-"""Small helpers for scans that may be empty, or that a short list of values can prune."""
+"""Small helpers for pruning scans, naming columns, and reading what may be empty."""
 
 from __future__ import annotations
 
@@ -9,18 +9,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_MAX_LISTED_VALUES = 5_000
 
+def in_periods_of(frame: DataFrame, period: Column) -> Column:
+    """A filter, fit for pruning a scan, that passes exactly the periods which ``frame`` has.
 
-def among_values(frame: DataFrame, value: Column) -> Column:
-    """A filter, fit for pruning a scan, that passes every non-null value which ``frame`` has.
-
-    Where the values are too many to list it passes everything, so it only ever saves work.
+    ``period`` names a week, month or year, so the calendar bounds the list, whatever the rows.
     """
-    found = frame.select(value).distinct().take(_MAX_LISTED_VALUES + 1)
-    if len(found) > _MAX_LISTED_VALUES:
-        return F.lit(True)
-    return value.isin([row[0] for row in found])
+    return period.isin([row[0] for row in frame.select(period).distinct().collect()])
+
+
+def in_range_of(frame: DataFrame, *names: str) -> Column:
+    """A filter, fit for pruning a scan, that passes the span of these columns in ``frame``."""
+    ends = [end(named(name)).cast("string") for name in names for end in (F.min, F.max)]
+    bounds, within = iter(frame.agg(*ends).first()), F.lit(True)
+    for name in names:
+        least, most = (F.lit(next(bounds)).cast(frame.schema[name].dataType) for _ in range(2))
+        within &= named(name).between(least, most) | named(name).isNull()
+    return within
 
 
 def unused_name(taken: Iterable[str], wanted: str) -> str:
@@ -31,9 +36,14 @@ def unused_name(taken: Iterable[str], wanted: str) -> str:
     return wanted
 
 
+def quoted(name: str) -> str:
+    """A column's name for use in SQL, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(quoted(name))
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -27,6 +27,12 @@ def arrived_late(month: Column | str, received_at: Column | str) -> Column:
     return months_elapsed(month, received_at) >= 2
 
 
+def week_start(moment: Column | str) -> Column:
+    """The first day of a moment's week, where weeks are counted from 1 January 1970."""
+    day = F.unix_date(F.to_date(moment))
+    return F.date_from_unix_date(day - F.pmod(day, F.lit(7)))
+
+
 def utc_literal(moment: datetime | None = None) -> Column:
     """A moment, by default now, as a zoneless UTC timestamp. One without a zone is taken as UTC."""
     moment = moment or utc_now()
@@ -36,7 +42,7 @@ def utc_literal(moment: datetime | None = None) -> Column:
 
 
 def to_instant(utc_time: Column) -> Column:
-    """A zoneless UTC timestamp as an instant, which watermarks require."""
+    """A zoneless UTC timestamp as an instant."""
     return F.timestamp_seconds((utc_time - F.expr(_EPOCH)).cast("decimal(18,6)"))
 
 

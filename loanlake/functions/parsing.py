@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 _MONTH_DIGITS = [f"{month:02d}" for month in range(1, 13)]
 _WITH_WHOLE_PART = r"\A *[+-]?[0-9]+(\.[0-9]*)? *\z"
 _FRACTION_ONLY = r"\A *[+-]?\.[0-9]+ *\z"
-_AMOUNT = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+AMOUNT_FORM = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
 def parse_month(value: Column) -> Column:
@@ -41,4 +41,4 @@ def parse_whole_number(value: Column) -> Column:
 def parse_amount(value: Column) -> Column:
     """A number in decimal or exponent notation. Codes such as ``U`` (unknown) give null."""
     text = value.cast("string")
-    return F.when(text.rlike(_AMOUNT), text.try_cast("double"))
+    return F.when(text.rlike(AMOUNT_FORM), text.try_cast("double"))

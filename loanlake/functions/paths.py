@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ def last_segment(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def literal_glob(path: str) -> str:
+    """The pattern that Spark's readers need for exactly this path."""
+    return re.sub(r"[][*?{}\\]", r"\\\g<0>", path)
+
+
 def unescaped(uri: Column | str) -> Column:
     """A file's URI without its percent escapes. A plus sign stays a plus sign."""
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

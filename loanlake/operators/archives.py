@@ -3,7 +3,7 @@
 A frame of archives has an ``archive_id`` and either ``zip_bytes`` or, for archives that lie in
 files, their ``location``. A large file is cut between its entries into parts, which different tasks
 unpack; bytes in a cell are always one part. Members are read in chunks and may be of any size. Jobs
-decide what to do from names and checksums alone, which keeps payloads out of their shuffles.
+that join archives first turn cells into files, so that their shuffles carry no payload.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import BinaryIO
@@ -33,6 +33,11 @@ _MEMBERS = (
     "archive_id bigint, part int, part_pos int, member string, n_bytes bigint, md5 string, "
     "sha256 string, failed boolean, reason string"
 )
+# The ``part_pos`` of a failed archive, and that of the row which gives a part's unpacked size.
+_FAILURE, _TOTAL = -1, -2
+_TOO_LARGE = "unpacks to more than the limits allow"
+# A larger inner zip is read through its entry's stream, which takes more time but no memory.
+_INNER_ZIP_IN_MEMORY = 64 << 20
 # What reading a bad archive raises. Any other error is a storage fault, and fails the task so
 # that Spark retries it.
 _BZIP2_DAMAGE = "Invalid data stream"
@@ -52,36 +57,45 @@ _DAMAGE = (
 class UnpackLimits:
     """Guards against zip bombs. An archive that exceeds one fails whole; nothing is cut short.
 
-    ``max_depth`` counts the archive itself. An inner zip is held in memory while it is unpacked,
-    which is why it has a limit of its own. Entries and bytes are counted within each part, and a
-    part takes the entries that start within ``part_bytes`` of packed data.
+    ``max_depth`` counts the archive itself, and ``max_bytes`` all its entries at all levels. A part
+    takes the entries that start within ``part_bytes`` of packed data.
     """
 
     max_depth: int = 8
-    max_entries: int = 5_000_000
     max_bytes: int = 1 << 40
-    max_inner_zip_bytes: int = 4 << 30
     part_bytes: int = 128 << 20
 
 
-def walk_members(
-    archive: bytes | str | None, limits: UnpackLimits, part: int = 0
-) -> Iterator[tuple[str, BinaryIO]]:
-    """Yield the name and an open stream of a part's members, depth first and in stored order."""
-    n_entries = n_bytes = 0
-
-    def walk(stream: BinaryIO, depth: int) -> Iterator[tuple[str, BinaryIO]]:
-        nonlocal n_entries, n_bytes
-        if depth > limits.max_depth:
-            raise ValueError(f"zips nest more than {limits.max_depth} deep")
+@dataclass
+class Members:
+    """The name and an open stream of each member of a part, depth first and in stored order."""
+
+    archive: bytes | str | None
+    limits: UnpackLimits
+    part: int = 0
+    unpacked_bytes: int = 0
+
+    def __iter__(self) -> Iterator[tuple[str, BinaryIO]]:
+        archive = self.archive
+        if archive is None:
+            raise ValueError("the download gave no bytes")
+        with open_file(archive) if isinstance(archive, str) else io.BytesIO(archive) as outermost:
+            if not outermost.read(1):
+                raise ValueError("the download is empty")
+            self.unpacked_bytes = 0
+            yield from self._walk(outermost, 1)
+
+    def _walk(self, stream: BinaryIO, depth: int) -> Iterator[tuple[str, BinaryIO]]:
+        if depth > self.limits.max_depth:
+            raise ValueError(f"zips nest more than {self.limits.max_depth} deep")
         with zipfile.ZipFile(stream) as container:
             entries = container.infolist()
-            if depth == 1 and isinstance(archive, str):
-                entries = _entries_of(part, entries, stream.size(), limits)
+            if depth == 1 and isinstance(self.archive, str):
+                entries = _entries_of(self.part, entries, stream.size(), self.limits)
             for entry in entries:
-                n_entries, n_bytes = n_entries + 1, n_bytes + entry.file_size
-                if n_entries > limits.max_entries or n_bytes > limits.max_bytes:
-                    raise ValueError("unpacks to more than the limits allow")
+                self.unpacked_bytes += entry.file_size
+                if self.unpacked_bytes > self.limits.max_bytes:
+                    raise ValueError(_TOO_LARGE)
                 if not stays_inside(entry.filename):
                     raise ValueError(f"unsafe entry name {entry.filename!r}")
                 if entry.is_dir():
@@ -89,17 +103,13 @@ def walk_members(
                 with container.open(entry) as content:
                     if not entry.filename.endswith(NESTED_SUFFIX):
                         yield entry.filename, content
-                    elif entry.file_size > limits.max_inner_zip_bytes:
-                        raise ValueError(f"inner zip {entry.filename!r} exceeds the limits")
+                    elif entry.file_size <= _INNER_ZIP_IN_MEMORY:
+                        yield from self._walk(io.BytesIO(content.read()), depth + 1)
                     else:
-                        yield from walk(io.BytesIO(content.read()), depth + 1)
-
-    if archive is None:
-        raise ValueError("the download gave no bytes")
-    with open_file(archive) if isinstance(archive, str) else io.BytesIO(archive) as outermost:
-        if not outermost.read(1):
-            raise ValueError("the download is empty")
-        yield from walk(outermost, 1)
+                        # Reading to the end checks the entry's checksum, which seeking would skip.
+                        while content.read(CHUNK_BYTES):
+                            pass
+                        yield from self._walk(content, depth + 1)
 
 
 def _entries_of(
@@ -111,11 +121,31 @@ def _entries_of(
     return [entry for entry, start in zip(entries, starts) if start // limits.part_bytes == part]
 
 
-def archive_tasks(parts: DataFrame, *others: str) -> DataFrame:
-    """``archive_id``, the value that ``walk_members`` takes, ``part`` and any other columns."""
-    if "zip_bytes" in parts.columns:
-        return parts.select("archive_id", "zip_bytes", "part", *others)
-    return spread(parts.select("archive_id", "location", "part", *others), "archive_id", "part")
+def revisit(
+    files: DataFrame,
+    members: DataFrame,
+    visit: Callable[..., Iterable[tuple]],
+    schema: str,
+    limits: UnpackLimits = UnpackLimits(),
+) -> DataFrame:
+    """Open some of the members that ``expand_archives`` found in ``files`` again.
+
+    ``members`` has their ``archive_id``, ``part`` and ``part_pos``. ``visit`` gets each one's
+    stream and its other columns by name, and yields rows. One task serves all members of a part.
+    """
+    details = F.struct(*members.drop("archive_id", "part", "part_pos").columns)
+    wanted = members.groupBy("archive_id", "part").agg(
+        F.map_from_entries(F.collect_list(F.struct("part_pos", details))).alias("wanted")
+    )
+    work = wanted.join(files, "archive_id").select("location", "part", "wanted")
+
+    def open_part(location: str, part: int, wanted: list[tuple]) -> Iterator[tuple]:
+        by_position = dict(wanted)
+        for pos, (_, content) in enumerate(Members(location, limits, part)):
+            if pos in by_position:
+                yield from visit(content, **by_position[pos])
+
+    return flat_map(spread(work, "location", "part"), open_part, schema)
 
 
 def _cut_into_parts(files: DataFrame, limits: UnpackLimits) -> DataFrame:
@@ -130,21 +160,33 @@ def _cut_into_parts(files: DataFrame, limits: UnpackLimits) -> DataFrame:
     return flat_map(listed, parts, "archive_id bigint, location string, part int")
 
 
-def _join_parts(members: DataFrame) -> DataFrame:
-    """Count ``pos`` across the parts of an archive, and let its first failure stand for all."""
-    members, archive = materialize(members, "members"), Window.partitionBy("archive_id")
-    part, n_members = F.col("part"), F.col("count")
-    first_failure = F.min(F.when(F.col("failed"), part)).over(archive)
-    standing = (
-        members.groupBy("archive_id", "part", "failed")
-        .count()
-        .withColumn("offset", F.sum(n_members).over(archive.orderBy(part)) - n_members)
-        .withColumn("stands", F.coalesce(first_failure, part) == part)
-        .where("stands")
-        .select("archive_id", "part", "offset")
+def _join_parts(rows: DataFrame, limits: UnpackLimits) -> DataFrame:
+    """Count ``pos`` and bytes across an archive's parts. Its first failure stands for all."""
+    rows, archive = materialize(rows, "members"), Window.partitionBy("archive_id")
+    part, is_member = F.col("part"), F.col("part_pos") >= 0
+    is_too_large = F.sum("unpacked").over(archive.orderBy(part)) > limits.max_bytes
+    parts = (
+        rows.groupBy("archive_id", "part")
+        .agg(
+            F.count_if(is_member).alias("n_members"),
+            F.max(F.when(~is_member, F.col("n_bytes"))).alias("unpacked"),
+            F.max("reason").alias("fault"),
+        )
+        .withColumn("fault", F.coalesce("fault", F.when(is_too_large, _TOO_LARGE)))
+        .withColumn("offset", F.sum("n_members").over(archive.orderBy(part)) - F.col("n_members"))
+        .withColumn("failure", F.min(F.when(F.col("fault").isNotNull(), part)).over(archive))
+        .where(F.coalesce("failure", part) == part)
+        .select("archive_id", "part", "offset", "fault")
+    )
+    failed = F.col("fault").isNotNull()
+    pos = F.when(failed, _FAILURE).otherwise(F.col("part_pos") + F.col("offset")).cast("int")
+    n_bytes = F.when(~failed, F.col("n_bytes"))
+    return (
+        rows.join(parts, ["archive_id", "part"])
+        .where(failed != is_member)
+        .withColumns({"pos": pos, "n_bytes": n_bytes, "failed": failed, "reason": F.col("fault")})
+        .drop("offset", "fault")
     )
-    pos = F.col("part_pos") + F.when(F.col("failed"), 0).otherwise(F.col("offset")).cast("int")
-    return members.join(standing, ["archive_id", "part"]).withColumn("pos", pos).drop("offset")
 
 
 def _checksums(content: BinaryIO) -> tuple[int, str, str]:
@@ -169,43 +211,40 @@ def expand_archives(
     """
 
     def expand(archive_id: int, archive: bytes | str | None, part: int) -> Iterator[tuple]:
+        members, no_content = Members(archive, limits, part), (None,) * with_content
         try:
             rows = [
                 (archive_id, part, pos, name, *_checksums(content), False, None)
-                for pos, (name, content) in enumerate(walk_members(archive, limits, part))
+                for pos, (name, content) in enumerate(members)
             ]
         except (*_DAMAGE, OSError) as error:
             if isinstance(error, OSError) and str(error) != _BZIP2_DAMAGE:
                 raise
             reason = str(error) or repr(error)
-            failure = (archive_id, part, -1, None, None, None, None, True, reason)
-            yield (*failure, None) if with_content else failure
+            yield archive_id, part, _FAILURE, None, None, None, None, True, reason, *no_content
             return
+        if isinstance(archive, str):
+            n_bytes = members.unpacked_bytes
+            yield archive_id, part, _TOTAL, None, n_bytes, None, None, False, None, *no_content
         if with_content:
-            for row, (_, content) in zip(rows, walk_members(archive, limits, part)):
-                yield (*row, content.read())
-        else:
-            yield from rows
+            rows = ((*row, content.read()) for row, (_, content) in zip(rows, members))
+        yield from rows
 
     schema = f"{_MEMBERS}, content binary" if with_content else _MEMBERS
     if "zip_bytes" in archives.columns:
-        whole = archive_tasks(archives.withColumn("part", F.lit(0)))
+        whole = archives.select("archive_id", "zip_bytes", F.lit(0))
         return flat_map(whole, expand, schema).withColumn("pos", F.col("part_pos"))
-    return _join_parts(flat_map(archive_tasks(_cut_into_parts(archives, limits)), expand, schema))
+    parts = spread(_cut_into_parts(archives, limits), "archive_id", "part")
+    return _join_parts(flat_map(parts, expand, schema), limits)
 
 
-def take_stock(archives: DataFrame) -> DataFrame:
-    """Size and checksum of each download's ``zip_bytes``, without unpacking.
+def take_stock(files: DataFrame) -> DataFrame:
+    """Size and checksum of each download, from its ``archive_id`` and its file's fingerprint.
 
     ``looks_like_zip`` tells archives from error pages, and ``first_copy_id`` is the lowest id with
-    the same bytes. The bytes are read once and never shuffled.
+    the same bytes.
     """
-    described = archives.select(
-        "archive_id",
-        F.octet_length("zip_bytes").cast("bigint").alias("n_bytes"),
-        F.md5("zip_bytes").alias("md5"),
-        F.startswith("zip_bytes", F.lit(b"PK")).alias("looks_like_zip"),
-        F.sha2("zip_bytes", 256).alias("sha256"),
-    )
+    looks_like_zip = F.startswith("head", F.lit(b"PK")).alias("looks_like_zip")
+    described = files.select("archive_id", "n_bytes", "md5", looks_like_zip, "sha256")
     stock = materialize(described, "stock")
     return with_group_total(stock, "first_copy_id", F.min("archive_id"), ["sha256"]).drop("sha256")

@@ -12,21 +12,43 @@ A mapping document is a JSON object from target column to rule. A rule is one of
 
 The last two equal the SQL windows of the same meaning, but do not send a group through one task.
 Use them where a group can be a large part of the table.
+
+A load applies its mapping to each file by itself, however many it reads together: the file becomes
+part of every group and window. There, a plain total or rank that is written as a SQL window is
+computed like the two forms above, because a single file may be much of the load.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from importlib import resources
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlake.frames import unused_name
 from loanlake.operators.ranking import with_group_rank, with_group_total
 from loanlake.storage import read_document
 
+_NAMES = r"[a-z_]\w*(?:\s*,\s*[a-z_]\w*)*"
+_COMMENT = r"--[^\n]*|/\*.*?\*/"
+_QUOTED = r"""\br'[^']*'|\br"[^"]*"|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
+_QUOTED_OR_COMMENT = re.compile(rf"({_QUOTED})|{_COMMENT}", re.IGNORECASE | re.DOTALL)
+_QUOTED_OR_WINDOW = re.compile(
+    rf"""(?P<quoted>{_QUOTED})
+    | \b(?P<total>(?:count|sum|min|max|avg)\(\s*(?:\*|\w+)\s*\))
+        \s*OVER\s*\(\s*(?:PARTITION\s+BY\s+(?P<total_within>{_NAMES})\s*)?\)
+    | \brank\(\)\s*OVER\s*\(\s*(?:PARTITION\s+BY\s+(?P<rank_within>{_NAMES})\s+)?
+        ORDER\s+BY\s+(?P<rank>[a-z_]\w*)
+        \s+(?:(?P<descending>DESC)(?:\s+NULLS\s+LAST)?|(?:ASC\s+)?NULLS\s+LAST)\s*\)
+    | \bOVER\s*\(\s*(?P<grouping>(?:PARTITION|DISTRIBUTE|CLUSTER)\s+BY\b)?""",
+    re.IGNORECASE | re.DOTALL | re.VERBOSE,
+)
+
 
 class MappingError(ValueError):
     """A mapping document or rule that cannot be applied."""
@@ -64,6 +86,12 @@ def read_mapping(location: str) -> dict[str, Rule]:
     return parse_mapping(read_document(location))
 
 
+def bundled_mapping(name: str) -> dict[str, Rule]:
+    """The rules of one of the documents in the folder ``mappings``."""
+    document = resources.files(__package__) / "mappings" / f"{name}.json"
+    return parse_mapping(document.read_text(encoding="utf-8"))
+
+
 def _parse_rule(target: str, rule: object) -> Rule:
     match rule:
         case str():
@@ -75,22 +103,35 @@ def _parse_rule(target: str, rule: object) -> Rule:
     raise MappingError(f"The rule for {target!r} is neither SQL text, a total nor a rank")
 
 
-def apply_mapping(frame: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+def looks_across_rows(rules: Mapping[str, Rule]) -> bool:
+    """Whether any rule may need totals or ranks, for which its input is read more than once."""
+    return any(
+        isinstance(rule, (GroupTotal, GroupRank)) or re.search(r"(?i)\bOVER\b", str(rule))
+        for rule in rules.values()
+    )
+
+
+def apply_mapping(frame: DataFrame, rules: Mapping[str, Rule], per: str | None = None) -> DataFrame:
     """Apply rules in order, each seeing the results of those before it.
 
     A target that names an existing column, in any case, replaces it in place; a new target is
-    appended. Spark merges the successive projections. A rule that cannot be resolved, or that
-    would collapse the rows into a total, raises ``MappingError``.
+    appended. Spark merges the successive projections. With ``per``, a rule sees only the rows that
+    came with the same value in that column. ``MappingError`` is raised for a rule that cannot be
+    resolved, would collapse the rows into a total, or cannot be kept to such rows.
     """
-    # Beside a column that no rule replaces, Spark refuses a bare aggregate on any table.
-    frame = frame.withColumn("_row", F.lit(True))
+    # No rule replaces this column. Beside it, Spark also refuses a bare aggregate on any table.
+    scope = unused_name([*frame.columns, *rules], "_scope")
+    frame = frame.withColumn(scope, F.col(per) if per else F.lit(True))
     for target, rule in rules.items():
         try:
-            frame = _apply_rule(frame, target, rule)
+            if per:
+                frame = _apply_within(frame, target, rule, scope)
+            else:
+                frame = _apply_rule(frame, target, rule)
         except AnalysisException as error:
             reason = error.getMessage().splitlines()[0]
             raise MappingError(f"The rule for {target!r} cannot be applied: {reason}") from error
-    return frame.drop("_row")
+    return frame.drop(scope)
 
 
 def _apply_rule(frame: DataFrame, target: str, rule: Rule) -> DataFrame:
@@ -99,3 +140,33 @@ def _apply_rule(frame: DataFrame, target: str, rule: Rule) -> DataFrame:
     if isinstance(rule, GroupRank):
         return with_group_rank(frame, target, F.expr(rule.rank), rule.within, rule.descending)
     return frame.withColumn(target, F.expr(rule) if isinstance(rule, str) else rule)
+
+
+def _apply_within(frame: DataFrame, target: str, rule: Rule, scope: str) -> DataFrame:
+    """``_apply_rule``, with the column ``scope`` added to each of the rule's groups and windows."""
+    if isinstance(rule, (GroupTotal, GroupRank)):
+        return _apply_rule(frame, target, replace(rule, within=[scope, *rule.within]))
+    if isinstance(rule, Column):
+        if " OVER (" in str(rule):
+            raise MappingError(f"Write the window for {target!r} as SQL, so that it can be scoped")
+        return _apply_rule(frame, target, rule)
+
+    taken, parts = [*frame.columns, target], {}
+
+    def scoped(found: re.Match) -> str:
+        within = re.findall(r"\w+", found["total_within"] or found["rank_within"] or "")
+        part = unused_name(taken, f"_part{len(parts)}")
+        if found["total"]:
+            parts[part] = GroupTotal(found["total"], [scope, *within])
+            return part
+        if found["rank"]:
+            parts[part] = GroupRank(found["rank"], [scope, *within], bool(found["descending"]))
+            return f"int({part})"
+        if found["grouping"]:
+            return f"OVER (PARTITION BY {scope},"
+        return found["quoted"] or f"OVER (PARTITION BY {scope} "
+
+    sql = _QUOTED_OR_WINDOW.sub(scoped, _QUOTED_OR_COMMENT.sub(lambda found: found[1] or " ", rule))
+    for name, part in parts.items():
+        frame = _apply_rule(frame, name, part)
+    return _apply_rule(frame, target, sql).drop(*parts)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime
-from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,18 +26,13 @@ def curate_performance(
     return curate(Capture(spark, data_dir).raw_records(), run_time)
 
 
-def _bundled_mapping(name: str) -> dict[str, mapping.Rule]:
-    document = resources.files(__package__) / "mappings" / f"{name}.json"
-    return mapping.parse_mapping(document.read_text(encoding="utf-8"))
-
-
 def apply_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a JSON document of SQL column rules on a table of events.
 
     Each rule reads what the rules before it wrote, and nothing about it is tied to loans.
     """
     events = Capture(spark, data_dir).table("events")
-    return mapping.apply_mapping(events, _bundled_mapping("event_tags"))
+    return mapping.apply_mapping(events, mapping.bundled_mapping("event_tags"))
 
 
 def apply_mapping_across_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +42,7 @@ def apply_mapping_across_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     records before the split.
     """
     records = Capture(spark, data_dir).raw_records()
-    rules = _bundled_mapping("balance_ranks")
+    rules = mapping.bundled_mapping("balance_ranks")
     mapped = mapping.apply_mapping(records, rules)
     return mapped.select("record_id", "file_name", "current_actual_upb", *rules)
 

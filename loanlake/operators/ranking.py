@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlake.frames import unused_name
 from loanlake.workspace import materialize
 
 
@@ -29,24 +30,28 @@ def with_rows_before(
     ``size`` names a further column for the count of the whole group.
     """
     weight = F.lit(1) if weight is None else weight
+    part, number, subtotal, offset = (
+        unused_name([*frame.columns, name, size or ""], helper)
+        for helper in ("_slice", "_number", "_size", "_offset")
+    )
     in_slices = frame.repartitionByRange(*group, *order).withColumn(
-        "_slice", F.struct(*group, F.spark_partition_id().alias("_number"))
+        part, F.struct(*group, F.spark_partition_id().alias(number))
     )
     in_slices = materialize(in_slices, "slices")
 
     all_slices = Window.partitionBy(*group)
-    offset = F.sum("_size").over(all_slices.orderBy("_slice._number")) - F.col("_size")
-    sizes = [F.sum("_size").over(all_slices).alias(size)] if size else []
+    earlier = F.sum(subtotal).over(all_slices.orderBy(F.col(part)[number])) - F.col(subtotal)
+    sizes = [F.sum(subtotal).over(all_slices).alias(size)] if size else []
     offsets = (
-        in_slices.groupBy("_slice", *group)
-        .agg(F.sum(weight).alias("_size"))
-        .select("_slice", offset.alias("_offset"), *sizes)
+        in_slices.groupBy(part, *group)
+        .agg(F.sum(weight).alias(subtotal))
+        .select(part, earlier.alias(offset), *sizes)
     )
-    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        in_slices.join(offsets, "_slice")
-        .withColumn(name, F.col("_offset") + F.sum(weight).over(so_far) - weight)
-        .drop("_slice", "_offset")
+        in_slices.join(offsets, part)
+        .withColumn(name, F.col(offset) + F.sum(weight).over(so_far) - weight)
+        .drop(part, offset)
     )
 
 
@@ -55,31 +60,30 @@ def with_group_total(
 ) -> DataFrame:
     """Add ``aggregate OVER (PARTITION BY group)``."""
     key = F.struct(*group)
-    totals = frame.groupBy(key.alias("_key")).agg(aggregate.alias("_found"))
-    return _look_up(frame, name, key, totals)
+    return _look_up(frame, name, key, frame.groupBy(key).agg(aggregate))
 
 
 def with_group_rank(
     frame: DataFrame, name: str, value: Column, group: Sequence[str], descending: bool = False
 ) -> DataFrame:
     """Add ``rank() OVER (PARTITION BY group ORDER BY value NULLS LAST)`` as a 64-bit number."""
-    value = value.alias("_value")
-    tallies = frame.groupBy(*group, value).agg(F.count("*").alias("_ties"))
-    order = F.desc_nulls_last("_value") if descending else F.asc_nulls_last("_value")
-    ranks = with_rows_before(tallies, "_before", group, [order], F.col("_ties")).select(
-        F.struct(*group, "_value").alias("_key"), (F.col("_before") + 1).alias("_found")
-    )
-    return _look_up(frame, name, F.struct(*group, value), ranks)
+    ranked, ties, before = (unused_name(group, helper) for helper in ("_value", "_ties", "_before"))
+    tallies = frame.groupBy(*group, value.alias(ranked)).agg(F.count("*").alias(ties))
+    order = F.desc_nulls_last(ranked) if descending else F.asc_nulls_last(ranked)
+    ranks = with_rows_before(tallies, before, group, [order], F.col(ties))
+    ranks = ranks.select(F.struct(*group, ranked), F.col(before) + 1)
+    return _look_up(frame, name, F.struct(*group, value.alias(ranked)), ranks)
 
 
 def _look_up(frame: DataFrame, name: str, key: Column, answers: DataFrame) -> DataFrame:
-    """Join per-key answers back to the rows. The key is a struct, so nulls match nulls.
+    """Join pairs of key and answer back to the rows. The key is a struct, so nulls match nulls.
 
     Stored answers can be broadcast by their true size. Where they are too large, they get a
     shuffle of their own, without which adaptive execution cannot split a hot key.
     """
+    asked, found = (unused_name([*frame.columns, name], helper) for helper in ("_key", "_found"))
     return (
-        frame.join(materialize(answers, "answers"), key == F.col("_key"), "left")
-        .withColumn(name, F.col("_found"))
-        .drop("_key", "_found")
+        frame.join(materialize(answers.toDF(asked, found), "answers"), key == F.col(asked), "left")
+        .withColumn(name, F.col(found))
+        .drop(asked, found)
     )

@@ -2,7 +2,7 @@
 
 Landing takes two passes over the archives. The first checks every byte and yields only names and
 checksums, from which joins decide what to write. The second opens just the archives that have
-something to land. So a damaged archive lands nothing, and no member is ever shuffled.
+something to land. So a damaged archive lands nothing, and no payload is ever shuffled.
 """
 
 from __future__ import annotations
@@ -14,10 +14,13 @@ from loanlake.functions.paths import landing_path
 from loanlake.operators.archives import expand_archives
 from loanlake.operators.links import Portal, linked_archives
 from loanlake.plans.outcomes import store_outcomes
-from loanlake.sinks.landing import LandingZone
+from loanlake.sinks.landing import LandingZone, as_files
 from loanlake.workspace import materialize
 
 _WINNER_DETAILS = ("part", "part_pos", "n_bytes", "sha256", "reason")
+# The longest name that common file systems take, and a path that fits any store's keys.
+_LONGEST_NAME = 255
+_LONGEST_PATH = 900
 
 
 def claim_paths(members: DataFrame, source: str, precedence: tuple[str, ...] = ()) -> DataFrame:
@@ -46,15 +49,51 @@ def _status(is_landed: Column) -> Column:
     return F.when(is_failure, "failed").when(is_landed, "existing").otherwise("new")
 
 
+def _name_fault(path: Column) -> Column:
+    """Why no file can have exactly this path, or null."""
+    names = F.split(path, "/")
+    is_too_long = F.exists(names, lambda name: F.octet_length(name) > _LONGEST_NAME)
+    is_alias = F.exists(names, lambda name: name.isin("", "."))
+    fault = F.when(is_too_long | (F.octet_length(path) > _LONGEST_PATH), "the name is too long")
+    return fault.when(is_alias, "the name is another spelling of a path")
+
+
 def plan_landing(
     members: DataFrame, zone: LandingZone, source: str, precedence: tuple[str, ...] = ()
 ) -> DataFrame:
-    """The manifest: ``claim_paths`` with a ``status`` of ``new``, ``existing`` or ``failed``.
+    """The manifest: ``claim_paths`` with a ``status`` and, where a file exists, ``stored_bytes``.
 
-    Only names decide whether a file exists. Nothing is written.
+    A path is ``new`` or ``existing``, by its name alone, and an archive may have ``failed``. A path
+    that no file can have, such as ``./a``, or ``a`` beside ``a/b``, is ``refused`` with a
+    ``reason``; the rest of its archive is not affected. Nothing is written.
     """
-    claims = claim_paths(members, source, precedence).drop("n_contents")
-    return claims.withColumn("status", _status(zone.stored_size("landing_path").isNotNull()))
+    path, found = landing_path(source, "member"), F.col("found")
+    nested = members.where(F.col("member").contains("/") & _name_fault(path).isNull())
+    depth = F.explode(F.sequence(F.lit(1), F.size(F.split("member", "/")) - 1)).alias("depth")
+    folder = landing_path(source, F.expr("substring_index(member, '/', depth)"))
+    folders = nested.select("member", depth).select(
+        folder.alias("landing_path"), F.lit("other members need it as a folder").alias("conflict")
+    )
+    fault = F.coalesce(
+        _name_fault(F.col("landing_path")),
+        found["obstacle"],
+        F.when(found["n_bytes"].isNull(), F.col("conflict")),
+    )
+    status = F.when(fault.isNotNull(), "refused").otherwise(_status(found["n_bytes"].isNotNull()))
+    return (
+        claim_paths(members, source, precedence)
+        .join(folders.distinct(), "landing_path", "left")
+        .withColumn("found", zone.probe("landing_path"))
+        .withColumns({"status": status, "reason": F.coalesce("reason", fault)})
+        .withColumn("stored_bytes", found["n_bytes"])
+        .drop("n_contents", "conflict", "found")
+    )
+
+
+def landed_files(manifest: DataFrame) -> DataFrame:
+    """``landing_path`` and ``n_bytes`` of a manifest's files, once it has been carried out."""
+    landed = manifest.where(F.col("status").isin("new", "existing"))
+    return landed.select("landing_path", F.coalesce("stored_bytes", "n_bytes").alias("n_bytes"))
 
 
 def preview_landing(members: DataFrame, landed: DataFrame, source: str) -> DataFrame:
@@ -83,11 +122,14 @@ def land_archives(
     Existing files stay as they are unless ``overwrite`` is set. After a stop, run it again: it
     writes only what is still absent.
     """
-    planned = plan_landing(expand_archives(archives, limits=zone.limits), zone, source)
-    manifest, counts = store_outcomes(planned, "manifest", ["new", "existing"], ["failed"])
     to_write = ("new", "existing") if overwrite else ("new",)
-    if any(counts[status] for status in to_write):
-        zone.extract(archives, manifest.where(F.col("status").isin(*to_write)), overwrite)
+    with as_files(archives) as files:
+        planned = plan_landing(expand_archives(files, limits=zone.limits), zone, source)
+        manifest, counts = store_outcomes(
+            planned, "manifest", normal=["new", "existing"], troubled=["failed", "refused"]
+        )
+        if any(counts[status] for status in to_write):
+            zone.extract(files, manifest.where(F.col("status").isin(*to_write)), overwrite)
     return manifest
 
 
@@ -98,7 +140,8 @@ def acquire(pages: DataFrame, archives: DataFrame, zone: LandingZone, portal: Po
     is listed as ``missing``.
     """
     urls = materialize(plan_downloads(pages, zone, portal).select("url"), "urls")
-    manifest = land_archives(archives.join(urls, "url", "left_semi"), zone, portal.source)
+    with as_files(archives) as files:
+        manifest = land_archives(files.join(urls, "url", "left_semi"), zone, portal.source)
     addresses = archives.select("archive_id", "url")
     missing = urls.join(addresses.select("url").distinct(), "url", "left_anti")
     return manifest.join(addresses, "archive_id").unionByName(

@@ -29,43 +29,36 @@ def load_all_sources(
     table_for: Callable[[SourceProfile], WarehouseTable],
     run_time: datetime | None = None,
 ) -> DataFrame:
-    """Check all profiles, then load the valid sources side by side, and report on each.
+    """Check all profiles and rules, then load the valid sources side by side, and report on each.
 
-    ``read_input`` gives a source's raw rows, or ``None`` if it has none. A refused source has its
-    fault as ``status`` and stops no other. The counts are those of each source's table.
+    ``read_input`` gives a source's raw rows, or ``None`` if it has none. With a ``file_id``, its
+    rules see one file at a time. A refused source has its fault as ``status`` and stops no other.
+    The counts are those of each source's table.
     """
     spark, run_time = profiles.sparkSession, run_time or utc_now()
     nothing = empty_frame(spark, StructType.fromDDL(_COUNTED))
 
-    def load(checked: SourceProfile | ProfileError) -> tuple[str, DataFrame]:
-        if isinstance(checked, ProfileError):
-            return checked.status, nothing
-        raw = read_input(checked)
-        if raw is None:
-            return "loaded", nothing
-        try:
-            rows = checked.curate(raw, run_time)
-        except MappingError as error:
-            log.warning("Source %s is refused: %s", checked.name, error)
-            return "bad_mapping", nothing
-        table = table_for(checked)
+    def load(row: Row, profile: SourceProfile, rows: DataFrame) -> DataFrame:
+        table = table_for(profile)
         table.write(rows)
-        return "loaded", table.read().unionByName(nothing, allowMissingColumns=True)
-
-    configured = effective_profiles(profiles)
-    if not configured:
-        raise ValueError("No source is configured")
-    outcomes = run_together(spark, [partial(load, _check(row)) for row in configured])
-    lines = [_report_line(row, *outcome) for row, outcome in zip(configured, outcomes)]
-    return reduce(DataFrame.unionByName, lines)
+        stored = table.read().unionByName(nothing, allowMissingColumns=True)
+        return _report_line(row, "loaded", stored)
 
+    def prepare(row: Row) -> Callable[[], DataFrame]:
+        try:
+            profile = SourceProfile.from_row(row)
+            if (raw := read_input(profile)) is None:
+                return partial(_report_line, row, "loaded", nothing)
+            per = "file_id" if "file_id" in raw.columns else None
+            return partial(load, row, profile, profile.curate(raw, run_time, per))
+        except (MappingError, ProfileError) as error:
+            log.warning("Source %s is refused: %s", row.source_name, error)
+            status = error.status if isinstance(error, ProfileError) else "bad_mapping"
+            return partial(_report_line, row, status, nothing)
 
-def _check(row: Row) -> SourceProfile | ProfileError:
-    try:
-        return SourceProfile.from_row(row)
-    except ProfileError as error:
-        log.warning("Source %s is refused: %s", row.source_name, error)
-        return error
+    lines = run_together(spark, [prepare(row) for row in effective_profiles(profiles)])
+    no_lines = _report_line(Row(source_name="", profile_id=0), "", nothing).limit(0)
+    return reduce(DataFrame.unionByName, lines, no_lines)
 
 
 def _report_line(row: Row, status: str, stored: DataFrame) -> DataFrame:

@@ -6,26 +6,21 @@ nothing, so a job or stream that failed can simply repeat it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loanlake.frames import among_values
+from loanlake.frames import in_periods_of
 from loanlake.functions.dates import month_number
 from loanlake.functions.money import MONEY, cents
 from loanlake.layout import BALANCE, EXIT_CODE, LOAN, MONTH_FOLDERS, PERIOD, RATE, STATUS
 from loanlake.operators.histories import LOAN_MONTH, has_key, history, keyed_records, whole_loan
 from loanlake.operators.latest import arrival, latest_per_key
-from loanlake.sinks.keyed import BatchLog, KeyedTable
+from loanlake.sinks.keyed import BatchLog, ChangeLog, KeyedTable
 from loanlake.workspace import staged
 
-_LOAN_BUCKETS = 16
-
-
-def loan_bucket() -> Column:
-    """The folder of a table keyed by loan. A folder holds as many files as its size needs."""
-    return F.pmod(F.hash(LOAN), F.lit(_LOAN_BUCKETS)).alias("bucket")
-
 
 class CurrentRecords:
     """The record that counts for each loan and month, in month folders.
@@ -84,7 +79,7 @@ class MonthlyTotals:
     def merge(self, batch_id: int, records: DataFrame) -> None:
         """Bring the months that the batch touches up to date, and leave the others as they are."""
         offered = self._contributions.write(batch_id, self._contributed(records))
-        touched = among_values(offered, F.col("month"))
+        touched = in_periods_of(offered, F.col("month"))
         earlier = self._contributions.before(batch_id, offered.schema).where(touched)
         differences = self._differences.write(batch_id, self._net(offered, earlier))
         sums = [F.sum(name).alias(name) for name in self._MEASURES]
@@ -121,35 +116,47 @@ class MonthlyTotals:
         return effective.groupBy("month").agg(*changes)
 
 
+def _last_derived(versions: DataFrame) -> DataFrame:
+    """Each loan's versions from the last batch that mentioned it."""
+    age = F.rank().over(Window.partitionBy(LOAN).orderBy(F.desc("derived_in")))
+    return versions.withColumn("age", age).where("age = 1")
+
+
 class StateHistory:
     """Versions of each loan's status, rate and exit code, with the months they were valid for.
 
     A late record can split a version anywhere, so the monthly facts are kept, and a batch derives
-    anew the versions of the loans that it mentions.
+    anew the versions of the loans that it mentions, and no others. Batch numbers must rise.
     """
 
+    _TRACKED = (STATUS, RATE, EXIT_CODE)
+    _STATE = f"{STATUS} int, {RATE} double, {EXIT_CODE} string"
+    _FACTS = f"{LOAN} string, month date, received_at timestamp_ntz, record_id bigint, {_STATE}"
     _VERSIONS = (
         f"{LOAN} string, valid_from date, valid_to date, is_current boolean, n_months bigint, "
-        f"{STATUS} int, {RATE} double, {EXIT_CODE} string, bucket int"
+        f"{_STATE}, derived_in int"
     )
-    _TRACKED = (STATUS, RATE, EXIT_CODE)
 
     def __init__(self, spark: SparkSession, location: str):
-        self._facts = BatchLog(spark, f"{location}/facts")
-        self._versions = KeyedTable(spark, f"{location}/versions", [LOAN], ["bucket"])
+        last_received = partial(latest_per_key, keys=LOAN_MONTH)
+        self._facts = ChangeLog(spark, f"{location}/facts", self._FACTS, last_received)
+        self._versions = ChangeLog(spark, f"{location}/versions", self._VERSIONS, _last_derived)
 
     def read(self) -> DataFrame:
-        return self._versions.read(StructType.fromDDL(self._VERSIONS)).drop("bucket")
+        return self._versions.read().drop("derived_in")
 
     def merge(self, batch_id: int, records: DataFrame) -> None:
-        """Log the batch's facts, and replace the versions of the loans that it mentions."""
-        kept = [*LOAN_MONTH, "received_at", "record_id", *self._TRACKED]
-        facts = keyed_records(records).select(kept)
-        loans = self._facts.write(batch_id, facts).select(LOAN).distinct()
-        with staged(loans, "mentioned_loans") as mentioned:
-            known = self._facts.read(facts.schema).join(mentioned, LOAN, "left_semi")
-            months = latest_per_key(known, LOAN_MONTH).withColumn("month_no", month_number("month"))
-            self._versions.upsert(self._derive(months))
+        """Log the batch's facts, and supersede the versions of the loans that it mentions."""
+        facts = self._facts.write(batch_id, latest_per_key(keyed_records(records), LOAN_MONTH))
+        with staged(facts.select(LOAN).distinct(), "mentioned_loans") as mentioned:
+            months = self._facts.read(keys=mentioned).withColumn("month_no", month_number("month"))
+            versions = self._derive(months).withColumn("derived_in", F.lit(batch_id))
+            self._versions.write(batch_id, versions)
+
+    def compact(self) -> None:
+        """Drop superseded facts and versions from what later batches and readers scan."""
+        self._facts.compact()
+        self._versions.compact()
 
     def _derive(self, months: DataFrame) -> DataFrame:
         """Keep the months that start a version; each lasts until the next one starts."""
@@ -169,5 +176,4 @@ class StateHistory:
             valid_to.isNull().alias("is_current"),
             (next_no - F.col("row_no")).alias("n_months"),
             *self._TRACKED,
-            loan_bucket(),
         )

@@ -5,21 +5,24 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.frames import empty_frame
-from loanlake.functions.paths import is_feed_file, raw_prefix
+from loanlake.functions.paths import raw_prefix
 from loanlake.operators.links import Portal
-from loanlake.plans.acquire import acquire, land_archives
-from loanlake.plans.ledger import UNPACKED, Ledger, new_run_id
+from loanlake.plans.acquire import acquire, land_archives, landed_files
+from loanlake.plans.ledger import LANDED, LOADED, UNPACKED, Ledger, new_run_id
 from loanlake.plans.load import Outputs, curate_for_load, name_datasets
+from loanlake.plans.outcomes import store_outcomes
 from loanlake.plans.resumable import ResumableLoad
-from loanlake.profiles import ProfileError, SourceProfile
+from loanlake.profiles import SourceProfile
 from loanlake.sinks.landing import LandingZone
-from loanlake.sources.delimited import parse_lines
-from loanlake.sources.files import read_lines
-from loanlake.workspace import materialize
+from loanlake.sources.feeds import read_listed
+from loanlake.sources.files import located
+from loanlake.sources.parquet import is_parquet
+from loanlake.workspace import staged
 
 
 @dataclass(frozen=True)
@@ -32,7 +35,7 @@ class IngestReport:
 
 @dataclass(frozen=True)
 class Ingest:
-    """One text source and the places its data goes. The profile is checked before any write."""
+    """One source and the places its data goes. The profile is checked before any write."""
 
     profile: SourceProfile
     zone: LandingZone
@@ -41,9 +44,8 @@ class Ingest:
     n_batches: int = 1
 
     def __post_init__(self) -> None:
-        if self.profile.file_format != "csv":
-            raise ProfileError("unsupported_format", "Only text files are loaded from archives")
-        curate_for_load(empty_frame(self.zone.spark, self.profile.schema), self.profile, None)
+        no_rows = empty_frame(self.zone.spark, self.profile.schema)
+        curate_for_load(no_rows.withColumn("dataset", F.lit("")), self.profile, None, "dataset")
 
     def run(
         self,
@@ -52,46 +54,69 @@ class Ingest:
         portal: Portal,
         run_time: datetime | None = None,
     ) -> IngestReport:
-        """Land the linked archives and load their text files. Running it again adds nothing."""
+        """Land the linked archives and load their feed files. Running it again adds nothing."""
         manifest = acquire(pages, archives, self.zone, portal)
-        return IngestReport(manifest, self.load_landed(manifest, run_time))
+        return IngestReport(manifest, self.load_landed(landed_files(manifest), run_time))
 
     def land_and_load(
         self, archives: DataFrame, run_time: datetime | None = None, refresh: bool = False
     ) -> IngestReport:
-        """Land archives that lie in files, then load all that the zone holds and is not loaded.
+        """Land archives that lie in files, then load whatever has landed and is not loaded.
 
-        Unless ``refresh`` is set, an archive that an earlier run unpacked is not opened again, so
-        a run costs what is new and not the whole history.
+        The ledger knows which archives were unpacked and which files they brought, so a run costs
+        what is new. ``refresh`` opens all archives again, and lists the zone to find other files.
         """
         if not refresh:
-            done = self.ledger.entries().where(F.col("load_state") == UNPACKED)
-            archives = archives.join(done, F.col("location") == F.col("landing_path"), "left_anti")
-        archives = materialize(archives, "archives")
-        manifest = land_archives(archives, self.zone, self.profile.name)
-        failed = manifest.where(F.col("status") == "failed")
-        unpacked = archives.join(failed, "archive_id", "left_anti")
-        self.ledger.record(unpacked.selectExpr("location AS file_path"), UNPACKED, new_run_id())
-        return IngestReport(manifest, self.load_landed(run_time=run_time))
+            unpacked = self.ledger.paths(UNPACKED).toDF("location")
+            archives = archives.join(unpacked, "location", "left_anti")
+        with staged(archives, "archives") as archives:
+            manifest, run_id = land_archives(archives, self.zone, self.profile.name), new_run_id()
+            landed = landed_files(manifest).selectExpr("landing_path AS file_path")
+            self.ledger.record(landed, LANDED, run_id)
+            sound = archives.join(manifest.where("status = 'failed'"), "archive_id", "left_anti")
+            self.ledger.record(sound.selectExpr("location AS file_path"), UNPACKED, run_id)
+        known = self.zone.listing() if refresh else self._known()
+        return IngestReport(manifest, self.load_landed(known, run_time))
 
     def load_landed(
         self, landed: DataFrame | None = None, run_time: datetime | None = None
     ) -> DataFrame:
-        """Load those of the source's text files that are not yet loaded.
+        """Load those of the source's files that are not yet loaded, and report on all.
 
-        ``landed`` names the files by ``landing_path``, and defaults to the whole zone. What is
-        loaded is the stored file, even where it differs from the archive's member.
+        ``landed`` has their ``landing_path`` and ``n_bytes``, and defaults to the whole zone. What
+        is loaded is the stored file, even where it differs from the archive's member. A file is
+        ``ignored`` without the profile's suffix, and ``unreadable`` if it is not in its format.
         """
-        landed = materialize(self.zone.listing(), "listing") if landed is None else landed
+        landed = self.zone.listing() if landed is None else landed
         landed = landed.where(F.col("landing_path").startswith(raw_prefix(self.profile.name)))
-        files = name_datasets(landed.select(F.col("landing_path").alias("file_path")))
-        files = files.where(is_feed_file(self.profile.name, F.col("file_path")))
+        with staged(landed.withColumnRenamed("landing_path", "file_path"), "landed") as landed:
+            files = name_datasets(landed).withColumn("status", self._why_not_loadable())
+            files, _ = store_outcomes(files, "members", [], troubled=["ignored", "unreadable"])
         load = ResumableLoad(self.profile, self._read, self.outputs, self.ledger, self.n_batches)
-        return load.run(files, run_time)
+        loads = load.run(files.where("status IS NULL").drop("status"), run_time)
+        return loads.unionByName(files.where("status IS NOT NULL").drop("collides"))
+
+    def _known(self) -> DataFrame:
+        """The landed files by the ledger. Only those that are not loaded get their ``n_bytes``."""
+        landed, loaded = self.ledger.paths(LANDED), self.ledger.paths(LOADED)
+        waiting = landed.join(loaded, "landing_path", "left_anti")
+        waiting = waiting.withColumn("n_bytes", self.zone.stored_size("landing_path")).dropna()
+        done = landed.join(loaded, "landing_path", "left_semi")
+        return waiting.unionByName(done, allowMissingColumns=True)
+
+    def _location(self) -> Column:
+        return located(self.zone.spark, self.zone.location, "file_path")
+
+    def _why_not_loadable(self) -> Column:
+        status = F.when(~F.col("file_path").endswith(self.profile.feed_suffix), "ignored")
+        if self.profile.file_format == "csv":
+            return status
+
+        def are_damaged(locations: pa.Array) -> pa.Array:
+            return pa.array([bool(one) and not is_parquet(one) for one in locations.to_pylist()])
+
+        to_check = F.when(F.col("n_bytes").isNotNull(), self._location())
+        return status.when(F.arrow_udf(are_damaged, "boolean")(to_check), "unreadable")
 
     def _read(self, files: DataFrame) -> DataFrame:
-        n_bytes = self.zone.stored_size("file_path").alias("n_bytes")
-        sized = files.select(F.col("file_path").alias("path"), n_bytes)
-        lines = read_lines(sized, self.zone.location)
-        rows = parse_lines(lines, self.profile.schema, self.profile.separator)
-        return rows.withColumnRenamed("path", "file_path")
+        return read_listed(files.select("dataset", self._location(), "n_bytes"), self.profile)

@@ -14,6 +14,10 @@ from loanlake.functions.paths import is_feed_file
 from loanlake.sources.parquet import read_stored
 
 STARTED, LOADED, FAILED = "started", "loaded", "failed"
+# Between the first two: the file's dataset is complete, and its rows are going to the table.
+APPENDING = "appending"
+# A file that a run has put into the landing zone. These entries are the zone's inventory.
+LANDED = "landed"
 # The state of an archive, entered under its location, once all its members have landed.
 UNPACKED = "unpacked"
 
@@ -36,6 +40,10 @@ class Ledger:
     def entries(self) -> DataFrame:
         return read_stored(self.spark, self.location, StructType.fromDDL(_ENTRY))
 
+    def paths(self, state: str) -> DataFrame:
+        """Each ``landing_path`` that any run has brought to a state."""
+        return self.entries().where(F.col("load_state") == state).select("landing_path").distinct()
+
     def append(self, entries: DataFrame) -> None:
         entries.to(StructType.fromDDL(_ENTRY)).write.mode("append").parquet(self.location)
 

@@ -6,14 +6,20 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from loanlake.frames import named
 from loanlake.functions.parsing import parse_month
 from loanlake.layout import LOAN, PERIOD
 from loanlake.plans.load import curate_for_load
 from loanlake.profiles import SourceProfile
 from loanlake.sinks.parquet import write_partitioned
-from loanlake.sources.delimited import count_fields, is_filled, parse_fields
+from loanlake.sources.delimited import (
+    count_fields,
+    is_filled,
+    is_number,
+    split_fields,
+    typed_fields,
+)
 from loanlake.sources.parquet import read_stored
 from loanlake.workspace import staged
 
@@ -21,26 +27,30 @@ ACCEPTED = "accepted"
 
 
 def judge_lines(lines: DataFrame, profile: SourceProfile) -> DataFrame:
-    """Add the parsed ``fields`` and a ``verdict`` to each line that is not blank.
+    """Add the declared columns and a ``verdict`` to each line that is not blank.
 
     The verdict is the first fault of ``header``, ``field_count``, ``no_loan``, ``bad_month`` and
     ``bad_number``, or else ``accepted``.
     """
-    schema = StructType([*profile.schema.fields, StructField("_damaged", StringType())])
-    parsed = parse_fields(
-        "line_text", schema, profile.separator, columnNameOfCorruptRecord="_damaged"
-    )
     fields, n_fields = F.col("fields"), count_fields(F.col("line_text"), profile.separator)
+    is_unreadable = F.lit(False)
+    for number in filter(is_number, profile.schema):
+        is_unreadable |= fields[number.name].isNotNull() & named(number.name).isNull()
     verdict = (
         F.when(fields[LOAN] == LOAN, "header")
         .when(n_fields != len(profile.schema), "field_count")
         .when(fields[LOAN].isNull(), "no_loan")
         .when(parse_month(fields[PERIOD]).isNull(), "bad_month")
-        .when(fields["_damaged"].isNotNull(), "bad_number")
+        .when(is_unreadable, "bad_number")
         .otherwise(ACCEPTED)
     )
-    filled = lines.where(is_filled("line_text"))
-    return filled.withColumn("fields", parsed).withColumn("verdict", verdict)
+    return (
+        lines.where(is_filled("line_text"))
+        .withColumn("fields", split_fields("line_text", profile.schema, profile.separator))
+        .selectExpr("*", *typed_fields("fields", profile.schema))
+        .withColumn("verdict", verdict)
+        .drop("fields")
+    )
 
 
 def load_with_quarantine(
@@ -52,18 +62,17 @@ def load_with_quarantine(
 ) -> tuple[DataFrame, DataFrame]:
     """Append accepted lines, curated, to ``dataset`` and the others to ``quarantine``.
 
-    Both outputs are returned as read back. The columns beside ``line_text``, such as file and
-    line, go into both, so that every line can be traced.
+    Both outputs are returned as read back. The columns beside ``line_text``, ``file_id`` among
+    them, go into both, so that every line can be traced.
     """
     spark = lines.sparkSession
     origin = [name for name in lines.columns if name != "line_text"]
     is_good = F.col("verdict") == ACCEPTED
-    judged = judge_lines(lines, profile).select(
-        *origin, "verdict", F.when(~is_good, F.col("line_text")).alias("line_text"), "fields.*"
-    )
+    judged = judge_lines(lines, profile)
+    judged = judged.withColumn("line_text", F.when(~is_good, F.col("line_text")))
     with staged(judged, "verdicts") as judged:
         good = judged.where(is_good).select(*origin, *profile.schema.names)
-        good = curate_for_load(good, profile, run_time)
+        good = curate_for_load(good, profile, run_time, "file_id")
         bad = judged.where(~is_good).select(*origin, "verdict", "line_text")
         write_partitioned(good, dataset, mode="append")
         bad.write.mode("append").parquet(quarantine)

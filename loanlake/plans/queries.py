@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,22 +18,26 @@ from loanlake.capture import (
     TEXT_SOURCE,
     Capture,
 )
+from loanlake.functions.dates import utc_literal
 from loanlake.functions.paths import is_feed_file
 from loanlake.functions.states import flag_counts
-from loanlake.layout import BALANCE, FEED_SCHEMA, MONTH_FOLDERS, PERIOD
+from loanlake.layout import BALANCE, FEED_SCHEMA, LOAN, MONTH_FOLDERS, PERIOD
 from loanlake.operators.archives import expand_archives
 from loanlake.operators.histories import LOAN_MONTH
 from loanlake.operators.latest import received_before
 from loanlake.operators.links import Portal
-from loanlake.operators.loan_rules import curate
+from loanlake.operators.loan_rules import curate, standard_rules
+from loanlake.operators.mapping import bundled_mapping
 from loanlake.plans import all_sources, ledger, quarantine
 from loanlake.plans.acquire import (
     acquire,
     land_archives,
+    landed_files,
     plan_landing,
     preview_downloads,
     preview_landing,
 )
+from loanlake.plans.conform import SourceRows, conform
 from loanlake.plans.incremental import CurrentRecords, MonthlyTotals, StateHistory
 from loanlake.plans.ingest import Ingest
 from loanlake.plans.ledger import LOADED, Ledger
@@ -40,6 +45,8 @@ from loanlake.plans.load import Outputs, load_deliveries, load_file, name_datase
 from loanlake.plans.maintenance import consolidate, repair_table
 from loanlake.plans.reports import store_histories
 from loanlake.plans.resumable import ResumableLoad
+from loanlake.plans.rollback import roll_back
+from loanlake.sinks.landing import as_files
 from loanlake.sinks.parquet import write_partitioned
 from loanlake.sinks.quarters import write_quarter_layout
 from loanlake.sinks.warehouse import CatalogTable
@@ -47,7 +54,7 @@ from loanlake.sources.delimited import parse_lines, split_lines
 from loanlake.sources.feeds import first_deliveries, last_deliveries
 from loanlake.sources.parquet import read_stored
 from loanlake.sources.quarters import read_delivered_quarters
-from loanlake.workspace import materialize, scratch_folder
+from loanlake.workspace import scratch_folder, staged
 
 
 def monthly_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +66,8 @@ def monthly_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     capture, location = Capture(spark, data_dir), scratch_folder(spark, "by_month")
     profile = capture.profile(TEXT_SOURCE)
     deliveries = capture.restore_feed_files()
-    raw = deliveries.only(last_deliveries(deliveries.files)).read(profile)
-    rows = profile.curate(raw.select(profile.schema.names), RUN_TIME)
+    raw = deliveries.only(last_deliveries(deliveries.files).select("file_id")).read(profile)
+    rows = profile.curate(raw, RUN_TIME, per="file_id").drop("file_id")
     write_partitioned(rows, location)
     stored = read_stored(spark, location, rows.schema)
     return stored.groupBy(*MONTH_FOLDERS).agg(F.count("*").alias("n_rows"), *flag_counts())
@@ -107,13 +114,13 @@ def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def acquire_to_landing(spark: SparkSession, data_dir: str, portal: Portal = PORTAL) -> DataFrame:
     """Land the linked archives, and list each outcome with the checksum of the stored file.
 
-    A path is ``new`` or ``existing``; an archive may have ``failed``, and a link without a download
-    is ``missing``.
+    A path is ``new``, ``existing`` or, if no file can have it, ``refused``. An archive may have
+    ``failed``, and a link without a download is ``missing``.
     """
     capture = Capture(spark, data_dir)
     zone = capture.restore_landing_zone()
     manifest = acquire(capture.table("index_pages"), capture.table("feed_archives"), zone, portal)
-    stored = zone.fingerprints(manifest.where(F.col("landing_path").isNotNull()))
+    stored = zone.fingerprints(landed_files(manifest))
     listed = ["url", "archive_id", "landing_path", "status"]
     described = manifest.select(listed).join(stored, "landing_path", "left")
     return described.select(*listed, "n_bytes", "md5")
@@ -144,10 +151,10 @@ def resume_interrupted_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     capture = Capture(spark, data_dir)
     archives, zone = capture.table("feed_archives"), capture.restore_landing_zone()
-    plan = materialize(plan_landing(expand_archives(archives), zone, TEXT_SOURCE), "plan")
-    zone.extract(archives, plan.where((F.col("status") == "new") & (F.col("pos") == 0)))
-
-    land_archives(archives, zone, TEXT_SOURCE)
+    with as_files(archives) as files:
+        with staged(plan_landing(expand_archives(files), zone, TEXT_SOURCE), "plan") as plan:
+            zone.extract(files, plan.where((F.col("status") == "new") & (F.col("pos") == 0)))
+        land_archives(files, zone, TEXT_SOURCE)
     before = capture.table("landed_files").select("landing_path", F.lit("existing").alias("origin"))
     return (
         zone.fingerprints()
@@ -191,7 +198,65 @@ def process_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     capture, outputs = Capture(spark, data_dir), Outputs.scratch(spark)
     profile = capture.profile(TEXT_SOURCE)
     load_deliveries(capture.restore_feed_files(), profile, outputs, RUN_TIME)
-    return outputs.table.read()
+    return outputs.table.read().drop("file_id")
+
+
+def load_with_per_file_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all deliveries together, under further rules that count and rank rows.
+
+    No rule mentions a file, yet each sees only its own delivery, as if that were loaded alone.
+    Returns the table with each line's file size, its loan's first month and the month's rank.
+    """
+    capture, outputs = Capture(spark, data_dir), Outputs.scratch(spark)
+    added = bundled_mapping("file_positions")
+    profile = replace(capture.profile(TEXT_SOURCE), rules=standard_rules(RUN_TIME) | added)
+    load_deliveries(capture.restore_feed_files(), profile, outputs, RUN_TIME)
+    return outputs.table.read().select("dataset", "file_id", LOAN, PERIOD, BALANCE, *added)
+
+
+def roll_back_deliveries(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 9, 1)
+) -> DataFrame:
+    """Load all deliveries, withdraw those from ``cutoff`` on, and total what both outputs hold.
+
+    The table loses just their rows, and each dataset goes back to the delivery before.
+    """
+    capture, outputs = Capture(spark, data_dir), Outputs.scratch(spark, partitioned_by="file_id")
+    profile = capture.profile(TEXT_SOURCE)
+    report = load_deliveries(capture.restore_feed_files(), profile, outputs, RUN_TIME)
+    roll_back(report, F.col("delivered_at") >= utc_literal(cutoff), outputs)
+    return (
+        outputs.read_both()
+        .groupBy("sink", "dataset", "file_id", F.col(PERIOD).alias("month"))
+        .agg(F.count("*").alias("n_rows"), F.sum(BALANCE).alias("upb"))
+    )
+
+
+def conform_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the three sources into one table of current loan months, in the same columns and units.
+
+    Within a source, the line or record that came last counts.
+    """
+    capture, table = Capture(spark, data_dir), CatalogTable.scratch(spark, "loan_months")
+
+    def curated(source: str, lines: DataFrame, per: str) -> DataFrame:
+        profile = capture.profile(source)
+        return profile.curate(parse_lines(lines, profile.schema, profile.separator), RUN_TIME, per)
+
+    feed_lines = capture.table("feed_lines")
+    feed_lines = feed_lines.join(last_deliveries(capture.table("feed_files")), "file_id")
+    feed = curated(TEXT_SOURCE, feed_lines, "file_id")
+    pools = curated(POOL_SOURCE, capture.table("pool_lines"), "file_path")
+    profile = capture.profile(PARQUET_SOURCE)
+    records = profile.curate(capture.read_input(profile), RUN_TIME)
+    from_feed, from_pools = map(bundled_mapping, ("shared_from_feed", "shared_from_pools"))
+    sources = [
+        SourceRows(TEXT_SOURCE, feed, from_feed, ["delivered_at", "file_id", "line_id"]),
+        SourceRows(POOL_SOURCE, pools, from_pools, ["file_path", "line_id"]),
+        SourceRows(PARQUET_SOURCE, records, from_feed, ["received_at", "record_id"]),
+    ]
+    conform(sources, table)
+    return table.read()
 
 
 def process_parquet_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +287,7 @@ def load_configured_source(spark: SparkSession, data_dir: str) -> DataFrame:
     capture, outputs = Capture(spark, data_dir), Outputs.scratch(spark)
     profile = capture.profile(POOL_SOURCE)
     load_deliveries(capture.restore_pool_files(), profile, outputs, RUN_TIME)
-    return outputs.table.read().drop("dataset")
+    return outputs.table.read().drop("dataset", "file_id")
 
 
 def load_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,7 +318,7 @@ def replace_redelivered_datasets(spark: SparkSession, data_dir: str) -> DataFram
     again = last_deliveries(deliveries.files).join(first, "file_id", "left_anti")
     load_deliveries(deliveries.only(first), profile, outputs, RUN_TIME)
     load_deliveries(deliveries.only(again), profile, outputs, NEXT_RUN_TIME)
-    return outputs.datasets.read(outputs.table.read().schema)
+    return outputs.datasets.read(outputs.table.read().schema).drop("file_id")
 
 
 def backfill_quarter_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,7 +329,8 @@ def backfill_quarter_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     capture, location = Capture(spark, data_dir), scratch_folder(spark, "by_quarter")
     profile = capture.profile(TEXT_SOURCE)
-    rows = profile.curate(read_delivered_quarters(capture.restore_feed_files(), profile), RUN_TIME)
+    raw = read_delivered_quarters(capture.restore_feed_files(), profile)
+    rows = profile.curate(raw, RUN_TIME, per="file_path").drop("file_path")
     write_quarter_layout(rows, profile, location)
     return read_stored(spark, location, rows.schema)
 
@@ -294,7 +360,7 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     progress = scratch_folder(spark, "ledger")
 
     def read(some: DataFrame) -> DataFrame:
-        return deliveries.only(some).read(profile)
+        return deliveries.only(some.select("dataset", "file_id")).read(profile)
 
     with suppress(_Stopped):
         stopping = _StoppingLedger(spark, progress)

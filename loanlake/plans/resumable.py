@@ -9,14 +9,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.frames import among_values
-from loanlake.functions.paths import dataset_name
-from loanlake.plans.ledger import FAILED, LOADED, STARTED, Ledger, new_run_id
-from loanlake.plans.load import Outputs, curated_once
+from loanlake.frames import in_range_of, named, unused_name
+from loanlake.plans.ledger import APPENDING, FAILED, LOADED, STARTED, Ledger, new_run_id
+from loanlake.plans.load import Outputs, curate_for_load, curated_once
 from loanlake.plans.outcomes import store_outcomes
 from loanlake.profiles import SourceProfile
 from loanlake.tasks import spread
-from loanlake.workspace import materialize, utc_now
+from loanlake.workspace import staged, utc_now
 
 _COPIES_PER_BLOCK = 100_000
 
@@ -25,9 +24,10 @@ _COPIES_PER_BLOCK = 100_000
 class ResumableLoad:
     """Loads each file exactly once, however often and wherever earlier runs stopped.
 
-    ``read`` turns a frame of files into their raw rows, each with its ``file_path``. The ledger
-    gets a ``started`` entry before a file is written and a ``loaded`` entry after. A file with
-    only the first may be in the table in full or in part, so just its absent rows are appended.
+    ``read`` turns a frame of files into their raw rows, each with its ``dataset``. The ledger gets
+    an entry before a file's dataset is written, before its rows are appended, and after that. An
+    append that was cut off is finished from the dataset, which holds the very rows that were being
+    sent. No rule runs twice, so one that reads the clock or draws a number doubles nothing.
     Progress is recorded after each of ``n_batches`` shares of the files. Runs must not overlap.
     """
 
@@ -47,24 +47,29 @@ class ResumableLoad:
             self._plan(files), "files", ["loaded", "resumed", "skipped"], ["collision"]
         )
         pending = report.where(F.col("status").isin("loaded", "resumed"))
+        if counts["resumed"] and self.outputs.table.exists():
+            cut_off, pending = pending.where("was_appending"), pending.where("NOT was_appending")
+            if not cut_off.isEmpty():
+                self._finish_append(cut_off)
+                self.ledger.record(cut_off, LOADED, run_id)
+
         for number in range(self.n_batches):
             batch = pending.where(F.pmod(F.xxhash64("file_path"), F.lit(self.n_batches)) == number)
             # Even a first run without files leaves a table for its readers.
-            if not (batch.isEmpty() and self.outputs.table.exists()):
-                self.ledger.record(batch, STARTED, run_id)
-                try:
-                    self._load(batch, run_time, counts["resumed"] > 0)
-                except Exception:
-                    self.ledger.record(batch, FAILED, run_id)
-                    raise
-                self.ledger.record(batch, LOADED, run_id)
-        return report
+            if not (self.outputs.table.exists() and batch.isEmpty()):
+                self._load(batch, run_time, run_id)
+        return report.drop("was_appending")
 
     def _plan(self, files: DataFrame) -> DataFrame:
+        state = F.col("load_state")
         tried = (
             self.ledger.entries()
+            .where(state.isin(STARTED, APPENDING, LOADED))
             .groupBy(F.col("landing_path").alias("file_path"))
-            .agg(F.bool_or(F.col("load_state") == LOADED).alias("is_loaded"))
+            .agg(
+                F.bool_or(state == LOADED).alias("is_loaded"),
+                F.max(F.struct("run_id", (state == APPENDING).alias("got_there"))).alias("last"),
+            )
         )
         status = (
             F.when(F.col("is_loaded"), "skipped")
@@ -72,41 +77,58 @@ class ResumableLoad:
             .when(F.col("is_loaded").isNotNull(), "resumed")
             .otherwise("loaded")
         )
-        planned = files.join(tried, "file_path", "left").withColumn("status", status)
-        return planned.drop("collides", "is_loaded")
-
-    def _load(self, batch: DataFrame, run_time: datetime, any_resumed: bool) -> None:
-        table, name = self.outputs.table, dataset_name("file_path").alias("dataset")
-        raw = self.read(batch).select(name, *self.profile.schema.names)
-        with curated_once(raw, self.profile, run_time) as rows:
-            self.outputs.datasets.replace(rows, batch)
-            if any_resumed and table.exists():
-                in_doubt = batch.where(F.col("status") == "resumed").select("dataset")
-                table.write(_absent_rows(rows, table.read(), materialize(in_doubt, "in_doubt")))
-            else:
-                table.write(rows)
-
-
-def _absent_rows(rows: DataFrame, stored: DataFrame, in_doubt: DataFrame) -> DataFrame:
-    """``rows`` less those that an earlier attempt at the datasets in doubt has already stored.
-
-    Copies are counted, so lines that a file repeats stay repeated. The run time is left out of
-    the comparison, because it differs between attempts.
-    """
-    compared = [name for name in rows.columns if name != "processing_date"]
-    stamps = [F.max(name).alias(name) for name in rows.columns if name not in compared]
-    offered = rows.withColumn("_copies", F.lit(1))
-    held = stored.drop("processing_date").withColumn("_copies", F.lit(-1))
+        return (
+            files.join(tried, "file_path", "left")
+            .withColumns({"status": status, "was_appending": F.expr("last.got_there IS TRUE")})
+            .drop("collides", "is_loaded", "last")
+        )
+
+    def _load(self, batch: DataFrame, run_time: datetime, run_id: int) -> None:
+        self.ledger.record(batch, STARTED, run_id)
+        try:
+            with curated_once(self.read(batch), self.profile, run_time, "dataset") as rows:
+                self.outputs.datasets.replace(rows, batch)
+                self.ledger.record(batch, APPENDING, run_id)
+                self.outputs.table.write(rows)
+        except Exception:
+            self.ledger.record(batch, FAILED, run_id)
+            raise
+        self.ledger.record(batch, LOADED, run_id)
+
+    def _finish_append(self, files: DataFrame) -> None:
+        """Append the rows of the files' datasets that the table lacks.
+
+        Names and run times narrow the table's scan to the files of the attempt. Counting settles a
+        dataset that arrived whole or not at all; only the others are compared row by row.
+        """
+        schema = curate_for_load(self.read(files).limit(0), self.profile, None, "dataset").schema
+        rows = _of_datasets(self.outputs.datasets.read(schema), files)
+        rows = rows.where(in_range_of(files, "dataset"))
+        marks = [name for name in ("dataset", "processing_date") if name in schema.names]
+        stored = _of_datasets(self.outputs.table.read().where(in_range_of(rows, *marks)), files)
+
+        offered, held = (side.groupBy("dataset").count() for side in (rows, stored))
+        counts = offered.join(held.toDF("dataset", "held"), "dataset", "left")
+        with staged(counts, "appended") as counts:
+            unsent, partly = counts.where("held IS NULL"), counts.where("held != count")
+            rest = _absent_rows(_of_datasets(rows, partly), _of_datasets(stored, partly))
+            self.outputs.table.write(_of_datasets(rows, unsent).unionByName(rest))
+
+
+def _of_datasets(rows: DataFrame, names: DataFrame) -> DataFrame:
+    return rows.join(names.select("dataset"), "dataset", "left_semi")
+
+
+def _absent_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """``rows`` less the stored ones. Copies are counted, so repeated lines stay repeated."""
+    copies = unused_name([*rows.columns, *stored.columns], "_copies")
     shortfall = (
-        offered.unionByName(held, allowMissingColumns=True)
-        .where(among_values(in_doubt, F.col("dataset")))
-        .join(in_doubt, "dataset", "left_semi")
-        .groupBy(*compared)
-        .agg(F.sum("_copies").alias("_copies"), *stamps)
-        .where(F.col("_copies") > 0)
+        rows.withColumn(copies, F.lit(1))
+        .unionByName(stored.withColumn(copies, F.lit(-1)), allowMissingColumns=True)
+        .groupBy(*map(named, rows.columns))
+        .agg(F.sum(copies).alias(copies))
     )
-    certain = rows.join(in_doubt, "dataset", "left_anti")
-    return certain.unionByName(_repeated(shortfall, "_copies"))
+    return _repeated(shortfall.where(F.col(copies) > 0), copies)
 
 
 def _repeated(frame: DataFrame, times: str) -> DataFrame:

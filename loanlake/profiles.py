@@ -16,18 +16,20 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from loanlake.functions.paths import FEED_SUFFIX
 from loanlake.layout import DECLARED_TYPES, FEED_COLUMNS
 from loanlake.operators.latest import first_per_key
 from loanlake.operators.loan_rules import RULE_INPUTS, curate
 from loanlake.operators.mapping import MappingError, Rule, apply_mapping, parse_mapping
 from loanlake.storage import read_document
 
-FORMATS = ("csv", "parquet")
+# The formats, each with what the names of its files end in unless a profile says otherwise.
+FORMATS = {"csv": FEED_SUFFIX, "parquet": ".parquet"}
 DEFAULT_SEPARATOR = "|"
 STANDARD_MAPPING = '"standard"'
 STANDARD_SCHEMA = json.dumps({name: {"type": kind} for name, kind in FEED_COLUMNS.items()})
 
-_MAX_SOURCES = 10_000
+_OPTIONS = ("file_format", "separator", "suffix", "input_pattern", "output_pattern", "date_range")
 
 
 class ProfileError(ValueError):
@@ -70,58 +72,79 @@ def read_schema(location: str) -> StructType:
 
 @dataclass(frozen=True)
 class SourceProfile:
-    """How to read and curate one source. ``rules`` of ``None`` means the standard loan rules."""
+    """How to read and curate one source. ``rules`` of ``None`` means the standard loan rules.
+
+    Of the files in its archives, those that end in ``suffix`` are loaded; an empty one means all.
+    """
 
     name: str
     schema: StructType
     rules: Mapping[str, Rule] | None = None
     file_format: str = "csv"
     separator: str = DEFAULT_SEPARATOR
+    suffix: str | None = None
     input_pattern: str | None = None
     output_pattern: str | None = None
-    years: range | None = None
+    date_range: Mapping[str, int] | None = None
 
     def __post_init__(self) -> None:
-        if self.file_format not in FORMATS:
+        if str(self.file_format) not in FORMATS:
             raise ProfileError(
                 "unsupported_format",
-                f"Source {self.name!r} has format {self.file_format!r}; use one of {FORMATS}",
+                f"Source {self.name!r} has format {self.file_format!r}; use {' or '.join(FORMATS)}",
             )
         if not isinstance(self.separator, str) or not self.separator:
             raise ProfileError("bad_options", f"Source {self.name!r} has no usable separator")
 
+    @property
+    def feed_suffix(self) -> str:
+        return FORMATS[self.file_format] if self.suffix is None else str(self.suffix)
+
+    @property
+    def years(self) -> range:
+        """The years of ``date_range``, which only the jobs that use it ask for."""
+        try:
+            return range(self.date_range["start"], self.date_range["end"] + 1)
+        except (KeyError, TypeError) as error:
+            message = f"Source {self.name!r} needs a date_range with the years start and end"
+            raise ProfileError("bad_options", message) from error
+
     @classmethod
     def from_documents(
-        cls, name: str, options: Mapping[str, Any], schema_doc: str, mapping_doc: str
+        cls, name: str, options: Mapping[str, Any] | str, schema_doc: str, mapping_doc: str
     ) -> SourceProfile:
-        """Build a profile from its options and the text of its schema and mapping documents."""
+        """Build a profile from its options, or their JSON, and its schema and mapping documents.
+
+        The first fault is raised, in the order: schema, format and other options, mapping.
+        """
         schema = parse_schema(schema_doc)
-        settings = {
-            key: options[key]
-            for key in ("file_format", "separator", "input_pattern", "output_pattern")
-            if options.get(key) is not None
-        }
-        readable = cls(name, schema, **settings)
-        return replace(readable, rules=_rules(mapping_doc), years=_years(options.get("date_range")))
+        options = _options(options) if isinstance(options, str) else options
+        settings = {key: options[key] for key in _OPTIONS if options.get(key) is not None}
+        return replace(cls(name, schema, **settings), rules=_rules(mapping_doc))
 
     @classmethod
     def from_row(cls, row: Row) -> SourceProfile:
         """Build a profile from a row of a profile table."""
-        try:
-            options = dict(json.loads(row.options_doc))
-        except (TypeError, ValueError) as error:
-            raise ProfileError("bad_options", "The options are not a JSON object") from error
-        return cls.from_documents(row.source_name, options, row.schema_doc, row.mapping_doc)
+        return cls.from_documents(row.source_name, row.options_doc, row.schema_doc, row.mapping_doc)
 
-    def curate(self, raw: DataFrame, run_time: datetime | None = None) -> DataFrame:
-        """Apply the source's rules to its raw rows."""
+    def curate(
+        self, raw: DataFrame, run_time: datetime | None = None, per: str | None = None
+    ) -> DataFrame:
+        """Apply the source's rules to its raw rows, separately for each value of column ``per``."""
         if self.rules is not None:
-            return apply_mapping(raw, self.rules)
+            return apply_mapping(raw, self.rules, per)
         if absent := sorted(set(RULE_INPUTS) - {name.lower() for name in raw.columns}):
             raise MappingError(f"The standard rules need {absent}, which {self.name!r} lacks")
         return curate(raw, run_time)
 
 
+def _options(document: str) -> Mapping[str, Any]:
+    try:
+        return dict(json.loads(document))
+    except (TypeError, ValueError) as error:
+        raise ProfileError("bad_options", "The options are not a JSON object") from error
+
+
 def _rules(document: str) -> Mapping[str, Rule] | None:
     if document.strip() == STANDARD_MAPPING:
         return None
@@ -131,20 +154,9 @@ def _rules(document: str) -> Mapping[str, Rule] | None:
         raise ProfileError("bad_mapping", str(error)) from error
 
 
-def _years(span: Mapping[str, int] | None) -> range | None:
-    if span is None:
-        return None
-    try:
-        return range(span["start"], span["end"] + 1)
-    except (KeyError, TypeError) as error:
-        raise ProfileError("bad_options", "date_range needs the years start and end") from error
-
-
 def effective_profiles(profiles: DataFrame) -> list[Row]:
     """The row that counts for each source of a profile table: its lowest ``profile_id``."""
-    rows = first_per_key(profiles, ["source_name"], ["profile_id"]).take(_MAX_SOURCES + 1)
-    if len(rows) > _MAX_SOURCES:
-        raise ValueError(f"A profile table may configure at most {_MAX_SOURCES} sources")
+    rows = first_per_key(profiles, ["source_name"], ["profile_id"]).collect()
     return sorted(rows, key=lambda row: row.profile_id)
 
 

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+from typing import BinaryIO
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanlake.functions.paths import raw_prefix
 from loanlake.layout import FEED_COLUMNS, FEED_SCHEMA, LOAN, PERIOD
-from loanlake.operators.archives import expand_archives
+from loanlake.operators.archives import expand_archives, revisit
 from loanlake.operators.ranking import with_rows_before
 from loanlake.plans.acquire import claim_paths
 from loanlake.profiles import SourceProfile
-from loanlake.sources.delimited import count_fields, is_filled, parse_fields
+from loanlake.sinks.landing import as_files
+from loanlake.sources.delimited import count_fields, is_filled, split_fields, with_parsed
+from loanlake.storage import CHUNK_BYTES
 from loanlake.workspace import materialize
 
 
@@ -58,7 +64,7 @@ def redelivery_diff(files: DataFrame, lines: DataFrame) -> DataFrame:
 
     texts = (
         lines.join(_comparisons(files), "file_id")
-        .withColumn("key", parse_fields("line_text", StructType([FEED_SCHEMA[n] for n in key])))
+        .withColumn("key", split_fields("line_text", StructType([FEED_SCHEMA[n] for n in key])))
         .groupBy(F.col("newer_id").alias("file_id"), "file_path", "key")
         .agg(last_line(~is_newer).alias("old"), last_line(is_newer).alias("new"))
     )
@@ -67,7 +73,8 @@ def redelivery_diff(files: DataFrame, lines: DataFrame) -> DataFrame:
     differing = [F.when(in_both & ~old[name].eqNullSafe(new[name]), name) for name in FEED_COLUMNS]
     return (
         texts.where(~old.eqNullSafe(new))
-        .withColumns({side: parse_fields(side, FEED_SCHEMA) for side in ("old", "new")})
+        .transform(with_parsed, "old", "old", FEED_SCHEMA)
+        .transform(with_parsed, "new", "new", FEED_SCHEMA)
         .where(~old.eqNullSafe(new))
         .withColumns({"change": change, "changed_columns": F.array_compact(F.array(*differing))})
         .select("file_id", "key.*", "file_path", "change", "changed_columns")
@@ -96,37 +103,40 @@ def landing_audit(archives: DataFrame, landed: DataFrame, source: str) -> DataFr
     checksums settle most paths. Only archives with a member longer than its landed file are
     opened again, to see whether the file is its beginning.
     """
-    expected = claim_paths(expand_archives(archives).where(~F.col("failed")), source).select(
-        "landing_path", "archive_id", "pos", "sha256", F.col("n_bytes").alias("expected_bytes")
-    )
     actual = landed.where(F.col("landing_path").startswith(raw_prefix(source))).select(
         "landing_path",
         F.octet_length("file_bytes").cast("bigint").alias("landed_bytes"),
         F.sha2("file_bytes", 256).alias("landed_sha256"),
     )
-    paths = materialize(expected.join(actual, "landing_path", "full"), "audit")
-
-    shorter = paths.where(F.col("landed_bytes") < F.col("expected_bytes"))
-    reopened = archives.join(shorter, "archive_id", "left_semi")
-    beginning = F.substring("content", 1, F.col("landed_bytes").cast("int"))
-    truncated = (
-        expand_archives(reopened, with_content=True)
-        .select("archive_id", "pos", "content")
-        .join(shorter, ["archive_id", "pos"])
-        .select("landing_path", (F.sha2(beginning, 256) == F.col("landed_sha256")).alias("is_cut"))
-    )
+    place = ["landing_path", "archive_id", "part", "part_pos"]
+    with as_files(archives) as files:
+        expected = claim_paths(expand_archives(files).where(~F.col("failed")), source)
+        expected = expected.select(*place, "sha256", F.col("n_bytes").alias("expected_bytes"))
+        paths = materialize(expected.join(actual, "landing_path", "full"), "audit")
+        shorter = paths.where("landed_bytes < expected_bytes").select(*place, "landed_bytes")
+        beginnings = revisit(files, shorter, _beginning, "landing_path string, beginning string")
+        beginnings = materialize(beginnings, "beginnings")
     status = (
         F.when(F.col("landed_bytes").isNull(), "not_landed")
         .when(F.col("expected_bytes").isNull(), "orphan")
         .when(F.col("sha256") == F.col("landed_sha256"), "same")
-        .when(F.col("is_cut"), "truncated")
+        .when(F.col("beginning") == F.col("landed_sha256"), "truncated")
         .otherwise("different")
     )
-    return paths.join(truncated, "landing_path", "left").select(
+    return paths.join(beginnings, "landing_path", "left").select(
         "landing_path", status.alias("status"), "archive_id", "expected_bytes", "landed_bytes"
     )
 
 
+def _beginning(content: BinaryIO, landing_path: str, landed_bytes: int) -> Iterator[tuple]:
+    """The checksum of as many of a member's first bytes as have landed."""
+    digest = hashlib.sha256()
+    while chunk := content.read(min(landed_bytes, CHUNK_BYTES)):
+        digest.update(chunk)
+        landed_bytes -= len(chunk)
+    yield landing_path, digest.hexdigest()
+
+
 def reconcile_outputs(both: DataFrame) -> DataFrame:
     """Compare the datasets with the table, by dataset and month; see ``Outputs.read_both``.
 
@@ -135,7 +145,7 @@ def reconcile_outputs(both: DataFrame) -> DataFrame:
     """
     in_table = F.col("sink") == "table"
     n_dataset, n_table = F.col("dataset_rows"), F.col("table_rows")
-    distinct_rows = both.groupBy(*both.drop("sink").columns).agg(
+    distinct_rows = both.groupBy(*both.drop("sink", "file_id").columns).agg(
         F.count_if(~in_table).alias("dataset_rows"), F.count_if(in_table).alias("table_rows")
     )
     status = (

@@ -1,4 +1,7 @@
-"""The Spark settings that suit these jobs. A value that a session already has always stands."""
+"""The Spark settings that suit these jobs.
+
+Only ``open_session`` applies the speed settings, and a value that a session already has stands.
+"""
 
 from __future__ import annotations
 

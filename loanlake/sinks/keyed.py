@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from loanlake.frames import among_values, empty_frame
+from loanlake.frames import empty_frame, in_periods_of, in_range_of
 from loanlake.sinks.parquet import replace_folders
 from loanlake.sources.parquet import read_stored
 from loanlake.storage import Folder
@@ -18,7 +18,7 @@ from loanlake.workspace import staged
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A partitioned table whose rows are replaced by key. A key must keep to one folder."""
+    """A table in folders by period, whose rows are replaced by key. A key keeps to one folder."""
 
     spark: SparkSession
     location: str
@@ -33,7 +33,7 @@ class KeyedTable:
 
     def folders_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the folders that ``rows`` fall into; other folders are not scanned."""
-        return self.read(rows.schema).where(among_values(rows, F.concat_ws("/", *self.folders)))
+        return self.read(rows.schema).where(in_periods_of(rows, F.concat_ws("/", *self.folders)))
 
     def upsert(self, rows: DataFrame) -> None:
         """Put ``rows`` in place of all stored rows with their keys.
@@ -66,6 +66,12 @@ class BatchLog:
         """Whether the batch was written completely."""
         return Folder(self.spark, self.location).exists(f"batch_id={batch_id}/_SUCCESS")
 
+    def last(self) -> int | None:
+        """The greatest number of a batch that was written completely."""
+        names = (path for path, _ in Folder(self.spark, self.location).entries())
+        numbers = [int(name.partition("=")[2]) for name in names if name.startswith("batch_id=")]
+        return next(filter(self.has, sorted(numbers, reverse=True)), None)
+
     def read(self, schema: StructType) -> DataFrame:
         """The rows of all batches, with their ``batch_id``."""
         numbered = StructType([*schema.fields, StructField("batch_id", IntegerType())])
@@ -79,6 +85,49 @@ class BatchLog:
         return self.read(schema).where(F.col("batch_id") < batch_id).drop("batch_id")
 
 
+class ChangeLog:
+    """A table to which each batch adds only its own changes. They are resolved when it is read.
+
+    ``resolve`` reduces any changes, of the DDL ``schema``, to those that still stand. ``compact``
+    stores that outcome, so that readers can start from it; run it now and then.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str,
+        resolve: Callable[[DataFrame], DataFrame],
+    ):
+        self._changes = BatchLog(spark, f"{location}/changes")
+        self._snapshots = BatchLog(spark, f"{location}/snapshots")
+        self._schema, self._resolve = StructType.fromDDL(schema), resolve
+
+    def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store a batch's changes, in place of any that it stored before, and return them."""
+        return self._changes.write(batch_id, rows.to(self._schema))
+
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table, or what it was ``before`` a batch; with ``keys``, only their rows."""
+        start = self._snapshots.last() or 0
+        changes = self._changes.read(self._schema).where(F.col("batch_id") >= start)
+        if before is not None:
+            if before < start:
+                raise ValueError(f"Batch {before} has been compacted, and cannot be repeated")
+            changes = changes.where(F.col("batch_id") < before)
+        rows = changes.drop("batch_id").union(self._snapshots.batch(start, self._schema))
+        if keys is not None:
+            rows = rows.where(in_range_of(keys, *keys.columns))
+            rows = rows.join(keys, keys.columns, "left_semi")
+        return self._resolve(rows).select(self._schema.names)
+
+    def compact(self) -> None:
+        """Fold all batches into one snapshot, but for the last, which may yet be repeated."""
+        last = self._changes.last() or 0
+        if last > (self._snapshots.last() or 0):
+            self._snapshots.write(last, self.read(before=last))
+
+
 @dataclass(frozen=True)
 class BatchState:
     """State handed from each batch to the next, for batches numbered 0, 1, 2 and so on.

@@ -3,17 +3,40 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.operators.archives import UnpackLimits, archive_tasks, walk_members
-from loanlake.sinks.raw_files import UNFINISHED_PREFIX, FileWriter
-from loanlake.sources.files import fingerprint_files, list_files
+from loanlake.operators.archives import UnpackLimits, revisit
+from loanlake.sinks.raw_files import UNFINISHED_PREFIX, FileWriter, write_files
+from loanlake.sources.files import fingerprint_files, list_files, located
 from loanlake.storage import Folder
-from loanlake.tasks import flat_map
+from loanlake.workspace import passing_folder
+
+_CONCURRENT_LOOKUPS = 16
+
+
+@contextmanager
+def as_files(archives: DataFrame) -> Iterator[DataFrame]:
+    """Archives with a ``location``, which can be joined without moving their bytes.
+
+    Those in ``zip_bytes`` cells are copied to scratch space for the length of the block.
+    """
+    if "zip_bytes" not in archives.columns:
+        yield archives
+        return
+    spark, has_bytes = archives.sparkSession, F.col("zip_bytes").isNotNull()
+    path = F.col("archive_id").cast("string").alias("path")
+    with passing_folder(spark, "archives") as folder:
+        payloads = archives.where(has_bytes).select(path, F.col("zip_bytes").alias("content"))
+        write_files(payloads, folder)
+        location = F.when(has_bytes, located(spark, folder, path))
+        yield archives.withColumn("location", location).drop("zip_bytes")
 
 
 @dataclass(frozen=True)
@@ -28,41 +51,42 @@ class LandingZone:
         complete = files.where(~F.col("path").startswith(UNFINISHED_PREFIX))
         return complete.withColumnRenamed("path", "landing_path")
 
-    def stored_size(self, landing_path: Column | str) -> Column:
-        """The size of the file at a landing path, or null without one.
+    def probe(self, landing_path: Column | str) -> Column:
+        """A struct of the ``n_bytes`` of the file at a path, or else any ``obstacle`` to one.
 
-        Executors look up each path, so the cost follows the number of paths asked about and not
-        the size of the zone.
+        Executors look up many paths at once, so the cost follows the number of paths asked about
+        and not the size of the zone.
         """
         folder = Folder(self.spark, self.location)
+        layout = pa.struct({"n_bytes": pa.int64(), "obstacle": pa.string()})
+
+        def probe_all(paths: pa.Array) -> pa.Array:
+            with ThreadPoolExecutor(_CONCURRENT_LOOKUPS) as pool:
+                return pa.array(pool.map(folder.probe, paths.to_pylist()), layout)
 
-        def sizes(paths: pa.Array) -> pa.Array:
-            return pa.array([folder.size(path) for path in paths.to_pylist()], pa.int64())
+        probe = F.arrow_udf(probe_all, "n_bytes bigint, obstacle string").asNondeterministic()
+        return probe(landing_path)
 
-        return F.arrow_udf(sizes, "bigint").asNondeterministic()(landing_path)
+    def stored_size(self, landing_path: Column | str) -> Column:
+        """The size of the file at a landing path, or null without one."""
+        return self.probe(landing_path)["n_bytes"]
 
     def fingerprints(self, files: DataFrame | None = None) -> DataFrame:
         """``landing_path``, ``n_bytes`` and ``md5`` of the given files as stored, or of all."""
         files = self.listing() if files is None else files
-        paths = files.select(F.col("landing_path").alias("path"))
-        return fingerprint_files(paths, self.location).withColumnRenamed("path", "landing_path")
+        found = fingerprint_files(files.select(F.col("landing_path").alias("path")), self.location)
+        return found.select(F.col("path").alias("landing_path"), "n_bytes", "md5")
 
-    def extract(self, archives: DataFrame, members: DataFrame, overwrite: bool = False) -> int:
-        """Write members, as ``expand_archives`` found them, each to its ``landing_path``.
+    def extract(self, files: DataFrame, members: DataFrame, overwrite: bool = False) -> int:
+        """Write members, as ``expand_archives`` found them in ``files``, to their ``landing_path``.
 
-        Bytes go straight from the archive to the file within one task, which gets the paths of
-        one part. Returns the number of files written.
+        Bytes go straight from the archive to the file. Returns the number of files written.
         """
-        targets = F.map_from_entries(F.collect_list(F.struct("part_pos", "landing_path")))
-        wanted = members.groupBy("archive_id", "part").agg(targets.alias("targets"))
-        work = archive_tasks(archives.join(wanted, "archive_id"), "targets").drop("archive_id")
-        limits = self.limits
+        members = members.select("archive_id", "part", "part_pos", "landing_path")
         with FileWriter(self.spark, self.location, overwrite) as writer:
 
-            def extract(archive: bytes | str, part: int, targets: list[tuple]) -> Iterator[tuple]:
-                paths = dict(targets)
-                for pos, (_, content) in enumerate(walk_members(archive, limits, part)):
-                    if pos in paths and writer.put(paths[pos], content):
-                        yield (paths[pos],)
+            def land(content: BinaryIO, landing_path: str) -> Iterator[tuple]:
+                if writer.put(landing_path, content):
+                    yield (landing_path,)
 
-            return flat_map(work, extract, "landing_path string").count()
+            return revisit(files, members, land, "landing_path string", self.limits).count()

@@ -104,7 +104,7 @@ def sink_quarter_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw quarterly files as Parquet in ``year=/quarter=`` folders, and total each."""
     capture, location = Capture(spark, data_dir), scratch_folder(spark, "by_quarter")
     profile = capture.profile(TEXT_SOURCE)
-    rows = read_delivered_quarters(capture.restore_feed_files(), profile)
+    rows = read_delivered_quarters(capture.restore_feed_files(), profile).drop("file_path")
     write_quarter_layout(rows, profile, location)
     stored = read_stored(spark, location, rows.schema)
     return stored.groupBy("year", "quarter").agg(_n_rows(), _upb())

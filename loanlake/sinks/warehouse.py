@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -12,18 +14,25 @@ from pyspark.sql.types import StructField, StructType
 
 from loanlake.session import isolate_appends
 from loanlake.sinks.parquet import checked_mode
+from loanlake.sinks.partitions import swap_partitions
 from loanlake.storage import Folder
-from loanlake.workspace import scratch_folder, unique_name
+from loanlake.workspace import passing_folder, scratch_folder, unique_name
+
+_MERGING_FORMATS = ("parquet", "orc")
 
 
 @dataclass(frozen=True)
 class CatalogTable:
-    """A named table in the session's catalog, created on first use."""
+    """A named table in the session's catalog, created on first use.
+
+    With ``partitioned_by``, the rows with one value in that column can be taken out again.
+    """
 
     spark: SparkSession
     name: str
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    partitioned_by: str | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str = "warehouse") -> CatalogTable:
@@ -44,15 +53,25 @@ class CatalogTable:
         On an append the table gains the columns it lacks, and the rows get null for those they
         lack, so a mapping can change between loads.
         """
-        options = dict(self.options)
+        options, folders = dict(self.options), [self.partitioned_by] if self.partitioned_by else []
         if checked_mode(mode) == "append":
             isolate_appends(rows.sparkSession)
             options.pop("path", None)
             if self.exists():
                 rows = self._aligned(rows)
             else:
-                self._create(rows.schema)
-        rows.write.format(self.format).options(**options).mode(mode).saveAsTable(self.name)
+                self._create(rows.schema, f"PARTITIONED BY ({folders[0]})" if folders else "")
+        rows.write.saveAsTable(self.name, self.format, mode, folders or None, **options)
+
+    def withdraw(self, values: DataFrame) -> None:
+        """Take out the partitions that ``values`` name. No other is read or rewritten."""
+        if not self.partitioned_by:
+            raise ValueError(f"{self.name} has no partitions to withdraw")
+        table = {"name": self.name}
+        details = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON", table)
+        location = json.loads(details.first()[0])["location"]
+        swap_partitions(location, values.select(self.partitioned_by), write=None)
+        self.spark.sql("REPAIR TABLE IDENTIFIER(:name) DROP PARTITIONS", table)
 
     def _aligned(self, rows: DataFrame) -> DataFrame:
         absent = _missing(self.read().schema, rows.schema)
@@ -110,8 +129,8 @@ class ConnectorTable:
     """A table outside the catalog, reached through a Spark connector such as ``jdbc``.
 
     ``options`` name the destination in the connector's own terms. With ``staging``, rows are
-    first stored there as Parquet: the remote side sees nothing until all of them have been
-    computed, and a retried task sends the very same rows.
+    kept there as Parquet while they are sent: the remote side sees nothing until all of them have
+    been computed, and a retried task sends the very same rows.
     """
 
     spark: SparkSession
@@ -129,16 +148,19 @@ class ConnectorTable:
         return True
 
     def read(self) -> DataFrame:
-        return self.spark.read.format(self.format).options(**self.options).load()
+        """The table. Where it consists of files, it has the columns of all of them."""
+        options = {"mergeSchema": "true"} if self.format in _MERGING_FORMATS else {}
+        return self.spark.read.format(self.format).options(**options | dict(self.options)).load()
 
     def write(self, rows: DataFrame, mode: str = "append") -> None:
         checked_mode(mode)
         isolate_appends(self.spark)
-        if self.staging:
-            staged = f"{self.staging}/{unique_name('batch')}"
-            rows.write.parquet(staged)
-            rows = self.spark.read.schema(rows.schema).parquet(staged)
-        rows.write.format(self.format).options(**self.options).mode(mode).save()
+        with ExitStack() as folders:
+            if self.staging:
+                batch = folders.enter_context(passing_folder(self.spark, "batch", self.staging))
+                rows.write.parquet(batch)
+                rows = self.spark.read.schema(rows.schema).parquet(batch)
+            rows.write.format(self.format).options(**self.options).mode(mode).save()
 
 
 WarehouseTable = CatalogTable | ConnectorTable

@@ -1,8 +1,9 @@
 """Delimited text, from files or from a column of lines.
 
-Both ways use Spark's CSV parser in its permissive mode. An empty field or an unreadable number is
-null and its row stays; short lines are padded and extra fields dropped; double quotes protect a
-separator; blank lines give no row; and a header line is data like any other.
+Every reader gives lines, which Spark's CSV parser splits into fields. An empty field or an
+unreadable number is null and its row stays; short lines are padded and extra fields dropped; double
+quotes protect a separator; lines of nothing but spaces give no row; and a header line is data like
+any other. Numbers are checked as text first, since the JVM would also read ``12d`` or ``0x1p3``.
 """
 
 from __future__ import annotations
@@ -11,13 +12,17 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
+from loanlake.frames import quoted, unused_name
+from loanlake.functions.parsing import AMOUNT_FORM
 from loanlake.profiles import DEFAULT_SEPARATOR
 
 # Inside a quoted field of a comma-separated file, a doubled quote stands for one quote.
 DOUBLED_QUOTES = {"escape": '"'}
 
+_NUMBER_FORMS = {IntegerType(): r"\A[+-]?[0-9]+\z", DoubleType(): AMOUNT_FORM}
+
 
 def read_delimited(
     spark: SparkSession,
@@ -26,7 +31,7 @@ def read_delimited(
     separator: str = DEFAULT_SEPARATOR,
 ) -> DataFrame:
     """Read headerless text files by position into the declared columns."""
-    return spark.read.schema(schema).options(sep=separator, mode="PERMISSIVE").csv(paths)
+    return parse_lines(spark.read.schema("line_text string").text(paths), schema, separator)
 
 
 def read_inferred(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -56,21 +61,49 @@ def count_fields(line: Column, separator: str = DEFAULT_SEPARATOR) -> Column:
     return (separators / len(separator.encode()) + 1).cast("int")
 
 
-def parse_fields(
+def split_fields(
     line: Column | str, schema: StructType, separator: str = DEFAULT_SEPARATOR, **options: str
 ) -> Column:
-    """One line as a struct of the declared columns."""
-    return F.from_csv(line, schema.toDDL(), {"sep": separator, "mode": "PERMISSIVE", **options})
+    """One line as a struct of the declared columns, with the numbers still as text."""
+    columns = [
+        f"{quoted(one.name)} {'string' if is_number(one) else one.dataType.simpleString()}"
+        for one in schema
+    ]
+    return F.from_csv(line, ", ".join(columns), {"sep": separator, "mode": "PERMISSIVE", **options})
+
+
+def is_number(column: StructField) -> bool:
+    return column.dataType in _NUMBER_FORMS
+
+
+def typed_fields(fields: str, schema: StructType) -> list[str]:
+    """The SQL of the declared columns, given the name of a result of ``split_fields``."""
+
+    def typed(column: StructField) -> str:
+        text, kind = f"{fields}.{quoted(column.name)}", column.dataType
+        if not is_number(column):
+            return text
+        number = f"try_cast({text} AS {kind.simpleString()})"
+        return f"CASE WHEN {text} RLIKE r'{_NUMBER_FORMS[kind]}' THEN {number} END"
+
+    return [f"{typed(column)} AS {quoted(column.name)}" for column in schema]
+
+
+def with_parsed(frame: DataFrame, name: str, line: str, schema: StructType) -> DataFrame:
+    """Add the line in a column as a struct of the declared columns. A null line gives null."""
+    typed = F.expr(f"struct({', '.join(typed_fields(name, schema))})")
+    split = frame.withColumn(name, split_fields(line, schema))
+    return split.withColumn(name, F.when(F.col(name).isNotNull(), typed))
 
 
 def parse_lines(
     lines: DataFrame, schema: StructType, separator: str = DEFAULT_SEPARATOR, **options: str
 ) -> DataFrame:
     """Replace ``line_text`` by the declared columns. Other columns pass through."""
-    others = [name for name in lines.columns if name != "line_text"]
-    fields = parse_fields("line_text", schema, separator, **options)
+    others = [quoted(name) for name in lines.columns if name != "line_text"]
+    fields = unused_name(lines.columns, "fields")
     return (
         lines.where(is_filled("line_text"))
-        .select(*others, fields.alias("_fields"))
-        .select(*others, "_fields.*")
+        .select(*others, split_fields("line_text", schema, separator, **options).alias(fields))
+        .selectExpr(*others, *typed_fields(fields, schema))
     )

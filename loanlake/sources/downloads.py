@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from loanlake.functions.dates import from_instant
 from loanlake.operators.ranking import with_rows_before
 from loanlake.sinks.raw_files import UNFINISHED_PREFIX, FileWriter
-from loanlake.sources.files import list_files
+from loanlake.sources.files import list_files, located
 from loanlake.sources.web import Fetcher, FetchError
 from loanlake.storage import qualified
 from loanlake.tasks import flat_map
-from loanlake.workspace import materialize, utc_now
+from loanlake.workspace import materialize, staged, utc_now
 
 
 def saved_pages(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -49,9 +49,8 @@ def crawl(urls: DataFrame, fetcher: Fetcher = Fetcher()) -> DataFrame:
 def archive_files(spark: SparkSession, location: str) -> DataFrame:
     """``archive_id`` and ``location`` of every file below a folder; ids follow the names."""
     files = list_files(spark, location).where(~F.col("path").startswith(UNFINISHED_PREFIX))
-    located = F.concat(F.lit(f"{qualified(spark, location)}/"), "path").alias("location")
-    listing = materialize(files.select(located), "archives")
-    return with_rows_before(listing, "archive_id", [], ["location"])
+    with staged(files.select(located(spark, location, "path")), "archives") as listing:
+        return with_rows_before(listing, "archive_id", [], ["location"])
 
 
 def download(
@@ -67,7 +66,8 @@ def download(
     with FileWriter(spark, location, overwrite=refresh) as writer:
 
         def fetch(url: str) -> Iterator[tuple]:
-            path = hashlib.sha256(url.encode()).hexdigest()
+            name = hashlib.sha256(url.encode()).hexdigest()
+            path = f"{name[:3]}/{name}"
             try:
                 if refresh or not writer.has(path):
                     fetcher.fetch(url, partial(writer.put, path))

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.streaming import DataStreamReader
 
 from loanlake.operators.latest import first_per_key
 from loanlake.profiles import SourceProfile
-from loanlake.sources.delimited import read_delimited
-
-_MAX_PRUNING_IDS = 10_000
+from loanlake.sources.delimited import parse_lines, read_delimited
+from loanlake.sources.files import is_bookkeeping, located, read_lines
+from loanlake.sources.parquet import read_parquet_files
+from loanlake.storage import Folder
+from loanlake.tasks import flat_map, spread
 
 
 def read_source(spark: SparkSession, profile: SourceProfile, *paths: str) -> DataFrame:
@@ -22,9 +25,16 @@ def read_source(spark: SparkSession, profile: SourceProfile, *paths: str) -> Dat
     return read_delimited(spark, list(paths), profile.schema, profile.separator)
 
 
-def with_file_id(schema: StructType) -> StructType:
-    """A feed's schema followed by the folder column of a delivery store."""
-    return StructType([*schema.fields, StructField("file_id", LongType())])
+def read_listed(files: DataFrame, profile: SourceProfile) -> DataFrame:
+    """Replace each file's ``location`` and ``n_bytes`` by its raw rows; other columns stay."""
+    if profile.file_format == "parquet":
+        return read_parquet_files(files.drop("n_bytes"), if_none=profile.schema)
+    return parse_lines(read_lines(files), profile.schema, profile.separator)
+
+
+def delivered_lines(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
+    """``line_text`` and ``file_id`` of everything in a store of deliveries."""
+    return reader.schema("line_text string, file_id bigint").text(location)
 
 
 def first_deliveries(files: DataFrame) -> DataFrame:
@@ -55,13 +65,17 @@ class Deliveries:
     def read(self, profile: SourceProfile) -> DataFrame:
         """The deliveries' raw rows, each with the columns of its delivery.
 
-        A short list of deliveries prunes the scan to their folders; the join alone handles a
-        list of any length.
+        Executors go from each delivery to its folder, so no other folder is even listed, and the
+        rows take part in no join.
         """
         spark = self.files.sparkSession
-        rows = read_delimited(spark, self.location, with_file_id(profile.schema), profile.separator)
-        listed = self.files.select("file_id").take(_MAX_PRUNING_IDS + 1)
-        if len(listed) > _MAX_PRUNING_IDS:
-            return self.files.join(rows, "file_id")
-        wanted = F.col("file_id").isin([delivery.file_id for delivery in listed])
-        return F.broadcast(self.files).join(rows.where(wanted), "file_id")
+        store, place = Folder(spark, self.location), self.files.columns.index("file_id")
+
+        def parts(*delivery: object) -> Iterator[tuple]:
+            found = store.files(f"file_id={delivery[place]}")
+            return ((*delivery, *part) for part in found if not is_bookkeeping(part[0]))
+
+        schema = f"{self.files.schema.toDDL()}, location string, n_bytes bigint"
+        listed = flat_map(spread(self.files, "file_id"), parts, schema)
+        listed = listed.withColumn("location", located(spark, self.location, "location"))
+        return read_listed(listed, profile)

@@ -1,101 +1,152 @@
 """Whole files, listed and read by the executors.
 
-Spark's file sources pass over empty files and names that start with ``_`` or ``.``, and they need
-the list of paths in one process. Here the list is a frame with a relative ``path`` per file, so
-it can be joined and filtered first and may be of any length.
+Spark's file sources pass over empty files and names that start with ``_`` or ``.``, take brackets
+for patterns, and need the list of paths in one process. Here the list is a frame, so it can be
+joined and filtered first and may be of any length.
 """
 
 from __future__ import annotations
 
 import hashlib
 import io
+import re
 from codecs import BOM_UTF8
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from fnmatch import fnmatchcase
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.sources.delimited import split_lines
-from loanlake.storage import CHUNK_BYTES, Folder
+from loanlake.storage import CHUNK_BYTES, Folder, locate, qualified
 from loanlake.tasks import flat_map, spread
 
 SPLIT_BYTES = 16 << 20
 
 _FOLDERS_TO_SHARE = 32
+_LISTING = "path string, n_bytes bigint"
+_COMPRESSED = (".gz", ".bz2", ".zst")
+_BOOKKEEPING = ("_SUCCESS", "_temporary", "_metadata", "_common_metadata")
+_FIRST_WILDCARD = re.compile(r"/[^/]*[*?[]")
 
 
-def list_files(spark: SparkSession, location: str) -> DataFrame:
+def located(spark: SparkSession, folder: str, path: Column | str) -> Column:
+    """The full ``location`` of a path that is relative to a folder."""
+    return F.concat(F.lit(qualified(spark, folder).rstrip("/") + "/"), path).alias("location")
+
+
+def list_files(spark: SparkSession, location: str, patterns: Sequence[str] = ()) -> DataFrame:
     """``path`` and ``n_bytes`` of every file below a folder, which need not exist.
 
-    One task descends until the tree branches widely; the branches are then listed in parallel.
+    The first names of a path have to match the ``patterns``, one each. One task descends until the
+    tree branches widely; the branches are then listed in parallel.
     """
     folder = Folder(spark, location)
 
-    def list_top(_: int) -> Iterator[tuple]:
-        waiting = deque([""])
-        while 0 < len(waiting) < _FOLDERS_TO_SHARE:
+    def walk(start: str, most_waiting: float) -> Iterator[tuple]:
+        waiting = deque([start])
+        while 0 < len(waiting) < most_waiting:
             for path, n_bytes in folder.entries(waiting.popleft()):
-                if n_bytes is None:
+                names = path.split("/")
+                if not all(map(fnmatchcase, names, patterns)):
+                    continue
+                if n_bytes is None and len(waiting) < most_waiting:
                     waiting.append(path)
-                else:
+                elif n_bytes is None or len(names) >= len(patterns):
                     yield path, n_bytes
         yield from ((path, None) for path in waiting)
 
-    def list_branch(path: str, n_bytes: int | None) -> list[tuple]:
-        return folder.entries(path, recursive=True) if n_bytes is None else [(path, n_bytes)]
+    def list_branch(path: str, n_bytes: int | None) -> Iterator[tuple]:
+        return walk(path, float("inf")) if n_bytes is None else [(path, n_bytes)]
 
-    schema = "path string, n_bytes bigint"
-    top = flat_map(spark.range(1, numPartitions=1), list_top, schema)
-    return flat_map(spread(top, "path"), list_branch, schema).where(F.col("n_bytes").isNotNull())
+    top = flat_map(spark.range(1, numPartitions=1), lambda _: walk("", _FOLDERS_TO_SHARE), _LISTING)
+    return flat_map(spread(top, "path"), list_branch, _LISTING)
 
 
-def read_files(files: DataFrame, location: str) -> DataFrame:
-    """``path`` and ``content`` of the listed files. A cell holds at most 2 GiB."""
-    folder = Folder(files.sparkSession, location)
+def is_bookkeeping(path: str) -> bool:
+    """Whether a file below a folder of parts is a writer's marker, checksum or unfinished work."""
+    return any(name.startswith(".") or name in _BOOKKEEPING for name in path.split("/"))
 
-    def read(path: str) -> Iterator[tuple]:
-        with folder.open(path) as stream:
-            yield path, stream.read()
 
-    return flat_map(spread(files.select("path"), "path"), read, "path string, content binary")
+def find_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """``location`` and ``n_bytes`` of the data files that the paths stand for.
+
+    A path that exists means that file or folder, whatever its name. Any other is a pattern with
+    ``*``, ``?`` and ``[...]``, or else raises ``FileNotFoundError``.
+    """
+
+    def find(path: str) -> DataFrame:
+        root = qualified(spark, path).rstrip("/")
+        parent, _, name = root.rpartition("/")
+        beside, patterns = Folder(spark, f"{parent}/"), []
+        if (n_bytes := beside.probe(name)[0]) is not None:
+            return spark.range(1, numPartitions=1).select(F.lit(root), F.lit(n_bytes).cast("long"))
+        if not beside.exists(name):
+            if not (wildcard := _FIRST_WILDCARD.search(root)):
+                raise FileNotFoundError(f"{path} does not exist")
+            root, patterns = root[: wildcard.start()], root[wildcard.start() + 1 :].split("/")
+
+        def data_file(found: str, n_bytes: int) -> list[tuple]:
+            return [] if is_bookkeeping(found) else [(f"{root}/{found}", n_bytes)]
+
+        return flat_map(list_files(spark, f"{root}/", patterns), data_file, _LISTING)
+
+    return reduce(DataFrame.union, map(find, paths)).toDF("location", "n_bytes")
 
 
 def fingerprint_files(files: DataFrame, location: str) -> DataFrame:
-    """``path``, ``n_bytes`` and ``md5`` of the listed files, which may be of any size."""
+    """``path``, ``n_bytes``, ``md5``, ``sha256`` and the first four bytes, ``head``, of each file.
+
+    Files are read in chunks, so they may be of any size.
+    """
     folder = Folder(files.sparkSession, location)
 
     def fingerprint(path: str) -> Iterator[tuple]:
-        digest = hashlib.md5(usedforsecurity=False)
+        md5, sha256, head = hashlib.md5(usedforsecurity=False), hashlib.sha256(), b""
         with folder.open(path) as stream:
             while chunk := stream.read(CHUNK_BYTES):
-                digest.update(chunk)
-            yield path, stream.tell(), digest.hexdigest()
+                head = head or chunk[:4]
+                md5.update(chunk)
+                sha256.update(chunk)
+            yield path, stream.tell(), md5.hexdigest(), sha256.hexdigest(), head
 
-    schema = "path string, n_bytes bigint, md5 string"
+    schema = f"{_LISTING}, md5 string, sha256 string, head binary"
     return flat_map(spread(files.select("path"), "path"), fingerprint, schema)
 
 
-def read_lines(files: DataFrame, location: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """``path`` and ``line_text`` of each line of the files listed with ``path`` and ``n_bytes``.
+def _texts(location: str, start: int, split_bytes: int) -> Iterator[bytes]:
+    """The lines that start in one byte range of a file, or all lines of a compressed one."""
+    system, path = locate(location)
+    is_compressed = path.endswith(_COMPRESSED)
+    opened = system.open_input_stream(path) if is_compressed else system.open_input_file(path)
+    with io.BufferedReader(opened) as stream:
+        wanted, mark = split_bytes, b"" if start else BOM_UTF8
+        if start:
+            stream.seek(start - 1)
+            wanted -= len(stream.readline()) - 1
+        while wanted > 0 and (text := stream.read(wanted)):
+            yield (text if text.endswith(b"\n") else text + stream.readline()).removeprefix(mark)
+            wanted, mark = split_bytes if is_compressed else 0, b""
 
-    Files are cut into byte ranges, so one large file occupies many tasks. A line belongs to the
-    range in which it starts.
-    """
-    folder = Folder(files.sparkSession, location)
 
-    def read(path: str, start: int) -> Iterator[tuple]:
-        with io.BufferedReader(folder.open(path)) as stream:
-            if start:
-                stream.seek(start - 1)
-                stream.readline()
-            text = stream.read(max(start + split_bytes - stream.tell(), 0))
-            if text and not text.endswith(b"\n"):
-                text += stream.readline()
-        yield path, text if start else text.removeprefix(BOM_UTF8)
-
-    starts = F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(split_bytes))
-    ranges = files.where(F.col("n_bytes") > 0).select("path", F.explode(starts).alias("start"))
-    texts = flat_map(spread(ranges, "path", "start"), read, "path string, text binary")
-    lines = texts.select("path", F.explode(split_lines(F.col("text"))).alias("line_text"))
+def read_lines(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Replace each file's ``location`` and ``n_bytes`` by one ``line_text`` per line.
+
+    Other columns pass through, so the lines need no join to learn about their file. Files are cut
+    into byte ranges, and one large file occupies many tasks unless it is compressed.
+    """
+    others = files.drop("location", "n_bytes")
+
+    def read(location: str, start: int, *values: object) -> Iterator[tuple]:
+        return ((text, *values) for text in _texts(location, start, split_bytes))
+
+    is_compressed = F.concat(F.lit("."), F.substring_index("location", ".", -1)).isin(*_COMPRESSED)
+    last = F.when(is_compressed, 0).otherwise(F.greatest(F.col("n_bytes") - 1, F.lit(0)))
+    starts = F.explode(F.sequence(F.lit(0), last, F.lit(split_bytes))).alias("start")
+    ranges = files.where(F.col("n_bytes") > 0).select("location", starts, *others.columns)
+    schema = others.select(F.lit(None).cast("binary").alias("text"), "*").schema.toDDL()
+    texts = flat_map(spread(ranges, "location", "start"), read, schema)
+    lines = texts.select(*others.columns, F.explode(split_lines(F.col("text"))).alias("line_text"))
     return lines.where(F.col("line_text") != "")

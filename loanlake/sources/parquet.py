@@ -1,16 +1,23 @@
-"""Reading Parquet datasets that lie in month folders."""
+"""Reading Parquet: datasets that lie in month folders, and files that a frame lists."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loanlake.frames import empty_frame
 from loanlake.layout import MONTH_FOLDERS
-from loanlake.storage import Folder
+from loanlake.storage import Folder, open_file
+from loanlake.tasks import flat_map, spread
+
+_ROWS_PER_BATCH = 10_000
 
 
 def read_stored(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
@@ -35,3 +42,62 @@ def read_month_range(spark: SparkSession, location: str, first: date, last: date
     month = F.col("reporting_year") * 100 + F.col("reporting_month")
     in_range = month.between(first.year * 100 + first.month, last.year * 100 + last.month)
     return read_monthly(spark, location).where(in_range)
+
+
+def is_parquet(location: str) -> bool:
+    """Whether a file has a footer that can be read."""
+    with open_file(location) as stream:
+        try:
+            pq.read_metadata(stream)
+        except pa.ArrowInvalid:
+            return False
+    return True
+
+
+def _common_schema(files: DataFrame) -> StructType | None:
+    """The columns of all files together. Only the distinct schemas leave the executors."""
+
+    def schema_of(location: str) -> Iterator[tuple]:
+        with open_file(location) as stream:
+            yield (pq.read_schema(stream).remove_metadata().serialize().to_pybytes(),)
+
+    found = flat_map(spread(files.select("location"), "location"), schema_of, "schema binary")
+    distinct = sorted(found.distinct().collect())
+    schemas = [pa.ipc.read_schema(pa.py_buffer(one)) for (one,) in distinct]
+    if not schemas:
+        return None
+    merged = pa.unify_schemas(schemas, promote_options="permissive")
+    return from_arrow_schema(merged, prefer_timestamp_ntz=True).toNullable()
+
+
+def read_parquet_files(files: DataFrame, if_none: StructType) -> DataFrame:
+    """Replace each file's ``location`` by its rows, one task per row group; other columns stay.
+
+    Unlike Spark's own reader, this takes files of any name and any number of them. A column that
+    only some files have is null in the others. Without files, the columns are those of ``if_none``.
+    """
+    others, columns = files.drop("location"), _common_schema(files) or if_none
+    schema = StructType([*others.schema.fields, *columns.fields])
+    layout, stored = to_arrow_schema(schema), to_arrow_schema(columns)
+
+    def count_groups(locations: pa.Array) -> pa.Array:
+        counts = []
+        for location in locations.to_pylist():
+            with open_file(location) as stream:
+                counts.append(range(pq.read_metadata(stream).num_row_groups))
+        return pa.array(counts, pa.list_(pa.int32()))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for location, group, *values in (row for batch in batches for row in zip(*batch.columns)):
+            with open_file(location.as_py()) as stream:
+                for rows in pq.ParquetFile(stream).iter_batches(_ROWS_PER_BATCH, [group.as_py()]):
+                    found = dict(zip(rows.schema.names, rows.columns))
+                    arrays = [pa.repeat(value, len(rows)) for value in values] + [
+                        found.get(one.name, pa.nulls(len(rows))).cast(one.type, safe=False)
+                        for one in stored
+                    ]
+                    yield pa.record_batch(arrays, schema=layout)
+
+    group = F.explode(F.arrow_udf(count_groups, "array<int>")("location")).alias("row_group")
+    groups = spread(files, "location").select("location", group, *others.columns)
+    return spread(groups, "location", "row_group").mapInArrow(read, schema)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.frames import empty_frame
-from loanlake.functions.paths import last_segment, scanned_path
+from loanlake.functions.paths import last_segment, literal_glob, scanned_path
 from loanlake.profiles import ProfileError, SourceProfile
 from loanlake.sources.feeds import Deliveries, last_deliveries, read_source
 
@@ -20,7 +20,7 @@ def _name_pieces(profile: SourceProfile) -> list[str]:
     """The pattern's file name, cut into its two placeholders and the text between them."""
     name = (profile.input_pattern or "").rpartition("/")[2]
     pieces = re.split(r"(\{year\}|\{quarter\})", name)
-    if profile.years is None or any(pieces.count(slot) != 1 for slot in _SLOTS):
+    if not profile.date_range or any(pieces.count(slot) != 1 for slot in _SLOTS):
         raise ProfileError(
             "bad_options",
             f"Source {profile.name!r} needs a date_range, and an input_pattern whose file name "
@@ -37,7 +37,7 @@ def _name_glob(profile: SourceProfile) -> str:
     pieces = _name_pieces(profile)
     years = ",".join(f"{year:04d}" for year in profile.years)
     slots = {"{year}": f"{{{years}}}", "{quarter}": "[1-4]"}
-    return "".join(slots.get(piece, re.sub(r"[][*?{}\\]", r"\\\g<0>", piece)) for piece in pieces)
+    return "".join(slots.get(piece, literal_glob(piece)) for piece in pieces)
 
 
 def in_quarter_range(frame: DataFrame, file_name: Column, profile: SourceProfile) -> DataFrame:
@@ -52,9 +52,10 @@ def in_quarter_range(frame: DataFrame, file_name: Column, profile: SourceProfile
 
 
 def read_delivered_quarters(deliveries: Deliveries, profile: SourceProfile) -> DataFrame:
-    """Read the last delivery of every path in the range, in whichever folder it lies."""
+    """Read the last delivery of every ``file_path`` in the range, in whichever folder it lies."""
     chosen = in_quarter_range(last_deliveries(deliveries.files), last_segment("file_path"), profile)
-    return deliveries.only(chosen).read(profile).select("year", "quarter", *profile.schema.names)
+    chosen = chosen.select("file_id", "file_path", "year", "quarter")
+    return deliveries.only(chosen).read(profile).drop("file_id")
 
 
 def read_quarter_range(
@@ -63,7 +64,7 @@ def read_quarter_range(
     """Read the range's files from a folder in one scan. Absent quarters are no error.
 
     ``folder`` may be a glob and defaults to the pattern's own. A quarter may be one file or a
-    folder of parts with the file's name.
+    folder of parts with the file's name; either way that is its rows' ``file_path``.
     """
     name = _name_glob(profile)
     folder = folder or profile.input_pattern.rpartition("/")[0] or "."
@@ -72,6 +73,8 @@ def read_quarter_range(
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return in_quarter_range(empty_frame(spark, profile.schema), F.lit(""), profile)
-    matched = F.regexp_extract(scanned_path(), rf".*/({_name_regex(profile)})(?:/|\z)", 1)
-    return in_quarter_range(rows, matched, profile)
+        rows, file_path = empty_frame(spark, profile.schema), F.lit("")
+    else:
+        file_path = F.regexp_extract(scanned_path(), rf"(.*/{_name_regex(profile)})(?:/|\z)", 1)
+    rows = rows.withColumn("file_path", file_path)
+    return in_quarter_range(rows, last_segment("file_path"), profile)

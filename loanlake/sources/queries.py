@@ -14,9 +14,9 @@ from loanlake.layout import FEED_COLUMNS, FEED_SCHEMA, TERMS_COLUMNS
 from loanlake.operators.archives import take_stock
 from loanlake.profiles import DEFAULT_SEPARATOR
 from loanlake.sinks.parquet import write_partitioned
-from loanlake.sources.delimited import read_delimited, read_inferred
-from loanlake.sources.feeds import with_file_id
-from loanlake.sources.files import list_files, read_files
+from loanlake.sources.delimited import parse_lines, read_inferred
+from loanlake.sources.feeds import delivered_lines
+from loanlake.sources.files import fingerprint_files, list_files
 from loanlake.sources.parquet import read_month_range
 from loanlake.sources.quarters import read_delivered_quarters
 from loanlake.workspace import scratch_folder
@@ -31,7 +31,7 @@ def scan_delimited(
     unreadable values, because one bad line must not hold up a quarter's data.
     """
     location = Capture(spark, data_dir).restore_feed_files().location
-    rows = read_delimited(spark, location, with_file_id(FEED_SCHEMA), separator)
+    rows = parse_lines(delivered_lines(spark.read, location), FEED_SCHEMA, separator)
     return rows.select("file_id", *FEED_COLUMNS)
 
 
@@ -41,7 +41,7 @@ def scan_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     Their layout appears nowhere in the code: a new feed takes a document, not a release.
     """
     capture = Capture(spark, data_dir)
-    return capture.read_input(capture.profile(POOL_SOURCE))
+    return capture.read_input(capture.profile(POOL_SOURCE)).drop("file_id")
 
 
 def scan_source(spark: SparkSession, data_dir: str, source: str = PARQUET_SOURCE) -> DataFrame:
@@ -50,7 +50,7 @@ def scan_source(spark: SparkSession, data_dir: str, source: str = PARQUET_SOURCE
     rows = capture.read_input(capture.profile(source))
     if rows is None:
         raise ValueError(f"The capture holds no input of source {source!r}")
-    return rows
+    return rows.drop("file_id")
 
 
 def scan_parquet(
@@ -84,7 +84,7 @@ def scan_quarter_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the quarterly files of the configured years, with year and quarter from their names."""
     capture = Capture(spark, data_dir)
     profile = capture.profile(TEXT_SOURCE)
-    return read_delivered_quarters(capture.restore_feed_files(), profile)
+    return read_delivered_quarters(capture.restore_feed_files(), profile).drop("file_path")
 
 
 def scan_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +94,6 @@ def scan_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     is spent on unpacking.
     """
     location = Capture(spark, data_dir).restore_archives()
-    downloads = read_files(list_files(spark, location), location).select(
-        F.substring_index("path", ".", 1).cast("bigint").alias("archive_id"),
-        F.col("content").alias("zip_bytes"),
-    )
-    return take_stock(downloads)
+    files = fingerprint_files(list_files(spark, location), location)
+    archive_id = F.substring_index("path", ".", 1).cast("bigint")
+    return take_stock(files.withColumn("archive_id", archive_id))

@@ -10,6 +10,7 @@ import errno
 import os
 import posixpath
 import re
+from collections.abc import Iterator
 from typing import BinaryIO
 
 from pyarrow import fs
@@ -79,26 +80,55 @@ class Folder:
         target = self.resolve(path) if path else self.base
         return self.system.get_file_info(target).type != fs.FileType.NotFound
 
-    def size(self, path: str | None) -> int | None:
-        """The size of a file; ``None`` if there is none, or cannot be one, at that path."""
-        if not stays_inside(path) or "\0" in path:
-            return None
-        try:
-            entry = self.system.get_file_info(self.resolve(path))
-        except OSError as error:
-            if error.errno != errno.ENAMETOOLONG:
-                raise
-            return None
-        return entry.size if entry.is_file else None
+    def _entry(self, path: str | None) -> fs.FileInfo:
+        """What lies at a path. Nothing does where no file system would accept the path."""
+        if stays_inside(path) and "\0" not in path:
+            try:
+                return self.system.get_file_info(self.resolve(path))
+            except OSError as error:
+                if error.errno != errno.ENAMETOOLONG:
+                    raise
+        return fs.FileInfo("", fs.FileType.NotFound)
+
+    def probe(self, path: str | None) -> tuple[int | None, str | None]:
+        """The size of the file at a path, or else what keeps one from being written there."""
+        entry = self._entry(path)
+        if entry.is_file:
+            return entry.size, None
+        if entry.type == fs.FileType.Directory:
+            return None, "a folder has this name"
+        while entry.type == fs.FileType.NotFound and stays_inside(path):
+            path = posixpath.dirname(path)
+            entry = self._entry(path)
+        return None, f"{path!r} is a file, not a folder" if entry.is_file else None
 
     def open(self, path: str) -> BinaryIO:
         return self.system.open_input_file(self.resolve(path))
 
-    def entries(self, path: str = "", recursive: bool = False) -> list[tuple[str, int | None]]:
-        """Relative path and size of what lies below ``path``. Folders have no size."""
-        target = self.resolve(path) if path else self.base
-        selector = fs.FileSelector(target, allow_not_found=True, recursive=recursive)
-        return [
-            (entry.path[len(self.base) + 1 :], entry.size if entry.is_file else None)
-            for entry in self.system.get_file_info(selector)
-        ]
+    def entries(self, path: str = "") -> Iterator[tuple[str, int | None]]:
+        """Relative path and size of what lies directly in a folder. Folders have no size.
+
+        A disk or mounted share is listed as a stream. Other stores return one folder at a time.
+        """
+        target, prefix = (self.resolve(path), f"{path}/") if path else (self.base, "")
+        if not isinstance(self.system, fs.LocalFileSystem):
+            for entry in self.system.get_file_info(fs.FileSelector(target, allow_not_found=True)):
+                yield prefix + entry.base_name, entry.size if entry.is_file else None
+        elif os.path.isdir(target):
+            with os.scandir(target) as found:
+                for entry in found:
+                    yield prefix + entry.name, entry.stat().st_size if entry.is_file() else None
+
+    def files(self, path: str = "") -> Iterator[tuple[str, int]]:
+        """Relative path and size of every file below a folder."""
+        for entry, n_bytes in self.entries(path):
+            yield from self.files(entry) if n_bytes is None else [(entry, n_bytes)]
+
+    def move_folder(self, source: str, target: str) -> None:
+        """Move a folder, if it is there. An object store has to move it file by file."""
+        if self.system.type_name not in ("local", "hdfs"):
+            for path, _ in self.files(source):
+                self.system.move(self.resolve(path), self.resolve(target + path[len(source) :]))
+        elif self.exists(source):
+            self.system.create_dir(posixpath.dirname(self.resolve(target)))
+            self.system.move(self.resolve(source), self.resolve(target))

@@ -7,6 +7,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from loanlake.sinks.keyed import ChangeLog
+
 
 class StreamJob(ABC):
     """A job that keeps its progress and results below ``location``.
@@ -31,3 +33,23 @@ class StreamJob(ABC):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         writer = stream.writeStream.trigger(**self._trigger)
         return writer.option("checkpointLocation", f"{self.location}/progress")
+
+
+class LoggedJob(StreamJob):
+    """A job whose state is a ``ChangeLog`` of ``SCHEMA``, so a batch's writes follow its size."""
+
+    SCHEMA: str
+
+    @property
+    def log(self) -> ChangeLog:
+        return ChangeLog(self.spark, f"{self.location}/state", self.SCHEMA, self.resolve)
+
+    @abstractmethod
+    def resolve(self, changes: DataFrame) -> DataFrame:
+        """Reduce rows of ``SCHEMA``, from any batches, to one per key."""
+
+    def log_batch(self, changes: DataFrame, batch_id: int) -> None:
+        self.log.write(batch_id, self.resolve(changes))
+
+    def read(self) -> DataFrame:
+        return self.log.read()

@@ -4,27 +4,28 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from loanlake.functions.dates import to_instant
+from loanlake.frames import empty_frame, in_periods_of, in_range_of
+from loanlake.functions.dates import to_instant, week_start
 from loanlake.functions.paths import is_feed_file
 from loanlake.layout import MONTH_FOLDERS
 from loanlake.operators.archives import expand_archives
-from loanlake.operators.latest import first_per_key
 from loanlake.plans.acquire import plan_landing
 from loanlake.plans.ledger import LOADED
 from loanlake.plans.load import curate_for_load, curated_once
 from loanlake.profiles import SourceProfile
-from loanlake.sinks.keyed import BatchLog
-from loanlake.sinks.landing import LandingZone
+from loanlake.sinks.keyed import BatchLog, KeyedTable
+from loanlake.sinks.landing import LandingZone, as_files
 from loanlake.sinks.parquet import replace_folders
 from loanlake.sinks.warehouse import CatalogTable
-from loanlake.sources.feeds import with_file_id
-from loanlake.sources.parquet import read_stored
+from loanlake.sources.delimited import parse_lines
+from loanlake.sources.feeds import delivered_lines
 from loanlake.streaming.base import StreamJob
+from loanlake.workspace import staged
 
 
 class FeedLoader(StreamJob):
@@ -49,15 +50,17 @@ class FeedLoader(StreamJob):
 
     def watch(self, deliveries: str) -> DataFrame:
         """The raw rows of the text files that appear below ``<deliveries>/file_id=<id>``."""
-        reader = self.spark.readStream.schema(with_file_id(self.profile.schema))
-        return reader.options(sep=self.profile.separator, mode="PERMISSIVE").csv(deliveries)
+        lines = delivered_lines(self.spark.readStream, deliveries)
+        return parse_lines(lines, self.profile.schema, self.profile.separator)
 
     def start(self, raw: DataFrame) -> StreamingQuery:
-        self.table.create_for_batches(curate_for_load(raw, self.profile, self.run_time).schema)
+        no_rows = empty_frame(self.spark, raw.schema)
+        schema = curate_for_load(no_rows, self.profile, None, "file_id").schema
+        self.table.create_for_batches(schema)
         return self._writer(raw).foreachBatch(self.load_batch).start()
 
     def load_batch(self, raw: DataFrame, batch_id: int) -> None:
-        with curated_once(raw, self.profile, self.run_time) as rows:
+        with curated_once(raw, self.profile, self.run_time, "file_id") as rows:
             self.table.write_batch(rows, batch_id)
             numbered = rows.withColumn("batch_id", F.lit(batch_id))
             replace_folders(numbered, self.dataset, [*MONTH_FOLDERS, "batch_id"])
@@ -88,13 +91,14 @@ class ArchiveLander(StreamJob):
         return self._writer(archives).foreachBatch(self.land_batch).start()
 
     def land_batch(self, archives: DataFrame, batch_id: int) -> None:
-        if not self._manifests.has(batch_id):
-            members = expand_archives(archives, limits=self.zone.limits)
-            members = members.join(archives.select("archive_id", "fetched_at"), "archive_id")
-            manifest = plan_landing(members, self.zone, self.source, ("fetched_at",))
-            self._manifests.write(batch_id, manifest.select(self._schema.names))
-        manifest = self._manifests.batch(batch_id, self._schema)
-        self.zone.extract(archives, manifest.where(F.col("status") == "new"))
+        with as_files(archives) as files:
+            if not self._manifests.has(batch_id):
+                members = expand_archives(files, limits=self.zone.limits)
+                members = members.join(files.select("archive_id", "fetched_at"), "archive_id")
+                manifest = plan_landing(members, self.zone, self.source, ("fetched_at",))
+                self._manifests.write(batch_id, manifest.select(self._schema.names))
+            manifest = self._manifests.batch(batch_id, self._schema)
+            self.zone.extract(files, manifest.where(F.col("status") == "new"))
 
     def read(self) -> DataFrame:
         """The manifests of all batches, failed archives and their reasons included."""
@@ -104,50 +108,63 @@ class ArchiveLander(StreamJob):
 class LoadLatency(StreamJob):
     """Matches landed text files with their loads, to find those not loaded within a day.
 
-    A file is logged as overdue when it lands, and a load within the day supersedes that verdict.
-    An outer join would hold back the newest files until later ones move the watermark.
+    ``verdicts`` holds one row per file, in folders by the week of its landing. It is ``overdue``
+    while the file has no load in time, which is final once ``due_at`` has passed. A batch rewrites
+    only the weeks whose verdicts it changes. Either stream may run ahead of the other.
     """
 
     _VERDICT = (
         "landing_path string, landed_at timestamp_ntz, loaded_at timestamp_ntz, "
-        "wait_seconds bigint, overdue boolean"
+        "wait_seconds bigint, overdue boolean, due_at timestamp_ntz, week date"
     )
-
-    def start(
-        self, landed: DataFrame, ledger: DataFrame, source: str, lateness: str = "1 day"
-    ) -> StreamingQuery:
-        """``lateness`` is how far out of order either stream may arrive."""
-        files = (
-            landed.where(is_feed_file(source, F.col("landing_path")))
-            .select("landing_path", "landed_at", to_instant(F.col("landed_at")).alias("landed"))
-            .withWatermark("landed", lateness)
-        )
-        loads = (
-            ledger.where(F.col("load_state") == LOADED)
-            .select(
-                F.col("landing_path").alias("loaded_path"),
-                F.col("logged_at").alias("loaded_at"),
-                to_instant(F.col("logged_at")).alias("loaded"),
-            )
-            .withWatermark("loaded", lateness)
-        )
-        # Spark drops old state by the bounds on the instants. It adds days to those in local
-        # time, where one may have 23 hours, so the exact bound is the one on the UTC times.
-        in_time = F.expr(
-            "loaded >= landed AND loaded <= landed + INTERVAL 26 HOURS "
-            "AND loaded_at <= landed_at + INTERVAL 24 HOURS"
-        )
-        same_file = F.col("loaded_path") == F.col("landing_path")
-        wait = (F.unix_micros("loaded") - F.unix_micros("landed")) / 1_000_000
-        matched = files.join(loads, same_file & in_time).select(
-            "landing_path", "landed_at", "loaded_at", F.floor(wait).alias("wait_seconds")
-        )
-        verdicts = matched.unionByName(files.drop("landed"), allowMissingColumns=True)
-        verdicts = verdicts.withColumn("overdue", F.col("loaded_at").isNull())
-        return self._writer(verdicts).format("parquet").start(f"{self.location}/verdicts")
+    _FILE = ["landing_path", "landed_at"]
+    _ALLOWED = "INTERVAL 24 HOURS"
+
+    @property
+    def verdicts(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.location}/verdicts", self._FILE, ["week"])
+
+    def start(self, landed: DataFrame, ledger: DataFrame, source: str) -> StreamingQuery:
+        files = landed.where(is_feed_file(source, F.col("landing_path"))).select(self._FILE)
+        loads = ledger.where(F.col("load_state") == LOADED).select("landing_path", "logged_at")
+        events = files.unionByName(loads, allowMissingColumns=True)
+        return self._writer(events).foreachBatch(self.judge_batch).start()
+
+    def judge_batch(self, events: DataFrame, batch_id: int) -> None:
+        """Judge the batch's files, and anew the earlier ones that its loads could belong to."""
+        log, allowed = BatchLog(self.spark, f"{self.location}/loads"), F.expr(self._ALLOWED)
+        loads = log.write(batch_id, events.select("landing_path", "logged_at").dropna().distinct())
+        landings = F.array(F.col("logged_at") - allowed, "logged_at")
+        weeks = loads.select(F.explode(F.transform(landings, week_start)).alias("week"))
+        earlier = self.verdicts.read(StructType.fromDDL(self._VERDICT))
+        earlier = earlier.where(in_periods_of(weeks, F.col("week")))
+        earlier = earlier.join(loads.select("landing_path").distinct(), "landing_path", "left_semi")
+        files = events.select(self._FILE).dropna().union(earlier.select(self._FILE)).distinct()
+        with staged(files.withColumn("due_at", F.col("landed_at") + allowed), "judged") as files:
+            span = files.select(F.explode(F.array("landed_at", "due_at")).alias("logged_at"))
+            known = log.read(loads.schema).where(in_range_of(span, "logged_at"))
+            self.verdicts.upsert(_verdicts(files, known))
 
     def read(self) -> DataFrame:
-        """Each file's standing verdict: its earliest load, or overdue while it has none."""
-        schema = StructType.fromDDL(self._VERDICT)
-        verdicts = read_stored(self.spark, f"{self.location}/verdicts", schema)
-        return first_per_key(verdicts, ["landing_path"], [F.asc_nulls_last("loaded_at")])
+        return self.verdicts.read(StructType.fromDDL(self._VERDICT)).drop("due_at", "week")
+
+
+def _verdicts(files: DataFrame, loads: DataFrame) -> DataFrame:
+    """Each file's earliest load in time. Joining on the hour as well spreads a much-loaded path."""
+
+    def micros(name: str) -> Column:
+        return F.unix_micros(to_instant(F.col(name)))
+
+    def hour(name: str) -> Column:
+        return F.floor(micros(name) / 3_600_000_000)
+
+    wait = F.floor((micros("loaded_at") - micros("landed_at")) / 1_000_000)
+    in_time = F.when(F.expr("logged_at BETWEEN landed_at AND due_at"), F.col("logged_at"))
+    return (
+        files.withColumn("hour", F.explode(F.sequence(hour("landed_at"), hour("due_at"))))
+        .join(loads.withColumn("hour", hour("logged_at")), ["landing_path", "hour"], "left")
+        .groupBy(*files.columns)
+        .agg(F.min(in_time).alias("loaded_at"))
+        .withColumn("wait_seconds", wait)
+        .withColumns({"overdue": F.col("loaded_at").isNull(), "week": week_start("landed_at")})
+    )

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from loanlake.functions.dates import arrived_late, from_instant, to_instant, utc_literal
+from loanlake.functions.dates import arrived_late, utc_literal, week_start
 from loanlake.functions.states import SERIOUS_MONTHS
 from loanlake.layout import BALANCE, EXIT_CODE, LOAN, PERIOD, RATE, STATUS
 from loanlake.operators.histories import LOAN_MONTH, keyed_records
 from loanlake.operators.latest import first_per_key
-from loanlake.plans.incremental import MonthlyTotals, loan_bucket
-from loanlake.sinks.keyed import BatchLog, BatchState, KeyedTable
+from loanlake.plans.incremental import MonthlyTotals
+from loanlake.sinks.keyed import BatchLog, BatchState
 from loanlake.sinks.warehouse import CatalogTable
-from loanlake.streaming.base import StreamJob
-from loanlake.workspace import cached, utc_now
+from loanlake.streaming.base import LoggedJob, StreamJob
+from loanlake.workspace import staged, utc_now
 
 
 class RepeatFilter(StreamJob):
@@ -65,70 +65,60 @@ class RepeatFilter(StreamJob):
         return self.table.read().drop("batch_id")
 
 
-class ArrivalMonitor(StreamJob):
-    """Counts each file's records, late records and unreadable months by week of arrival."""
+class ArrivalMonitor(LoggedJob):
+    """Counts each file's records, late records and unreadable months by week of arrival.
 
-    _FIGURES = (
+    A week's figures are the sums of what the batches counted, so no record is too late for them.
+    """
+
+    SCHEMA = (
         "window_start timestamp_ntz, file_name string, n_rows bigint, n_bad_month bigint, "
         "n_late bigint, oldest_month date"
     )
 
-    @property
-    def _updates(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.location}/windows")
-
-    def start(self, records: DataFrame, lateness: str = "7 days") -> StreamingQuery:
-        """Open weeks are published as they grow; a week is closed ``lateness`` after its end."""
-        figures = (
-            records.select("received_at", "file_name", PERIOD)
-            .withColumn("arrived", to_instant(F.col("received_at")))
-            .withWatermark("arrived", lateness)
-            .groupBy(F.window("arrived", "7 days"), "file_name")
-            .agg(
-                F.count("*").alias("n_rows"),
-                F.count_if(F.col(PERIOD).isNull()).alias("n_bad_month"),
-                F.count_if(arrived_late(PERIOD, "received_at")).alias("n_late"),
-                F.min(PERIOD).alias("oldest_month"),
-            )
-            .withColumn("window_start", from_instant(F.col("window.start")))
-            .drop("window")
+    def start(self, records: DataFrame) -> StreamingQuery:
+        figures = records.select(
+            week_start("received_at").cast("timestamp_ntz").alias("window_start"),
+            "file_name",
+            F.lit(1).alias("n_rows"),
+            F.col(PERIOD).isNull().cast("int").alias("n_bad_month"),
+            arrived_late(PERIOD, "received_at").eqNullSafe(True).cast("int").alias("n_late"),
+            F.col(PERIOD).alias("oldest_month"),
         )
-        writer = self._writer(figures).outputMode("update")
-        return writer.foreachBatch(lambda rows, number: self._updates.write(number, rows)).start()
+        return self._writer(figures).foreachBatch(self.log_batch).start()
+
+    def resolve(self, changes: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("n_rows", "n_bad_month", "n_late")]
+        oldest = F.min("oldest_month").alias("oldest_month")
+        return changes.groupBy("window_start", "file_name").agg(*sums, oldest)
 
-    def read(self) -> DataFrame:
-        updates = self._updates.read(StructType.fromDDL(self._FIGURES))
-        latest = first_per_key(updates, ["window_start", "file_name"], [F.desc("batch_id")])
-        return latest.drop("batch_id")
 
+class LatestLoanState(LoggedJob):
+    """Keeps a table of each loan's most recent report. Records may arrive in any order.
 
-class LatestLoanState(StreamJob):
-    """Keeps a table of each loan's most recent report. Records may arrive in any order."""
+    A batch stores one row for each of its own loans, and reads no earlier state at all.
+    """
 
-    _STATE = (
+    SCHEMA = (
         f"{LOAN} string, record_id bigint, month date, first_month date, {BALANCE} double, "
-        f"{RATE} double, {STATUS} int, {EXIT_CODE} string, bucket int"
+        f"{RATE} double, {STATUS} int, {EXIT_CODE} string, received_at timestamp_ntz"
     )
 
-    @property
-    def _table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.location}/loans", [LOAN], ["bucket"])
-
     def start(self, records: DataFrame) -> StreamingQuery:
+        reports = keyed_records(records).withColumn("first_month", F.col("month"))
+        reports = reports.select(StructType.fromDDL(self.SCHEMA).names)
+        return self._writer(reports).foreachBatch(self.log_batch).start()
+
+    def resolve(self, changes: DataFrame) -> DataFrame:
         report = F.struct("month", "received_at", "record_id", BALANCE, RATE, STATUS, EXIT_CODE)
-        changed = (
-            keyed_records(records)
-            .groupBy(LOAN)
-            .agg(F.max(report).alias("report"), F.min("month").alias("first_month"))
+        return (
+            changes.groupBy(LOAN)
+            .agg(F.max(report).alias("report"), F.min("first_month").alias("first_month"))
             .select(LOAN, "first_month", "report.*")
         )
-        return self._writer(changed).outputMode("update").foreachBatch(self._store).start()
-
-    def _store(self, changed: DataFrame, _: int) -> None:
-        self._table.upsert(changed.select("*", loan_bucket()))
 
     def read(self) -> DataFrame:
-        return self._table.read(StructType.fromDDL(self._STATE)).drop("bucket")
+        return super().read().drop("received_at")
 
 
 class LiveMonthlyTotals(StreamJob):
@@ -143,19 +133,19 @@ class LiveMonthlyTotals(StreamJob):
         return MonthlyTotals(self.spark, self.location).read()
 
 
-class DelinquencyAlerts(StreamJob):
+class DelinquencyAlerts(LoggedJob):
     """Raises an alert when a loan falls seriously behind, once per spell.
 
     A record is accepted only if its month is later than all that the loan has reported, so
     repeats, restatements and late records raise nothing and withdraw nothing. The state is one
-    mark per loan: its latest accepted month and status.
+    mark per loan: its latest accepted month and status. A batch stores only the marks it moves.
     """
 
     _ALERT = (
         f"{LOAN} string, month date, record_id bigint, received_at timestamp_ntz, {STATUS} int, "
         "previous_status int"
     )
-    _MARK = f"{LOAN} string, month date, {STATUS} int"
+    SCHEMA = f"{LOAN} string, month date, {STATUS} int"
 
     @property
     def _alerts(self) -> BatchLog:
@@ -171,27 +161,32 @@ class DelinquencyAlerts(StreamJob):
 
         The loan's mark joins these as a record without an arrival time, and so sorts first.
         """
-        state = BatchState(self.spark, f"{self.location}/marks")
-        mark = StructType.fromDDL(self._MARK)
+        firsts = first_per_key(reports, LOAN_MONTH, ["received_at", "record_id"])
+        with staged(firsts, "first_reports") as firsts:
+            marks = self.log.read(before=batch_id, keys=firsts.select(LOAN).distinct())
+            with staged(self._notable(firsts, marks), "notable") as notable:
+                alerts = notable.where("is_alert").select(StructType.fromDDL(self._ALERT).names)
+                self._alerts.write(batch_id, alerts)
+                self.log.write(batch_id, notable.where("is_mark"))
+
+    def _notable(self, firsts: DataFrame, marks: DataFrame) -> DataFrame:
+        """The accepted records that raise an alert, or are their loan's new mark."""
         as_arrived = Window.partitionBy(LOAN).orderBy("received_at", "record_id")
         arrived_before = as_arrived.rowsBetween(Window.unboundedPreceding, -1)
         status, previous = F.col(STATUS), F.col("previous_status")
-        accepted = (
-            first_per_key(reports, LOAN_MONTH, ["received_at", "record_id"])
-            .unionByName(state.before(batch_id, mark), allowMissingColumns=True)
+        is_alert = (status >= SERIOUS_MONTHS) & (previous.isNull() | (previous < SERIOUS_MONTHS))
+        return (
+            firsts.unionByName(marks, allowMissingColumns=True)
             .withColumn("reached", F.max("month").over(arrived_before))
             .where(F.col("reached").isNull() | (F.col("month") > F.col("reached")))
             .withColumn("previous_status", F.lag(status).over(as_arrived))
             .withColumn("is_mark", F.lead("month").over(as_arrived).isNull())
+            .withColumn("is_alert", is_alert)
+            .where("record_id IS NOT NULL AND (is_alert OR is_mark)")
         )
-        is_alert = (
-            F.col("record_id").isNotNull()
-            & (status >= SERIOUS_MONTHS)
-            & (previous.isNull() | (previous < SERIOUS_MONTHS))
-        )
-        with cached(accepted.where(is_alert | F.col("is_mark"))) as notable:
-            self._alerts.write(batch_id, notable.where(is_alert).drop("reached", "is_mark"))
-            state.save(batch_id, notable.where("is_mark").select(mark.names))
+
+    def resolve(self, changes: DataFrame) -> DataFrame:
+        return first_per_key(changes, [LOAN], [F.desc("month")])
 
     def read(self) -> DataFrame:
         return self._alerts.read(StructType.fromDDL(self._ALERT)).drop("batch_id")

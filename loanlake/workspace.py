@@ -55,13 +55,19 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def staged(frame: DataFrame, label: str) -> Iterator[DataFrame]:
     """``materialize`` for rows that only the block needs. It removes the folder that it made."""
-    location = scratch_folder(frame.sparkSession, label)
-    rows = _stored(frame, location)
+    with passing_folder(frame.sparkSession, label) as location:
+        yield _stored(frame, location)
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, label: str, below: str | None = None) -> Iterator[str]:
+    """A location of a new name, by default in scratch space. The block's end removes it."""
+    location = f"{below}/{unique_name(label)}" if below else scratch_folder(spark, label)
     try:
-        yield rows
+        yield location
     finally:
-        made = Folder(frame.sparkSession, location)
-        made.system.delete_dir(made.base)
+        if (made := Folder(spark, location)).exists():
+            made.system.delete_dir(made.base)
 
 
 def _stored(frame: DataFrame, location: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+from loanlake import workspace
 from loanlake.session import apply_defaults
 from tests.builders import rough_records, write_records
 
@@ -33,6 +34,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -59,3 +62,16 @@ def sent_by_value(request):
     cloudpickle.register_pickle_by_value(request.module)
     yield
     cloudpickle.unregister_pickle_by_value(request.module)
+
+
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """Collects the physical plan of every frame that the test's jobs store in scratch space."""
+    plans, store = [], workspace._stored
+
+    def recording(rows, location):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(rows, location)
+
+    monkeypatch.setattr(workspace, "_stored", recording)
+    return plans

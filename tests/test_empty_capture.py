@@ -12,10 +12,13 @@ JOBS = [
     "scan_csv_inferred",
     "archives_to_warehouse",
     "process_batch",
+    "roll_back_deliveries",
+    "conform_sources",
     "consolidate_datasets",
     "upsert_loan_months",
     "prepayment_model",
     "stream_feed_files",
+    "stream_load_latency",
 ]
 
 
@@ -31,3 +34,8 @@ def empty_capture(tmp_path_factory, data_root):
 @pytest.mark.parametrize("name", JOBS)
 def test_no_input_gives_no_rows(spark, empty_capture, name):
     assert named_queries()[name](spark, empty_capture).collect() == []
+
+
+def test_an_empty_cube_still_has_its_grand_total(spark, empty_capture):
+    (total,) = named_queries()["performance_cube"](spark, empty_capture).collect()
+    assert total == (7, None, None, None, 0, 0, 0, 0, 0)

@@ -11,16 +11,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
-from loanlake.operators.archives import UnpackLimits, expand_archives, walk_members
+from loanlake.operators import archives as unpacking
+from loanlake.operators.archives import Members, UnpackLimits, expand_archives
 from loanlake.operators.links import Portal, download_links, extract_links, link_changes
-from loanlake.plans.acquire import land_archives
+from loanlake.plans.acquire import acquire, land_archives
 from loanlake.quality.deliveries import landing_audit
 from loanlake.sinks.landing import LandingZone
 from loanlake.sinks.raw_files import FileWriter, write_files
 from loanlake.sources.downloads import archive_files, download
 from loanlake.sources.web import Fetcher
 from tests.builders import archives, files_in, frame, put_files, zipped
-from tests.support import assert_same_rows, rows_of
+from tests.support import AS_IF_LARGE, assert_same_rows, rows_of, session_settings
 
 PORTAL = Portal("s", "https://loans.example", marker="m")
 
@@ -43,6 +44,11 @@ def test_links_come_from_real_anchors_only(spark):
     assert rows_of(links) == [(1, pos, href) for pos, href in enumerate(expected)]
 
 
+def test_unknown_markup_costs_no_link(spark):
+    pages = frame(spark, "html string", ("<a href=a><![foo]><a href=b><![ ]><![1]><a href=c>",))
+    assert rows_of(extract_links(pages)) == list(enumerate("abc"))
+
+
 def test_download_links_are_joined_as_plain_text(spark):
     html = '<a href="M"></a><a href="x">m</a><a href="../a/get?m=1">'
     links = download_links(frame(spark, "html string", (html,)), PORTAL)
@@ -72,7 +78,7 @@ def test_any_nesting_unpacks_depth_first(tree):
             return "same.txt", node
         return "same.zip", zipped(*map(pack, node))
 
-    found = walk_members(pack(tree)[1], UnpackLimits(max_depth=100))
+    found = Members(pack(tree)[1], UnpackLimits(max_depth=100))
     assert [content.read() for _, content in found] == leaves
 
 
@@ -104,10 +110,22 @@ def test_a_faulty_archive_gives_one_row_with_a_reason(spark):
     assert all(row.failed and row.reason and (row.pos, row.member) == (-1, None) for row in rows)
 
 
-@pytest.mark.parametrize("limit", ["max_entries", "max_bytes", "max_inner_zip_bytes"])
-def test_limits_fail_the_whole_archive(spark, limit):
-    rows = expand_archives(archives(spark, nested(2), nested(1)), limits=UnpackLimits(**{limit: 1}))
-    assert_same_rows(rows_of(rows.select("archive_id", "failed")), [(1, True), (2, False)])
+@pytest.mark.parametrize("in_files", [False, True])
+def test_the_size_limit_counts_a_whole_archive(spark, tmp_path, in_files):
+    contents = [zipped(*((f"f{no}", bytes(40)) for no in range(n_files))) for n_files in (5, 6)]
+    contents.append(nested(3))
+    downloads = archives(spark, *contents)
+    if in_files:
+        downloads = archive_files(spark, put_files(tmp_path, dict(zip("abc", contents))))
+    rows = expand_archives(downloads, limits=UnpackLimits(max_bytes=200, part_bytes=50))
+    expected = [(pos, 40, False) for pos in range(5)] + [(-1, None, True)] * 2
+    assert_same_rows(rows_of(rows.select("pos", "n_bytes", "failed")), expected)
+
+
+def test_an_inner_zip_of_any_size_is_unpacked(monkeypatch):
+    monkeypatch.setattr(unpacking, "_INNER_ZIP_IN_MEMORY", 0)
+    found = [(name, content.read()) for name, content in Members(nested(4), UnpackLimits())]
+    assert found == [("deep.txt", b"x")]
 
 
 @pytest.mark.parametrize("in_files", [False, True])
@@ -157,6 +175,39 @@ def test_the_first_member_wins_and_failed_archives_land_nothing(spark, tmp_path,
     assert_same_rows(outcomes, [(1, "failed", 0), (2, "new", 3), (2, "new", 1), (2, "existing", 1)])
 
 
+@pytest.mark.parametrize("overwrite", [False, True])
+def test_names_that_no_file_can_have_are_refused_and_stop_no_other(spark, tmp_path, overwrite):
+    before = {"s/raw/file": b"old", "s/raw/folder/f": b"old"}
+    zone = LandingZone(spark, put_files(tmp_path, before))
+    refused, good = ["n" * 300, "a", "./x.txt", "d//e", "file/g", "folder"], ["a/b.txt", "x.txt"]
+    downloads = archives(spark, zipped(*((name, name.encode()) for name in refused + good)))
+    for status in ("new", "existing"):
+        manifest = land_archives(downloads, zone, "s", overwrite)
+        expected = [(f"s/raw/{name}", "refused", True) for name in refused]
+        expected += [(f"s/raw/{name}", status, False) for name in good]
+        found = manifest.selectExpr("landing_path", "status", "reason IS NOT NULL")
+        assert_same_rows(rows_of(found), expected)
+        assert files_in(tmp_path) == before | {f"s/raw/{name}": name.encode() for name in good}
+
+
+def test_archives_are_joined_by_location_and_never_with_their_bytes(spark, tmp_path, monkeypatch):
+    joined, join = set(), type(spark.range(0)).join
+
+    def recording(left, right, *rest):
+        joined.update(left.columns, right.columns)
+        return join(left, right, *rest)
+
+    monkeypatch.setattr(type(spark.range(0)), "join", recording)
+    downloads = archives(spark, zipped(("a", b"abc"))).selectExpr("*", "'site/Data/m' AS url")
+    pages = frame(spark, "html string, fetched_at timestamp_ntz", ("<a href=m>", None))
+    landed = frame(spark, "landing_path string, file_bytes binary", ("s/raw/a", b"ab"))
+    with session_settings(spark, AS_IF_LARGE):
+        acquire(pages, downloads, LandingZone(spark, str(tmp_path)), Portal("s", "site", "m"))
+        assert rows_of(landing_audit(downloads, landed, "s").select("status")) == [("truncated",)]
+    assert files_in(tmp_path) == {"s/raw/a": b"abc"}
+    assert "location" in joined and joined.isdisjoint(["zip_bytes", "content", "file_bytes"])
+
+
 def test_landing_again_rewrites_nothing(spark, tmp_path):
     rivals = {"b.zip": zipped(("x", b"b")), "a.zip": zipped(("x", b"a"))}
     folder = put_files(tmp_path / "in", rivals)

@@ -1,32 +1,42 @@
 """Sinks, load jobs, their restarts and the repairs of their outputs."""
 
+import io
 from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loanlake.layout import LOAN
 from loanlake.operators.links import Portal
-from loanlake.operators.mapping import MappingError
+from loanlake.operators.loan_rules import standard_rules
+from loanlake.operators.mapping import GroupTotal, MappingError
 from loanlake.plans import maintenance
 from loanlake.plans.incremental import CurrentRecords, MonthlyTotals, StateHistory
 from loanlake.plans.ingest import Ingest
 from loanlake.plans.ledger import Ledger
-from loanlake.plans.load import Outputs, load_file, load_files
+from loanlake.plans.load import Outputs, load_deliveries, load_file, load_files
 from loanlake.plans.quarantine import judge_lines
+from loanlake.plans.rollback import roll_back
 from loanlake.profiles import ProfileError
 from loanlake.sinks.datasets import DatasetStore
+from loanlake.sinks.keyed import KeyedTable
 from loanlake.sinks.landing import LandingZone
 from loanlake.sinks.parquet import write_partitioned
 from loanlake.sinks.quarters import quarter_layout
 from loanlake.sinks.warehouse import CatalogTable, configured_table
+from loanlake.sources.downloads import archive_files
+from loanlake.sources.feeds import Deliveries
 from loanlake.sources.parquet import read_monthly
 from loanlake.workspace import unique_name
 from tests.builders import (
     PROFILE,
+    RECORDS,
     RUN_TIME,
     curated,
     files_in,
@@ -110,7 +120,14 @@ def test_a_connector_receives_the_staged_rows(spark, tmp_path):
     for _ in range(2):
         table.write(spark.range(2))
     assert_same_rows(rows_of(table.read()), [(0,), (1,)] * 2)
-    assert spark.read.parquet(f"{tmp_path}/in/*").count() == 4
+    assert not list((tmp_path / "in").iterdir())
+
+
+def test_a_table_of_files_reads_back_with_the_columns_of_every_append(spark, tmp_path):
+    table = configured_table(spark, {"format": "parquet", "options": {"path": tmp_path}})
+    table.write(frame(spark, "a int", (1,)))
+    table.write(frame(spark, "b int", (2,)))
+    assert_same_rows(rows_of(table.read().select("a", "b")), [(1, None), (None, 2)])
 
 
 def test_the_output_pattern_gives_root_and_folders():
@@ -158,6 +175,116 @@ def test_a_redelivery_replaces_its_own_dataset_and_no_other(spark, tmp_path, out
     assert outputs.table.read().count() == 15 + 8
 
 
+def replacing(spark, store, n_datasets, months):
+    names = spark.range(n_datasets).select(F.concat(F.lit("d"), "id").alias("dataset"))
+    folders = {"reporting_year": F.lit(2020), "reporting_month": F.explode(months)}
+    store.replace(names.withColumns({"value": F.lit(1), **folders}), names)
+
+
+def test_replacing_takes_as_many_jobs_for_many_datasets_as_for_few(spark, outputs):
+    context, n_jobs = spark.sparkContext, []
+    replacing(spark, outputs.datasets, 50, F.lit([1, 2]))
+    for n_datasets in (2, 50):
+        context.setJobGroup(group := unique_name("replace"), "")
+        replacing(spark, outputs.datasets, n_datasets, F.lit([1]))
+        n_jobs.append(len(context.statusTracker().getJobIdsForGroup(group)))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert n_jobs[0] == n_jobs[1]
+    assert months_of(outputs.datasets.read()) == Counter((f"d{no}", 1) for no in range(50))
+
+
+def test_a_failed_replacement_leaves_the_old_dataset(spark, outputs):
+    replacing(spark, outputs.datasets, 2, F.lit([1, 2]))
+    before = files_in(outputs.datasets.location)
+    with pytest.raises(Exception, match="made-up fault"):
+        replacing(spark, outputs.datasets, 2, F.array(F.raise_error("made-up fault").cast("int")))
+    assert files_in(outputs.datasets.location) == before
+
+
+@pytest.mark.parametrize("name", ["_a", "perf[1]"])
+def test_a_file_of_any_name_is_loaded(spark, tmp_path, outputs, name):
+    folder = put_files(tmp_path / "in", {f"{name}.txt": text(JANUARY)})
+    load_file(spark, PROFILE, f"{folder}/{name}.txt", outputs)
+    assert rows_of(load_files(spark, PROFILE, [folder], outputs).select("dataset")) == [(name,)]
+    assert months_of(outputs.table.read()) == Counter({(name, 1): 2})
+
+
+def test_rules_see_one_file_at_a_time(spark, tmp_path, outputs):
+    across_rows = {
+        "loan_rows": f"count(*) over (partition by {LOAN})",
+        "file_rows": GroupTotal("count(*)", ["reporting_year"]),
+        "newest": "rank() OVER (ORDER BY reporting_month DESC) = 1",
+        "line_no": "row_number() OVER /* ) */ (ORDER BY reporting_month)",
+        "before": f"lag(reporting_month) OVER (PARTITION BY `{LOAN}` ORDER BY reporting_month)",
+        "note": "'count(*) over ()'",
+    }
+    files = {"a.txt": text(FEBRUARY), "b.txt": text(JANUARY, FEBRUARY)}
+    profile, paths = replace(PROFILE, rules=standard_rules() | across_rows), [f"{tmp_path}/in"]
+    put_files(tmp_path / "in", files)
+    load_files(spark, profile, paths, outputs)
+    note = "count(*) over ()"
+    assert_same_rows(
+        rows_of(outputs.table.read().select("dataset", *across_rows)),
+        [
+            ("a", 1, 1, True, 1, None, note),
+            ("b", 2, 2, False, 1, None, note),
+            ("b", 2, 2, True, 2, 1, note),
+        ],
+    )
+    unscoped = {"n": F.count("*").over(Window.partitionBy(LOAN))}
+    with pytest.raises(MappingError, match="as SQL"):
+        load_files(spark, replace(PROFILE, rules=standard_rules() | unscoped), paths, outputs)
+
+
+def test_members_with_the_profiles_suffix_are_loaded(spark, tmp_path, job):
+    members = [("a.csv", text(JANUARY)), ("readme.txt", b"hello")]
+    zips = archive_files(spark, put_files(tmp_path / "in", {"a.zip": zipped(*members)}))
+    loads = replace(job, profile=replace(PROFILE, suffix=".csv")).land_and_load(zips).loads
+    assert dict(rows_of(loads.select("dataset", "status"))) == {
+        "a.csv": "loaded", "readme": "ignored"
+    }
+    assert months_of(job.outputs.table.read()) == Counter([("a.csv", 1)])
+
+
+def test_parquet_members_are_loaded_once_with_all_their_columns(spark, tmp_path, job):
+    def parquet(table):
+        pq.write_table(table, content := io.BytesIO(), row_group_size=1)
+        return content.getvalue()
+
+    rows = pa.Table.from_pylist([record(1, "A", "202001"), record(2, "A", "202002")], RECORDS)
+    wider = rows[:1].append_column("extra", [[7]])
+    members = [("_a.parquet", parquet(rows)), ("b.parquet", parquet(wider)), ("c.parquet", b"junk")]
+    zips = archive_files(spark, put_files(tmp_path / "in", {"a.zip": zipped(*members)}))
+    job = replace(job, profile=replace(PROFILE, file_format="parquet"))
+    for status in ("loaded", "skipped"):
+        loads = dict(rows_of(job.land_and_load(zips).loads.select("dataset", "status")))
+        assert loads == {"_a.parquet": status, "b.parquet": status, "c.parquet": "unreadable"}
+    stored = job.outputs.table.read().select("dataset", "received_at", "reporting_month", "extra")
+    first, second = datetime(2020, 1, 2), datetime(2020, 1, 3)
+    expected = [("_a.parquet", first, 1, None), ("_a.parquet", second, 2, None)]
+    assert_same_rows(rows_of(stored), [*expected, ("b.parquet", first, 1, 7)])
+
+
+def test_a_rollback_restores_the_delivery_before_and_touches_nothing_else(spark, tmp_path, outputs):
+    sent = [("kept", [JANUARY]), ("same", [JANUARY]), ("emptied", [JANUARY, FEBRUARY])]
+    sent += [("same", [JANUARY, NO_MONTH]), ("emptied", []), ("only", [FEBRUARY])]
+    parts = {f"file_id={no}/part": text(*lines) for no, (_, lines) in enumerate(sent)}
+    files = [(no, name, RUN_TIME) for no, (name, _) in enumerate(sent)]
+    files = frame(spark, "file_id bigint, file_path string, delivered_at timestamp_ntz", *files)
+    outputs = replace(outputs, table=replace(outputs.table, partitioned_by="file_id"))
+    report = load_deliveries(Deliveries(files, put_files(tmp_path / "in", parts)), PROFILE, outputs)
+    untouched = files_in(tmp_path / "datasets/dataset=kept")
+
+    report = roll_back(report, F.col("file_id") >= 3, outputs)
+    after = files_in(tmp_path / "datasets")
+    roll_back(report, F.col("file_id") >= 3, outputs)
+    standing = [("kept", 0, 1), ("same", 1, 1), ("emptied", 2, 1), ("emptied", 2, 2)]
+    found = outputs.read_both().select("dataset", "file_id", "reporting_month")
+    assert_same_rows(rows_of(found), standing * 2)
+    assert files_in(tmp_path / "datasets/dataset=kept") == untouched
+    assert files_in(tmp_path / "datasets") == after
+
+
 def test_an_empty_file_is_accepted(spark, tmp_path, outputs):
     load_file(spark, PROFILE, put_files(tmp_path / "in", {"a.txt": b""}) + "/a.txt", outputs)
     assert outputs.read_both().isEmpty()
@@ -174,8 +301,9 @@ def test_the_whole_run_adds_nothing_the_second_time(spark, tmp_path, job):
     )
     for status in ("loaded", "skipped"):
         report = job.run(pages, downloads, Portal("alder", "site"))
-        statuses = {"_new": status, "old": status, "": status, "twin": "collision"}
-        assert dict(rows_of(report.loads.select("dataset", "status"))) == statuses
+        statuses = [("_new", status), ("old", status), ("", status), ("twin", "collision")]
+        statuses += [("twin", "ignored"), ("notes.TXT", "ignored")]
+        assert_same_rows(rows_of(report.loads.select("dataset", "status")), statuses)
         expected = Counter([("_new", 1), ("old", 2), ("", 1)])
         assert months_of(job.outputs.table.read()) == expected
         assert months_of(job.outputs.datasets.read()) == expected
@@ -188,8 +316,16 @@ def test_a_bad_profile_is_refused_before_any_write(tmp_path, job, rules):
     assert not files_in(tmp_path)
 
 
-@pytest.mark.parametrize("rows_stored", [0, 3, 100])
-def test_a_load_resumes_after_any_part_of_an_append(spark, tmp_path, job, rows_stored):
+UNREPEATABLE = {"loaded_at": "current_timestamp()", "lot": "uuid()"}
+
+
+@pytest.mark.parametrize(
+    "rows_stored, added", [(0, {}), (3, {}), (100, {}), (3, UNREPEATABLE), (100, UNREPEATABLE)]
+)
+def test_a_load_resumes_after_any_part_of_an_append(spark, tmp_path, job, rows_stored, added):
+    if added:
+        job = replace(job, profile=replace(PROFILE, rules=standard_rules() | added))
+
     class FailingTable(CatalogTable):
         def write(self, rows, mode="append"):
             super().write(rows.limit(rows_stored), mode)
@@ -205,7 +341,8 @@ def test_a_load_resumes_after_any_part_of_an_append(spark, tmp_path, job, rows_s
     statuses = {row.status for row in job.load_landed().collect()}
     assert statuses == {"resumed", "loaded"}
     expected = Counter({(name, month): n for name in "abcd" for month, n in [(1, 4), (None, 1)]})
-    assert months_of(table.read()) == months_of(job.outputs.datasets.read()) == expected
+    assert months_of(table.read()) == expected
+    assert_same_rows(rows_of(job.outputs.datasets.read(table.read().schema)), rows_of(table.read()))
 
 
 def test_tasks_that_a_killed_application_finished_add_no_rows(spark, tmp_path, job):
@@ -250,6 +387,13 @@ def test_an_upsert_rewrites_only_the_months_that_change(spark, tmp_path):
     assert rows_of(current.rejects.read(first.schema).select("record_id")) == [(8,)]
 
 
+def test_an_upsert_into_thousands_of_folders_reads_no_other(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), ["key"], ["week"])
+    table.upsert(frame(spark, "key bigint, week bigint", (1, 1), (2, 2)))
+    changes = spark.range(0, 12_000, 2).selectExpr("id AS key", "id AS week")
+    assert rows_of(table.folders_of(changes)) == [(2, 2)]
+
+
 def test_totals_take_back_restated_records_even_when_batches_repeat(spark, tmp_path):
     totals = MonthlyTotals(spark, str(tmp_path))
     batches = [
@@ -277,8 +421,14 @@ def test_late_records_split_and_join_versions(spark, tmp_path):
     assert spans() == [(1, None, 2)]
     versions.merge(1, curated(spark, record(3, "A", "202002", status="1")))
     assert spans() == [(1, 2, 1), (2, 3, 1), (3, None, 1)]
+    versions.compact()
     versions.merge(2, curated(spark, record(4, "A", "202002")))
     assert spans() == [(1, None, 3)]
+    versions.merge(3, curated(spark, record(5, "B", "202007")))
+    written = spark.read.parquet(f"{tmp_path}/versions/changes/batch_id=3")
+    assert rows_of(written.select(LOAN)) == [("B",)]
+    versions.compact()
+    assert spans() == [(1, None, 3), (7, None, 1)]
 
 
 def test_a_table_can_be_repaired_appended_to_and_repaired_again(spark, tmp_path):

@@ -72,9 +72,14 @@ def test_defaults_leave_a_session_its_own_settings(spark):
     assert {key: session.conf.get(key) for key in DEFAULTS} == {**DEFAULTS, own: "100"}
 
 
-def test_a_cluster_must_name_its_scratch_space(spark, monkeypatch):
-    monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
+def test_a_query_leaves_the_speed_settings_alone(spark, data_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    QUERIES["curate_performance"](session, data_dir).count()
+    assert session.conf.getAll == before
+
+
+def test_scratch_space_is_shared_even_without_a_checkpoint_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.scratch_folder(spark, "any")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    assert workspace.scratch_folder(spark, "any").startswith(root)

@@ -143,3 +143,11 @@ def test_one_group_is_counted_across_many_tasks(spark):
         rows = rows_of(counted.select("id", "before", "n", F.spark_partition_id()))
     assert all(before == value and n == 4000 for value, before, n, _ in rows)
     assert len({task for *_, task in rows}) > 2
+
+
+def test_columns_named_like_helpers_pass_through(spark):
+    names = ["_row", "_scope", "_key", "_found", "_value", "_slice"]
+    rows = spark.range(2).selectExpr("id", *(f"7 AS {name}" for name in names))
+    document = {"n": {"total": "count(*)", "within": names}, "r": {"rank": "id", "within": names}}
+    mapped = apply_mapping(rows, parse_mapping(json.dumps(document)))
+    assert sorted(rows_of(mapped)) == [(0, *[7] * 6, 2, 1), (1, *[7] * 6, 2, 2)]

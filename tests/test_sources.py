@@ -1,5 +1,7 @@
 """Profiles and readers."""
 
+import gzip
+import hashlib
 import json
 from dataclasses import replace
 from datetime import date
@@ -14,7 +16,7 @@ from loanlake.sinks.parquet import write_partitioned
 from loanlake.sinks.warehouse import CatalogTable
 from loanlake.sources import feeds
 from loanlake.sources.delimited import parse_lines, read_delimited, read_inferred
-from loanlake.sources.files import list_files, read_files, read_lines
+from loanlake.sources.files import find_files, fingerprint_files, list_files, read_lines
 from loanlake.sources.parquet import read_month_range
 from loanlake.sources.quarters import read_quarter_range
 from tests.builders import PROFILE, curated, frame, line, put_files, record, text
@@ -25,7 +27,8 @@ PROFILES = (
     "mapping_doc string"
 )
 SCHEMA = '{"s": {"type": "string"}, "i": {"type": "integer"}, "d": {"type": "double"}}'
-QUARTERLY = replace(PROFILE, input_pattern="p+f {year}Q{quarter}.txt", years=range(1999, 2001))
+YEARS = {"start": 1999, "end": 2000}
+QUARTERLY = replace(PROFILE, input_pattern="p+f {year}Q{quarter}.txt", date_range=YEARS)
 
 # Damaged lines, made up for the test, with the rows that they should give.
 LINES = {
@@ -38,6 +41,10 @@ LINES = {
     "|3000000000|": (None, None, None),
     '""|2|': (None, 2, None),
     "s|i|d": ("s", None, None),
+    "suffix|12L|12d": ("suffix", None, None),
+    "float|١٢|7F": ("float", None, None),
+    "hex|0x1|0x1p3": ("hex", None, None),
+    "\t": ("\t", None, None),
 }
 
 
@@ -92,22 +99,40 @@ def test_a_refused_source_stops_no_other(spark):
     profiles = frame(
         spark,
         PROFILES,
+        (0, "bad_schema 2", "{", "{", "{"),
         (1, "bad_schema", '{"file_format": "json"}', "{", "{"),
         (2, "unsupported_format", '{"file_format": "json"}', SCHEMA, "{"),
         (3, "bad_mapping", "{}", SCHEMA, '{"x": "nope"}'),
-        (4, "bad_options", '{"date_range": 3}', SCHEMA, "{}"),
-        (5, "loaded", "{}", SCHEMA, '{"is_prepaid": "i > 1"}'),
+        (4, "bad_options", '{"separator": 3}', SCHEMA, "{}"),
+        (5, "loaded", '{"date_range": 3}', SCHEMA, '{"is_prepaid": "i > 1"}'),
     )
     report = load_all_sources(
         profiles, lambda _: frame(spark, "i int", (1,), (2,)), lambda _: CatalogTable.scratch(spark)
     )
     rows = rows_of(report)
-    assert len(rows) == 5
+    assert len(rows) == 6
     for name, _, status, *counts in rows:
-        assert status == name
+        assert status == name.split()[0]
         assert counts == ([2, 2, 0, 1, 0] if status == "loaded" else [0] * 5)
 
 
+def test_all_rules_are_resolved_before_any_source_is_written(spark):
+    steps = []
+
+    def read(profile):
+        steps.append("read")
+        return frame(spark, "i int", (1,))
+
+    def table_for(profile):
+        steps.append("write")
+        return CatalogTable.scratch(spark)
+
+    profiles = frame(spark, PROFILES, *((no, f"s{no}", "{}", SCHEMA, "{}") for no in range(10)))
+    load_all_sources(profiles, read, table_for)
+    assert steps == ["read"] * 10 + ["write"] * 10
+    assert load_all_sources(profiles.limit(0), read, table_for).collect() == []
+
+
 def test_quarter_range_reads_only_matching_names(spark, tmp_path):
     names = "1998Q4.txt 1999Q1.txt 2000Q4.txt/part-0 2000Q5.txt 2001Q1.txt 1999Q2.TXT".split()
     folder = put_files(tmp_path, {f"p+f {name}": text(line(name, "202001")) for name in names})
@@ -117,7 +142,7 @@ def test_quarter_range_reads_only_matching_names(spark, tmp_path):
 
 def test_a_range_without_files_is_empty(spark, tmp_path):
     rows = read_quarter_range(spark, QUARTERLY, str(tmp_path))
-    assert rows.columns == [*FEED_SCHEMA.names, "year", "quarter"] and rows.isEmpty()
+    assert rows.columns == [*FEED_SCHEMA.names, "file_path", "year", "quarter"] and rows.isEmpty()
 
 
 def test_a_month_range_does_not_open_other_folders(spark, tmp_path):
@@ -130,36 +155,52 @@ def test_a_month_range_does_not_open_other_folders(spark, tmp_path):
     assert_same_rows(found, [(2019, 12, "A"), (2020, 1, "A")])
 
 
-@pytest.mark.parametrize("longest_list", [0, 10])
-def test_only_the_chosen_deliveries_are_read(spark, tmp_path, monkeypatch, longest_list):
-    monkeypatch.setattr(feeds, "_MAX_PRUNING_IDS", longest_list)
-    parts = {f"file_id={no}/part": text(line(f"L{no}", "202001")) for no in (1, 2, 3)}
-    files = frame(spark, "file_id bigint", (1,), (3,))
-    chosen = feeds.Deliveries(files, put_files(tmp_path, parts))
-    assert_same_rows(rows_of(chosen.read(PROFILE).select("file_id", LOAN)), [(1, "L1"), (3, "L3")])
+def test_only_the_chosen_deliveries_are_opened_however_many(spark, tmp_path, capsys):
+    parts = {f"file_id={no}/part": text(line(f"L{no}", "202001")) for no in (1, 3)}
+    parts["file_id=2/part.gz"] = b"made-up damage, which a read of this folder would trip over"
+    files = spark.range(1, 30_000, 2).toDF("file_id")
+    rows = feeds.Deliveries(files, put_files(tmp_path, parts)).read(PROFILE)
+    assert_same_rows(rows_of(rows.select("file_id", LOAN)), [(1, "L1"), (3, "L3")])
+    rows.explain()
+    assert "Join" not in capsys.readouterr().out
 
 
 def test_listings_see_every_kind_of_name(spark, tmp_path):
     files = {"_x": b"1", ".y": b"2", "empty": b"", "a b/c?d=%20&[e]:*": b"3"}
     files |= {f"wide/{no}/deep/f": bytes([no]) for no in range(40)}
     folder = put_files(tmp_path, files)
-    assert dict(rows_of(read_files(list_files(spark, f"file://{folder}/"), folder))) == files
+    found = fingerprint_files(list_files(spark, f"file://{folder}/"), folder).select("path", "md5")
+    expected = [(path, hashlib.md5(content).hexdigest()) for path, content in files.items()]
+    assert_same_rows(rows_of(found), expected)
     assert list_files(spark, f"{folder}/absent").isEmpty()
 
 
+def test_a_path_is_a_pattern_only_if_nothing_has_that_name(spark, tmp_path):
+    names = ["a[1].txt", "a1.txt", "a2.txt", "d/_b.txt", "d/_SUCCESS", "d/.b.crc", "e/c.csv"]
+    folder = put_files(tmp_path, dict.fromkeys(names, b""))
+    found = find_files(
+        spark, *(f"{folder}/{path}" for path in ("a[1].txt", "a[2].txt", "d", "*/*.csv"))
+    )
+    expected = ["a[1].txt", "a2.txt", "d/_b.txt", "e/c.csv"]
+    assert_same_rows(rows_of(found), [(f"{folder}/{name}", 0) for name in expected])
+    with pytest.raises(FileNotFoundError):
+        find_files(spark, f"{folder}/absent.txt")
+
+
 @pytest.mark.parametrize("split_bytes", [1, 2, 7, 1000])
 def test_lines_are_whole_wherever_a_file_is_cut(spark, tmp_path, split_bytes):
     files = {"_a": "one\r\ntwö\n\na much longer line\nx\nlast".encode(), "b": b"", "c": b"\n1\n"}
-    folder = put_files(tmp_path, files)
-    lines = read_lines(list_files(spark, folder), folder, split_bytes)
+    folder = put_files(tmp_path, files | {"d.gz": gzip.compress(files["_a"])})
+    files["d.gz"] = files["_a"]
+    listed = find_files(spark, folder).selectExpr("substring_index(location, '/', -1) AS name", "*")
     expected = [(path, one) for path, data in files.items() for one in data.decode().splitlines()]
-    assert_same_rows(rows_of(lines), [row for row in expected if row[1]])
+    assert_same_rows(rows_of(read_lines(listed, split_bytes)), [row for row in expected if row[1]])
 
 
 def test_both_readers_drop_a_byte_order_mark(spark, tmp_path):
     folder = put_files(tmp_path, {"a.txt": "A|1|2".encode("utf-8-sig")})
     assert rows_of(read_delimited(spark, folder, parse_schema(SCHEMA))) == [("A", 1, 2.0)]
-    assert rows_of(read_lines(list_files(spark, folder), folder, 2)) == [("a.txt", "A|1|2")]
+    assert rows_of(read_lines(find_files(spark, folder), 2)) == [("A|1|2",)]
 
 
 def test_the_event_mapping_takes_only_scalars_of_valid_json(spark, tmp_path):

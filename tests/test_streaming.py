@@ -70,6 +70,41 @@ def test_a_batch_may_end_between_records_of_one_instant(spark, tmp_path, job_typ
     assert_matches_statement(job.read(), name, write_records(tmp_path / "capture", records))
 
 
+@pytest.mark.parametrize(
+    "job_type, name",
+    [
+        (LatestLoanState, "stream_latest_loan_state"),
+        (DelinquencyAlerts, "stream_delinquency_alerts"),
+    ],
+)
+def test_a_batch_writes_only_its_own_loans_and_compaction_keeps_the_state(
+    spark, tmp_path, job_type, name
+):
+    many = [record(no, f"L{no}", "202001", status=str(no % 5)) for no in range(1000)]
+    few = [record(2000 + no, f"L{no}", "202002", status="3") for no in range(100)]
+    later = [record(3000 + no, f"L{no}", "202003", status="3") for no in range(150)]
+    job = job_type(spark, f"{tmp_path}/job")
+    inbox = f"{tmp_path}/inbox"
+    for batch in (many, few, later):
+        rows = raw_records(spark, batch)
+        rows.write.mode("append").parquet(inbox)
+        job.start(curate(spark.readStream.schema(rows.schema).parquet(inbox))).awaitTermination()
+        job.log.compact()
+    assert spark.read.parquet(f"{tmp_path}/job/state/changes/batch_id=1").count() == len(few)
+    assert_matches_statement(
+        job.read(), name, write_records(tmp_path / "capture", many + few + later)
+    )
+
+
+def test_no_record_is_too_old_for_its_week(spark, tmp_path):
+    times = [datetime(2020, 1, 1), datetime(1969, 12, 31, 23), datetime(1950, 1, 1)]
+    records = [record(no, "A", "202001", received_at=at) for no, at in enumerate(times)]
+    job = ArrivalMonitor(spark, f"{tmp_path}/job")
+    feed(spark, job, records[:2], records[2:])
+    capture = write_records(tmp_path / "capture", records)
+    assert_matches_statement(job.read(), "stream_arrival_windows", capture)
+
+
 def test_repeats_are_dropped_across_batches_and_old_ids_forgotten(spark, tmp_path):
     class Stuttering(RepeatFilter):
         def append_batch(self, records, batch_id):
@@ -152,3 +187,5 @@ def test_a_load_counts_from_landing_to_exactly_a_day_later(spark, tmp_path):
         rows_of(job.read().select("landing_path", "wait_seconds", "overdue")),
         [(f"s/raw/{n}.txt", expected.get(n), n not in expected) for n in [*waits, "never"]],
     )
+    stored = spark.read.parquet(job.verdicts.location).select(job.read().columns)
+    assert_same_rows(rows_of(stored), rows_of(job.read()))
