@@ -5,9 +5,10 @@
    bucket's smallest id, so a bucket gives a star of edges instead of all pairs.
 3. Candidates are confirmed on the words themselves, and the links are closed into components.
 4. A star misses a link between two of its tips. That matters only where tips ended in different
-   components. Of those, each document's shingles that another component holds too bound what it
-   can have in common with anyone; documents that merely share a passage drop out here. The few that
-   are left become the centres of further stars, so no link inside a bucket is lost.
+   components. Those documents are bucketed again, by their rarest shingles, of which two similar
+   ones share at least one (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection",
+   2008). Documents that merely share a passage part ways here. The few that are left become the
+   centres of further stars, so no link inside a bucket is lost.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlake.llm.columns import per_row, utf8, with_fields
@@ -51,7 +52,7 @@ class _Search:
         unsettled = self._in_mixed_buckets(_with_component(tips.drop("centre"), components))
         if unsettled.isEmpty():
             return components
-        hopeful = self._with_common_shingles(unsettled, texts)
+        hopeful = self._by_rarest_shingles(texts.join(unsettled, "doc_id"))
         if hopeful.isEmpty():
             return components
         links = self._confirm(self._further_stars(hopeful), texts)
@@ -83,56 +84,72 @@ class _Search:
         judged = pairs.withColumn("similar", per_row(is_similar, "boolean")("text", "centre_text"))
         return self.stage(judged.where("similar").select("doc_id", "centre"), "links")
 
-    def _across_components(self, rows: DataFrame, key: str) -> DataFrame:
-        """The rows whose ``key`` occurs in more than one component."""
-        is_mixed = F.min("component_id") != F.max("component_id")
-        keys = rows.groupBy(key).agg(F.count("*").alias("size"), is_mixed.alias("is_mixed"))
+    def _across_components(self, rows: DataFrame, key: str, *more: Column) -> DataFrame:
+        """The rows whose ``key`` occurs in several components, with its number of ``holders``."""
+        is_mixed = (F.min("component_id") != F.max("component_id")).alias("is_mixed")
+        keys = rows.groupBy(key).agg(F.count("*").alias("holders"), is_mixed, *more)
         mixed = self.stage(keys.where("is_mixed").drop("is_mixed"), "mixed")
-        return salted_join(rows, mixed, [key], "doc_id", "left_semi", row_counts="size")
+        return salted_join(rows, mixed, [key], "doc_id", row_counts="holders")
 
     def _in_mixed_buckets(self, tips: DataFrame) -> DataFrame:
-        placed = self.stage(tips, "placed")
-        return self.stage(self._across_components(placed, "bucket"), "unsettled")
+        mixed = self._across_components(self.stage(tips, "placed"), "bucket")
+        return self.stage(mixed.select("doc_id", "component_id").distinct(), "unsettled")
 
-    def _with_common_shingles(self, tips: DataFrame, texts: DataFrame) -> DataFrame:
-        """The tips with enough of their ``size`` shingles in ``common`` with other components."""
+    def _by_rarest_shingles(self, texts: DataFrame) -> DataFrame:
+        """The buckets in which a document of some ``size`` could first meet a similar one.
+
+        Shingles that the very same documents hold, as those of a passage do, are one ``bucket``.
+        Two documents that share no rarer shingle have at most ``common`` ones in common. Of a
+        component's documents that share just the same with others, the smallest stands for all.
+        """
         size = self.shingle_words
         hashes = per_row(lambda text: shingle_hashes(text, size).view(np.int64), "array<long>")
-        sets = texts.join(tips.select("doc_id", "component_id").distinct(), "doc_id")
-        sets = self.stage(sets.withColumn("set", hashes("text")).drop("text"), "sets")
+        sets = self.stage(texts.withColumn("set", hashes("text")).drop("text"), "sets")
         held = sets.withColumn("size", F.size("set").cast("long"))
         held = held.withColumn("shingle", F.explode("set")).drop("set")
-        shared = self._across_components(held, "shingle")
-        bounds = shared.groupBy("doc_id", "size").agg(F.count("*").alias("common"))
-        bounds = bounds.where(100 * F.col("common") >= self.min_percent * F.col("size"))
-        return self.stage(tips.join(bounds, "doc_id"), "hopeful")
+        bucket = F.bit_xor(F.xxhash64("doc_id")).alias("bucket")
+        document = Window.partitionBy("doc_id", "size")
+        frequent_first = document.orderBy(F.desc("holders"), "bucket")
+        places = (
+            self._across_components(held, "shingle", bucket)
+            .groupBy("doc_id", "component_id", "size", "holders", "bucket")
+            .count()
+            .withColumn("common", F.sum("count").over(frequent_first))
+            .withColumn("shared", F.bit_xor(F.xxhash64("bucket", "count")).over(document))
+            .where(100 * F.col("common") >= self.min_percent * F.col("size"))
+            .groupBy("component_id", "shared", "bucket", "common")
+            .agg(F.min(F.struct("size", "doc_id")).alias("smallest"))
+            .select("component_id", "bucket", "common", "smallest.*")
+        )
+        return self.stage(places, "hopeful")
 
-    def _further_stars(self, tips: DataFrame) -> DataFrame:
-        """Edges from each tip to those of its bucket's larger components that it could resemble."""
+    def _further_stars(self, members: DataFrame) -> DataFrame:
+        """Edges from each member of a bucket to the smaller ones that it could resemble.
 
-        def could_match(other: str) -> Column:
-            common = F.least("common", f"{other}_common")
-            sizes = F.col("size") + F.col(f"{other}_size")
+        Members first meet the other components of their bucket, so no pairs arise within one.
+        """
+
+        def could_match(other_size: str, other_common: str) -> Column:
+            common, sizes = F.least("common", other_common), F.col("size") + F.col(other_size)
             return (100 + self.min_percent) * common >= self.min_percent * sizes
 
         place = ["bucket", "component_id"]
-        groups = tips.groupBy(*place).agg(
-            F.count("*").alias("members"),
-            F.min("size").alias("group_size"),
-            F.max("common").alias("group_common"),
+        tips = members.where(could_match("size", "common"))
+        others = tips.groupBy("bucket", F.col("component_id").alias("other")).agg(
+            F.min("size").alias("least_size"), F.max("common").alias("most_common")
         )
-        groups = self.stage(groups, "groups")
-        counts = groups.select(*place, "members")
-        own = self.stage(salted_join(tips, counts, place, "doc_id", row_counts="members"), "ranked")
-        others = groups.withColumnsRenamed({"component_id": "other", "members": "other_members"})
-        is_larger = F.array("members", "component_id") < F.array("other_members", "other")
         centres = (
-            salted_join(own, others, ["bucket"], "doc_id")
-            .where(is_larger & could_match("group"))
+            salted_join(members, others, ["bucket"], "doc_id")
+            .where("component_id != other AND size >= least_size")
+            .where(could_match("least_size", "most_common"))
             .select("bucket", "other", "doc_id", "size", "common")
             .toDF(*place, "centre", "centre_size", "centre_common")
         )
-        edges = salted_join(tips, centres, place, "doc_id").where(could_match("centre"))
+        edges = (
+            salted_join(tips, centres, place, "doc_id")
+            .where(F.array("size", "doc_id") < F.array("centre_size", "centre"))
+            .where(could_match("centre_size", "centre_common"))
+        )
         return self.stage(edges.select("doc_id", "centre").distinct(), "further_stars")
 
 
