@@ -46,7 +46,9 @@ class _Search:
         stars = self.stage(tips.select("doc_id", "centre").distinct(), "stars")
         involved = stars.select(F.explode(F.array("doc_id", "centre")).alias("doc_id")).distinct()
         texts = docs.select("doc_id", utf8("text").alias("text"))
-        texts = self.stage(texts.join(involved, "doc_id", "left_semi").distinct(), "texts")
+        # The ids grow with the corpus. Hashing them spares all texts the sort of a merge join.
+        texts = texts.join(involved.hint("shuffle_hash"), "doc_id", "left_semi")
+        texts = self.stage(texts.distinct(), "texts")
         components = connected_components(self._confirm(stars, texts), self.stage)
 
         unsettled = self._in_mixed_buckets(_with_component(tips.drop("centre"), components))
