@@ -121,7 +121,7 @@ def leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _last_places(sizes: DataFrame, budgets: DataFrame, recipe: Recipe) -> DataFrame:
     """By leaf, the ``last_place`` of the partial epoch at which a document starts within budget."""
-    rows = salted_join(sizes, budgets.where("rest > 0"), ["path"], "doc_id", row_counts="documents")
+    rows = salted_join(sizes, budgets.where("rest > 0"), ["path"], "doc_id")
     rows = rows.withColumn("place", recipe.place(F.col("full_epochs")))
     rows = rows.withColumn("slice", F.floor(F.col("place") * F.ceil(F.sqrt("documents"))))
 
@@ -166,10 +166,9 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFr
     """
     path, quota = unused_name(docs.columns, "path"), unused_name(docs.columns, "quota")
     plan = plan_mixture(docs, recipe, tokens)
-    plan = plan.select("path", F.struct("documents", "full_epochs", "last_place")).toDF(path, quota)
+    plan = plan.select("path", F.struct("full_epochs", "last_place")).toDF(path, quota)
     rows = docs.withColumn(path, recipe.leaf())
-    counts = f"{quota}.documents"
-    rows = salted_join(rows, plan, [path], "doc_id", row_counts=counts, measure_table=True)
+    rows = salted_join(rows, plan, [path], "doc_id", measure_table=True)
 
     full_epochs, last_place = F.col(quota)["full_epochs"], F.col(quota)["last_place"]
     uses = (

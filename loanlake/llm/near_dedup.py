@@ -23,7 +23,7 @@ from loanlake.llm.columns import per_row, utf8, with_fields
 from loanlake.llm.components import connected_components
 from loanlake.llm.minhash import MinHasher, shingle_hashes, shingles
 from loanlake.llm.scratch import Stage, staging, store
-from loanlake.llm.skew import salted_join
+from loanlake.llm.skew import LEAST_ROWS_PER_SALT, salted_join
 
 _SKETCH = "n_shingles long, set_digest binary, buckets array<long>"
 
@@ -90,8 +90,8 @@ class _Search:
         """The rows whose ``key`` occurs in several components, with its number of ``holders``."""
         is_mixed = (F.min("component_id") != F.max("component_id")).alias("is_mixed")
         keys = rows.groupBy(key).agg(F.count("*").alias("holders"), is_mixed, *more)
-        mixed = self.stage(keys.where("is_mixed").drop("is_mixed"), "mixed")
-        return salted_join(rows, mixed, [key], "doc_id", row_counts="holders")
+        keys = self.stage(keys.where(f"is_mixed OR holders > {LEAST_ROWS_PER_SALT}"), "keys")
+        return salted_join(rows, keys, [key], "doc_id", row_counts="holders").where("is_mixed")
 
     def _in_mixed_buckets(self, tips: DataFrame) -> DataFrame:
         mixed = self._across_components(self.stage(tips, "placed"), "bucket")

@@ -11,7 +11,7 @@ from loanlake.frames import unused_name
 from loanlake.llm.scratch import store
 from loanlake.tasks import cluster_width
 
-_LEAST_ROWS_PER_SALT = 32
+LEAST_ROWS_PER_SALT = 32
 
 
 def salted_join(
@@ -30,7 +30,8 @@ def salted_join(
     key has at most an average task's rows. Rows of a split key are dealt out by a hash of
     ``spread_by``, so a repeated task deals them alike. Keys must not be null.
 
-    ``row_counts`` names a column of ``table`` that already tells how many rows each key has.
+    ``row_counts`` names a column of ``table`` that already tells how many rows each key has; it
+    must then hold every key with over ``LEAST_ROWS_PER_SALT`` rows.
     ``measure_table`` stores the salted table first: Spark then knows its size, and spares wide
     ``rows`` the shuffle if it is below the broadcast threshold.
     """
@@ -41,10 +42,10 @@ def salted_join(
     else:
         counts = rows.groupBy(*keys).agg(F.count("*").alias(salt))
     busiest = (
-        counts.where(F.col(salt) > _LEAST_ROWS_PER_SALT)
+        counts.where(F.col(salt) > LEAST_ROWS_PER_SALT)
         .orderBy(F.desc(salt), *keys)
         .limit(width)
-        .withColumn(salt, F.least(F.ceil(F.col(salt) / _LEAST_ROWS_PER_SALT), F.lit(width)))
+        .withColumn(salt, F.least(F.ceil(F.col(salt) / LEAST_ROWS_PER_SALT), F.lit(width)))
     )
 
     def salted(frame: DataFrame, value: Column) -> DataFrame:
