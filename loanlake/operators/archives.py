@@ -80,10 +80,11 @@ class Members:
         if archive is None:
             raise ValueError("the download gave no bytes")
         with open_file(archive) if isinstance(archive, str) else io.BytesIO(archive) as outermost:
-            if not outermost.read(1):
+            if not (head := outermost.read(CHUNK_BYTES)):
                 raise ValueError("the download is empty")
             self.unpacked_bytes = 0
-            yield from self._walk(outermost, 1)
+            # Reading a tiny zip seeks before its start, which an Arrow file would refuse.
+            yield from self._walk(io.BytesIO(head) if len(head) < CHUNK_BYTES else outermost, 1)
 
     def _walk(self, stream: BinaryIO, depth: int) -> Iterator[tuple[str, BinaryIO]]:
         if depth > self.limits.max_depth:
@@ -91,7 +92,7 @@ class Members:
         with zipfile.ZipFile(stream) as container:
             entries = container.infolist()
             if depth == 1 and isinstance(self.archive, str):
-                entries = _entries_of(self.part, entries, stream.size(), self.limits)
+                entries = _entries_of(self.part, entries, stream.seek(0, io.SEEK_END), self.limits)
             for entry in entries:
                 self.unpacked_bytes += entry.file_size
                 if self.unpacked_bytes > self.limits.max_bytes:

@@ -113,7 +113,7 @@ def test_a_faulty_archive_gives_one_row_with_a_reason(spark):
 @pytest.mark.parametrize("in_files", [False, True])
 def test_the_size_limit_counts_a_whole_archive(spark, tmp_path, in_files):
     contents = [zipped(*((f"f{no}", bytes(40)) for no in range(n_files))) for n_files in (5, 6)]
-    contents.append(nested(3))
+    contents += [nested(3), zipped()]
     downloads = archives(spark, *contents)
     if in_files:
         downloads = archive_files(spark, put_files(tmp_path, dict(zip("abc", contents))))
