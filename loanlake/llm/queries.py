@@ -31,10 +31,10 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 TOKENIZER_NAME = "word_bpe_49k.json"
 
-_SOURCE_NUMBERS = {"web": range(10), "reference": range(10, 15), "forums": range(15, 20)}
+_SOURCE_NUMBERS = {"web": range(10), "books": range(10, 15), "forums": range(15, 20)}
 MIXTURE = Recipe(
     domain_of={f"src{n}": domain for domain, numbers in _SOURCE_NUMBERS.items() for n in numbers},
-    domain_weights={"web": 10, "reference": 6, "forums": 4},
+    domain_weights={"web": 10, "books": 6, "forums": 4},
     language_weights={"en": 10, "de": 4, "es": 3, "fr": 3},
     max_epochs=2,
     seed=17,

@@ -70,7 +70,7 @@ def test_the_query_meets_the_domain_weights(spark, data_dir):
     corpus = sum(len(row["text"].split()) for row in stored(data_dir, "documents"))
     assert corpus <= tokens.total() < 1.2 * corpus
     shares = {domain: count / tokens.total() for domain, count in tokens.items()}
-    assert shares == pytest.approx({"web": 0.5, "reference": 0.3, "forums": 0.2}, abs=0.02)
+    assert shares == pytest.approx({"web": 0.5, "books": 0.3, "forums": 0.2}, abs=0.02)
 
 
 def test_odd_rows(spark):
