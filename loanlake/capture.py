@@ -9,6 +9,8 @@ Each table is ``<name>.parquet``, and a query needs only those that it reads:
     loan_performance   record_id, file_name, received_at and the 32 feed columns
     feed_files         file_id, file_path, delivered_at
     feed_lines         line_id, file_id, line_text
+    trial_lines        line_id, file_id, line_text
+    staged_records     staged_id, file_name, received_at and the 32 feed columns
     pool_lines         line_id, file_path, line_text
     terms_files        terms_file_id, file_path, csv_text
     index_pages        page_id, page_url, fetched_at, html

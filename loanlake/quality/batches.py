@@ -36,7 +36,42 @@ def _median(values: Column) -> Column:
     return F.get(F.sort_array(values), (F.size(values) / 2).cast("int"))
 
 
-def unusual_batches(curated: DataFrame, threshold: float = 6.0) -> DataFrame:
+def _measured(curated: DataFrame) -> DataFrame:
+    """One row per batch and measure."""
+    measures = [
+        _measure("n_rows", "count", F.count("*")),
+        *(_share(f"null_{name}", F.col(name).isNull()) for name in _ALWAYS_FILLED),
+        _share("delinquent_share", F.col("is_delinquent")),
+        _mean("mean_balance", F.col(BALANCE)),
+        _mean("mean_rate", F.col(RATE)),
+    ]
+    return (
+        curated.groupBy("file_name", F.trunc("received_at", "month").alias("batch_month"))
+        .agg(F.count("*").alias("n_rows"), F.array(*measures).alias("measures"))
+        .select("file_name", "batch_month", "n_rows", F.inline("measures"))
+    )
+
+
+def _with_baseline(curated: DataFrame, published: DataFrame | None) -> DataFrame:
+    """``_measured``, with each measure's values in the batches before as ``earlier``."""
+    series = Window.partitionBy("file_name", "measure")
+    values, in_time = F.collect_list("value"), series.orderBy("batch_month")
+    if published is None:
+        before = in_time.rowsBetween(-_BASELINE_BATCHES, -1)
+        return _measured(curated).withColumn("earlier", values.over(before))
+    recent = values.over(in_time.rowsBetween(1 - _BASELINE_BATCHES, 0))
+    judged_first = series.orderBy("batch_month", F.col("recent").isNotNull())
+    return (
+        _measured(curated)
+        .unionByName(_measured(published).withColumn("recent", recent), allowMissingColumns=True)
+        .withColumn("earlier", F.last("recent", ignorenulls=True).over(judged_first))
+        .where(F.col("recent").isNull())
+    )
+
+
+def unusual_batches(
+    curated: DataFrame, threshold: float = 6.0, published: DataFrame | None = None
+) -> DataFrame:
     """Score each batch, the records of one file received in one month, against those before it.
 
     Its size, its shares of nulls and delinquent loans and its mean balance and rate are each
@@ -44,17 +79,9 @@ def unusual_batches(curated: DataFrame, threshold: float = 6.0) -> DataFrame:
     of how much those batches varied plus what chance explains in a batch of this size. Only the
     past is used, so a batch can be judged before it is published, and one bad batch does not spoil
     the baseline. The result names each batch's most distant measure; the first four have no score.
+    With ``published``, the earlier batches are taken from those records instead.
     """
-    measures = [
-        _measure("n_rows", "count", F.count("*")),
-        *(_share(f"null_{name}", F.col(name).isNull()) for name in _ALWAYS_FILLED),
-        _share("delinquent_share", F.col("is_delinquent")),
-        _mean("mean_balance", F.col(BALANCE)),
-        _mean("mean_rate", F.col(RATE)),
-    ]
     batch = ["file_name", "batch_month", "n_rows"]
-    before = Window.partitionBy("file_name", "measure").orderBy("batch_month")
-    before = before.rowsBetween(-_BASELINE_BATCHES, -1)
     value, expected, earlier, n_rows = map(F.col, ("value", "expected", "earlier", "n_rows"))
     by_chance = (
         F.when(F.col("kind") == "count", F.sqrt(expected) + 0.02 * expected)
@@ -64,10 +91,7 @@ def unusual_batches(curated: DataFrame, threshold: float = 6.0) -> DataFrame:
     usual = _DEVIATION_SCALE * _median(F.transform(earlier, lambda one: F.abs(one - expected)))
     score = F.try_divide(F.abs(value - expected), usual + by_chance).alias("score")
     return (
-        curated.groupBy("file_name", F.trunc("received_at", "month").alias("batch_month"))
-        .agg(F.count("*").alias("n_rows"), F.array(*measures).alias("measures"))
-        .select(*batch, F.inline("measures"))
-        .withColumn("earlier", F.collect_list(value).over(before))
+        _with_baseline(curated, published)
         .withColumn("expected", F.when(F.size(earlier) >= _LEAST_BASELINE, _median(earlier)))
         .groupBy(*batch)
         .agg(F.max_by(F.struct("measure", value, expected, score), score).alias("worst"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlake.capture import RUN_TIME, TEXT_SOURCE, Capture
+from loanlake.operators.loan_rules import curate
 from loanlake.plans.load import Outputs, load_deliveries
 from loanlake.quality import batches, columns, deliveries, identities, records
 
@@ -68,9 +69,16 @@ def quarter_coverage(
     return records.quarter_coverage(curated, years, "loans_%dQ%d.parquet")
 
 
-def unusual_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the monthly batches whose size, nulls or values depart from their file's recent ones."""
-    return batches.unusual_batches(Capture(spark, data_dir).records())
+def unusual_batches(spark: SparkSession, data_dir: str, staged: bool = False) -> DataFrame:
+    """Flag the monthly batches whose size, nulls or values depart from their file's recent ones.
+
+    With ``staged``, it judges the batches that await publication against those published before.
+    """
+    capture = Capture(spark, data_dir)
+    if not staged:
+        return batches.unusual_batches(capture.records())
+    waiting = curate(capture.table("staged_records"), RUN_TIME)
+    return batches.unusual_batches(waiting, published=capture.records())
 
 
 def loan_number_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,10 +92,15 @@ def terms_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.terms_coverage(capture.raw_records(), capture.terms())
 
 
-def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each delivery's lines with the declared number of fields, to spot a new layout."""
+def layout_drift(spark: SparkSession, data_dir: str, trials: bool = False) -> DataFrame:
+    """Compare each delivery's lines with the declared number of fields, to spot a new layout.
+
+    With ``trials``, it checks the trial deliveries of a new export, which have no paths.
+    """
     capture = Capture(spark, data_dir)
     files, lines = capture.table("feed_files"), capture.table("feed_lines")
+    if trials:
+        files, lines = files.limit(0), capture.table("trial_lines")
     return deliveries.layout_drift(files, lines, capture.profile(TEXT_SOURCE))
 
 

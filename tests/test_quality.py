@@ -1,8 +1,12 @@
 """Checks whose true cases the sample captures lack. The damaged lines are made up."""
 
+from datetime import datetime
+
+from loanlake.quality import queries
+from loanlake.quality.batches import unusual_batches
 from loanlake.quality.deliveries import layout_drift, redelivery_diff
 from loanlake.quality.identities import terms_coverage
-from tests.builders import PROFILE, RUN_TIME, frame, line, raw_records, record
+from tests.builders import PROFILE, RUN_TIME, curated, frame, line, raw_records, record
 from tests.support import assert_same_rows, rows_of
 
 GOOD = line("A", "202001", upb=1)
@@ -43,3 +47,22 @@ def test_terms_conflict_only_where_they_differ(spark):
     terms = frame(spark, "terms_file_id int, loan_sequence_number string, name string", *listed)
     expected = [("loans_2020Q1.parquet", 3, 1, 1, 2 / 3), (None, 1, 0, 0, 1.0)]
     assert_same_rows(rows_of(terms_coverage(raw, terms)), expected)
+
+
+def test_a_waiting_batch_is_judged_by_the_published_ones_before_it(spark):
+    def batches(months, upb):
+        times = (datetime(2020, month, 9) for month in months for _ in range(30))
+        return [record(0, "A", "202001", upb=upb, received_at=at) for at in times]
+
+    published = curated(spark, *batches(range(1, 7), 100.0), *batches(range(7, 13), 10_000.0))
+    waiting = curated(spark, *batches([1, 6], 100.0), *batches([7], 10_000.0))
+    found = unusual_batches(waiting, published=published).orderBy("batch_month").collect()
+    assert [row.is_unusual for row in found] == [False, False, True]
+    assert (found[0].score, found[2].measure, found[2].expected) == (None, "mean_balance", 100.0)
+
+
+def test_some_staged_batches_and_trial_deliveries_stand_out(spark, data_dir):
+    batches = queries.unusual_batches(spark, data_dir, staged=True).collect()
+    assert 0 < sum(batch.is_unusual for batch in batches) < 0.2 * len(batches)
+    trials = queries.layout_drift(spark, data_dir, trials=True).collect()
+    assert {trial.has_drifted for trial in trials} == {False, True}
