@@ -158,7 +158,7 @@ class _Reader:
             self.close(*_IMPLIED_ENDS[name])
         if name == "br":
             self.text(" ")
-        is_self_closed = name not in _BLOCKS and attribute_text.endswith((" /", '"/'))
+        is_self_closed = name not in _BLOCKS and f" {attribute_text}".endswith((" /", '"/', "'/"))
         if name not in _WITHOUT_CONTENT and not is_self_closed:
             self._enter(name, _describe(name, attribute_text))
 

@@ -84,7 +84,7 @@ def test_hosts_are_kept_apart_and_copies_alone_make_no_template(spark):
         ),
         ("<div class='has-sidebar'>a</div><div class='cookie-bar'>c</div><p hidden>h", ["a"]),
         ("<div class='download shadow'>a</div><div class='sideBar'>s</div>", ["a"]),
-        ("<form><main>a</main></form>", ["a"]),
+        ("<form><main>a<svg/>b</main></form>", ["ab"]),
         (
             "<div><a href=/>Home</a> | <a href=/x>More</a></div><p>See <a href=/y>this</a>",
             ["See this"],
