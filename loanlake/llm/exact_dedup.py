@@ -24,9 +24,7 @@ from loanlake.llm.scratch import store
 from loanlake.llm.skew import salted_join
 from loanlake.tasks import cluster_width
 
-# Every run of white space but a lone space, which would be replaced by itself.
-_UNEVEN_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
-
+_OTHER_WHITE_SPACE = "\t\n\v\f\r"
 _DIGEST_BYTES = 32
 _KEY_BYTES = 48
 _ENTRY = np.dtype([("key", f"S{_KEY_BYTES}"), ("first", "<i8"), ("group_size", "<i8")])
@@ -35,11 +33,18 @@ _ENTRIES_PER_RUN = 500_000
 _LAST_RANK = 2**63 - 1
 
 
-def _key() -> Column:
-    """The SHA-256 of the normalised text, then its length and a second hash to verify a match."""
-    text = F.regexp_replace(F.coalesce("text", F.lit("")), _UNEVEN_SPACE, " ")
+def _with_key(docs: DataFrame, name: str) -> DataFrame:
+    """Add the SHA-256 of the normalised text, then its length and a second hash to verify a match.
+
+    A pattern costs several times as much as the hashes, so only texts that need one get it.
+    """
+    spaced, text = F.coalesce("text", F.lit("")), F.col(name)
+    for character in _OTHER_WHITE_SPACE:
+        spaced = F.replace(spaced, F.lit(character), F.lit(" "))
+    evened = F.when(text.contains("  "), F.regexp_replace(text, " {2,}", " ")).otherwise(text)
     witnesses = (F.lpad(F.hex(one), 16, "0") for one in (F.octet_length(text), F.xxhash64(text)))
-    return F.unhex(F.concat(F.sha2(text, 256), *witnesses))
+    key = F.unhex(F.concat(F.sha2(text, 256), *witnesses))
+    return docs.withColumn(name, spaced).withColumn(name, evened).withColumn(name, key)
 
 
 def _rank() -> Column:
@@ -118,7 +123,7 @@ def _text_groups(digests: DataFrame, fan_in: int) -> DataFrame:
 
 
 def _digests(docs: DataFrame) -> DataFrame:
-    return store(docs.select("doc_id", _key().alias("key")), "digests")
+    return store(_with_key(docs, "key").select("doc_id", "key"), "digests")
 
 
 def exact_duplicates(docs: DataFrame, fan_in: int = 4) -> DataFrame:
@@ -144,5 +149,5 @@ def drop_exact_duplicates(docs: DataFrame, fan_in: int = 4) -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, unchanged. Of a repeated row, one stays."""
     key, first = unused_name(docs.columns, "key"), unused_name(docs.columns, "first")
     keepers = _text_groups(_digests(docs), fan_in).select("key", "first").toDF(key, first)
-    keyed = docs.withColumns({key: _key(), first: _rank()}).dropDuplicates([key, first])
+    keyed = _with_key(docs, key).withColumn(first, _rank()).dropDuplicates([key, first])
     return keyed.join(keepers, [key, first], "left_semi").drop(key, first)
