@@ -16,21 +16,27 @@ from loanlake.workspace import materialize, staged
 
 Stage = Callable[[DataFrame, str], DataFrame]
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# In force while a table is being stored, unless the session has a value of its own.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over on its way to Python, outside the JVM's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def _step_settings(spark: SparkSession) -> Iterator[None]:
     with ExitStack() as undo:
-        if spark.conf.get(_SHUFFLE_CLEANUP, None) is None:
-            spark.conf.set(_SHUFFLE_CLEANUP, "true")
-            undo.callback(spark.conf.unset, _SHUFFLE_CLEANUP)
+        for key, value in _STEP_SETTINGS.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+                undo.callback(spark.conf.unset, key)
         yield
 
 
 def store(frame: DataFrame, label: str) -> DataFrame:
     """Store a table that the frame returned to the caller will read."""
-    with _releasing_shuffles(frame.sparkSession):
+    with _step_settings(frame.sparkSession):
         return materialize(frame, label)
 
 
@@ -40,7 +46,7 @@ def staging() -> Iterator[Stage]:
     with ExitStack() as tables:
 
         def stage(frame: DataFrame, label: str) -> DataFrame:
-            with _releasing_shuffles(frame.sparkSession):
+            with _step_settings(frame.sparkSession):
                 return tables.enter_context(staged(frame, label))
 
         yield stage
