@@ -3,8 +3,10 @@
 import gzip
 import hashlib
 import json
+import re
 from dataclasses import replace
 from datetime import date
+from itertools import product
 
 import pytest
 
@@ -56,6 +58,17 @@ def test_files_and_columns_of_lines_are_parsed_alike(spark, tmp_path):
     assert_same_rows(rows_of(parse_lines(column, schema)), LINES.values())
 
 
+def test_exactly_the_plain_notations_are_numbers(spark):
+    pieces = ["", " ", "\t", "-", "+", "1", ".", "e2", "d", "F", "0x1", "p3", "NaN", "_"]
+    texts = {"".join(parts) for parts in product(pieces, repeat=3)}
+    whole, decimal = r"[+-]?\d+", r" *[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)? *"
+    lines = frame(spark, "line_text string", *((f"<{one}|{one}|{one}",) for one in texts))
+    for label, integer, double in rows_of(parse_lines(lines, parse_schema(SCHEMA))):
+        one = label[1:]
+        assert integer == (int(one) if re.fullmatch(whole, one) else None), repr(one)
+        assert double == (float(one) if re.fullmatch(decimal, one) else None), repr(one)
+
+
 def test_types_are_inferred_over_all_files(spark, tmp_path):
     files = {"a.csv": b'n,s\r\n1,"x, ""y"""\r\n\r\n', "b.csv": b"n,s\n,NA\n2.5,", "c.csv": b"n,s\n"}
     rows = read_inferred(spark, put_files(tmp_path, files))
