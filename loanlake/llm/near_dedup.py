@@ -7,8 +7,8 @@
 4. A star misses a link between two of its tips. That matters only where tips ended in different
    components. Those documents are bucketed again, by their rarest shingles, of which two similar
    ones share at least one (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection",
-   2008). Documents that merely share a passage part ways here. The few that are left become the
-   centres of further stars, so no link inside a bucket is lost.
+   2008). Documents that merely share a passage part ways here. A crowd that is left is united by
+   one more star, and the last few each become a centre, so no link inside a bucket is lost.
 """
 
 from __future__ import annotations
@@ -18,7 +18,9 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from loanlake.frames import empty_frame
 from loanlake.llm.columns import per_row, utf8, with_fields
 from loanlake.llm.components import connected_components
 from loanlake.llm.minhash import MinHasher, shingle_hashes, shingles
@@ -26,6 +28,7 @@ from loanlake.llm.scratch import Stage, staging, store
 from loanlake.llm.skew import LEAST_ROWS_PER_SALT, salted_join
 
 _SKETCH = "n_shingles long, set_digest binary, buckets array<long>"
+_CROWD = 32
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -51,12 +54,18 @@ class _Search:
         texts = self.stage(texts.distinct(), "texts")
         components = connected_components(self._confirm(stars, texts), self.stage)
 
-        unsettled = self._in_mixed_buckets(_with_component(tips.drop("centre"), components))
-        if unsettled.isEmpty():
-            return components
-        hopeful = self._by_rarest_shingles(texts.join(unsettled, "doc_id"))
-        if hopeful.isEmpty():
-            return components
+        while True:
+            unsettled = self._in_mixed_buckets(_with_component(tips.drop("centre"), components))
+            if unsettled.isEmpty():
+                return components
+            hopeful = self._by_rarest_shingles(texts.join(unsettled, "doc_id"))
+            if hopeful.isEmpty():
+                return components
+            links = self._link_crowds(hopeful, texts)
+            if links.isEmpty():
+                break
+            components = connected_components(components.union(links), self.stage)
+
         links = self._confirm(self._further_stars(hopeful), texts)
         if links.isEmpty():
             return components
@@ -125,32 +134,47 @@ class _Search:
         )
         return self.stage(places, "hopeful")
 
+    def _could_match(self, other_size: str, other_common: str) -> Column:
+        """Whether a member could resemble another with these figures, or one just like itself."""
+        common, sizes = F.least("common", other_common), F.col("size") + F.col(other_size)
+        return (100 + self.min_percent) * common >= self.min_percent * sizes
+
+    def _link_crowds(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """The links of a single star in each bucket where many components could all be alike."""
+        tips = members.where(self._could_match("size", "common"))
+        crowds = tips.groupBy("bucket").agg(
+            F.count_distinct("component_id").alias("components"),
+            F.min(F.struct("size", "doc_id", "component_id")).alias("centre"),
+        )
+        crowds = self.stage(crowds.where(F.col("components") > _CROWD), "crowds")
+        if crowds.isEmpty():
+            return empty_frame(members.sparkSession, StructType.fromDDL("doc_id long, centre long"))
+        stars = salted_join(tips, crowds, ["bucket"], "doc_id")
+        stars = stars.where("component_id != centre.component_id")
+        stars = stars.select("doc_id", F.col("centre.doc_id").alias("centre")).distinct()
+        return self._confirm(self.stage(stars, "stars"), texts)
+
     def _further_stars(self, members: DataFrame) -> DataFrame:
         """Edges from each member of a bucket to the smaller ones that it could resemble.
 
         Members first meet the other components of their bucket, so no pairs arise within one.
         """
-
-        def could_match(other_size: str, other_common: str) -> Column:
-            common, sizes = F.least("common", other_common), F.col("size") + F.col(other_size)
-            return (100 + self.min_percent) * common >= self.min_percent * sizes
-
         place = ["bucket", "component_id"]
-        tips = members.where(could_match("size", "common"))
+        tips = members.where(self._could_match("size", "common"))
         others = tips.groupBy("bucket", F.col("component_id").alias("other")).agg(
             F.min("size").alias("least_size"), F.max("common").alias("most_common")
         )
         centres = (
             salted_join(members, others, ["bucket"], "doc_id")
             .where("component_id != other AND size >= least_size")
-            .where(could_match("least_size", "most_common"))
+            .where(self._could_match("least_size", "most_common"))
             .select("bucket", "other", "doc_id", "size", "common")
             .toDF(*place, "centre", "centre_size", "centre_common")
         )
         edges = (
             salted_join(tips, centres, place, "doc_id")
             .where(F.array("size", "doc_id") < F.array("centre_size", "centre"))
-            .where(could_match("centre_size", "centre_common"))
+            .where(self._could_match("centre_size", "centre_common"))
         )
         return self.stage(edges.select("doc_id", "centre").distinct(), "further_stars")
 
