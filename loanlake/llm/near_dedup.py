@@ -29,6 +29,7 @@ from loanlake.llm.skew import LEAST_ROWS_PER_SALT, salted_join
 
 _SKETCH = "n_shingles long, set_digest binary, buckets array<long>"
 _CROWD = 32
+_TALLY_CLASSES = 16
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -36,6 +37,12 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return found.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
+def _most_in_common(other_tally: str) -> Column:
+    """In each class of shingles, two documents share at most as many as the one with fewer has."""
+    ours, theirs = F.col("tally"), F.col(other_tally)
+    return sum(F.least(ours[no], theirs[no]) for no in range(_TALLY_CLASSES))
+
+
 @dataclass(frozen=True)
 class _Search:
     """The steps from representatives to components."""
@@ -110,8 +117,10 @@ class _Search:
         """The buckets in which a document of some ``size`` could first meet a similar one.
 
         Shingles that the very same documents hold, as those of a passage do, are one ``bucket``.
-        Two documents that share no rarer shingle have at most ``common`` ones in common. Of a
-        component's documents that share just the same with others, the smallest stands for all.
+        Two documents that share no rarer shingle have at most ``common`` ones in common: those of
+        this bucket and of more frequent ones. So of a component's documents that agree in these,
+        the smallest stands for all here, whatever rarer shingles set them apart. ``tally`` splits
+        ``common`` by a hash of the buckets, which tells apart texts made of different passages.
         """
         size = self.shingle_words
         hashes = per_row(lambda text: shingle_hashes(text, size).view(np.int64), "array<long>")
@@ -119,22 +128,26 @@ class _Search:
         held = sets.withColumn("size", F.size("set").cast("long"))
         held = held.withColumn("shingle", F.explode("set")).drop("set")
         bucket = F.bit_xor(F.xxhash64("doc_id")).alias("bucket")
-        document = Window.partitionBy("doc_id", "size")
-        frequent_first = document.orderBy(F.desc("holders"), "bucket")
+        frequent_first = Window.partitionBy("doc_id", "size").orderBy(F.desc("holders"), "bucket")
+        by_class = (
+            F.when(F.pmod("bucket", F.lit(_TALLY_CLASSES)) == no, F.col("count")).otherwise(0)
+            for no in range(_TALLY_CLASSES)
+        )
         places = (
             self._across_components(held, "shingle", bucket)
             .groupBy("doc_id", "component_id", "size", "holders", "bucket")
             .count()
             .withColumn("common", F.sum("count").over(frequent_first))
-            .withColumn("shared", F.bit_xor(F.xxhash64("bucket", "count")).over(document))
+            .withColumn("tally", F.array(*(F.sum(one).over(frequent_first) for one in by_class)))
+            .withColumn("shared", F.bit_xor(F.xxhash64("bucket", "count")).over(frequent_first))
             .where(100 * F.col("common") >= self.min_percent * F.col("size"))
-            .groupBy("component_id", "shared", "bucket", "common")
+            .groupBy("component_id", "shared", "bucket", "common", "tally")
             .agg(F.min(F.struct("size", "doc_id")).alias("smallest"))
-            .select("component_id", "bucket", "common", "smallest.*")
+            .select("component_id", "bucket", "common", "tally", "smallest.*")
         )
         return self.stage(places, "hopeful")
 
-    def _could_match(self, other_size: str, other_common: str) -> Column:
+    def _could_match(self, other_size: str, other_common: str | Column) -> Column:
         """Whether a member could resemble another with these figures, or one just like itself."""
         common, sizes = F.least("common", other_common), F.col("size") + F.col(other_size)
         return (100 + self.min_percent) * common >= self.min_percent * sizes
@@ -144,13 +157,14 @@ class _Search:
         tips = members.where(self._could_match("size", "common"))
         crowds = tips.groupBy("bucket").agg(
             F.count_distinct("component_id").alias("components"),
-            F.min(F.struct("size", "doc_id", "component_id")).alias("centre"),
+            F.min(F.struct("size", "doc_id", "component_id", "tally")).alias("centre"),
         )
         crowds = self.stage(crowds.where(F.col("components") > _CROWD), "crowds")
         if crowds.isEmpty():
             return empty_frame(members.sparkSession, StructType.fromDDL("doc_id long, centre long"))
         stars = salted_join(tips, crowds, ["bucket"], "doc_id")
         stars = stars.where("component_id != centre.component_id")
+        stars = stars.where(self._could_match("centre.size", _most_in_common("centre.tally")))
         stars = stars.select("doc_id", F.col("centre.doc_id").alias("centre")).distinct()
         return self._confirm(self.stage(stars, "stars"), texts)
 
@@ -168,13 +182,13 @@ class _Search:
             salted_join(members, others, ["bucket"], "doc_id")
             .where("component_id != other AND size >= least_size")
             .where(self._could_match("least_size", "most_common"))
-            .select("bucket", "other", "doc_id", "size", "common")
-            .toDF(*place, "centre", "centre_size", "centre_common")
+            .select("bucket", "other", "doc_id", "size", "tally")
+            .toDF(*place, "centre", "centre_size", "centre_tally")
         )
         edges = (
             salted_join(tips, centres, place, "doc_id")
             .where(F.array("size", "doc_id") < F.array("centre_size", "centre"))
-            .where(self._could_match("centre_size", "centre_common"))
+            .where(self._could_match("centre_size", _most_in_common("centre_tally")))
         )
         return self.stage(edges.select("doc_id", "centre").distinct(), "further_stars")
 

@@ -68,14 +68,19 @@ def test_no_link_between_the_tips_of_a_star_is_lost(spark, sent_by_value, hasher
     assert rows_of(found) == by_all_pairs(dict(enumerate(texts)))
 
 
-KNOWN_LIMIT = pytest.mark.xfail(
-    strict=True,
-    raises=pytest.fail.Exception,
-    reason="Families whose members each share something else with others are compared pair by pair",
-)
+def test_no_link_is_lost_between_texts_made_of_shared_passages(spark, sent_by_value):
+    chance = random.Random(8)
+    bodies = [prose(seed, 60) for seed in range(5)]
+    asides = [prose(seed, chance.randrange(6, 30)) for seed in range(10, 30)]
+    texts = [
+        " ".join([chance.choice(bodies), *chance.sample(asides, 3), prose(seed, seed % 7)])
+        for seed in range(100, 400)
+    ]
+    found = near_duplicates(numbered(spark, texts), hasher=OneBucket())
+    assert rows_of(found) == by_all_pairs(dict(enumerate(texts)))
 
 
-@pytest.mark.parametrize("ending", ["{family}-{no}", pytest.param("{no}", marks=KNOWN_LIMIT)])
+@pytest.mark.parametrize("ending", ["{family}-{no}", "{no}"])
 def test_shared_passages_do_not_lead_to_all_pairs(spark, sent_by_value, monkeypatch, ending):
     candidates, confirm = [], near_dedup._Search._confirm
 
@@ -93,8 +98,7 @@ def test_shared_passages_do_not_lead_to_all_pairs(spark, sent_by_value, monkeypa
     ]
     found = near_duplicates(numbered(spark, texts), hasher=OneBucket())
     assert found.where("kept").count() == 300 + 6
-    if sum(candidates) >= 2 * len(texts):
-        pytest.fail(f"{candidates} candidates for {len(texts)} texts")
+    assert sum(candidates) < 2 * len(texts)
 
 
 @pytest.mark.parametrize("size", [12, 80, 4000])
