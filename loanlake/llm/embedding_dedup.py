@@ -25,9 +25,13 @@ from pyspark.sql import functions as F
 from loanlake.llm.columns import per_batch, uniform
 from loanlake.llm.components import connected_components, unite
 from loanlake.llm.scratch import Stage, staging, store
-from loanlake.llm.skew import salted_join
+from loanlake.llm.skew import grouped_in_turn, salted_join
+from loanlake.tasks import cluster_width
 
 _PARTS_PER_INTERVAL = 8
+_VALUES_PER_BLOCK = 1 << 22
+# What a vector takes in memory besides its values, counted in values.
+_VECTOR_OVERHEAD = 16
 _ROWS_PER_PRODUCT = 512
 _ROUNDING = 1e-9
 _FINDINGS = "position long, vec_id long, n_links long, reaches long"
@@ -75,30 +79,39 @@ class Grid:
                 if first.start <= second.start:
                     yield from self.close_intervals(points, first, second)
 
-    def join_blocks(self, left: pa.StructArray, right: pa.StructArray | None) -> pa.RecordBatch:
-        """The links between two blocks, or within one, as counts and a spanning forest."""
+    def join_blocks(self, left: pa.StructArray, right: pa.StructArray | None = None) -> pa.Table:
+        """The links between two blocks, or within one, as counts and a spanning forest.
+
+        Single precision, with room for its greatest error, rules out most pairs at half the cost.
+        """
         members = left if right is None else pa.concat_arrays([left, right])
         position, vec_id, copies, vectors = members.flatten()
         copies, lengths = copies.to_numpy(), pc.list_value_length(vectors).to_numpy()
         rows = _padded(vectors, len(self.axes))
         units, squares = _unit(rows), (rows * rows).sum(axis=1)
+        rough = units.astype(np.float32)
+        least_rough = self.min_cosine - (rows.shape[1] + 2) * np.finfo(np.float32).eps
         n_links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
 
         first = slice(0, len(left))
         second = first if right is None else slice(len(left), len(rows))
         for ours, theirs in self.close_intervals(self.project(units), first, second):
-            if (units[ours] @ units[theirs].T).max() < self.min_cosine - _ROUNDING:
+            cosines = rough[ours] @ rough[theirs].T
+            if cosines.max() < least_rough:
                 continue
+            hopeful = np.flatnonzero(cosines.max(axis=1) >= least_rough)
+            theirs = theirs.start + np.flatnonzero(cosines[hopeful].max(axis=0) >= least_rough)
+            ours = ours.start + hopeful
             norms = np.sqrt(np.outer(squares[ours], squares[theirs]))
             one, other = np.nonzero(rows[ours] @ rows[theirs].T / norms >= self.min_cosine)
-            one, other = one + ours.start, other + theirs.start
+            one, other = ours[one], theirs[other]
             counted = (one < other) & (lengths[one] == lengths[other])
             one, other = one[counted], other[counted]
             np.add.at(n_links, one, copies[other])
             np.add.at(n_links, other, copies[one])
             unite(roots, one, other)
         columns = [position, vec_id, pa.array(n_links), vec_id.take(roots)]
-        found = pa.record_batch(columns, ["position", "vec_id", "n_links", "reaches"])
+        found = pa.table(columns, ["position", "vec_id", "n_links", "reaches"])
         return found.filter(n_links > 0)
 
 
@@ -175,6 +188,15 @@ def close_blocks(boxes: DataFrame, count: int, grid: Grid) -> DataFrame:
     return pairs
 
 
+def _rows_per_block(count: int, dimensions: int, tasks: int) -> int:
+    """As many as fit in memory, while the pairs of blocks still give every task some work.
+
+    A block is sent to each of its partners, so the shuffle shrinks as the blocks grow.
+    """
+    shared_out = max(math.ceil(count / math.sqrt(2 * tasks)), _ROWS_PER_PRODUCT)
+    return min(shared_out, math.ceil(_VALUES_PER_BLOCK / (dimensions + _VECTOR_OVERHEAD)))
+
+
 def _find_links(ordered: DataFrame, count: int, grid: Grid, stage: Stage) -> DataFrame:
     member = F.struct("position", "vec_id", "copies", "embedding")
     blocks = ordered.groupBy("block").agg(
@@ -182,24 +204,23 @@ def _find_links(ordered: DataFrame, count: int, grid: Grid, stage: Stage) -> Dat
         *_box("point", "point", grid.axes.shape[1]),
     )
     blocks = stage(blocks, "blocks")
-    pairs = close_blocks(blocks.drop("members"), count, grid)
-    for side in ("left", "right"):
-        pairs = pairs.join(blocks.select("block", "members").toDF(side, f"{side}_members"), side)
-    pairs = pairs.select("left_members", F.when(F.expr("left != right"), F.col("right_members")))
+    meetings = close_blocks(blocks.drop("members"), count, grid).select(
+        F.expr("right * (right + 1) div 2 + left").alias("pair"),
+        F.explode(F.array_distinct(F.array("left", "right"))).alias("block"),
+    )
+    sent = blocks.select("block", "members").join(meetings, "block")
 
-    def join_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for left, right in zip(*batch.columns):
-                yield grid.join_blocks(left.values, right.values if right.is_valid else None)
+    def join_pair(pair: pa.Table) -> pa.Table:
+        return grid.join_blocks(*(block.values for block in pair.sort_by("block")["members"]))
 
-    return stage(pairs.mapInArrow(join_pairs, _FINDINGS), "findings")
+    return stage(grouped_in_turn(sent, "pair").applyInArrow(join_pair, _FINDINGS), "findings")
 
 
 def embedding_duplicates(
     embeddings: DataFrame,
     min_cosine: float = 0.9,
     grid_dimensions: int = 16,
-    block_rows: int = 4096,
+    block_rows: int | None = None,
     axis_sample_rows: int = 4096,
 ) -> DataFrame:
     """One row per row of ``vec_id`` and ``embedding``: ``n_links``, ``component_id`` and ``kept``.
@@ -210,7 +231,8 @@ def embedding_duplicates(
     nothing, and is kept, if its id is null or its vector is null, empty, zero, or has a null or
     non-finite component.
 
-    The axes are fitted on at most ``axis_sample_rows`` vectors. They affect only the speed.
+    The axes are fitted on at most ``axis_sample_rows`` vectors. They affect only the speed, as does
+    ``block_rows``, which by default follows from the vectors' length and the size of the cluster.
     """
     rows = embeddings.select("vec_id", "embedding")
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
@@ -227,7 +249,8 @@ def embedding_duplicates(
         sample = vectors.where(uniform("vec_id") * count < axis_sample_rows).limit(axis_sample_rows)
         grid = Grid(_principal_axes(sample, grid_dimensions), min_cosine)
 
-        blocks = math.ceil(count / block_rows)
+        tasks = cluster_width(embeddings.sparkSession)
+        blocks = math.ceil(count / (block_rows or _rows_per_block(count, len(grid.axes), tasks)))
         block = F.floor(F.col("position") / math.ceil(count / blocks))
         ordered = _in_grid_order(vectors, grid, stage).withColumn("block", block)
         findings = _find_links(ordered, blocks, grid, stage)

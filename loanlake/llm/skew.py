@@ -1,10 +1,10 @@
-"""Joins in which one key may hold a large share of all rows."""
+"""Keeping tasks equally busy: joins with hot keys, and groups that each take much work."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from loanlake.frames import unused_name
@@ -57,3 +57,13 @@ def salted_join(
         copies = store(copies, "salted_table")
     dealt = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
     return dealt.join(copies, [*keys, salt], how).drop(salt)
+
+
+def grouped_in_turn(rows: DataFrame, number: str) -> GroupedData:
+    """Group rows by a serial ``number``, and deal the groups out to the cluster's tasks in turn.
+
+    A hash would give some tasks several groups and others none. The groups gain one column.
+    """
+    width, task = cluster_width(rows.sparkSession), unused_name(rows.columns, "task")
+    dealt = rows.withColumn(task, F.pmod(number, F.lit(width)).cast("int"))
+    return dealt.repartitionById(width, task).groupBy(task, number)

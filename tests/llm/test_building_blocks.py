@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from loanlake.llm.components import connected_components
 from loanlake.llm.scratch import staging, store
-from loanlake.llm.skew import salted_join
+from loanlake.llm.skew import grouped_in_turn, salted_join
+from loanlake.tasks import cluster_width
 from tests.llm.corpus import frame, rows_of, smallest_reachable
 from tests.support import AS_IF_LARGE, session_settings
 
@@ -45,3 +46,11 @@ def test_staged_tables_are_removed_and_the_session_is_left_as_it_was(spark):
     assert not any(Path(uri.removeprefix("file:")).exists() for uri in passing.inputFiles())
     assert lasting.count() == 3
     assert spark.conf.getAll == before
+
+
+def test_numbered_groups_are_dealt_out_evenly_in_one_shuffle(spark):
+    width = cluster_width(spark)
+    rows = spark.range(20 * width).select((F.col("id") % (2 * width)).alias("task"))
+    groups = grouped_in_turn(rows, "task").count().select("task", "count", F.spark_partition_id())
+    assert groups._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert rows_of(groups) == [(no, 10, no % width) for no in range(2 * width)]

@@ -17,7 +17,7 @@ def by_all_pairs(vectors):
     return [(no, int(linked[no].sum()), root, root == no) for no, root in roots.items()]
 
 
-@pytest.mark.parametrize("dimensions, block_rows", [(6, 16), (32, 1200)])
+@pytest.mark.parametrize("dimensions, block_rows", [(6, 16), (32, 1200), (48, None)])
 def test_links_are_those_of_comparing_all_pairs(spark, dimensions, block_rows):
     chance = np.random.default_rng(dimensions)
     centres = chance.normal(size=(150, dimensions))
@@ -33,6 +33,14 @@ def test_the_query_agrees_with_all_pairs(spark, data_dir):
     assert rows_of(queries.embedding_dedup(spark, data_dir)) == expected
 
 
+def test_cosines_that_only_double_precision_tells_from_the_threshold(spark):
+    axes = np.linalg.qr(np.random.default_rng(0).normal(size=(200, 200))).Q
+    cosines = 0.9 + np.tile([1e-11, -1e-11], 50)[:, None]
+    vectors = np.vstack([axes[:100], cosines * axes[:100] + np.sqrt(1 - cosines**2) * axes[100:]])
+    found = embedding_duplicates(frame(spark, enumerate(vectors.tolist()), EMBEDDINGS))
+    assert rows_of(found, "vec_id", "n_links") == [(no, 1 - no % 2) for no in range(200)]
+
+
 def test_distant_intervals_are_skipped(spark):
     grid = Grid(np.eye(1), 0.9)
     boxes = [(no, [no * 0.5], [no * 0.5 + 0.2]) for no in range(100)]
