@@ -32,7 +32,7 @@ from pyspark.sql.types import StructType
 from loanlake.frames import named, unused_name
 from loanlake.llm.columns import per_row, uniform, utf8, with_fields
 from loanlake.llm.scratch import Stage, staging, store
-from loanlake.llm.skew import salted_join
+from loanlake.llm.skew import grouped_in_turn, salted_join
 from loanlake.llm.sorted_runs import Entry, common_prefix, decode, front_code, merge
 from loanlake.llm.suffixes import Span, Suffix, Windows
 from loanlake.tasks import cluster_width, flat_map, map_rows
@@ -168,7 +168,8 @@ class _Sorter:
             return pa.table(columns, schema=layout) if columns else layout.empty_table()
 
         pieces = map_rows(rows, send, "range long, size long, piece binary")
-        return self.stage(pieces.groupBy("range").applyInArrow(receive, _FINDINGS), "findings")
+        found = grouped_in_turn(pieces, "range").applyInArrow(receive, _FINDINGS)
+        return self.stage(found, "findings")
 
     def _frequent_suffixes(self, rows: DataFrame, expand: Expand, draws: Column) -> list[tuple]:
         """A bounded sample of ``text`` and ``document``, for cores drawn more than once."""
