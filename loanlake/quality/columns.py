@@ -28,40 +28,40 @@ def _cells(frame: DataFrame, values: Mapping[str, Column], *kept: str) -> DataFr
     return cells.where(F.col("raw_value").isNotNull())
 
 
+def _profile_of(raw: DataFrame, names: list[str], *measures: Column) -> DataFrame:
+    """By file, the counts of some columns of one type, and ``measures`` of their ``value``."""
+    return (
+        raw.select("file_name", F.posexplode(F.array(*names)).alias("column_no", "value"))
+        .where(F.col("value").isNotNull())
+        .groupBy("file_name", "column_no", "value")
+        .count()
+        .groupBy("file_name", "column_no")
+        .agg(F.sum("count").alias("n_filled"), F.count("*").alias("n_distinct"), *measures)
+        .withColumn("column_name", F.lit(names)[F.col("column_no")])
+    )
+
+
 def column_profile(raw: DataFrame) -> DataFrame:
     """Nulls, exact distinct values, extremes and lengths of every feed column in every file.
 
-    One scan counts each distinct value of each column, and all figures derive from those counts.
+    All figures derive from a count of each distinct value. Texts and numbers are counted apart, so
+    every feed column is read once and its values travel in their own type.
     """
-    names, no = list(FEED_COLUMNS), F.col("column_no")
-    cells = [
-        F.struct(
-            (F.col(name) if name in TEXT_COLUMNS else F.lit(None)).cast("string").alias("text"),
-            (F.lit(None) if name in TEXT_COLUMNS else F.col(name)).cast("double").alias("number"),
-        )
-        for name in names
-    ]
-    values = (
-        raw.select("file_name", F.posexplode(F.array(*cells)).alias("column_no", "cell"))
-        .select("file_name", no, "cell.*")
-        .where(F.col("text").isNotNull() | F.col("number").isNotNull())
-        .groupBy("file_name", no, "text", "number")
-        .count()
-        .groupBy("file_name", no)
-        .agg(
-            F.sum("count").alias("n_filled"),
-            F.count("*").alias("n_distinct"),
-            F.min("number").alias("min_number"),
-            F.max("number").alias("max_number"),
-            F.max(F.length("text")).alias("max_length"),
-        )
+    names, number = list(FEED_COLUMNS), F.col("value").cast("double")
+    texts = _profile_of(raw, list(TEXT_COLUMNS), F.max(F.length("value")).alias("max_length"))
+    numbers = _profile_of(
+        raw,
+        [name for name in names if name not in TEXT_COLUMNS],
+        F.min(number).alias("min_number"),
+        F.max(number).alias("max_number"),
     )
+    values = texts.unionByName(numbers, allowMissingColumns=True)
     every_column = (
         raw.groupBy("file_name")
         .agg(F.count("*").alias("n_rows"))
-        .select("*", F.posexplode(F.lit(names)).alias("column_no", "column_name"))
+        .withColumn("column_name", F.explode(F.lit(names)))
     )
-    return every_column.join(values, ["file_name", "column_no"], "left").select(
+    return every_column.join(values, ["file_name", "column_name"], "left").select(
         "file_name",
         "column_name",
         "n_rows",
