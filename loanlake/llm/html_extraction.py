@@ -1,9 +1,9 @@
 """The main text of web pages, by wrapper induction.
 
 The most frequent tree among a host's pages is its layout. Every page is aligned with it by simple
-tree matching, which puts each text block into a slot. Spark then counts, over all pages of the
-host, which texts fill which slot. A slot that is constant, or rotates through a few texts, is
-template; a slot that varies from page to page is content. Adverts and comments vary too, and a host
+tree matching, which puts each text block into a slot. Spark then counts, over all distinct pages of
+the host, which texts fill which slot. Constant texts are template, and so are the few that a slot
+rotates through; what varies from page to page is content. Adverts and comments vary too, and a host
 may have a single page, so content that its own markup rules out is dropped as well.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -27,6 +27,9 @@ _ALIGNMENTS_KEPT = 2_000
 # A fixed text in a varying slot is template once it is on this share, and number, of the pages.
 _CONSTANT_SHARE = 0.9
 _CONSTANT_PAGES = 10
+# A slot rotates through at most so many texts, each on this share of the pages. More are content.
+_ROTATING_TEXTS = 16
+_ROTATING_SHARE = 0.02
 
 
 def _hash(text: str) -> int:
@@ -57,54 +60,100 @@ def _outline(host: str, html: bytes) -> Iterator[tuple]:
         yield host, json.dumps(tree), texts
 
 
-def _slot_fills(outlines: DataFrame, hosts: DataFrame) -> DataFrame:
-    """By ``host``, ``slot`` and hash of a ``text``, its ``length`` and the pages it ``fills``."""
+def _placed(outlines: DataFrame, hosts: DataFrame) -> DataFrame:
+    """``host``, ``page`` and its ``blocks``: their ``slot``, hash of ``text`` and ``length``."""
     alignments = _Alignments()
     align = per_row(lambda tree, layout: alignments[tree, layout], "array<long>")
     pages = salted_join(outlines, hosts, ["host"], "page", row_counts="pages")
-    fills = F.transform(
+    blocks = F.transform(
         "blocks",
-        lambda block: F.struct(F.col("slots")[block.node].alias("slot"), block.text, block.length),
-    )
-    return (
-        pages.withColumn("slots", align("tree", "layout"))
-        .select("host", F.inline(F.array_distinct(fills)))
-        .toDF("host", "slot", "text", "length")
-        .groupBy("host", "slot", "text", "length")
-        .agg(F.count("*").alias("fills"))
+        lambda block: block.withField("slot", F.col("slots")[block.node]).dropFields("node"),
     )
+    pages = pages.withColumn("slots", align("tree", "layout"))
+    return pages.select("host", "page", blocks.alias("blocks"))
 
 
-def _template(fills: DataFrame, hosts: DataFrame, min_recurrence: float, stage: Stage) -> DataFrame:
-    """``host``, ``slot`` and ``text`` of what is template. A null text stands for any."""
-    by_slot = fills.groupBy("host", "slot").agg(
-        F.sum("fills").alias("slot_fills"),
-        F.avg("fills").alias("recurrence"),
-        F.sum("length").alias("length"),
+def _main_slots(placed: DataFrame) -> DataFrame:
+    """By ``host``, its ``main`` slot: the one with the most distinct text."""
+    texts = placed.select("host", F.inline("blocks")).where("length > 0").distinct()
+    by_slot = texts.groupBy("host", "slot").agg(F.sum("length").alias("length"))
+    return by_slot.groupBy("host").agg(F.max(F.struct("length", "slot")).slot.alias("main"))
+
+
+def _slot_fills(placed: DataFrame, mains: DataFrame) -> DataFrame:
+    """Distinct ``host``, ``slot``, ``text`` and ``article``, a hash that copies of a page share."""
+    readable = F.filter("blocks", lambda block: block.length > 0)
+    main = F.filter(readable, lambda block: block.slot == F.col("main"))
+    article = F.xxhash64(F.when(F.size(main) > 0, main).otherwise(readable).text).alias("article")
+    pages = salted_join(placed, mains, ["host"], "page", row_counts="pages")
+    return pages.select("host", article, F.inline("blocks")).drop("length").distinct()
+
+
+def _recurring_texts(
+    fills: DataFrame, mains: DataFrame, min_recurrence: float, stage: Stage
+) -> DataFrame:
+    """The texts that may be template, each with the number of distinct pages that it ``fills``.
+
+    ``slot_fills`` sums that over all texts of the slot. ``slot_pages`` and ``pages`` count the
+    distinct pages of the slot and of the host.
+    """
+    by_text = stage(fills.groupBy("host", "slot", "text").agg(F.count("*").alias("fills")), "texts")
+    sums = by_text.groupBy("host", "slot").agg(
+        F.sum("fills").alias("slot_fills"), F.avg("fills").alias("recurrence")
     )
-    by_slot = stage(by_slot, "slots")
-    usual = F.max(F.struct("length", "recurrence")).recurrence.alias("usual")
-    norms = by_slot.groupBy("host").agg(usual).join(hosts.drop("layout"), "host")
+    filled = fills.groupBy("host", "slot").agg(F.count_distinct("article").alias("slot_pages"))
+    by_slot = stage(sums.join(filled, ["host", "slot"]), "slots")
+    usual = by_slot.select("host", "slot", "recurrence").toDF("host", "main", "usual")
+    pages = fills.groupBy("host").agg(F.count_distinct("article").alias("pages"))
+    norms = stage(mains.drop("pages").join(usual, ["host", "main"]).join(pages, "host"), "norms")
+
+    least = F.greatest(min_recurrence * F.col("usual"), _ROTATING_SHARE * F.col("pages"))
+    texts = salted_join(by_text.where("fills > 1"), norms, ["host"], "text")
+    texts = stage(texts.where(F.col("fills") >= least), "frequent")
+    return texts.join(by_slot, ["host", "slot"])
 
-    texts = fills.where(F.col("fills") >= _CONSTANT_PAGES)
-    entries = by_slot.unionByName(texts, allowMissingColumns=True)
-    entries = salted_join(entries, norms, ["host"], F.struct("slot", "text"))
-    on_most_pages = entries.where(2 * F.coalesce("fills", "slot_fills") > F.col("pages"))
 
-    slot = Window.partitionBy("host", "slot")
-    varies = 2 * F.sum("fills").over(slot) < F.max("slot_fills").over(slot)
-    is_constant = varies & (F.col("fills") >= _CONSTANT_SHARE * F.col("pages"))
-    recurs = F.col("recurrence") >= min_recurrence * F.col("usual")
-    return on_most_pages.withColumn("is_template", recurs | is_constant).where("is_template")
+def _template(fills: DataFrame, recurring: DataFrame, stage: Stage) -> DataFrame:
+    """``host``, ``slot`` and ``text`` of what is template. A null text stands for any."""
+    slot, nearly_all = ["host", "slot"], _CONSTANT_SHARE * F.col("pages")
+    on_most_pages = 2 * F.col("fills") > F.col("pages")
+    is_fixed = on_most_pages & (F.col("fills") >= _CONSTANT_SHARE * F.col("slot_pages"))
+    is_proven = is_fixed & (F.col("fills") >= _CONSTANT_PAGES)
+    by_slot = recurring.groupBy(*slot, "main", "pages", "slot_pages", "slot_fills").agg(
+        F.collect_list(F.when(is_fixed, F.col("text"))).alias("fixed"),
+        F.collect_list(F.when(is_proven, F.col("text"))).alias("proven"),
+        F.collect_list(F.when(~is_fixed, F.col("text"))).alias("rotating"),
+        F.sum(F.when(is_fixed, F.col("fills")).otherwise(0)).alias("fixed_fills"),
+        (F.col("slot_fills") - F.sum("fills")).alias("other_fills"),
+    )
+    by_slot = stage(by_slot, "candidates")
+
+    has_few = F.size("rotating") <= _ROTATING_TEXTS
+    has_little_else = F.col("slot_pages") - F.col("other_fills") >= nearly_all
+    few = by_slot.where(has_few & has_little_else)
+    few = few.select(*slot, F.explode("rotating").alias("text"))
+    covered = salted_join(fills, few, [*slot, "text"], "article", measure_table=True)
+    covered = covered.groupBy(*slot).agg(F.count_distinct("article").alias("covered"))
+
+    # A main slot that is mostly fixed holds near copies of one article.
+    varies, is_main = 2 * F.col("fixed_fills") < F.col("slot_fills"), F.col("slot") == F.col("main")
+    constant = F.when(varies, F.col("proven")).when(~is_main, F.col("fixed")).otherwise(F.array())
+    rotating = F.when(F.col("covered") >= nearly_all, F.col("rotating")).otherwise(F.array())
+    texts = F.concat(constant, rotating)
+    is_all = (F.col("other_fills") == 0) & (F.size(texts) == F.size("fixed") + F.size("rotating"))
+    any_text = F.when(is_all & (F.col("slot_pages") >= nearly_all), F.array(F.lit(None)))
+    entries = F.explode(any_text.otherwise(texts)).alias("text")
+    return by_slot.join(covered, slot, "left").select(*slot, entries)
 
 
 def induce_wrappers(pages: DataFrame, min_recurrence: float = 2.0) -> DataFrame:
     """One row per ``host`` that has a template: its ``layout`` and the ``template`` entries.
 
     An entry is a ``slot`` and the hash of the ``text`` that is template there; null means any text.
-    A slot is template if most pages fill it and its texts recur ``min_recurrence`` times as often
-    as those of the host's main slot, the one with the most distinct text. Measuring against that
-    slot keeps copies of a page from making their article look constant.
+    Pages that agree in the host's main slot, the one with the most distinct text, count as one.
+    A text is template if it recurs ``min_recurrence`` times as often as those of the main slot, and
+    is either constant in its slot or one of a few that together cover nearly all pages. A slot gets
+    the null entry only if nearly all pages fill it and none has anything but template there.
     """
     hosted = pages.select(_host().alias("host"), utf8("html")).where("host != ''")
     blocks = "array<struct<node: int, text: long, length: int>>"
@@ -116,9 +165,12 @@ def induce_wrappers(pages: DataFrame, min_recurrence: float = 2.0) -> DataFrame:
             F.sum("count").alias("pages"), F.max(F.struct("count", "tree")).tree.alias("layout")
         )
         hosts = stage(hosts.where("pages > 1"), "layouts")
-        fills = stage(_slot_fills(outlines, hosts), "fills")
+        placed = stage(_placed(outlines, hosts), "placed")
+        mains = stage(_main_slots(placed).join(hosts.drop("layout"), "host"), "main_slots")
+        fills = stage(_slot_fills(placed, mains), "fills")
+        recurring = _recurring_texts(fills, mains, min_recurrence, stage)
         entries = F.sort_array(F.collect_list(F.struct("slot", "text"))).alias("template")
-        templates = _template(fills, hosts, min_recurrence, stage).groupBy("host").agg(entries)
+        templates = _template(fills, recurring, stage).groupBy("host").agg(entries)
         return store(hosts.join(templates, "host"), "wrappers")
 
 

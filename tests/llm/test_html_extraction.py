@@ -45,6 +45,30 @@ def test_constant_and_rotating_nodes_are_learned_even_beside_many_copies(spark):
     assert extracted(frame(spark, rows, PAGES)) == list(enumerate(map("\n\n".join, articles)))
 
 
+def test_lists_and_tables_of_articles_stay_although_their_texts_recur(spark):
+    rows, expected = [], []
+
+    def add(host, story, cells=(), opening="<ul>", tag="li", furniture=""):
+        no, paragraphs = len(rows), [prose(10 * story + part, 40) for part in range(3)]
+        body = "".join(f"<p>{text}</p>" for text in paragraphs)
+        body += opening + "".join(f"<{tag}>{cell}" for cell in cells) + furniture
+        page = f"<div>Buy item {no % 3} today</div><div>{body}</div>"
+        rows.append((no, f"http://{host}.example/{no}", f"<article>{page}</article>"))
+        expected.append((no, "\n\n".join([*paragraphs, *cells])))
+
+    steps = [f"Step {no}" for no in range(20)]
+    for no in range(100):
+        story, cells = (0, steps) if no < 3 else (no, [])
+        add("list", story, cells)
+        add("table", story, cells, "<table><tr>", "td")
+        add("shared-slot", story, cells, furniture="<li>Print this page")
+        add("quoted", no, cells[:4], furniture="<li>Print this page")
+        add("mostly-copies", *((0, steps) if no < 92 else (no, [])))
+        add("pairs", no, [f"Part {no // 2}-{part}" for part in range(4)])
+        add("figures", no, [str((no + part) % 40) for part in range(8)], "<table><tr>", "td")
+    assert extracted(frame(spark, rows, PAGES)) == expected
+
+
 def test_hosts_are_kept_apart_and_copies_alone_make_no_template(spark):
     page = "<div>Shared line</div><div>{}</div>".format
     rows = [(no, f"http://one.example/{no}", page(prose(no, 9))) for no in range(2)]
