@@ -89,6 +89,7 @@ class _Tag(NamedTuple):
 
 class _Open(NamedTuple):
     name: str
+    block_name: str
     node: Node
     is_furniture: bool
     is_muted: bool
@@ -124,7 +125,9 @@ class _Reader:
     def __init__(self) -> None:
         self.root = Node("")
         self.blocks: list[tuple[_Open, str, bool]] = []
-        self._open = [_Open("", self.root, False, False, False, False)]
+        self._open = [_Open("", "", self.root, False, False, False, False)]
+        # Where each name is open, so that no end tag has to search a deep stack.
+        self._depths: dict[str, list[int]] = {}
         self._pieces: list[str] = []
         self._is_all_links = True
 
@@ -141,14 +144,23 @@ class _Reader:
             self._pieces, self._is_all_links = [], True
 
     def close(self, names: set[str], barriers: frozenset[str] | set[str] = frozenset()) -> None:
-        for depth in range(len(self._open) - 1, 0, -1):
-            name = self._open[depth].name
-            if name in names:
-                if any(element.name in _BLOCKS for element in self._open[depth:]):
-                    self.end_block()
-                del self._open[depth:]
-            if name in names or name in barriers:
-                return
+        depth = self._innermost(names)
+        if not depth or (depth < len(self._open) - 1 and self._innermost(barriers) > depth):
+            return
+        closed = self._open[depth:]
+        if any(element.name in _BLOCKS for element in closed):
+            self.end_block()
+        for element in closed:
+            self._depths[element.name].pop()
+        del self._open[depth:]
+
+    def _innermost(self, names: frozenset[str] | set[str]) -> int:
+        """The depth of the innermost open element with one of the names, or 0."""
+        innermost = 0
+        for name in names:
+            if (depths := self._depths.get(name)) and depths[-1] > innermost:
+                innermost = depths[-1]
+        return innermost
 
     def start(self, name: str, attribute_text: str) -> None:
         if name in _BLOCKS or name == "hr":
@@ -167,10 +179,8 @@ class _Reader:
         outer = self._open[-1]
         is_declared = tag.is_furniture or (tag.is_header and not outer.in_article)
         is_furniture = (outer.is_furniture or is_declared) and not tag.is_main
-        if len(self._open) >= _MAX_DEPTH and (outer.is_furniture or not is_furniture):
-            return
         node, is_muted = outer.node, outer.is_muted or (is_declared and name not in _BLOCKS)
-        if name in _BLOCKS:
+        if name in _BLOCKS and len(self._open) < _MAX_DEPTH:
             siblings = node.children
             is_repeat = name in RUNNING_TEXT or len(siblings) >= _MAX_DISTINCT_SIBLINGS
             if not (is_repeat and tag.label in node.latest):
@@ -178,7 +188,9 @@ class _Reader:
                 node.latest[tag.label] = siblings[-1]
             node = node.latest[tag.label]
         in_article, in_link = outer.in_article or tag.is_article, outer.in_link or name == "a"
-        self._open.append(_Open(name, node, is_furniture, is_muted, in_article, in_link))
+        block = name if name in _BLOCKS else outer.block_name
+        self._depths.setdefault(name, []).append(len(self._open))
+        self._open.append(_Open(name, block, node, is_furniture, is_muted, in_article, in_link))
 
 
 def _as_tree(node: Node, order: list[Node]) -> Tree:
@@ -208,7 +220,7 @@ def parse(html: str) -> tuple[Tree, list[Block]]:
     has_article = any(place.in_article and not place.is_furniture for place, *_ in reader.blocks)
     for place, text, is_links in reader.blocks:
         is_aside = not place.in_article if has_article else is_links
-        is_title = place.in_article and tag_of(place.node.label) in _TITLES
+        is_title = place.in_article and place.block_name in _TITLES
         blocks.append(Block(place.node.index, text, place.is_furniture or is_aside, is_title))
     return tree, blocks
 

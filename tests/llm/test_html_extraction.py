@@ -122,6 +122,19 @@ def test_blocks_of_a_single_page(markup, expected):
     assert [block.text for block in parse(markup)[1] if not block.is_ruled_out] == expected
 
 
+@pytest.mark.parametrize("depth", [3, 200, 50_000])
+def test_end_tags_pair_up_at_any_depth(depth):
+    def kept(markup):
+        blocks = parse(markup)[1]
+        return [(block.text, block.is_article_title) for block in blocks if not block.is_ruled_out]
+
+    nested = ("<div>" * depth + "{}" + "</span></div>" * depth).format
+    inner = "<h2>T</h2><nav><div>n</div>n</nav>deep"
+    expected = [("A", False), ("T", True), ("deep", False), ("B", False)]
+    assert kept(f"<div><article><p>A</p>{nested(inner)}<p>B</p></article>x</div>") == expected
+    assert kept(nested(f"<article><p>A</p>{inner}<p>B</p></article>x")) == expected
+
+
 def test_tree_matching_pairs_the_most_nodes_in_order():
     layout = ["", ["div", ["ul"]], ["div", ["h1"], ["p"]], ["div"]]
     page = ["", ["div", ["h1"], ["table"], ["p"]], ["div"]]
