@@ -24,6 +24,8 @@ _LICENSE_FILE = (
     r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)"
     r"(?:[-_][\w-]+(?:\.\d+)*)?(?:\.(?:txt|md|rst|lesser))?$"
 )
+_PARAGRAPH_END = r"\n\s*\n"
+_SENTENCE_END = r"""[.!?]["')\]]*\s+"""
 _RESULT = ("license", "cosine", "basis", "license_path")
 
 
@@ -40,18 +42,35 @@ def _folder(path: str) -> Column:
 
 
 def _passages(cue: str) -> Column:
-    """What may state a licence, by growing ``scope``: lines, paragraphs, a whole licence file."""
+    """What may state a licence, each passage under the largest ``scope`` that it has.
 
-    def parts(separator: str) -> Column:
-        return F.filter(F.split("text", separator), lambda part: part.rlike(cue))
+    The scopes are sentences, lines, paragraphs, runs of adjacent paragraphs, a whole licence file.
+    """
+
+    def parts(texts: Column, separator: str) -> Column:
+        pieces = F.flatten(F.transform(texts, lambda text: F.split(text, separator)))
+        return F.filter(pieces, lambda piece: piece.rlike(cue))
 
     def scoped(passages: Column, scope: int) -> Column:
         rank = F.lit(scope).alias("scope")
         return F.transform(passages, lambda part: F.struct(part.alias("passage"), rank))
 
-    whole = F.filter(F.array("text"), lambda _: F.col("path").rlike(_LICENSE_FILE))
-    passages = F.concat(scoped(parts(r"\R"), 0), scoped(parts(r"\n\s*\n"), 1), scoped(whole, 2))
-    return F.when(F.col("text").rlike(cue), passages)
+    def within(runs: Column) -> Column:
+        paragraphs = parts(runs, _PARAGRAPH_END)
+        lines = parts(paragraphs, r"\R")
+        sentences = parts(F.array_union(lines, paragraphs), _SENTENCE_END)
+        whole = F.filter(F.array("text"), lambda _: F.col("path").rlike(_LICENSE_FILE))
+        levels = [sentences, lines, paragraphs, runs, whole]
+        levels = [*map(F.array_except, levels, levels[1:]), whole]
+        return F.concat(*(scoped(level, scope) for scope, level in enumerate(levels)))
+
+    # A paragraph without a cue is emptied, which leaves a longer gap between two runs.
+    cued = F.transform(
+        F.split("text", _PARAGRAPH_END), lambda part: F.when(part.rlike(cue), part).otherwise("")
+    )
+    runs = F.split(F.btrim(F.array_join(cued, "\n\n"), F.lit("\n")), r"\n{4,}")
+    # As the argument of a function, the runs are worked out once for all scopes.
+    return F.when(F.col("text").rlike(cue), F.flatten(F.transform(F.array(runs), within)))
 
 
 def _template_terms(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -129,10 +148,11 @@ def scan_licenses(
     null where nothing applies. A licence file that matches no template, even an empty one, gives
     ``NOASSERTION`` and so stops inheritance from further up.
 
-    Paragraphs and lines that match the pattern ``cue`` are compared, wherever they stand. Of
-    several matches, a licence beats "all rights reserved"; then the larger passage, the higher
-    cosine and the later name win. A null text is empty, and a file without a path inherits nothing.
-    Every row is a file of its own, even if its path is repeated.
+    Sentences, lines and paragraphs that match the pattern ``cue`` are compared, wherever they
+    stand, and so is each run of such paragraphs. Of several matches, a licence beats "all rights
+    reserved"; then the larger passage, the higher cosine and the later name win. A null text is
+    empty, and a file without a path inherits nothing. Every row is a file of its own, even if its
+    path is repeated.
     """
     row, found = unused_name(files.columns, "file"), unused_name(files.columns, "passages")
     scanned = files.withColumns({row: F.monotonically_increasing_id(), found: _passages(cue)})

@@ -56,6 +56,23 @@ def test_headers_licence_files_and_inheritance_without_python_in_tasks(spark, st
     assert stored_plans and not re.search("Python|Pandas|Arrow|ExistingRDD", "".join(stored_plans))
 
 
+def test_headers_of_several_paragraphs_and_notices_within_long_lines(spark):
+    def header(name):
+        clauses = re.sub(r"\s(?=\d\. |This software is provided)", "\n\n", TEMPLATES[name][1])
+        return f"All rights reserved.\n \n{clauses}"
+
+    words = " ".join(first + second for first in "bcdfghjklm" for second in "qrstuvwxyz")
+    rows = [
+        ("three.c", f"{words}\n\n{header('BSD-3-Clause')}\n\n{words}", "BSD-3-Clause"),
+        ("windows.c", header("BSD-3-Clause").replace("\n", "\r\n"), "BSD-3-Clause"),
+        ("two.c", f"{header('BSD-2-Clause')}\n\n{words}\n\nAsk for permission.", "BSD-2-Clause"),
+        ("line.js", f"{words}. Released under the MIT License. {words}", "MIT"),
+        ("wrapped.js", f"{words}. Released under the ISC\nLicense. {words}", "ISC"),
+    ]
+    found = scan_licenses(frame(spark, [row[:2] for row in rows], FILES))
+    assert rows_of(found, "path", "license") == sorted(row[::2] for row in rows)
+
+
 def test_the_cosine_is_that_of_dense_vectors(spark):
     templates = {"A": ["license to use and to copy"], "B": ["license to sell"]}
     texts = ["license to use use by us", "to be or not", "copy and sell", "to sell"]
