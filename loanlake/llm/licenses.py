@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlake.frames import unused_name
@@ -83,30 +83,35 @@ def _template_terms(spark: SparkSession, templates: Mapping[str, Sequence[str]])
     return terms.groupBy("template", "license", "term").count()
 
 
-def _inverse_frequencies(files: DataFrame, vocabulary: DataFrame, total: int) -> DataFrame:
-    """The smoothed IDF of each template term, over the whole texts of all files."""
-    known = F.lit([row.term for row in vocabulary.collect()])
-    present = files.select(F.explode(F.array_intersect(_terms("text"), known)).alias("term"))
-    # The vocabulary itself adds the one to each count that smoothing asks for.
-    counts = present.union(vocabulary).groupBy("term").count()
-    return counts.select("term", (1 + F.log((total + 1) / F.col("count"))).alias("idf"))
+def _passage_terms(passages: DataFrame) -> DataFrame:
+    """The ``count`` of each ``term``, by ``digest`` of a passage. Copies count once."""
+    distinct = passages.select("digest", "passage").distinct()
+    terms = distinct.select("digest", F.explode(_terms("passage")).alias("term"))
+    return terms.groupBy("digest", "term").count()
+
 
+def _inverse_frequencies(files: DataFrame, terms: DataFrame, total: int) -> DataFrame:
+    """The ``uses`` of each term in ``terms``, and its smoothed ``idf`` over all whole texts."""
+    present = files.select(F.explode(F.array_distinct(_terms("text"))).alias("term"))
+    vocabulary = terms.groupBy("term").agg(F.count("*").alias("uses"))
+    counts = vocabulary.join(present.groupBy("term").count(), "term", "left")
+    idf = 1 + F.log((total + 1) / (F.coalesce("count", F.lit(0)) + 1))
+    return counts.select("term", "uses", idf.alias("idf"))
 
-def _unit_vectors(counts: DataFrame, owner: str, idf: DataFrame) -> DataFrame:
-    """Add each term's ``weight``. One that no template has, such as a name, gets the least IDF."""
-    weight = (1 + F.log("count")) * F.coalesce("idf", F.lit(1.0))
-    weights = counts.join(F.broadcast(idf), "term", "left").withColumn("weight", weight)
-    norms = weights.groupBy(owner).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    unit = weights.join(norms, owner).withColumn("weight", F.col("weight") / F.col("norm"))
-    return unit.drop("count", "idf", "norm")
+
+def _unit_vectors(counts: DataFrame, owner: str) -> DataFrame:
+    """Turn each term's ``count`` and ``idf`` into its ``weight``."""
+    weight = (1 + F.log("count")) * F.col("idf")
+    norm = F.sqrt(F.sum(weight**2).over(Window.partitionBy(owner)))
+    return counts.withColumn("weight", weight / norm).drop("count", "idf", "uses")
 
 
 def _best_templates(passages: DataFrame, templates: DataFrame, idf: DataFrame) -> DataFrame:
-    """The closest ``license`` and its ``cosine``, by ``digest`` of a passage. Copies count once."""
-    distinct = passages.select("digest", "passage").distinct()
-    counts = distinct.select("digest", F.explode(_terms("passage")).alias("term"))
-    ours = _unit_vectors(counts.groupBy("digest", "term").count(), "digest", idf)
-    theirs = _unit_vectors(templates, "template", idf).withColumnRenamed("weight", "their_weight")
+    """The closest ``license`` and its ``cosine``, by ``digest``, from the terms of both sides."""
+    ours = salted_join(passages, idf, ["term"], "digest", row_counts="uses")
+    ours = _unit_vectors(ours, "digest")
+    theirs = _unit_vectors(idf.join(F.broadcast(templates), "term"), "template")
+    theirs = theirs.withColumnRenamed("weight", "their_weight")
     cosines = ours.join(F.broadcast(theirs), "term").groupBy("digest", "template", "license")
     cosines = cosines.agg(F.round(F.sum(F.expr("weight * their_weight")), 9).alias("cosine"))
     best = cosines.groupBy("digest").agg(F.max(F.struct("cosine", "license")).alias("best"))
@@ -163,8 +168,10 @@ def scan_licenses(
 
     with staging() as stage:
         terms = stage(_template_terms(files.sparkSession, templates), "template_terms")
-        idf = _inverse_frequencies(files, terms.select("term").distinct(), scanned.count())
-        matches = _best_templates(passages, terms, stage(idf, "idf"))
+        ours = stage(_passage_terms(passages), "passage_terms")
+        used = ours.select("term").union(terms.select("term"))
+        idf = stage(_inverse_frequencies(files, used, scanned.count()), "idf")
+        matches = _best_templates(ours, terms, idf)
         matches = stage(matches.where(F.col("cosine") >= min_cosine), "matches")
         own = salted_join(passages.drop("passage"), matches, ["digest"], "file")
         own = own.groupBy("file").agg(_strongest()).select("file", "best.*")

@@ -76,13 +76,12 @@ def test_headers_of_several_paragraphs_and_notices_within_long_lines(spark):
 def test_the_cosine_is_that_of_dense_vectors(spark):
     templates = {"A": ["license to use and to copy"], "B": ["license to sell"]}
     texts = ["license to use use by us", "to be or not", "copy and sell", "to sell"]
-    vocabulary = {term for (text,) in templates.values() for term in text.split()}
 
     def vector(text):
         weights = {}
         for term, count in Counter(text.split()).items():
             idf = 1 + math.log(5 / (1 + sum(term in other.split() for other in texts)))
-            weights[term] = (1 + math.log(count)) * (idf if term in vocabulary else 1)
+            weights[term] = (1 + math.log(count)) * idf
         return Counter(
             {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
         )
@@ -95,6 +94,15 @@ def test_the_cosine_is_that_of_dense_vectors(spark):
     assert rows_of(found, "license", "cosine") == [("A", pytest.approx(cosine))]
 
 
+def test_a_mention_among_rare_words_does_not_override_the_inherited_licence(spark):
+    words = " ".join(first + second for first in "bcd" for second in "qrst")
+    rows = [("app/LICENSE", TEMPLATES["ISC"][0])]
+    rows += [("app/story.txt", f"{words} released under the MIT License")]
+    rows += [(f"app/{no}.txt", "nothing here") for no in range(200)]
+    found = scan_licenses(frame(spark, rows, FILES)).where("path = 'app/story.txt'")
+    assert rows_of(found, "license", "basis") == [("ISC", "inherited")]
+
+
 def test_the_notices_in_the_corpus_are_found(spark, data_dir):
     names = {
         "MIT License": "MIT",
