@@ -16,6 +16,7 @@ from loanlake.frames import unused_name
 from loanlake.llm.license_texts import CUE, RIGHTS_RESERVED, TEMPLATES
 from loanlake.llm.scratch import Stage, staging, store
 from loanlake.llm.skew import salted_join
+from loanlake.session import measured_broadcasts
 
 UNRECOGNISED = "NOASSERTION"
 
@@ -166,7 +167,7 @@ def scan_licenses(
     passages = scanned.select(F.col(row).alias("file"), F.inline(found))
     passages = passages.withColumn("digest", F.unhex(F.md5("passage")))
 
-    with staging() as stage:
+    with measured_broadcasts(files.sparkSession), staging() as stage:
         terms = stage(_template_terms(files.sparkSession, templates), "template_terms")
         ours = stage(_passage_terms(passages), "passage_terms")
         used = ours.select("term").union(terms.select("term"))
@@ -183,4 +184,5 @@ def scan_licenses(
         stated = own.where("license IS NOT NULL").select("file", "license", "cosine", basis, "path")
         inherited = _inherited(own.where("license IS NULL"), own.where(is_license_file), stage)
         verdicts = store(stated.union(inherited).toDF(row, *_RESULT), "licenses")
-    return scanned.drop(found).join(verdicts, row, "left").drop(row)
+    # There is a verdict for nearly every file, however little room they take when stored.
+    return scanned.drop(found).join(verdicts.hint("merge"), row, "left").drop(row)

@@ -125,3 +125,19 @@ def test_every_template_has_a_cue():
 
 def test_an_empty_table(spark):
     assert scan_licenses(frame(spark, [], FILES)).count() == 0
+
+
+def test_no_table_is_broadcast_because_its_files_are_small(spark, stored_plans):
+    rows = [("app/LICENSE", TEMPLATES["ISC"][0]), *((f"app/{no}.py", "x") for no in range(50))]
+
+    def broadcasts(session):
+        stored_plans.clear()
+        before = session.conf.getAll
+        found = scan_licenses(frame(session, rows, FILES))
+        assert session.conf.getAll == before
+        plans = [*stored_plans, found._jdf.queryExecution().executedPlan().toString()]
+        return [plan.count("BroadcastExchange") for plan in plans]
+
+    only_hinted = spark.newSession()
+    only_hinted.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert broadcasts(spark.newSession()) == broadcasts(only_hinted)
