@@ -151,3 +151,18 @@ def test_columns_named_like_helpers_pass_through(spark):
     document = {"n": {"total": "count(*)", "within": names}, "r": {"rank": "id", "within": names}}
     mapped = apply_mapping(rows, parse_mapping(json.dumps(document)))
     assert sorted(rows_of(mapped)) == [(0, *[7] * 6, 2, 1), (1, *[7] * 6, 2, 2)]
+
+
+def test_answers_are_broadcast_by_their_size_in_memory(spark, stored_plans):
+    columns = ["id div 30000 AS file", "id div 100 AS loan", "id % 100 AS month"]
+    rows = spark.range(30_000).selectExpr(*columns)
+    rules = {
+        "place": "rank() OVER (PARTITION BY loan ORDER BY month NULLS LAST)",
+        "size": "count(*) OVER ()",
+    }
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        mapped = apply_mapping(rows, rules, per="file")
+        plan = mapped._jdf.queryExecution().executedPlan().toString()
+        assert mapped.where("size = 30000 AND place = month + 1").count() == 30_000
+    assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == (1, 1)
+    assert not any("Broadcast" in stored for stored in stored_plans)
