@@ -15,8 +15,10 @@ from loanlake.layout import BALANCE, EXIT_CODE, LOAN, PERIOD, RATE, STATUS
 from loanlake.operators.histories import LOAN_MONTH, keyed_records
 from loanlake.operators.latest import first_per_key
 from loanlake.plans.incremental import MonthlyTotals
+from loanlake.session import measured_broadcasts
 from loanlake.sinks.keyed import BatchLog, BatchState
 from loanlake.sinks.warehouse import CatalogTable
+from loanlake.sizing import small_tasks
 from loanlake.streaming.base import LoggedJob, StreamJob
 from loanlake.workspace import staged, utc_now
 
@@ -52,14 +54,15 @@ class RepeatFilter(StreamJob):
         return self._seen.before(batch_id, StructType.fromDDL(self._SEEN))
 
     def append_batch(self, records: DataFrame, batch_id: int) -> None:
-        earlier = self.remembered(batch_id)
-        once = first_per_key(records, ["record_id"], ["received_at"])
-        self.table.write_batch(once.join(earlier, "record_id", "left_anti"), batch_id)
-
+        spark, earlier = records.sparkSession, self.remembered(batch_id)
         seen = records.select(earlier.columns).unionByName(earlier)
-        newest = seen.agg(F.max("received_at")).first()[0] or utc_now()
-        is_recent = F.col("received_at") >= utc_literal(newest - self.memory)
-        self._seen.save(batch_id, seen.where(is_recent).distinct())
+        n_rows, newest = seen.agg(F.count("*"), F.max("received_at")).first()
+        is_recent = F.col("received_at") >= utc_literal((newest or utc_now()) - self.memory)
+
+        with small_tasks(spark, n_rows), measured_broadcasts(spark):
+            once = first_per_key(records, ["record_id"], ["received_at"])
+            self.table.write_batch(once.join(earlier, "record_id", "left_anti"), batch_id)
+            self._seen.save(batch_id, seen.where(is_recent).distinct())
 
     def read(self) -> DataFrame:
         return self.table.read().drop("batch_id")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loanlake.sizing import small_tasks
 from loanlake.workspace import scratch_folder
 
 N_BATCHES = 3
@@ -33,13 +34,14 @@ def replay(start: Callable[..., StreamingQuery], *inputs: list[DataFrame]) -> No
     """Deliver each input slice by slice to a watched folder, running the job after each delivery.
 
     ``start`` receives one stream per input. The job stops once it has caught up, so every run but
-    the first is a restart from stored progress.
+    the first is a restart from stored progress. A larger slice takes more tasks, not larger ones.
     """
     spark = inputs[0][0].sparkSession
     folders = [scratch_folder(spark, "inbox") for _ in inputs]
-    for delivery in zip(*inputs):
-        streams = []
-        for rows, folder in zip(delivery, folders):
-            rows.write.mode("append").parquet(folder)
-            streams.append(spark.readStream.schema(rows.schema).parquet(folder))
-        start(*streams).awaitTermination()
+    with small_tasks(spark):
+        for delivery in zip(*inputs):
+            streams = []
+            for rows, folder in zip(delivery, folders):
+                rows.write.mode("append").parquet(folder)
+                streams.append(spark.readStream.schema(rows.schema).parquet(folder))
+            start(*streams).awaitTermination()

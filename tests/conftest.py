@@ -6,7 +6,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-from loanlake import workspace
+from loanlake import sizing, workspace
 from loanlake.session import apply_defaults
 from tests.builders import rough_records, write_records
 
@@ -75,3 +75,10 @@ def stored_plans(monkeypatch):
 
     monkeypatch.setattr(workspace, "_stored", recording)
     return plans
+
+
+@pytest.fixture
+def tiny_tasks(monkeypatch):
+    """Makes 100 rows a task's whole share, so that a few thousand stand for a large table."""
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(sizing, "SHUFFLE_BYTES_PER_TASK", 1024)

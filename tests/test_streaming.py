@@ -189,3 +189,12 @@ def test_a_load_counts_from_landing_to_exactly_a_day_later(spark, tmp_path):
     )
     stored = spark.read.parquet(job.verdicts.location).select(job.read().columns)
     assert_same_rows(rows_of(stored), rows_of(job.read()))
+
+
+def test_a_large_batch_is_cleared_of_repeats_by_more_tasks(spark, tmp_path, tiny_tasks):
+    job = RepeatFilter(spark, str(tmp_path), CatalogTable.scratch(spark))
+    records = raw_records(spark, [record(no, "A", "202001") for no in range(2000)] * 2)
+    replay(lambda raw: job.start(curate(raw, RUN_TIME)), [records])
+    assert sorted(rows_of(job.read().select("record_id"))) == [(no,) for no in range(2000)]
+    written = job.table.read().groupBy("_metadata.file_path").count()
+    assert max(n_rows for _, n_rows in written.collect()) <= 100
