@@ -17,6 +17,7 @@ from loanlake.operators.ranking import with_rows_before
 from loanlake.plans.acquire import claim_paths
 from loanlake.profiles import SourceProfile
 from loanlake.sinks.landing import as_files
+from loanlake.sizing import small_tasks
 from loanlake.sources.delimited import count_fields, is_filled, split_fields, with_parsed
 from loanlake.storage import CHUNK_BYTES
 from loanlake.workspace import materialize
@@ -141,7 +142,8 @@ def reconcile_outputs(both: DataFrame) -> DataFrame:
     """Compare the datasets with the table, by dataset and month; see ``Outputs.read_both``.
 
     A table row is stale if its dataset has no equal row, as after a corrected redelivery. Where
-    none is, the ``status`` is ``match``, or ``repeated`` if the counts differ.
+    none is, the ``status`` is ``match``, or ``repeated`` if the counts differ. The report is
+    stored, so the outputs are compared once, in tasks that are sized for whole rows.
     """
     in_table = F.col("sink") == "table"
     n_dataset, n_table = F.col("dataset_rows"), F.col("table_rows")
@@ -153,7 +155,7 @@ def reconcile_outputs(both: DataFrame) -> DataFrame:
         .when(n_dataset == n_table, "match")
         .otherwise("repeated")
     )
-    return (
+    report = (
         distinct_rows.groupBy("dataset", F.col(PERIOD).alias("month"))
         .agg(
             F.sum(n_dataset).alias("dataset_rows"),
@@ -162,3 +164,5 @@ def reconcile_outputs(both: DataFrame) -> DataFrame:
         )
         .withColumn("status", status)
     )
+    with small_tasks(both.sparkSession, 2 * both.where(in_table).count()):
+        return materialize(report, "reconciled")

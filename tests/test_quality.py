@@ -2,9 +2,10 @@
 
 from datetime import datetime
 
+from loanlake.layout import PERIOD
 from loanlake.quality import queries
 from loanlake.quality.batches import unusual_batches
-from loanlake.quality.deliveries import layout_drift, redelivery_diff
+from loanlake.quality.deliveries import layout_drift, reconcile_outputs, redelivery_diff
 from loanlake.quality.identities import terms_coverage
 from tests.builders import PROFILE, RUN_TIME, curated, frame, line, raw_records, record
 from tests.support import assert_same_rows, rows_of
@@ -66,3 +67,14 @@ def test_some_staged_batches_and_trial_deliveries_stand_out(spark, data_dir):
     assert 0 < sum(batch.is_unusual for batch in batches) < 0.2 * len(batches)
     trials = queries.layout_drift(spark, data_dir, trials=True).collect()
     assert {trial.has_drifted for trial in trials} == {False, True}
+
+
+def test_larger_outputs_are_reconciled_by_more_tasks(spark, tiny_tasks, stored_plans):
+    def output(sink, n_rows):
+        columns = [f"'{sink}' AS sink", "'a' AS dataset", f"date(NULL) AS {PERIOD}", "id"]
+        return spark.range(n_rows).selectExpr(*columns)
+
+    report = reconcile_outputs(output("dataset", 1400).union(output("table", 1500)))
+    assert rows_of(report) == [("a", None, 1400, 1500, 100, "stale")]
+    exchanges = [step for step in "".join(stored_plans).splitlines() if "Exchange" in step]
+    assert exchanges and all(", 30), " in step for step in exchanges)
