@@ -18,7 +18,9 @@ from loanlake.functions.money import MONEY, cents
 from loanlake.layout import BALANCE, EXIT_CODE, LOAN, MONTH_FOLDERS, PERIOD, RATE, STATUS
 from loanlake.operators.histories import LOAN_MONTH, has_key, history, keyed_records, whole_loan
 from loanlake.operators.latest import arrival, latest_per_key
+from loanlake.session import measured_broadcasts
 from loanlake.sinks.keyed import BatchLog, ChangeLog, KeyedTable
+from loanlake.sizing import small_tasks
 from loanlake.workspace import staged
 
 
@@ -37,11 +39,13 @@ class CurrentRecords:
         """Insert new keys and update superseded ones, rewriting only the months that change."""
         self.rejects.write(batch_id, records.where(~has_key()))
         keys, keyed = list(self.table.keys), records.where(has_key())
-        changes = latest_per_key(keyed, keys)
+        changes, n_rows = latest_per_key(keyed, keys), records.count()
         if self.table.exists():
             held = self.table.folders_of(keyed).select(*keys, arrival().alias("_held"))
             changes = changes.join(held, keys, "left").where(_supersedes(F.col("_held")))
-        self.table.upsert(changes.select(records.columns))
+            n_rows += held.count()
+        with small_tasks(records.sparkSession, n_rows), measured_broadcasts(records.sparkSession):
+            self.table.upsert(changes.select(records.columns))
 
 
 def _supersedes(held_arrival: Column) -> Column:

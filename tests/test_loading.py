@@ -461,3 +461,16 @@ def test_consolidation_splits_only_large_months(spark, tmp_path):
     assert_same_rows(rows_of(merged), rows)
     n_files = Counter(path.split("/")[1] for path in data_files(tmp_path / "all"))
     assert n_files.pop("reporting_month=1") > 1 and list(n_files.values()) == [1, 1]
+
+
+def test_a_merge_takes_tasks_by_its_rows_and_those_it_meets(
+    spark, tmp_path, tiny_tasks, stored_plans
+):
+    current = CurrentRecords(spark, str(tmp_path))
+    first = curated(spark, *(record(no, f"L{no}", "202001") for no in range(1999)))
+    current.merge(0, first)
+    current.merge(1, curated(spark, record(5000, "L0", "202001")))
+    kept = rows_of(current.table.read(first.schema).select("record_id"))
+    assert sorted(kept) == [(no,) for no in (*range(1, 1999), 5000)]
+    exchanges = [step for step in stored_plans[-1].splitlines() if "Exchange" in step]
+    assert exchanges and all(", 20), " in step for step in exchanges)
