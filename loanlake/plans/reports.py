@@ -17,7 +17,7 @@ from loanlake.layout import LOAN
 from loanlake.operators.histories import first_defaults, loan_months
 from loanlake.quality.records import history_checks
 from loanlake.sinks.warehouse import CatalogTable
-from loanlake.tasks import cluster_width
+from loanlake.sizing import small_tasks, tasks_for
 from loanlake.workspace import run_together
 
 # Each report as the steps that lead to it from the loan months.
@@ -49,13 +49,16 @@ REPORTS: dict[str, list[Callable[[DataFrame], DataFrame]]] = {
 def store_histories(records: DataFrame, table: CatalogTable, n_buckets: int | None = None) -> None:
     """Replace a table with the ``loan_months`` of curated records, bucketed by loan.
 
-    A bucket is one file and one task of every reader, so choose ``n_buckets`` for a few hundred
-    megabytes each. No loan can swell its bucket: it has at most one row per month.
+    A bucket is one file and one task of every reader, so by default ``n_buckets`` grows with the
+    records. No loan can swell its bucket: it has at most one row per month.
     """
-    n_buckets = n_buckets or cluster_width(table.spark)
+    spark, n_rows = records.sparkSession, records.count()
+    most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    n_buckets = n_buckets or min(tasks_for(spark, n_rows), most_buckets)
     writer = loan_months(records).repartition(n_buckets, LOAN).write
     writer = writer.bucketBy(n_buckets, LOAN).sortBy(LOAN, "month_no").mode("overwrite")
-    writer.format(table.format).options(**table.options).saveAsTable(table.name)
+    with small_tasks(spark, n_rows):
+        writer.format(table.format).options(**table.options).saveAsTable(table.name)
 
 
 def build_report(months: DataFrame, name: str) -> DataFrame:

@@ -14,7 +14,7 @@ from loanlake.plans.reports import REPORTS, build_report, store_histories
 from loanlake.sinks.warehouse import CatalogTable
 from loanlake.sources.delimited import parse_lines
 from loanlake.sqlspec import has_statement
-from tests.builders import frame, line
+from tests.builders import curated, frame, line, record
 from tests.support import assert_matches_statement, assert_same_rows, rows_of
 
 PER_LOAN = [
@@ -60,3 +60,10 @@ def test_the_latest_load_of_a_loan_month_counts(spark):
     table = curate(parse_lines(loads, FEED_SCHEMA), F.col("loaded_at"))
     months = loan_months(as_records(table))
     assert rows_of(months.select("file_name", BALANCE)) == [("corrected", 2.0)]
+
+
+def test_more_records_get_more_buckets(spark, tiny_tasks):
+    table = CatalogTable.scratch(spark, "histories")
+    store_histories(curated(spark, *(record(no, f"L{no}", "202001") for no in range(2000))), table)
+    sizes = [size for _, size in table.read().groupBy("_metadata.file_path").count().collect()]
+    assert (len(sizes), sum(sizes)) == (20, 2000) and max(sizes) < 150
