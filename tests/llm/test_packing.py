@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from loanlake.llm import queries
 from loanlake.llm.packing import pack, sequences, sum_of_squares
-from loanlake.llm.tokens import token_pieces
+from loanlake.llm.tokens import Encoder, token_pieces
 from tests.llm.corpus import (
     frame,
     in_order,
@@ -105,3 +105,15 @@ def test_pieces_that_fit_nowhere_get_no_place(spark):
 
 def test_an_empty_table(spark):
     assert queries.packing_plan(frame(spark, [])).collect() == []
+
+
+def test_the_new_words_of_a_text_take_one_call_of_the_tokenizer():
+    encoder, calls = Encoder(Tokenizer.from_file(tokenizer_file()).to_str()), []
+    for text in ["~ a~b ~~ \xa0 c", "\xa0 ~", "\xa0 \u0301x <|endoftext|>'s 's", "", "one"]:
+        (expected,) = plain_pieces([(0, text)], tokenizer_file(), 4096)
+        assert encoder.encode(text.encode()) == expected[4][:-4]
+
+    whole, text = encoder._whole, " ".join(f"Word{no}," for no in range(500)).encode()
+    encoder._whole = lambda words: calls.append(words) or whole(words)
+    assert encoder.encode(text) == encoder.encode(text) == whole(text)
+    assert len(calls) == 1
